@@ -1 +1,5 @@
-"""Column expressions: text formats, value checks, calendar and great-circle arithmetic."""
+"""Column expressions: text formats, value checks, calendar and great-circle arithmetic.
+
+They take column names and spell their logic as one SQL expression. Every Column operator is a call into the
+JVM, so an expression of a hundred operators would take longer to build than a small job takes to run.
+"""

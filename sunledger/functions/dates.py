@@ -11,7 +11,7 @@ HOURS_PER_DAY = 24
 
 def in_months(date: str, months: Collection[int] = WINTER_MONTHS) -> Column:
     """Whether a date lies in one of the calendar months, in any year."""
-    return F.month(date).isin(*months)
+    return F.expr(f"month({date}) IN ({', '.join(f'{month:d}' for month in months)})")
 
 
 def season_name(date: str) -> Column:

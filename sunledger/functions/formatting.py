@@ -1,4 +1,4 @@
-"""How numbers are spelled in the text exports."""
+"""How values are spelled, in the text exports and in SQL."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 _ENOUGH_DECIMALS = {"float": 8, "double": 16}
 
 
-def as_text(value: Column, data_type: str) -> Column:
-    """A value as text; floats take the shortest form that reads back equal, like 31.0 or 2.5E7."""
-    text = value.cast("string")
+def as_text(name: str, data_type: str) -> Column:
+    """A column as text; floats take the shortest form that reads back equal, like 31.0 or 2.5E7."""
+    text = f"string({name})"
     if data_type not in _ENOUGH_DECIMALS:
-        return text
-    # Before Java 19 the cast can give needless digits in scientific notation (2E23 as 1.9999999999999998E23).
-    spellings = F.transform(
-        F.expr(f"transform(sequence(1, {_ENOUGH_DECIMALS[data_type]}), n -> concat('%.', n, 'E'))"),
-        lambda pattern: F.printf(pattern, value),
-    )
-    exact = F.get(F.filter(spellings, lambda spelling: spelling.try_cast(data_type) == value), 0)
-    shortest = F.regexp_replace(exact, r"E\+?(-?)0*(?=\d)", "E$1")
-    return F.when(text.contains("E") & (F.length(shortest) < F.length(text)), shortest).otherwise(text)
+        return F.expr(text)
+    # Before Java 19 the cast can give needless digits in scientific notation: 1.9999999999999998E23 for 2E23.
+    spellings = f"transform(sequence(1, {_ENOUGH_DECIMALS[data_type]}), n -> printf('%.' || n || 'E', {name}))"
+    exact = f"get(filter({spellings}, spelling -> try_cast(spelling AS {data_type}) = {name}), 0)"
+    shortest = rf"regexp_replace({exact}, r'E\+?(-?)0*(?=\d)', 'E$1')"
+    return F.expr(f"IF(contains({text}, 'E') AND length({shortest}) < length({text}), {shortest}, {text})")
+
+
+def sql_string(text: str) -> str:
+    """Any text as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,4 +1,4 @@
-"""The text formats of the station CSV files. Unreadable text gives null and never an error."""
+"""The text formats of the station CSV files, by column name. Unreadable text gives null, never an error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,66 +13,66 @@ ISO_DATE_FORMAT = r"\A\d{4}-\d\d-\d\d\z"
 HOUR_FORMAT = r"\A(?:0?[1-9]|1\d|2[0-4]):00\z"
 
 
-def split_lines(content: Column) -> Column:
+def split_lines(content: str) -> Column:
     """The lines of UTF-8 bytes. Only LF, CR and CRLF end a line; invalid bytes become U+FFFD.
 
     Text that ends with a line ending has an empty last element.
     """
-    text = F.make_valid_utf8(content.cast("string"))
     # Two literal replacements and a one-character split are twice as fast as a split on a pattern.
-    newline = F.lit("\n")
-    return F.split(F.replace(F.replace(text, F.lit("\r\n"), newline), F.lit("\r"), newline), "\n")
+    text = f"make_valid_utf8(string({content}))"
+    return F.expr(rf"split(replace(replace({text}, '\r\n', '\n'), '\r', '\n'), '\n')")
 
 
-def csv_field(line: Column, index: int) -> Column:
+def csv_field(line: str, index: int) -> Column:
     """Field ``index`` of a line without quoting, empty if it is missing. Later fields are not scanned."""
     if index < 0:
         raise ValueError(f"fields are numbered from 0, got {index}")
     if index == 0:
-        return F.substring_index(line, ",", 1)
-    padded = F.concat(line, F.lit("," * index))
-    return F.substring_index(F.substring_index(padded, ",", index + 1), ",", -1)
+        return F.expr(f"substring_index({line}, ',', 1)")
+    padded = f"concat({line}, repeat(',', {index}))"
+    return F.expr(f"substring_index(substring_index({padded}, ',', {index + 1}), ',', -1)")
 
 
-def has_field(line: Column, index: int) -> Column:
+def has_field(line: str, index: int) -> Column:
     """Whether the line reaches field ``index``. Empty fields at its end do not exist."""
-    return line.rlike(rf"\A(?:[^,]*+,){{{index}}},*+[^,]")
+    return F.expr(rf"{line} RLIKE r'\A(?:[^,]*+,){{{index}}},*+[^,]'")
 
 
-def parse_integer(text: Column, data_type: str = "int") -> Column:
+def _if_matches(text: str, pattern: str, value: str) -> str:
+    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN {value} END"
+
+
+def parse_integer(text: str, data_type: str = "int") -> Column:
     """A signed run of ASCII digits that fits ``data_type``."""
-    return F.when(text.rlike(INTEGER_FORMAT), text.try_cast(data_type))
+    return F.expr(_if_matches(text, INTEGER_FORMAT, f"try_cast({text} AS {data_type})"))
 
 
-def parse_number(text: Column, data_type: str = "double") -> Column:
+def parse_number(text: str, data_type: str = "double") -> Column:
     """A decimal number, ``NaN`` or ``Infinity``; outer blanks and a type suffix as in ``4d`` are allowed."""
-    return F.when(text.rlike(NUMBER_FORMAT), text.try_cast(data_type))
+    return F.expr(_if_matches(text, NUMBER_FORMAT, f"try_cast({text} AS {data_type})"))
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> Column:
     """A leading year-month-day. Months and days out of range roll over: 2017-11-31 is 1 December."""
-    year, month, day = (F.regexp_extract(text, DATE_FORMAT, group).try_cast("int") for group in (1, 2, 3))
-    one = F.lit(1)
-    rolled_over = F.date_add(F.add_months(F.make_date(year, one, one), month - 1), day - 1)
+    year, month, day = (f"try_cast(regexp_extract({text}, r'{DATE_FORMAT}', {n}) AS int)" for n in (1, 2, 3))
+    rolled_over = f"date_add(add_months(make_date({year}, 1, 1), {month} - 1), {day} - 1)"
     # Nearly all dates are plain ISO dates, which take the cheap first branch.
-    return F.coalesce(
-        F.when(text.rlike(ISO_DATE_FORMAT), text.try_cast("date")),
-        F.when(text.rlike(DATE_FORMAT), rolled_over),
-    )
+    plain = _if_matches(text, ISO_DATE_FORMAT, f"try_cast({text} AS date)")
+    return F.expr(f"coalesce({plain}, {_if_matches(text, DATE_FORMAT, rolled_over)})")
 
 
-def parse_hour(text: Column) -> Column:
+def parse_hour(text: str) -> Column:
     """A full hour from ``1:00`` to ``24:00``."""
-    return F.when(text.rlike(HOUR_FORMAT), F.substring_index(text, ":", 1).try_cast("int"))
+    return F.expr(_if_matches(text, HOUR_FORMAT, f"try_cast(substring_index({text}, ':', 1) AS int)"))
 
 
-def parse_typed(text: Column, data_type: str) -> Column:
+def parse_typed(text: str, data_type: str) -> Column:
     """Read a field as the type of its column. Only the exact text ``1`` is true."""
     match data_type:
         case "string":
-            return text
+            return F.expr(text)
         case "boolean":
-            return text == "1"
+            return F.expr(f"{text} = '1'")
         case "float" | "double":
             return parse_number(text, data_type)
         case "smallint" | "int" | "bigint":

@@ -1,6 +1,6 @@
 """From observation files to lines and readings. Every step here is narrow: none shuffles."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ DEFAULT_MEASURE = field_index("glo_mod")
 def explode_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty ``line`` of each file. ``line_no`` counts from 1, empty lines included."""
     keys = [name for name in files.columns if name != "content"]
-    lines = files.select(*keys, F.posexplode(split_lines(F.col("content"))).alias("line_no", "line"))
+    lines = files.select(*keys, F.posexplode(split_lines("content")).alias("line_no", "line"))
     return lines.where("line != ''").selectExpr(*keys, "line_no + 1 AS line_no", "line")
 
 
@@ -43,19 +43,23 @@ def tag_lines(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("year", "concat(station, ',', line) AS value")
 
 
+def _with_field(lines: DataFrame, name: str, index: int, parse: Callable[[str], Column]) -> DataFrame:
+    return lines.withColumn(name, csv_field("line", index)).withColumn(name, parse(name))
+
+
 def extract_measure(lines: DataFrame, index: int = DEFAULT_MEASURE) -> DataFrame:
     """Add field ``index`` as ``value``, null if it is missing or no number."""
-    return lines.withColumn("value", parse_number(csv_field(F.col("line"), index)))
+    return _with_field(lines, "value", index, parse_number)
 
 
 def parse_dates(lines: DataFrame) -> DataFrame:
     """Add field 0 as ``obs_date``, null if it is no date."""
-    return lines.withColumn("obs_date", parse_date(csv_field(F.col("line"), 0)))
+    return _with_field(lines, "obs_date", 0, parse_date)
 
 
 def parse_hours(lines: DataFrame) -> DataFrame:
     """Add field 1 as ``obs_hour``, null if it is no full hour."""
-    return lines.withColumn("obs_hour", parse_hour(csv_field(F.col("line"), 1)))
+    return _with_field(lines, "obs_hour", 1, parse_hour)
 
 
 def is_countable() -> Column:
@@ -86,7 +90,7 @@ def checked_lines(files: DataFrame, index: int = DEFAULT_MEASURE) -> DataFrame:
 
     A date matters only where the value would count, so a night line with a broken date has no fault.
     """
-    unreadable = F.when(has_field(F.col("line"), index), "bad_number").otherwise("short")
+    unreadable = F.when(has_field("line", index), "bad_number").otherwise("short")
     fault = F.when(F.isnull("value"), unreadable).when(is_countable() & F.isnull("obs_date"), "bad_date")
     return parse_dates(extract_measure(data_lines(files), index)).withColumn("fault", fault)
 
@@ -100,7 +104,7 @@ def rejected_lines(files: DataFrame, index: int = DEFAULT_MEASURE) -> DataFrame:
 def type_observations(lines: DataFrame) -> DataFrame:
     """Add all 26 fields of each data line as typed columns, null where one is missing or unreadable."""
     measures = {
-        name: parse_typed(F.expr(f"get(fields, {index})"), data_type)
+        name: parse_typed(f"get(fields, {index})", data_type)
         for index, (name, data_type) in enumerate(OBSERVATION_FIELDS.items())
         if name not in ("obs_date", "obs_hour")
     }

@@ -38,12 +38,10 @@ def best_by_measure(
 ) -> DataFrame:
     """Each year's best winter station for several measure fields, from one pass over the files."""
     winter = lines.filter_season(lines.parse_dates(lines.data_lines(files)))
-    line = F.col("line")
-    texts = (part for index in fields for part in (F.lit(index), csv_field(line, index)))
-    measures = winter.select(
-        "year", "station", F.stack(F.lit(len(fields)), *texts).alias("field_index", "text")
-    )
-    readings = lines.filter_positive(measures.withColumn("value", parse_number(F.col("text"))))
+    texts = winter.withColumns({f"field_{index}": csv_field("line", index) for index in fields})
+    pairs = ", ".join(f"{index}, field_{index}" for index in fields)
+    measures = texts.selectExpr("year", "station", f"stack({len(fields)}, {pairs}) AS (field_index, text)")
+    readings = lines.filter_positive(measures.withColumn("value", parse_number("text")))
     totals = sum_readings(readings, "field_index", "year", "station")
     winners = top_station_by_year(keep_eligible(totals, eligible_stations(stations)), "field_index")
     named = enrich_winners(winners, stations)

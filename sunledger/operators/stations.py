@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.formatting import sql_string
 from sunledger.functions.parsing import has_field, parse_typed
 from sunledger.operators.ordering import top_rows
 from sunledger.schemas import STATION_FIELDS
@@ -29,21 +30,19 @@ def type_stations(lines: DataFrame) -> DataFrame:
 
     The status is the first that applies of empty, header, blank_id, short, bad_number and valid.
     """
-    typed = (
-        parse_typed(F.expr(f"get(fields, {index})"), data_type).alias(name)
+    typed = {
+        name: parse_typed(f"get(fields, {index})", data_type)
         for index, (name, data_type) in enumerate(STATION_FIELDS.items())
-    )
-    line = F.col("line")
-    status = (
-        F.when(line == "", "empty")
-        .when(line.startswith(HEADER_PREFIX), "header")
-        .when(line.rlike(r"\A[\x00-\x20]*+(?:,|\z)"), "blank_id")
-        .when(~has_field(line, len(STATION_FIELDS) - 1), "short")
-        .when(F.expr(" OR ".join(f"{name} IS NULL" for name in STATION_FIELDS)), "bad_number")
-        .otherwise("valid")
-    )
-    split = lines.withColumn("fields", F.split("line", ",", len(STATION_FIELDS) + 1))
-    return split.select("line_no", "line", *typed).withColumn("status", status)
+    }
+    status = rf"""CASE WHEN line = '' THEN 'empty'
+                       WHEN startswith(line, '{HEADER_PREFIX}') THEN 'header'
+                       WHEN line RLIKE r'\A[\x00-\x20]*+(?:,|\z)' THEN 'blank_id'
+                       WHEN NOT is_whole THEN 'short'
+                       WHEN {" OR ".join(f"{name} IS NULL" for name in typed)} THEN 'bad_number'
+                       ELSE 'valid' END"""
+    split = {"fields": F.split("line", ",", len(typed) + 1), "is_whole": has_field("line", len(typed) - 1)}
+    parsed = lines.withColumns(split).withColumns(typed)
+    return parsed.selectExpr("line_no", "line", *typed, f"{status} AS status")
 
 
 def malformed_lines(typed: DataFrame) -> DataFrame:
@@ -63,8 +62,7 @@ def has_class(max_class: int = MAX_CLASS) -> Column:
 
 def in_states(states: Collection[str] = CONTIGUOUS_STATES) -> Column:
     """Whether the station's state is exactly one of the codes; false if it is null."""
-    state = F.col("state")
-    return state.isNotNull() & state.isin(*states)
+    return F.expr(f"(state IN ({', '.join(map(sql_string, states))})) IS TRUE")
 
 
 def filter_station_class(stations: DataFrame, max_class: int = MAX_CLASS) -> DataFrame:

@@ -58,7 +58,7 @@ def format_winners(winners: DataFrame) -> DataFrame:
     Ids below 1 are bench and test rigs, which are not published, and neither is a station without a record.
     """
     fields = {**STATION_FIELDS, "total": "double"}
-    text = F.concat_ws(",", *(as_text(F.col(name), data_type) for name, data_type in fields.items()))
+    text = F.concat_ws(",", *(as_text(name, data_type) for name, data_type in fields.items()))
     publishable = F.expr("station > 0 AND classification IS NOT NULL")
     return winners.withColumn("value", F.when(publishable, text).otherwise("?"))
 

@@ -52,9 +52,7 @@ def fetch_pending(
     pending = links.pending_links(links.link_states(pages, landed, pattern))
     if mirror:
         pending = pending.withColumn("url", F.concat(F.lit(f"{mirror.rstrip('/')}/"), "href"))
-    outcomes = write_table(fetch_archives(pending, landing.uri(), client), log_path)
-    log.info("download outcomes: %s", dict(outcomes.groupBy("outcome").count().collect()))
-    return outcomes
+    return write_table(fetch_archives(pending, landing.uri(), client), log_path)
 
 
 def report_transfer(

@@ -84,7 +84,8 @@ def load_typed_readings(files: DataFrame, path: str) -> TypedLoad:
     Lines with a date go under ``outcome=loaded``, the others with their text under ``outcome=quarantined``.
     The job fails unless the two together hold as many rows as the files have data lines.
     """
-    place = ["file_id", "line_no", "station", "year"]
+    origin = [name for name in ("file_id", "archive", "entry_no") if name in files.columns]
+    place = [*origin, "line_no", "station", "year"]
     lines = data_lines(spread(files)).select(*place, "line")
     rows = type_observations(lines).withColumns(
         {

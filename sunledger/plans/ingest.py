@@ -16,7 +16,7 @@ from sunledger.operators.ordering import top_rows
 from sunledger.sources.batch_table import Mode
 from sunledger.sources.filesystem import Location
 from sunledger.sources.store import KeyedStore, chunk_limit_bytes, write_chunks
-from sunledger.sources.tables import spread, write_sorted_list
+from sunledger.sources.tables import write_sorted_list
 from sunledger.workspace import checkpointed
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def _fail_on_corrupt(statuses: DataFrame) -> None:
 
 def stage_ingest(landed: DataFrame, store: KeyedStore, run: int | None = None) -> int | None:
     """Unpack the archives that the store has not handled into an uncommitted batch; none if there are none."""
-    archives = select_archives(spread(landed))
+    archives = select_archives(landed)
     if store.table.commits():
         archives = _without(archives, store.receipts(), "outcome = 'ingested' OR landed_at <=> handled_landed_at")
     if archives.isEmpty():
@@ -67,7 +67,7 @@ def upsert_archives(landed: DataFrame, store: KeyedStore) -> None:
     The winners are chosen from a listing of the entries, so file contents are never shuffled or sorted. An
     archive that arrives after a newer one cannot undo it.
     """
-    archives = _without(select_archives(spread(landed)), store.receipts(), "landed_at <=> handled_landed_at")
+    archives = _without(select_archives(landed), store.receipts(), "landed_at <=> handled_landed_at")
     listing = checkpointed(unpack_station_years(archives, with_content=False))
     if listing.isEmpty():
         log.info("no new archive to merge")
@@ -91,7 +91,7 @@ def ingest_chunked(landed: DataFrame, path: str, chunk_mb: int, strict: bool = F
     chunk's task while still compressed. Empty and corrupt ones are listed under ``_quarantine``.
     """
     Location(landed.sparkSession, path).require_absent()
-    archives = select_archives(spread(landed))
+    archives = select_archives(landed)
     sizes = checkpointed(
         unpack_station_years(archives, with_content=False)
         .groupBy("archive", "status")
@@ -116,7 +116,7 @@ def ingest_chunked(landed: DataFrame, path: str, chunk_mb: int, strict: bool = F
 
 def check_landing(landed: DataFrame, refetch_path: str) -> DataFrame:
     """Return the status of every landed file, and write the archives to fetch again in name order."""
-    statuses = checkpointed(integrity(spread(landed)))
+    statuses = checkpointed(integrity(landed))
     unsound = statuses.where("status IN ('empty', 'corrupt')").select("file_name", "status")
     write_sorted_list(unsound, refetch_path, "file_name")
     return statuses

@@ -33,7 +33,7 @@ class WinterTotals:
     def merge(self, landed: DataFrame, stations: DataFrame) -> DataFrame:
         """Add the intact archives that are not merged yet, and return all totals with their ``change``."""
         merged = self.totals.read_journal("archive string")
-        archives = select_archives(spread(landed)).join(merged, "archive", "left_anti")
+        archives = select_archives(landed).join(merged, "archive", "left_anti")
         unpacked = checkpointed(unpack_station_years(archives).where("status = 'intact'"))
 
         entries = unpacked.select(*_KEY, "content")

@@ -10,7 +10,7 @@ from sunledger.operators.store_audit import fingerprint, record_sizes
 from sunledger.plans import chain, ingest
 from sunledger.plans.winter_totals import WinterTotals
 from sunledger.sources.store import KeyedStore, read_chunks
-from sunledger.sources.tables import read_table, spread
+from sunledger.sources.tables import read_table
 from sunledger.workspace import scratch_folder
 
 FIRST_RUN_AT = datetime.datetime(2021, 4, 16, tzinfo=datetime.UTC)
@@ -21,7 +21,7 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archives.select_archives(spread(_landed(spark, data_dir)))
+    return archives.select_archives(_landed(spark, data_dir))
 
 
 def _new_store(spark: SparkSession) -> KeyedStore:

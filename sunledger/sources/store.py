@@ -4,12 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sunledger.schemas import ddl
 from sunledger.sources.batch_table import BatchTable
 from sunledger.sources.filesystem import Location
 from sunledger.sources.sequence_files import read_sequence_files
 from sunledger.sources.tables import empty_table
 
-RECORD_SCHEMA = "station bigint, year int, content binary"
+# A record has either a file_id, or the archive and the position in it that it came from.
+RECORD_FIELDS = {
+    "file_id": "bigint",
+    "archive": "string",
+    "entry_no": "int",
+    "station": "bigint",
+    "year": "int",
+    "content": "binary",
+}
 STORE_FORMATS = ("parquet", "sequence")
 MAX_CHUNK_MB = 1024
 
@@ -21,10 +30,7 @@ STORE_OPTIONS = {
     "parquet.enable.dictionary#content": "false",
 }
 
-_TABLE_SCHEMA = (
-    f"{RECORD_SCHEMA}, file_id bigint, archive string, entry_no int, landed_at timestamp, "
-    "status string, run int, kind string"
-)
+_TABLE_SCHEMA = f"{ddl(RECORD_FIELDS)}, landed_at timestamp, status string, run int, kind string"
 
 
 class KeyedStore:
@@ -36,18 +42,12 @@ class KeyedStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = BatchTable(
-            spark,
-            path,
-            _TABLE_SCHEMA,
-            key=("station", "year"),
-            partition_by=("kind", "year"),
-            write_options=STORE_OPTIONS,
+            spark, path, _TABLE_SCHEMA, ("station", "year"), partition_by=("kind",), write_options=STORE_OPTIONS
         )
 
     def records(self) -> DataFrame:
-        """The stored files. Each has either a ``file_id`` or the archive and position that it came from."""
-        records = self.table.read().where("kind = 'record'")
-        return records.select("station", "year", "content", "file_id", "archive", "entry_no", "landed_at")
+        """The stored files."""
+        return self.table.read().where("kind = 'record'").selectExpr(*RECORD_FIELDS, "landed_at")
 
     def receipts(self) -> DataFrame:
         """One row per handled archive: its ``run``, its ``status`` and the ``outcome``."""
@@ -86,7 +86,7 @@ def write_chunks(records: DataFrame, path: str) -> None:
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     """The records of a chunked store, with their origin and the ``chunk`` that they lie in."""
-    schema = StructType.fromDDL(f"{RECORD_SCHEMA}, archive string, entry_no int")
+    schema = StructType.fromDDL(ddl(RECORD_FIELDS))
     if not Location(spark, f"{path}/chunk-0").exists():
         return empty_table(spark, schema.add("chunk", "integer"))
     chunk = F.regexp_extract("_metadata.file_path", r"/chunk-(\d+)/[^/]+$", 1).cast("int")
@@ -94,7 +94,7 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_station_years(spark: SparkSession, path: str, store_format: str = "parquet") -> DataFrame:
-    """``station``, ``year`` and ``content`` from a keyed store, chunks, a plain table or SequenceFiles."""
+    """The records of a keyed store, of chunks, of a plain table or, without origin, of SequenceFiles."""
     if store_format not in STORE_FORMATS:
         raise ValueError(f"the format must be one of {STORE_FORMATS}, got {store_format!r}")
     Location(spark, path).require_present()
@@ -106,5 +106,5 @@ def read_station_years(spark: SparkSession, path: str, store_format: str = "parq
     elif Location(spark, f"{path}/chunk-0").exists():
         records = read_chunks(spark, path)
     else:
-        records = spark.read.schema(RECORD_SCHEMA).parquet(path)
-    return records.select("station", "year", "content")
+        records = spark.read.schema(ddl(RECORD_FIELDS)).parquet(path)
+    return records.selectExpr(*RECORD_FIELDS)
