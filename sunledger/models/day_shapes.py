@@ -26,11 +26,10 @@ class DayShapes(NamedTuple):
 
 
 def _fit(shapes: DataFrame, count: int, seed: int) -> KMeansModel:
+    # The block solver fails where there are fewer distinct shapes than clusters.
+    learner = KMeans(k=count, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS, solver="row")
     for start in range(MAX_STARTS):
-        learner = KMeans(
-            k=count, seed=seed + start, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS, predictionCol="cluster"
-        )
-        model = learner.fit(shapes)
+        model = learner.setSeed(seed + start).setPredictionCol("cluster").fit(shapes)
         if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
             break
     return model

@@ -7,22 +7,20 @@ BROADCAST_LIMIT_BYTES = 64 * 2**20
 SALTS = 32
 
 
-def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether a table of flat columns is small enough to send to every executor."""
     strings = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{16 * len(rows.columns)}L", *strings])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit_bytes
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES
 
 
-def attach_by_station(
-    rows: DataFrame, lookup: DataFrame, how: str, spread_by: str, limit_bytes: int = BROADCAST_LIMIT_BYTES
-) -> DataFrame:
+def attach_by_station(rows: DataFrame, lookup: DataFrame, how: str, spread_by: str) -> DataFrame:
     """Join batch or streaming ``rows`` to a table with one row per station.
 
     A small lookup is broadcast. A larger one is joined on the station and a salt taken from ``spread_by``,
     which splits a hot station even in a stream, where Spark does not split skewed joins by itself.
     """
-    if fits_broadcast(lookup, limit_bytes):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), "station", how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))

@@ -37,13 +37,20 @@ def best_by_measure(
     files: DataFrame, stations: DataFrame, fields: Sequence[int] = RADIATION_FIELDS
 ) -> DataFrame:
     """Each year's best winter station for several measure fields, from one pass over the files."""
-    winter = lines.filter_season(lines.parse_dates(lines.data_lines(files)))
-    texts = winter.withColumns({f"field_{index}": csv_field("line", index) for index in fields})
+    texts = {f"field_{index}": csv_field("line", index) for index in fields}
     pairs = ", ".join(f"{index}, field_{index}" for index in fields)
-    measures = texts.selectExpr("year", "station", f"stack({len(fields)}, {pairs}) AS (field_index, text)")
-    readings = lines.filter_positive(measures.withColumn("value", parse_number("text")))
-    totals = sum_readings(readings, "field_index", "year", "station")
-    winners = top_station_by_year(keep_eligible(totals, eligible_stations(stations)), "field_index")
+
+    def summarise(competing: DataFrame) -> DataFrame:
+        measures = (
+            lines.filter_season(lines.parse_dates(lines.data_lines(competing)))
+            .withColumns(texts)
+            .selectExpr("year", "station", f"stack({len(fields)}, {pairs}) AS (field_index, text)")
+            .withColumn("value", parse_number("text"))
+        )
+        return sum_readings(lines.filter_positive(measures), "field_index", "year", "station")
+
+    totals = summarise_eligible(files, eligible_stations(stations), summarise)
+    winners = top_station_by_year(totals, "field_index")
     named = enrich_winners(winners, stations)
     return named.select("field_index", "year", "station", "name", "total", "n_readings")
 
@@ -62,11 +69,14 @@ def _podium(totals: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def best_by_state_season(files: DataFrame, stations: DataFrame) -> DataFrame:
     """The best eligible station and the runner-up of every state, year and season."""
-    positive = lines.filter_positive(lines.extract_measure(lines.data_lines(files)))
-    dated = lines.parse_dates(positive).where("obs_date IS NOT NULL")
-    totals = sum_readings(dated, "station", "year", season_name("obs_date").alias("season"))
+
+    def summarise(competing: DataFrame) -> DataFrame:
+        readings = lines.counted_readings(competing, months=range(1, 13))
+        return sum_readings(readings, "station", "year", season_name("obs_date").alias("season"))
+
     eligible = eligible_stations(stations).select("station", "state")
-    return _podium(keep_eligible(totals, eligible).join(eligible, "station"), ["state", "year", "season"])
+    totals = summarise_eligible(files, eligible, summarise)
+    return _podium(totals.join(eligible, "station"), ["state", "year", "season"])
 
 
 def winners_by_rule(

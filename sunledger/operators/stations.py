@@ -1,12 +1,13 @@
 """Station metadata: reading its lines, deciding which stations compete, and merging editions."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.formatting import sql_string
 from sunledger.functions.parsing import has_field, parse_typed
+from sunledger.operators.lookup import fits_broadcast
 from sunledger.operators.ordering import top_rows
 from sunledger.schemas import STATION_FIELDS
 
@@ -83,13 +84,22 @@ def eligible_stations(
 
 
 def keep_eligible(rows: DataFrame, eligible: DataFrame) -> DataFrame:
-    """The rows of the given stations.
+    """The rows of the given stations."""
+    return rows.join(eligible, "station", "left_semi").selectExpr(*rows.columns)
 
-    Apply this to totals per station rather than to raw files. Catalyst moves the join down to the scan when
-    the stations are small enough to broadcast, so that other stations' files are never parsed. Otherwise
-    the join stays above the aggregation, and neither file contents nor a hot station's lines are shuffled.
+
+def summarise_eligible(
+    files: DataFrame, eligible: DataFrame, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply an aggregation that keeps stations apart to the files of the given stations.
+
+    Ids that fit a broadcast filter the scan, so that other stations' files are never parsed. More ids filter
+    the summary instead, so that neither file contents nor a hot station's lines are shuffled.
     """
-    return rows.join(eligible.select("station"), "station", "left_semi")
+    ids = eligible.select("station")
+    if fits_broadcast(ids):
+        return summarise(keep_eligible(files, F.broadcast(ids)))
+    return keep_eligible(summarise(files), ids)
 
 
 def _eligibility() -> Column:

@@ -9,7 +9,7 @@ from sunledger.functions.dates import WINTER_MONTHS, in_months
 from sunledger.functions.formatting import as_text
 from sunledger.operators.lines import DEFAULT_MEASURE, checked_lines, counted_readings, is_countable
 from sunledger.operators.ordering import top_rows
-from sunledger.operators.stations import eligible_stations, keep_eligible
+from sunledger.operators.stations import eligible_stations, summarise_eligible
 from sunledger.schemas import STATION_FIELDS
 
 
@@ -30,10 +30,13 @@ def station_year_totals(partials: DataFrame) -> DataFrame:
     )
 
 
-def winter_totals(files: DataFrame, stations: DataFrame) -> DataFrame:
+def winter_totals(files: DataFrame, stations: DataFrame, *also_by: str) -> DataFrame:
     """Winter radiation per eligible station and year. The year is the file's, never the line's."""
-    totals = sum_readings(counted_readings(files), "year", "station")
-    return keep_eligible(totals, eligible_stations(stations))
+
+    def summarise(competing: DataFrame) -> DataFrame:
+        return sum_readings(counted_readings(competing), *also_by, "year", "station")
+
+    return summarise_eligible(files, eligible_stations(stations), summarise)
 
 
 def best_first() -> list[Column]:
@@ -81,10 +84,12 @@ def tally_lines(
 
     The total is null where no line counted. Unlike accumulators, these counts stay right when tasks rerun.
     """
-    counted = F.when(is_countable() & in_months("obs_date", months), F.col("value"))
-    lines = checked_lines(files, index)
-    tallies = lines.groupBy("year", "station").agg(F.sum(counted).alias("total"), *error_counts())
-    return keep_eligible(tallies, eligible)
+    total = F.sum(F.when(is_countable() & in_months("obs_date", months), F.col("value"))).alias("total")
+
+    def summarise(competing: DataFrame) -> DataFrame:
+        return checked_lines(competing, index).groupBy("year", "station").agg(total, *error_counts())
+
+    return summarise_eligible(files, eligible, summarise)
 
 
 def quality_counters(files: DataFrame, eligible: DataFrame, tallies: DataFrame) -> DataFrame:

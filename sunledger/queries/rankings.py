@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.operators import rankings, totals
-from sunledger.operators.lines import counted_readings
-from sunledger.operators.stations import dedupe_stations, eligible_stations, keep_eligible, type_stations
+from sunledger.operators.stations import dedupe_stations, eligible_stations, type_stations
 from sunledger.plans import exports
 from sunledger.queries.sql_views import (
     CONTIGUOUS,
@@ -90,8 +89,7 @@ FROM parsed SEMI JOIN eligible USING (station)"""
 
 def file_winter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winter radiation of each file of an eligible station, as partial totals that can be merged."""
-    partials = totals.file_totals(counted_readings(_files(spark, data_dir)))
-    return keep_eligible(partials, eligible_stations(_stations(spark, data_dir))).select(*partials.columns)
+    return totals.winter_totals(_files(spark, data_dir), _stations(spark, data_dir), "file_id")
 
 
 FILE_WINTER_TOTALS_SQL = f"""

@@ -102,4 +102,4 @@ days AS (
 LOCATED = """
 located AS (
     SELECT *, latitude::DOUBLE AS lat, longitude::DOUBLE AS lon
-    FROM stations WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)"""
+    FROM stations WHERE isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180)"""

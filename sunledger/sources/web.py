@@ -94,7 +94,8 @@ def _download(client: Client, url: str, storage: fs.FileSystem, target: str) ->
     return size
 
 
-def _fetch_archive(client: Client, storage: fs.FileSystem, root: str, href: str, url: str) -> dict:
+def fetch_archive(client: Client, storage: fs.FileSystem, root: str, href: str, url: str) -> dict:
+    """Download one link below ``root``, unless it is there, and tell the outcome."""
     try:
         if {"", ".", ".."} & set(href.split("/")):
             raise ValueError("the link does not name a file inside the landing folder")
@@ -118,7 +119,7 @@ def fetch_archives(links: DataFrame, landing_uri: str, client: Client) -> DataFr
         text = pa.string()
         schema = pa.schema({"href": text, "url": text, "outcome": text, "n_bytes": pa.int64(), "error": text})
         for batch in batches:
-            outcomes = [link | _fetch_archive(client, storage, root, **link) for link in batch.to_pylist()]
+            outcomes = [link | fetch_archive(client, storage, root, **link) for link in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(outcomes, schema)
 
     lanes = client.into_lanes(links.select("href", "url")).sortWithinPartitions("href")

@@ -1,5 +1,8 @@
 """Holding Spark results against DuckDB and against rows worked out in plain Python."""
 
+import json
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -47,3 +50,9 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 def in_order(tuples) -> list[tuple]:
     """Tuples sorted with nulls first."""
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
+
+
+def read_list(folder: Path, column: str) -> list:
+    """One column of a written work list, in the order in which the files hold it."""
+    lines = (line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines())
+    return [json.loads(line)[column] for line in lines]
