@@ -118,7 +118,7 @@ def register(commands: Commands) -> None:
     streamer = add_command(commands, stream, "inbox", "table")
     streamer.add_argument("--kind", choices=STREAMS, required=True, help="the table to keep")
     streamer.add_argument("--stations", help="Parquet table of typed stations")
-    streamer.add_argument("--files-per-batch", type=int, default=1000)
+    streamer.add_argument("--files-per-batch", type=int, default=runner.FILES_PER_BATCH)
     streamer.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
 
     for parser in (add_command(commands, snapshot, "table", "output"), add_command(commands, compact, "table")):

@@ -38,18 +38,26 @@ def has_field(line: str, index: int) -> Column:
     return F.expr(rf"{line} RLIKE r'\A(?:[^,]*+,){{{index}}},*+[^,]'")
 
 
-def _if_matches(text: str, pattern: str, value: str) -> str:
-    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN {value} END"
+def is_plain(line: str) -> Column:
+    """Whether a line has only filled fields of digits, points, colons and minus signs.
 
+    On such fields Spark's casts accept exactly the formats above, so checking them one by one can be skipped.
+    """
+    return F.expr(rf"{line} RLIKE r'\A[0-9,.:-]*+\z' AND NOT contains({line}, ',,')")
+
+
+def _if_matches(text: str, pattern: str, value: str, plain: str = "false") -> str:
+    return f"CASE WHEN {plain} OR {text} RLIKE r'{pattern}' THEN {value} END"
 
-def parse_integer(text: str, data_type: str = "int") -> Column:
+
+def parse_integer(text: str, data_type: str = "int", plain: str = "false") -> Column:
     """A signed run of ASCII digits that fits ``data_type``."""
-    return F.expr(_if_matches(text, INTEGER_FORMAT, f"try_cast({text} AS {data_type})"))
+    return F.expr(_if_matches(text, INTEGER_FORMAT, f"try_cast({text} AS {data_type})", plain))
 
 
-def parse_number(text: str, data_type: str = "double") -> Column:
+def parse_number(text: str, data_type: str = "double", plain: str = "false") -> Column:
     """A decimal number, ``NaN`` or ``Infinity``; outer blanks and a type suffix as in ``4d`` are allowed."""
-    return F.expr(_if_matches(text, NUMBER_FORMAT, f"try_cast({text} AS {data_type})"))
+    return F.expr(_if_matches(text, NUMBER_FORMAT, f"try_cast({text} AS {data_type})", plain))
 
 
 def parse_date(text: str) -> Column:
@@ -66,15 +74,18 @@ def parse_hour(text: str) -> Column:
     return F.expr(_if_matches(text, HOUR_FORMAT, f"try_cast(substring_index({text}, ':', 1) AS int)"))
 
 
-def parse_typed(text: str, data_type: str) -> Column:
-    """Read a field as the type of its column. Only the exact text ``1`` is true."""
+def parse_typed(text: str, data_type: str, plain: str = "false") -> Column:
+    """Read a field as the type of its column. Only the exact text ``1`` is true.
+
+    ``plain`` may name a column that holds ``is_plain`` of the field's line.
+    """
     match data_type:
         case "string":
             return F.expr(text)
         case "boolean":
             return F.expr(f"{text} = '1'")
         case "float" | "double":
-            return parse_number(text, data_type)
+            return parse_number(text, data_type, plain)
         case "smallint" | "int" | "bigint":
-            return parse_integer(text, data_type)
+            return parse_integer(text, data_type, plain)
     raise ValueError(f"no text format for type {data_type}")

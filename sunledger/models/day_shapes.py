@@ -37,9 +37,9 @@ def _fit(shapes: DataFrame, count: int, seed: int) -> KMeansModel:
 
 def cluster_days(days: DataFrame, count: int = 6, seed: int = 0) -> DayShapes:
     """Group the complete days that have any energy into ``count`` shapes."""
-    slots = range(HOURS_PER_DAY)
-    shares = ", ".join(f"hours[{slot}] / total" for slot in slots)
-    lit_days = days.where("total > 0").selectExpr("station", "obs_date", "total", f"array({shares}) AS shape")
+    lit_days = days.where("total > 0").selectExpr(
+        "station", "obs_date", "total", "transform(hours, value -> value / total) AS shape"
+    )
     shapes = checkpointed(lit_days).withColumn("features", array_to_vector("shape"))
     if shapes.isEmpty():
         assigned = shapes.withColumn("cluster", F.lit(0))
@@ -50,10 +50,10 @@ def cluster_days(days: DataFrame, count: int = 6, seed: int = 0) -> DayShapes:
     means = checkpointed(
         assigned.groupBy("cluster").agg(
             F.expr("count(*) AS n_days"),
-            F.expr(f"array({', '.join(f'avg(shape[{slot}])' for slot in slots)}) AS mean_shape"),
+            F.expr(f"array({', '.join(f'avg(shape[{slot}])' for slot in range(HOURS_PER_DAY))}) AS mean_shape"),
         )
     )
-    squares = " + ".join(f"pow(shape[{slot}] - mean_shape[{slot}], 2)" for slot in slots)
+    squares = "aggregate(zip_with(shape, mean_shape, (a, b) -> a - b), 0D, (sum, gap) -> sum + gap * gap)"
     # There is one mean per cluster.
     measured = assigned.join(F.broadcast(means), "cluster").selectExpr(
         "station", "obs_date", "total", "cluster", f"sqrt({squares}) AS distance"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from sunledger.operators.lookup import BROADCAST_LIMIT_BYTES
 from sunledger.operators.ordering import with_sums_before
 from sunledger.sources.tarballs import Entry, read_archive
 
@@ -41,6 +42,26 @@ def select_archives(landed: DataFrame) -> DataFrame:
     return archives.selectExpr("file_name AS archive", "modified_at AS landed_at", "content")
 
 
+def new_archives(landed: DataFrame, handled: DataFrame) -> DataFrame | None:
+    """The archives that still need handling, or None if there are none.
+
+    ``handled`` has ``archive``, ``landed_at`` and ``is_final``. An archive that is not final counts as new again
+    when it lands anew. The choice is made from names and times alone, and the time of the oldest new archive
+    goes into the scan, so the bytes of the long history before it are not even read.
+    """
+    seen = handled.selectExpr("archive AS seen", "landed_at AS seen_at", "is_final")
+    same = F.expr("archive = seen AND (is_final OR landed_at <=> seen_at)")
+    names = select_archives(landed).drop("content").join(seen, same, "left_anti")
+    name_bytes, oldest = names.selectExpr("sum(octet_length(archive) + 16)", "min(unix_micros(landed_at))").first()
+    if name_bytes is None:
+        return None
+    recent = landed.where((F.col("modified_at") >= F.timestamp_micros(F.lit(oldest or 0))) | F.expr("size_bytes = 0"))
+    names = names.select("archive")
+    return select_archives(recent).join(
+        F.broadcast(names) if name_bytes <= BROADCAST_LIMIT_BYTES else names, "archive", "left_semi"
+    )
+
+
 def _unpack_batch(batch: pa.RecordBatch, with_content: bool) -> Iterator[pa.RecordBatch]:
     carried = batch.drop_columns("content")
 

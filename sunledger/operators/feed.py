@@ -33,29 +33,27 @@ def latest_readings(feed: DataFrame, *columns: str) -> DataFrame:
 def station_days(feed: DataFrame) -> DataFrame:
     """One row per station day of a batch or a stream, with its ``last_reading_id``.
 
-    ``hours`` is the array of the 24 holding values of ``glo_mod``, null where one is absent or unusable.
-    Settling a whole day in one row takes one shuffle less than going by hour, and 24 times fewer rows.
+    ``hours`` is the array of the 24 holding values of ``glo_mod``, null where one is absent or unusable, and
+    ``total`` is their sum if all are there. Settling a whole day in one row takes one shuffle less than going
+    by hour, and 24 times fewer rows.
     """
-    slots = (
-        f"max_by(glo_mod, reading_id) FILTER (WHERE obs_hour = {hour})" for hour in range(1, HOURS_PER_DAY + 1)
+    slots = {f"hour_{hour}": hour for hour in range(1, HOURS_PER_DAY + 1)}
+    holding = (
+        F.expr(f"max_by(glo_mod, reading_id) FILTER (WHERE obs_hour = {hour}) AS {name}")
+        for name, hour in slots.items()
     )
     return (
         feed.where(has_valid_hour())
         .withColumn("glo_mod", usable("glo_mod"))
         .groupBy(*DAY_KEY)
-        .agg(F.expr(f"array({', '.join(slots)}) AS hours"), F.expr("max(reading_id) AS last_reading_id"))
+        .agg(*holding, F.expr("max(reading_id) AS last_reading_id"))
+        .selectExpr(*DAY_KEY, f"array({', '.join(slots)}) AS hours", f"{' + '.join(slots)} AS total", "last_reading_id")
     )
 
 
-def day_total() -> Column:
-    """The sum of ``hours``, null unless all 24 are there."""
-    return F.expr(" + ".join(f"hours[{slot}]" for slot in range(HOURS_PER_DAY)))
-
-
 def complete_days(feed: DataFrame) -> DataFrame:
     """The station days with a usable ``glo_mod`` in all 24 ``hours``, and their ``total``."""
-    days = station_days(feed).select(*DAY_KEY, "hours", day_total().alias("total"))
-    return days.where("total IS NOT NULL")
+    return station_days(feed).where("total IS NOT NULL").drop("last_reading_id")
 
 
 def distinct_readings(feed: DataFrame) -> DataFrame:

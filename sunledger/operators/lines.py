@@ -104,9 +104,9 @@ def rejected_lines(files: DataFrame, index: int = DEFAULT_MEASURE) -> DataFrame:
 def type_observations(lines: DataFrame) -> DataFrame:
     """Add all 26 fields of each data line as typed columns, null where one is missing or unreadable."""
     measures = {
-        name: parse_typed(f"get(fields, {index})", data_type)
+        name: parse_typed(f"get(fields, {index})", data_type, plain="plain")
         for index, (name, data_type) in enumerate(OBSERVATION_FIELDS.items())
         if name not in ("obs_date", "obs_hour")
     }
-    fields = F.split("line", ",", len(OBSERVATION_FIELDS) + 1)
-    return parse_hours(parse_dates(lines)).withColumn("fields", fields).withColumns(measures).drop("fields")
+    split = {"fields": F.split("line", ",", len(OBSERVATION_FIELDS) + 1), "plain": is_plain("line")}
+    return parse_hours(parse_dates(lines)).withColumns(split).withColumns(measures).drop(*split)

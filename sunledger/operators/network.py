@@ -12,10 +12,10 @@ from sunledger.operators.spatial_index import (
     FINEST_LEVEL,
     LEAF_SIZE,
     SpatialIndex,
-    ancestor,
     cell_edge_km,
     cell_id,
     distance_to_box,
+    enclosing_cell,
     grid_step,
     locate,
     nearest_stations,
@@ -64,10 +64,11 @@ def sites(stations: DataFrame, radius_km: float = SITE_RADIUS_KM, leaf_size: int
     fitting = [level for level in range(1, FINEST_LEVEL + 1) if 2 * cell_edge_km(level) <= radius_km]
     if not fitting:
         raise ValueError(f"the radius must be at least {2 * cell_edge_km(FINEST_LEVEL)} km")
-    points = locate(stations).withColumn("home", ancestor("finest_cell", FINEST_LEVEL - fitting[0]))
+    points = locate(stations).withColumn("home", enclosing_cell("finest_cell", fitting[0]))
 
-    # Cells that are close in space have close ids, so sorting puts most chains into one batch.
-    links = _linked_cells(points, fitting[0], radius_km, leaf_size).orderBy("home")
+    # Sorting by region puts the links of most chains side by side.
+    region = enclosing_cell("home", max(fitting[0] - 4, 0))
+    links = _linked_cells(points, fitting[0], radius_km, leaf_size).repartition(region).sortWithinPartitions(region)
     roots = connected_components(links).withColumnRenamed("node", "home")
     members = points.join(roots, "home", "left").selectExpr("station", "coalesce(root, home) AS root")
     groups = members.groupBy("root").agg(F.expr("min(station) AS site"), F.expr("count(*) AS site_size"))

@@ -11,7 +11,7 @@ from sunledger.functions.values import is_positive
 from sunledger.operators import lines
 from sunledger.operators.feed import complete_days, latest_readings
 from sunledger.operators.ordering import top_rows, with_sums_before
-from sunledger.operators.stations import eligible_stations, in_states, keep_eligible
+from sunledger.operators.stations import eligible_stations, in_states, keep_eligible, summarise_eligible
 from sunledger.operators.totals import best_first, enrich_winners, sum_readings, top_station_by_year
 from sunledger.schemas import field_index
 from sunledger.workspace import checkpointed

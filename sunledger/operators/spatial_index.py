@@ -26,7 +26,7 @@ TIE_DECIMALS = 6
 _MARGIN_KM = 1e-5
 
 _AXES = ("x", "y", "z")
-_BITS_PER_LEVEL = 2 * len(_AXES)
+_BITS_PER_AXIS = 2 * FINEST_LEVEL
 
 
 def cell_edge_km(level: int) -> float:
@@ -40,18 +40,20 @@ def grid_step(coordinate: str, level: int) -> str:
 
 
 def cell_id(level: int) -> Column:
-    """The id of the cell at ``x_step``, ``y_step`` and ``z_step``: a 1 bit, then six bits for each level."""
-    digits = (
-        f"shiftleft(shiftright({axis}_step, {2 * depth}) & 3, {_BITS_PER_LEVEL * depth + 2 * place})"
-        for depth in range(level)
-        for place, axis in enumerate(_AXES)
-    )
-    return F.expr(" | ".join([f"{1 << _BITS_PER_LEVEL * level}L", *digits]))
+    """The id of the level's cell at ``x_step``, ``y_step`` and ``z_step``.
+
+    It holds the cell's lowest corner on the finest grid, 20 bits an axis, and then four bits for the level.
+    """
+    unused = 2 * (FINEST_LEVEL - level)
+    corner = (f"shiftleft({axis}_step, {4 + unused + _BITS_PER_AXIS * n})" for n, axis in enumerate(_AXES))
+    return F.expr(" | ".join([*corner, str(level)]))
 
 
-def ancestor(cell: str, levels_up: int) -> Column:
-    """The id of the larger cell around a cell."""
-    return F.shiftright(cell, _BITS_PER_LEVEL * levels_up)
+def enclosing_cell(cell: str, level: int) -> Column:
+    """The id of the cell of a coarser level that holds a cell."""
+    axis_mask = (4**level - 1) << 2 * (FINEST_LEVEL - level)
+    mask = sum(axis_mask << _BITS_PER_AXIS * n for n in range(len(_AXES)))
+    return F.expr(f"{cell} & shiftleft({mask}L, 4) | {level}")
 
 
 def locate(stations: DataFrame) -> DataFrame:
@@ -61,7 +63,13 @@ def locate(stations: DataFrame) -> DataFrame:
     )
     points = positions.withColumns(cartesian())
     steps = {f"{axis}_step": F.expr(grid_step(axis, FINEST_LEVEL)) for axis in _AXES}
-    return points.withColumns(steps).select(*points.columns, cell_id(FINEST_LEVEL).alias("finest_cell"))
+    return points.withColumns(steps).withColumn("finest_cell", cell_id(FINEST_LEVEL)).drop(*steps)
+
+
+def searches_everywhere(stations: DataFrame) -> DataFrame:
+    """A search of the whole Earth from each located station."""
+    start = {"cell": enclosing_cell("finest_cell", 0), "radius": F.lit(float(WORLD_EDGE_KM))}
+    return locate(stations).withColumns(start)
 
 
 def _length(components: list[str]) -> Column:
@@ -94,17 +102,16 @@ class SpatialIndex:
         self._depth = min(len(crowded), FINEST_LEVEL)
 
     def _members(self, first_level: int, last_level: int) -> DataFrame:
-        levels = self._points.withColumn("level", F.expr(f"explode(sequence({first_level}, {last_level}))"))
-        shift = f"{_BITS_PER_LEVEL} * ({FINEST_LEVEL} - level)"
-        return levels.withColumn("cell", F.expr(f"shiftright(finest_cell, {shift})"))
+        cells = F.array(*(enclosing_cell("finest_cell", level) for level in range(last_level + 1)))
+        return self._points.select("*", F.posexplode(cells).alias("level", "cell")).where(f"level >= {first_level}")
 
     def cells(self, level: int) -> DataFrame:
         """The occupied cells of a level: ``cell``, ``parent``, ``n_inside`` and the ``box`` around them."""
         corners = ", ".join(f"{end}({axis}) AS {end}_{axis}" for end in ("min", "max") for axis in _AXES)
-        cells = self._points.groupBy(ancestor("finest_cell", FINEST_LEVEL - level).alias("cell")).agg(
+        cells = self._points.groupBy(enclosing_cell("finest_cell", level).alias("cell")).agg(
             F.expr("count(*) AS n_inside"), F.expr(f"struct({corners}) AS box")
         )
-        return _sized(cells.withColumn("parent", ancestor("cell", 1)), self._cell_counts.get(level, 0))
+        return _sized(cells.withColumn("parent", enclosing_cell("cell", level - 1)), self._cell_counts.get(level, 0))
 
     def search(self, searches: DataFrame, level: int, key: list[str]) -> DataFrame:
         """Candidates for each search, as ``neighbour`` and ``distance_km``.
@@ -150,9 +157,6 @@ def nearest_stations(
     """
     # One more than asked for, because an origin may be among the candidates and then finds itself.
     index = SpatialIndex(locate(candidates), count + 1, leaf_size)
-    searches = locate(origins).withColumns(
-        {"cell": ancestor("finest_cell", FINEST_LEVEL), "radius": F.lit(float(WORLD_EDGE_KM))}
-    )
-    found = index.search(searches, 0, ["station"]).where("neighbour != station")
+    found = index.search(searches_everywhere(origins), 0, ["station"]).where("neighbour != station")
     nearest = top_rows(found, ["station"], [F.round("distance_km", TIE_DECIMALS), "neighbour"], count)
     return nearest.select("station", "neighbour", "distance_km")

@@ -10,8 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.errors import DataError
-from sunledger.operators.archives import assign_chunks, integrity, select_archives, unpack_station_years
-from sunledger.operators.lookup import fits_broadcast
+from sunledger.operators.archives import (
+    assign_chunks,
+    integrity,
+    is_archive,
+    new_archives,
+    select_archives,
+    unpack_station_years,
+)
 from sunledger.operators.ordering import top_rows
 from sunledger.sources.batch_table import Mode
 from sunledger.sources.filesystem import Location
@@ -22,14 +28,6 @@ from sunledger.workspace import checkpointed
 log = logging.getLogger(__name__)
 
 
-def _without(archives: DataFrame, handled: DataFrame, condition: str) -> DataFrame:
-    """The archives that have no receipt of their name for which the condition holds."""
-    receipts = handled.selectExpr("archive AS handled", "landed_at AS handled_landed_at", "outcome")
-    # Left to itself, Spark would judge the receipts by the size of the store and shuffle the archives.
-    receipts = F.broadcast(receipts) if fits_broadcast(receipts) else receipts
-    return archives.join(receipts, F.expr(f"archive = handled AND ({condition})"), "left_anti")
-
-
 def _fail_on_corrupt(statuses: DataFrame) -> None:
     n_corrupt, first = statuses.where("status = 'corrupt'").agg(F.count("*"), F.min("archive")).first()
     if n_corrupt:
@@ -38,10 +36,11 @@ def _fail_on_corrupt(statuses: DataFrame) -> None:
 
 def stage_ingest(landed: DataFrame, store: KeyedStore, run: int | None = None) -> int | None:
     """Unpack the archives that the store has not handled into an uncommitted batch; none if there are none."""
-    archives = select_archives(landed)
     if store.table.commits():
-        archives = _without(archives, store.receipts(), "outcome = 'ingested' OR landed_at <=> handled_landed_at")
-    if archives.isEmpty():
+        archives = new_archives(landed, store.receipts().withColumn("is_final", F.expr("outcome = 'ingested'")))
+    else:
+        archives = None if landed.where(is_archive()).isEmpty() else select_archives(landed)
+    if archives is None:
         log.info("no new archive to ingest")
         return None
     return store.stage(unpack_station_years(archives), run)
@@ -67,12 +66,12 @@ def upsert_archives(landed: DataFrame, store: KeyedStore) -> None:
     The winners are chosen from a listing of the entries, so file contents are never shuffled or sorted. An
     archive that arrives after a newer one cannot undo it.
     """
-    archives = _without(select_archives(landed), store.receipts(), "landed_at <=> handled_landed_at")
-    listing = checkpointed(unpack_station_years(archives, with_content=False))
-    if listing.isEmpty():
+    archives = new_archives(landed, store.receipts().withColumn("is_final", F.lit(False)))
+    if archives is None:
         log.info("no new archive to merge")
         return
 
+    listing = checkpointed(unpack_station_years(archives, with_content=False))
     key, version = ["station", "year"], ["landed_at", "archive", "entry_no"]
     offered = listing.where("entry_no IS NOT NULL").selectExpr(*key, *version, "true AS is_new")
     stored = store.records().where("archive IS NOT NULL").selectExpr(*key, *version, "false AS is_new")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.operators.archives import select_archives, unpack_station_years
+from sunledger.operators.archives import new_archives, unpack_station_years
 from sunledger.operators.lines import counted_readings
 from sunledger.operators.stations import eligible_stations, keep_eligible
 from sunledger.operators.totals import station_year_totals, sum_readings, top_station_by_year, winter_totals
@@ -13,6 +13,7 @@ from sunledger.workspace import checkpointed
 TOTALS_SCHEMA = "year int, station bigint, total double, n_readings bigint"
 
 _KEY = ["year", "station"]
+_JOURNAL_SCHEMA = "archive string, landed_at timestamp, is_final boolean"
 
 
 class WinterTotals:
@@ -28,29 +29,28 @@ class WinterTotals:
     def build(self, files: DataFrame, stations: DataFrame) -> None:
         """Start the totals from the stored files, unless they have been started."""
         if not self.totals.commits():
-            self.totals.replace(winter_totals(spread(files), stations).select(*_KEY, "total", "n_readings"))
+            self.totals.replace(winter_totals(spread(files), stations))
 
     def merge(self, landed: DataFrame, stations: DataFrame) -> DataFrame:
-        """Add the intact archives that are not merged yet, and return all totals with their ``change``."""
-        merged = self.totals.read_journal("archive string")
-        archives = select_archives(landed).join(merged, "archive", "left_anti")
-        unpacked = checkpointed(unpack_station_years(archives).where("status = 'intact'"))
-
-        entries = unpacked.select(*_KEY, "content")
-        added = checkpointed(
-            keep_eligible(sum_readings(counted_readings(entries), *_KEY), eligible_stations(stations))
-        )
+        """Add the new archives, refresh the winners, and return all totals with their ``change``."""
         before = self.totals.read()
-        changed = station_year_totals(before.join(added, _KEY, "left_semi").unionByName(added))
-        self.totals.upsert(changed, journal=unpacked.where("entry_no IS NULL").select("archive"))
-
+        archives = new_archives(landed, self.totals.read_journal(_JOURNAL_SCHEMA))
+        if archives is not None:
+            self._add(archives, eligible_stations(stations), before)
         after = self.totals.read()
         self.winners.replace(top_station_by_year(after))
-        return (
-            after.join(before.selectExpr(*_KEY, "true AS was_there"), _KEY, "left")
-            .join(added.selectExpr(*_KEY, "true AS grew"), _KEY, "left")
-            .selectExpr(
-                *after.columns,
-                "CASE WHEN was_there IS NULL THEN 'inserted' WHEN grew THEN 'updated' ELSE 'unchanged' END AS change",
-            )
-        )
+
+        change = """CASE WHEN n_before IS NULL THEN 'inserted'
+                         WHEN n_readings > n_before THEN 'updated'
+                         ELSE 'unchanged' END"""
+        compared = after.join(before.selectExpr(*_KEY, "n_readings AS n_before"), _KEY, "left")
+        return compared.selectExpr(*after.columns, f"{change} AS change")
+
+    def _add(self, archives: DataFrame, eligible: DataFrame, before: DataFrame) -> None:
+        readings = counted_readings(unpack_station_years(archives).select("archive", *_KEY, "content"))
+        added = checkpointed(keep_eligible(sum_readings(readings, "archive", *_KEY), eligible))
+        changed = station_year_totals(before.join(added, _KEY, "left_semi").unionByName(added.drop("archive")))
+        # An archive that added nothing, such as a corrupt one, gets another chance when it lands anew.
+        counted = added.selectExpr("archive", "true AS is_final").distinct()
+        journal = archives.drop("content").join(counted, "archive", "left").fillna(False)
+        self.totals.upsert(changed, journal)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sunledger.operators.store_audit import record_sizes
 from sunledger.queries.sql_views import ELIGIBLE, PARSED, SETTLED, usable
 from sunledger.sources.store import KeyedStore
-from sunledger.sources.tables import read_table
+from sunledger.sources.tables import read_table, table_path
 from sunledger.streaming import feed_streams, silences, store_streams
 from sunledger.streaming.runner import catch_up, replay
 from sunledger.workspace import scratch_folder
@@ -14,7 +14,7 @@ from sunledger.workspace import scratch_folder
 
 def _stream(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     table = read_table(spark, data_dir, name)
-    return replay(table.select(*columns or table.columns), scratch_folder(spark, "inbox"))
+    return replay(spark, table_path(data_dir, name), table.select(*columns or ["*"]).schema)
 
 
 def stream_ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The Spark session of the command line. The library itself works on any session."""
 
-from collections.abc import Mapping
+import contextlib
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -22,12 +23,28 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session; without ``master`` it runs wherever ``spark-submit`` says."""
     builder = SparkSession.builder.appName("sunledger").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _set_where_unset(spark, SQL_DEFAULTS)
     return spark
 
 
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextlib.contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use settings for the length of a block, wherever the session has no choice of its own."""
+    borrowed = _set_where_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for name in borrowed:
+            spark.conf.unset(name)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

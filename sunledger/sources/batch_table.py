@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.sources.filesystem import Location
-from sunledger.sources.tables import empty_table
+from sunledger.sources.tables import empty_table, write_parquet
 
 # Keys are a few fixed-width columns, so this many stay within some tens of megabytes.
 BROADCAST_KEY_LIMIT = 1_000_000
@@ -36,7 +36,10 @@ class Mode(StrEnum):
 
 @dataclass(frozen=True)
 class BatchTable:
-    """The table at ``path``. An upsert hides all earlier rows that share a ``key`` with its own."""
+    """The table at ``path``. An upsert hides all earlier rows that share a ``key`` with its own.
+
+    A table that takes many small upserts can set ``compact_after`` to the most batches that it may consist of.
+    """
 
     spark: SparkSession
     path: str
@@ -44,12 +47,15 @@ class BatchTable:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
+    compact_after: int | None = None
 
     def append(self, rows: DataFrame) -> None:
         self.commit(self.stage(rows), Mode.APPEND)
 
     def upsert(self, rows: DataFrame, journal: DataFrame | None = None) -> None:
         self.commit(self.stage(rows, journal), Mode.UPSERT)
+        if self.compact_after is not None and len(self._live_batches()) > self.compact_after:
+            self.compact()
 
     def replace(self, rows: DataFrame) -> None:
         self.commit(self.stage(rows), Mode.REPLACE)
@@ -62,10 +68,9 @@ class BatchTable:
         """Write a batch that nobody sees until it is committed, and return its number."""
         batch = 1 + max((number for number, _ in self._log()), default=0)
         self._mark(batch, _STARTED)
-        writer = rows.write.options(**self.write_options).partitionBy(*self.partition_by)
-        writer.parquet(self._folder("rows", batch))
+        write_parquet(rows, self._folder("rows", batch), self.partition_by, self.write_options)
         if journal is not None:
-            journal.write.parquet(self._folder("journal", batch))
+            write_parquet(journal, self._folder("journal", batch))
         return batch
 
     def commit(self, batch: int, mode: Mode) -> None:

@@ -8,7 +8,7 @@ from sunledger.schemas import ddl
 from sunledger.sources.batch_table import BatchTable
 from sunledger.sources.filesystem import Location
 from sunledger.sources.sequence_files import read_sequence_files
-from sunledger.sources.tables import empty_table
+from sunledger.sources.tables import empty_table, write_parquet
 
 # A record has either a file_id, or the archive and the position in it that it came from.
 RECORD_FIELDS = {
@@ -78,7 +78,7 @@ def chunk_limit_bytes(chunk_mb: int) -> int | None:
 def write_chunks(records: DataFrame, path: str) -> None:
     """Write records into the folders ``chunk-N`` of a new store, by their ``chunk`` column."""
     spark = records.sparkSession
-    records.write.options(**STORE_OPTIONS).partitionBy("chunk").parquet(path, mode="errorifexists")
+    write_parquet(records, path, ["chunk"], STORE_OPTIONS)
     for name in Location(spark, path).children():
         if name.startswith("chunk="):
             Location(spark, f"{path}/{name}").move_to(f"{path}/{name.replace('=', '-')}")

@@ -1,10 +1,16 @@
 """Parquet tables with fixed schemas."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.schemas import INPUT_TABLES
+from sunledger.session import default_settings
+
+# With a few files open at once, a task that splits its rows by outcome need not sort them first.
+_FEW_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,9 +38,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> None:
+    """Write a new folder of Parquet files, failing if the path is taken."""
+    with default_settings(rows.sparkSession, _FEW_OPEN_FILES):
+        rows.write.options(**options or {}).partitionBy(*partition_by).parquet(path, mode="errorifexists")
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new table, failing if the path is taken, and return a scan of it."""
-    rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
+    write_parquet(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -11,7 +11,7 @@ from sunledger.operators.sketches import with_state
 from sunledger.plans.feed_tables import within_range_of
 from sunledger.schemas import HOURLY_READINGS
 from sunledger.sources.batch_table import BatchTable
-from sunledger.streaming.runner import each_batch
+from sunledger.streaming.runner import COMPACT_AFTER, each_batch
 
 HEALTH_WINDOW, HEALTH_SLIDE = "24 hours", "6 hours"
 STALE_AFTER_DAYS = 2
@@ -40,7 +40,7 @@ def land_readings(feed: DataFrame, path: str) -> DataStreamWriter:
 def daily_energy_table(spark: SparkSession, path: str) -> BatchTable:
     """The usable hours and the energy of every station day so far."""
     schema = "station bigint, obs_date date, n_hours int, glo_wh double, last_reading_id bigint"
-    return BatchTable(spark, path, schema, key=DAY_KEY)
+    return BatchTable(spark, path, schema, key=DAY_KEY, compact_after=COMPACT_AFTER)
 
 
 def track_daily_energy(feed: DataFrame, path: str) -> DataStreamWriter:
@@ -57,7 +57,7 @@ def track_daily_energy(feed: DataFrame, path: str) -> DataStreamWriter:
 def health_table(spark: SparkSession, path: str) -> BatchTable:
     """Delivered, unusable and stale rows per state and sliding window of arrival."""
     schema = "window_start timestamp, state string, n_rows bigint, n_unusable bigint, n_stale bigint"
-    return BatchTable(spark, path, schema, key=("window_start", "state"))
+    return BatchTable(spark, path, schema, key=("window_start", "state"), compact_after=COMPACT_AFTER)
 
 
 def track_health(feed: DataFrame, stations: DataFrame, path: str) -> DataStreamWriter:

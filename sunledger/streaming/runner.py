@@ -5,15 +5,21 @@ micro-batch makes one atomic commit whose repetition changes nothing, so a job t
 a stop neither loses nor doubles input.
 """
 
-import contextlib
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from sunledger.session import is_local
+from sunledger.session import default_settings, is_local
+from sunledger.sources.tables import write_parquet
+from sunledger.workspace import scratch_folder
+
+FILES_PER_BATCH = 1000
+
+# A summary table that takes an upsert per micro-batch is folded into one batch after this many.
+COMPACT_AFTER = 100
 
 # No input is ever too late, so aggregation state is never evicted and must not live on the heap.
 _STATE_DEFAULTS = {
@@ -29,13 +35,18 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, fil
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(table: DataFrame, inbox: str, batches: int = 3) -> DataFrame:
-    """Stream an existing table in several batches, for a backfill, by way of a copy in a new folder."""
-    spark = table.sparkSession
-    rows_per_file = max(1, math.ceil(table.count() / batches))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="errorifexists")
-    n_files = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
-    return watch_folder(spark, inbox, table.schema, max(1, math.ceil(n_files / batches)))
+def replay(spark: SparkSession, path: str, schema: StructType | str, min_batches: int = 3) -> DataFrame:
+    """Stream the columns of an existing Parquet table in several batches, for a backfill.
+
+    A table with enough files is streamed where it lies. A smaller one is first cut up in a scratch folder.
+    """
+    table = spark.read.schema(schema).parquet(path)
+    if len(table.inputFiles()) < min_batches:
+        path = scratch_folder(spark, "replay")
+        write_parquet(table, path, options={"maxRecordsPerFile": str(math.ceil(table.count() / min_batches))})
+        table = spark.read.schema(schema).parquet(path)
+    files_per_batch = min(len(table.inputFiles()) // min_batches, FILES_PER_BATCH)
+    return watch_folder(spark, path, schema, max(files_per_batch, 1))
 
 
 def each_batch(rows: DataFrame, folder: str, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
@@ -44,26 +55,14 @@ def each_batch(rows: DataFrame, folder: str, handle: Callable[[DataFrame], None]
     return writer.foreachBatch(lambda batch, _: handle(batch))
 
 
-@contextlib.contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a starting stream, which copies them, wherever the session has no choice of its own."""
-    defaults = dict(_STATE_DEFAULTS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
     """Start a job that looks for input ``every`` so often, or else ends when it has caught up."""
+    settings = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(spark):
+    # A stream copies the session's settings when it starts.
+    with default_settings(spark, settings):
         return triggered.start()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sunledger.sources.batch_table import BatchTable
-from sunledger.streaming.runner import each_batch
+from sunledger.streaming.runner import COMPACT_AFTER, each_batch
 
 SILENCE_HOURS = 36
 
@@ -45,25 +45,26 @@ def merge_spells(spells: DataFrame) -> DataFrame:
 
 
 def spells_table(spark: SparkSession, path: str) -> BatchTable:
-    """The spells of all stations. An upsert replaces all spells of a station."""
-    schema = "station bigint, first_heard timestamp, last_heard timestamp, heard_again timestamp"
-    return BatchTable(spark, path, schema, key=("station",))
+    """The spells of all stations with their ``alert``: closed, open or null. An upsert replaces a station's."""
+    schema = "station bigint, first_heard timestamp, last_heard timestamp, heard_again timestamp, alert string"
+    return BatchTable(spark, path, schema, key=("station",), compact_after=COMPACT_AFTER)
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """The closed and open alerts. An open one has no ``heard_again``; the newest row received is the clock."""
-    spells = spells_table(spark, path).read()
-    timed = spells.withColumn("now", spells.agg(F.max("last_heard")).scalar())
-    return timed.where(_is_silence("last_heard", "now")).select("station", "last_heard", "heard_again")
+    """The closed and open alerts. An open one has no ``heard_again``."""
+    return spells_table(spark, path).read().where("alert IS NOT NULL").select("station", "last_heard", "heard_again")
 
 
-def track_silences(feed: DataFrame, path: str) -> DataStreamWriter:
-    """Keep the table behind ``read_alerts`` current."""
+def _update_alerts(table: BatchTable, batch: DataFrame) -> None:
+    spells = activity(batch).withColumn("is_new", F.lit(True)).unionByName(table.read(), allowMissingColumns=True)
+    # The newest row received so far is the clock.
+    now = spells.selectExpr("coalesce(max(unix_micros(last_heard)), 0)").first()[0]
+    overdue = _is_silence("last_heard", f"timestamp_micros({now})")
+    changed = spells.where(f"is_new OR (alert IS NULL AND {overdue})").select("station").distinct()
+    alert = F.expr(f"CASE WHEN heard_again IS NOT NULL THEN 'closed' WHEN {overdue} THEN 'open' END")
+    table.upsert(merge_spells(spells.join(changed, "station", "left_semi")).withColumn("alert", alert))
 
-    def extend_spells(batch: DataFrame) -> None:
-        table = spells_table(batch.sparkSession, path)
-        new = activity(batch)
-        known = table.read().drop("heard_again").join(new, "station", "left_semi")
-        table.upsert(merge_spells(new.unionByName(known)))
 
-    return each_batch(feed, path, extend_spells)
+def track_silences(feed: DataFrame, path: str) -> DataStreamWriter:
+    """Keep the alerts current. A batch rewrites the stations that it hears from and those that fall overdue."""
+    return each_batch(feed, path, lambda batch: _update_alerts(spells_table(batch.sparkSession, path), batch))

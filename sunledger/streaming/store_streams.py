@@ -12,7 +12,7 @@ from sunledger.operators.totals import error_counts, sum_readings, top_station_b
 from sunledger.plans.ingest import ingest
 from sunledger.sources.batch_table import BatchTable
 from sunledger.sources.store import KeyedStore
-from sunledger.streaming.runner import each_batch
+from sunledger.streaming.runner import COMPACT_AFTER, each_batch
 
 
 def ingest_continuously(landed: DataFrame, store_path: str) -> DataStreamWriter:
@@ -43,7 +43,7 @@ def track_winners(files: DataFrame, stations: DataFrame, path: str) -> DataStrea
 def counters_table(spark: SparkSession, path: str) -> BatchTable:
     """Files, ignored files, bad dates and bad numbers per UTC day of arrival."""
     counts = "n_files bigint, station_ignored bigint, date_parse_error bigint, data_parse_error bigint"
-    return BatchTable(spark, path, f"stored_date date, {counts}", key=("stored_date",))
+    return BatchTable(spark, path, f"stored_date date, {counts}", key=("stored_date",), compact_after=COMPACT_AFTER)
 
 
 def track_quality(files: DataFrame, stations: DataFrame, path: str) -> DataStreamWriter:

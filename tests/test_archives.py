@@ -105,7 +105,8 @@ def test_a_landing_folder_is_not_read_recursively_and_shows_empty_files(spark, t
 def test_chunks_keep_their_laws(spark, as_on_a_cluster):
     draw, limit = random.Random(5), 100
     sizes = {f"{number:04}": draw.choice([1, 30, 60, 100, 450]) for number in range(500)}
-    placed = rows(archives.assign_chunks(frame(spark, "archive string, n_bytes bigint", sizes.items()), "archive", limit))
+    table = frame(spark, "archive string, n_bytes bigint", sizes.items())
+    placed = rows(archives.assign_chunks(table, "archive", limit))
 
     chunks = [chunk for _, chunk in placed]
     assert [name for name, _ in placed] == list(sizes)

@@ -55,6 +55,14 @@ def test_compaction_keeps_rows_and_journal_and_removes_nothing(spark, table, tmp
     assert all(folder.exists() for folder in obsolete)
 
 
+def test_many_upserts_are_folded_by_themselves(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), SCHEMA, key=("id",), compact_after=2)
+    for number, label in ((1, "a"), (2, "b"), (1, "c")):
+        table.upsert(frame(spark, SCHEMA, [(number, 1, label)]))
+    assert list(table.commits().values()) == [Mode.UPSERT] * 3 + [Mode.REPLACE]
+    assert rows(table.read()) == [(1, 1, "c"), (2, 1, "b")]
+
+
 def test_an_upsert_needs_a_key(spark, tmp_path):
     with pytest.raises(ValueError, match="no key"):
         BatchTable(spark, str(tmp_path), SCHEMA).upsert(frame(spark, SCHEMA, []))

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from sunledger.operators import network, spatial_index
 from sunledger.operators.components import connected_components
@@ -61,7 +60,7 @@ def test_nearest_stations_are_exact(spark, monkeypatch, positions, every, count,
 def test_a_crowd_beside_a_crowd_is_not_compared_pair_by_pair(spark):
     draw = np.random.default_rng(6)
     origins, candidates = (as_stations(spark, scatter(draw, 2000, 38, lon, 0.02)) for lon in (-99, -99.2))
-    searches = spatial_index.locate(origins).withColumns({"cell": F.expr("finest_cell >> 60"), "radius": F.lit(2e4)})
+    searches = spatial_index.searches_everywhere(origins)
     met = spatial_index.SpatialIndex(spatial_index.locate(candidates), 1).search(searches, 0, ["station"])
     assert met.count() < 2000 * 100
 

@@ -1,3 +1,4 @@
+import itertools
 import math
 import re
 
@@ -32,6 +33,14 @@ def test_integers_must_fit_and_have_no_blanks(spark):
     assert_parses(spark, parsing.parse_integer("x", "smallint"), cases | dict.fromkeys(rejected))
 
 
+@pytest.mark.parametrize("data_type", ["int", "double"])
+def test_plain_fields_need_no_format_check(spark, data_type):
+    texts = ["".join(letters) for size in range(1, 5) for letters in itertools.product("07.:-", repeat=size)]
+    assert all(evaluate(spark, parsing.is_plain("x"), texts))
+    checked, unchecked = (parsing.parse_typed("x", data_type, plain) for plain in ("false", "true"))
+    assert evaluate(spark, checked, texts) == evaluate(spark, unchecked, texts)
+
+
 def test_dates_roll_over(spark):
     cases = {
         "2005-01-01": "2005-01-01",

@@ -114,9 +114,11 @@ def test_an_alert_opens_closes_and_is_withdrawn_by_a_late_row(spark, tmp_path):
     assert alerts_after((1, 30)) == []
 
 
-def test_replay_delivers_a_table_in_several_batches_and_leaves_the_session_alone(spark, tmp_path):
-    batches, settings = [], spark.conf.getAll
-    stream = replay(spark.range(100).coalesce(1), str(tmp_path / "inbox"))
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_replay_delivers_a_table_in_several_batches_and_leaves_the_session_alone(spark, tmp_path, n_files):
+    batches, settings, path = [], spark.conf.getAll, str(tmp_path / "table")
+    spark.range(100, numPartitions=n_files).write.parquet(path)
+    stream = replay(spark, path, "id bigint")
     catch_up(spark, each_batch(stream, str(tmp_path), lambda batch: batches.append(rows(batch))))
     assert len(batches) == 3 and sorted(sum(batches, [])) == [(number,) for number in range(100)]
     assert spark.conf.getAll == settings
