@@ -9,6 +9,7 @@ from sunledger.functions.dates import WINTER_MONTHS, in_months
 from sunledger.functions.parsing import (
     csv_field,
     has_field,
+    is_plain,
     parse_date,
     parse_hour,
     parse_number,
