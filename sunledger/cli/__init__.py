@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 import sunledger
-from sunledger.cli import analysis, archives, downloads, tables
+from sunledger.cli import analysis, archives, downloads, feed, tables
 from sunledger.session import build_session
 
 log = logging.getLogger(__name__)
@@ -17,7 +17,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sunledger", description=sunledger.__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for group in (downloads, archives, tables, analysis):
+    for group in (downloads, archives, tables, feed, analysis):
         group.register(commands)
     return parser
 

@@ -10,12 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger import queries
-from sunledger.cli.arguments import Commands, add_command, print_report
+from sunledger.cli.arguments import Commands, add_command, print_report, read_feed
 from sunledger.models.clearness import NextDayClearness
 from sunledger.models.faults import SuspectMeasurements
 from sunledger.models.holdout import HELD_OUT_FROM
 from sunledger.models.irradiance import IrradianceFromWeather
-from sunledger.schemas import HOURLY_READINGS
 from sunledger.sources.tables import write_table
 
 LEARNERS = {"irradiance": IrradianceFromWeather, "clearness": NextDayClearness, "faults": SuspectMeasurements}
@@ -39,13 +38,13 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Fit a model, save it, and report how it does on the held-out period."""
-    feed = spark.read.schema(HOURLY_READINGS).parquet(args.feed)
+    feed = read_feed(spark, args)
     print_report(LEARNERS[args.model]().train(feed, args.output, args.held_out_from).metrics)
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Apply a saved model to new readings."""
-    feed = spark.read.schema(HOURLY_READINGS).parquet(args.feed)
+    feed = read_feed(spark, args)
     write_table(LEARNERS[args.model]().score(feed, args.folder), args.output)
 
 

@@ -4,8 +4,18 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.cli.arguments import Commands, add_command, add_store_format, add_strict, print_report
-from sunledger.operators.lines import DEFAULT_MEASURE
+from sunledger.cli.arguments import (
+    Commands,
+    add_command,
+    add_store_format,
+    add_strict,
+    print_counts,
+    print_report,
+    read_feed,
+)
+from sunledger.functions.dates import WINTER_MONTHS
+from sunledger.operators.lines import DEFAULT_MEASURE, rejected_lines
+from sunledger.operators.stations import CONTIGUOUS_STATES, MAX_CLASS
 from sunledger.plans import chain, exports
 from sunledger.plans import ingest as ingest_jobs
 from sunledger.sources.filesystem import Location
@@ -13,6 +23,7 @@ from sunledger.sources.landing import read_landed_files
 from sunledger.sources.metadata_csv import read_metadata_lines
 from sunledger.sources.sequence_files import write_sequence_files
 from sunledger.sources.store import KeyedStore, read_station_years
+from sunledger.sources.tables import spread, write_table
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -22,7 +33,7 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
 def check_landing(spark: SparkSession, args: Namespace) -> None:
     """Write the empty and corrupt archives as a list to fetch again."""
     statuses = ingest_jobs.check_landing(read_landed_files(spark, args.landing), args.output)
-    print_report(dict(statuses.groupBy("status").count().collect()))
+    print_counts(statuses, "status")
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -39,6 +50,11 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
     ingest_jobs.upsert_archives(read_landed_files(spark, args.landing), KeyedStore(spark, args.store))
 
 
+def store_feed(spark: SparkSession, args: Namespace) -> None:
+    """Pack whole years of the live feed into the keyed store, replacing those station-years."""
+    ingest_jobs.store_feed(read_feed(spark, args), KeyedStore(spark, args.store))
+
+
 def flatten(spark: SparkSession, args: Namespace) -> None:
     """Export every observation line as text, keyed by year and prefixed with its station."""
     exports.flatten_by_year(_records(spark, args), args.output)
@@ -46,9 +62,16 @@ def flatten(spark: SparkSession, args: Namespace) -> None:
 
 def best_station(spark: SparkSession, args: Namespace) -> None:
     """Write each year's eligible station with the most winter radiation."""
-    metadata = read_metadata_lines(spark, args.metadata)
     result = exports.best_station_by_year(
-        _records(spark, args), metadata, args.output, args.output_files, args.measure_field, args.strict
+        _records(spark, args),
+        read_metadata_lines(spark, args.metadata),
+        args.output,
+        output_files=args.output_files,
+        index=args.measure_field,
+        months=args.months,
+        max_class=args.max_class,
+        states=args.states,
+        strict=args.strict,
     )
     print_report(result.counters)
 
@@ -64,6 +87,11 @@ def load_typed(spark: SparkSession, args: Namespace) -> None:
     exports.load_typed_readings(_records(spark, args), args.output)
 
 
+def quarantine_lines(spark: SparkSession, args: Namespace) -> None:
+    """Write the observation lines that cannot be read, with their place and the reason."""
+    print_counts(write_table(rejected_lines(spread(_records(spark, args))), args.output), "reason")
+
+
 def export_sequence(spark: SparkSession, args: Namespace) -> None:
     """Write the keyed store as block-compressed SequenceFiles."""
     Location(spark, args.output).require_absent()
@@ -78,12 +106,20 @@ def register(commands: Commands) -> None:
     )
     add_strict(ingester, "a corrupt archive")
     add_command(commands, upsert, "landing", "store")
+    add_command(commands, store_feed, "feed", "store")
 
-    for run in (flatten, load_typed, export_sequence):
+    for run in (flatten, load_typed, quarantine_lines, export_sequence):
         add_store_format(add_command(commands, run, "store", "output"))
     ranker = add_command(commands, best_station, "store", "output", "metadata")
-    ranker.add_argument("--output-files", type=int, default=exports.DEFAULT_OUTPUT_FILES)
+    ranker.add_argument(
+        "--output-files", type=int, default=exports.DEFAULT_OUTPUT_FILES, help="a year goes to file year modulo this"
+    )
     ranker.add_argument("--measure-field", type=int, default=DEFAULT_MEASURE, help="field to sum, from 0")
+    ranker.add_argument(
+        "--months", type=int, nargs="+", choices=range(1, 13), default=WINTER_MONTHS, metavar="M", help="the season"
+    )
+    ranker.add_argument("--max-class", type=int, default=MAX_CLASS, help="worst classification that competes")
+    ranker.add_argument("--states", nargs="+", default=CONTIGUOUS_STATES, metavar="CODE", help="states that compete")
     add_store_format(ranker)
     add_strict(ranker, "a malformed metadata line")
     add_command(commands, run_all, "landing", "metadata", "folder")

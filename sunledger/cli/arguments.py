@@ -4,8 +4,9 @@ import argparse
 import json
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from sunledger.schemas import HOURLY_READINGS, STATIONS
 from sunledger.sources.store import STORE_FORMATS
 
 Commands = argparse._SubParsersAction
@@ -43,6 +44,21 @@ def add_strict(parser: argparse.ArgumentParser, fault: str) -> None:
     parser.add_argument("--strict", action="store_true", help=f"fail on {fault} instead of quarantining it")
 
 
+def read_feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(HOURLY_READINGS).parquet(args.feed)
+
+
+def read_stations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.stations is None:
+        raise ValueError("this job needs --stations")
+    return spark.read.schema(STATIONS).parquet(args.stations)
+
+
+def print_counts(rows: DataFrame, column: str) -> None:
+    """Print how many rows have each of the few values of a status column."""
+    print_report(dict(rows.groupBy(column).count().collect()))
+
+
 def print_report(figures: dict) -> None:
     """Print a job's figures as one line of JSON."""
     print(json.dumps(figures))

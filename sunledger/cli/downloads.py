@@ -4,12 +4,13 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.cli.arguments import Commands, add_command, print_report
+from sunledger.cli.arguments import Commands, add_command, print_counts, print_report
 from sunledger.operators.links import DATA_LINK_PATTERN
 from sunledger.plans import download
 from sunledger.schemas import INDEX_PAGES
 from sunledger.sources.filesystem import Location
 from sunledger.sources.landing import read_landed_files
+from sunledger.sources.tables import spread
 from sunledger.sources.web import Client
 
 
@@ -19,7 +20,7 @@ def _client(args: Namespace) -> Client:
 
 
 def _pages_and_files(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    pages = spark.read.schema(INDEX_PAGES).parquet(args.pages)
+    pages = spread(spark.read.schema(INDEX_PAGES).parquet(args.pages))
     return pages, read_landed_files(spark, args.landing, subfolders=True)
 
 
@@ -31,7 +32,7 @@ def crawl(spark: SparkSession, args: Namespace) -> None:
 def plan_downloads(spark: SparkSession, args: Namespace) -> None:
     """Write the archive links that still need downloading, in name order."""
     plan = download.plan_downloads(*_pages_and_files(spark, args), args.output, args.link_pattern)
-    print_report(dict(plan.groupBy("status").count().collect()))
+    print_counts(plan, "status")
 
 
 def fetch(spark: SparkSession, args: Namespace) -> None:
@@ -41,7 +42,7 @@ def fetch(spark: SparkSession, args: Namespace) -> None:
     outcomes = download.fetch_pending(
         pages, landed, args.landing, args.output, _client(args), args.link_pattern, args.mirror
     )
-    print_report(dict(outcomes.groupBy("outcome").count().collect()))
+    print_counts(outcomes, "outcome")
 
 
 def transfer_report(spark: SparkSession, args: Namespace) -> None:

@@ -5,10 +5,18 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from sunledger.cli.arguments import Commands, add_command, add_strict, print_report
+from sunledger.cli.arguments import (
+    Commands,
+    add_command,
+    add_strict,
+    print_counts,
+    print_report,
+    read_feed,
+    read_stations,
+)
 from sunledger.plans import feed_tables, registry
 from sunledger.plans.winter_totals import WinterTotals
-from sunledger.schemas import HOURLY_READINGS, STATION_FILES, STATIONS
+from sunledger.schemas import HOURLY_READINGS, STATION_FILES
 from sunledger.sources.landing import read_landed_files, watch_landing
 from sunledger.sources.metadata_csv import read_metadata_lines
 from sunledger.sources.store import KeyedStore, read_station_years
@@ -32,12 +40,6 @@ TABLES = {
 STREAMS = ("store", "winners", "counters", "readings", "daily-energy", "health", "silences")
 
 
-def _stations(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.stations is None:
-        raise ValueError("this job needs --stations")
-    return spark.read.schema(STATIONS).parquet(args.stations)
-
-
 def load_stations(spark: SparkSession, args: Namespace) -> None:
     """Validate the metadata CSV and write it as a typed table."""
     registry.load_stations(read_metadata_lines(spark, args.metadata), args.output, args.strict)
@@ -47,12 +49,12 @@ def merge_stations(spark: SparkSession, args: Namespace) -> None:
     """Merge a new edition of the metadata into the registry, writing malformed lines to the output."""
     lines = read_metadata_lines(spark, args.metadata)
     merged = registry.upsert_registry(lines, registry.registry_table(spark, args.table), args.output)
-    print_report(dict(merged.groupBy("change").count().collect()))
+    print_counts(merged, "change")
 
 
 def merge_totals(spark: SparkSession, args: Namespace) -> None:
     """Add new archives to the winter totals and refresh the yearly winners."""
-    totals, stations = WinterTotals(spark, args.folder), _stations(spark, args)
+    totals, stations = WinterTotals(spark, args.folder), read_stations(spark, args)
     if args.start_from:
         totals.build(read_station_years(spark, args.start_from), stations)
     totals.merge(read_landed_files(spark, args.landing), stations)
@@ -60,12 +62,7 @@ def merge_totals(spark: SparkSession, args: Namespace) -> None:
 
 def merge_readings(spark: SparkSession, args: Namespace) -> None:
     """Merge delivered readings into the table of each station hour's newest version."""
-    feed_tables.CurrentReadings(spark, args.table).merge(spark.read.schema(HOURLY_READINGS).parquet(args.feed))
-
-
-def daily(spark: SparkSession, args: Namespace) -> None:
-    """Build or replace the daily table of each station."""
-    feed_tables.publish_daily_insolation(spark.read.schema(HOURLY_READINGS).parquet(args.feed), args.table)
+    feed_tables.CurrentReadings(spark, args.table).merge(read_feed(spark, args))
 
 
 def _stream_job(spark: SparkSession, args: Namespace) -> DataStreamWriter:
@@ -77,15 +74,15 @@ def _stream_job(spark: SparkSession, args: Namespace) -> DataStreamWriter:
             landed = watch_landing(spark, args.inbox, args.files_per_batch)
             return store_streams.ingest_continuously(landed, args.table)
         case "winners":
-            return store_streams.track_winners(arriving(STATION_FILES), _stations(spark, args), args.table)
+            return store_streams.track_winners(arriving(STATION_FILES), read_stations(spark, args), args.table)
         case "counters":
-            return store_streams.track_quality(arriving(STATION_FILES), _stations(spark, args), args.table)
+            return store_streams.track_quality(arriving(STATION_FILES), read_stations(spark, args), args.table)
         case "readings":
             return feed_streams.land_readings(arriving(HOURLY_READINGS), args.table)
         case "daily-energy":
             return feed_streams.track_daily_energy(arriving(HOURLY_READINGS), args.table)
         case "health":
-            return feed_streams.track_health(arriving(HOURLY_READINGS), _stations(spark, args), args.table)
+            return feed_streams.track_health(arriving(HOURLY_READINGS), read_stations(spark, args), args.table)
         case _:
             return silences.track_silences(arriving(HOURLY_READINGS), args.table)
 
@@ -113,7 +110,6 @@ def register(commands: Commands) -> None:
     merger = add_command(commands, merge_totals, "landing", "stations", "folder")
     merger.add_argument("--start-from", metavar="STORE", help="first build the totals from these files")
     add_command(commands, merge_readings, "feed", "table")
-    add_command(commands, daily, "feed", "table")
 
     streamer = add_command(commands, stream, "inbox", "table")
     streamer.add_argument("--kind", choices=STREAMS, required=True, help="the table to keep")

@@ -18,9 +18,10 @@ def split_lines(content: str) -> Column:
 
     Text that ends with a line ending has an empty last element.
     """
-    # Two literal replacements and a one-character split are twice as fast as a split on a pattern.
+    # Splitting at one character is three times as fast as at a pattern, and most files hold no CR.
     text = f"make_valid_utf8(string({content}))"
-    return F.expr(rf"split(replace(replace({text}, '\r\n', '\n'), '\r', '\n'), '\n')")
+    unified = rf"IF(contains(string({content}), '\r'), regexp_replace({text}, '\r\n?', '\n'), {text})"
+    return F.expr(rf"split({unified}, '\n')")
 
 
 def csv_field(line: str, index: int) -> Column:

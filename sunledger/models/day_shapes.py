@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from sunledger.functions.dates import HOURS_PER_DAY
 from sunledger.workspace import checkpointed
 
+SHAPES = 6
+
 # Shares are about 0.1, so centres that move less than this no longer change many days' clusters.
 CENTRE_TOLERANCE = 5e-4
 MAX_ITERATIONS = 100
@@ -35,7 +37,7 @@ def _fit(shapes: DataFrame, count: int, seed: int) -> KMeansModel:
     return model
 
 
-def cluster_days(days: DataFrame, count: int = 6, seed: int = 0) -> DayShapes:
+def cluster_days(days: DataFrame, count: int = SHAPES, seed: int = 0) -> DayShapes:
     """Group the complete days that have any energy into ``count`` shapes."""
     lit_days = days.where("total > 0").selectExpr(
         "station", "obs_date", "total", "transform(hours, value -> value / total) AS shape"

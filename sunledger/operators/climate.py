@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.dates import hour_index
+from sunledger.functions.dates import HOURS_PER_DAY, hour_index
 from sunledger.functions.values import usable
-from sunledger.operators.feed import DAY_KEY, latest_readings, usable_hours
+from sunledger.operators.feed import DAY_KEY, latest_readings, latest_rows, usable_hours
+from sunledger.operators.lookup import fits_broadcast
 from sunledger.operators.ordering import top_rows
 from sunledger.operators.stations import state_label
 
@@ -25,14 +26,15 @@ def daily_insolation(feed: DataFrame) -> DataFrame:
     """Energy, peak hour, sunshine hours and clearness of every station day, from its usable values."""
     measures = ("glo_mod", "dir_mod", "dif_mod", "etr")
     hours = latest_readings(feed, *measures).withColumns({name: usable(name) for name in measures})
-    peak = F.max("glo_mod").over(Window.partitionBy(*DAY_KEY))
+    by_hour = ", ".join(f"max(glo_mod) FILTER (WHERE obs_hour = {hour + 1})" for hour in range(HOURS_PER_DAY))
     both = "FILTER (WHERE glo_mod IS NOT NULL AND etr IS NOT NULL)"
-    return hours.withColumn("peak", peak).groupBy(*DAY_KEY).agg(
+    # Settling scatters a day's 24 hours over as many tasks, so nothing would fold before this shuffle.
+    return hours.repartition(*DAY_KEY).groupBy(*DAY_KEY).agg(
         F.expr("int(count(glo_mod)) AS n_hours"),
         F.expr("sum(glo_mod) AS glo_wh"),
         F.expr("sum(dir_mod) AS dir_wh"),
         F.expr("sum(dif_mod) AS dif_wh"),
-        F.expr("min(obs_hour) FILTER (WHERE glo_mod = peak) AS peak_hour"),
+        F.expr(f"int(array_position(array({by_hour}), max(glo_mod))) AS peak_hour"),
         F.expr(f"int(count_if(dir_mod >= {SUNSHINE_THRESHOLD})) AS sunshine_hours"),
         F.expr(f"try_divide(sum(glo_mod) {both}, sum(etr) {both}) AS clearness"),
     )
@@ -149,7 +151,10 @@ def typical_hours(feed: DataFrame, months: DataFrame) -> DataFrame:
     """The holding readings, with all columns, that are dated in the chosen station months."""
     chosen = months.selectExpr("station AS chosen_station", "year AS chosen_year", "month AS chosen_month")
     inside = F.expr("station = chosen_station AND year(obs_date) = chosen_year AND month(obs_date) = chosen_month")
-    return latest_readings(feed).join(chosen, inside, "left_semi").select(*feed.columns)
+    if fits_broadcast(chosen):
+        return latest_rows(feed.join(F.broadcast(chosen), inside, "left_semi"))
+    # A shuffled join has to wait until settling has folded a hot station's copies and corrections.
+    return latest_rows(feed).join(chosen, inside, "left_semi")
 
 
 def radiation_rollup(feed: DataFrame, stations: DataFrame) -> DataFrame:

@@ -21,15 +21,29 @@ def has_valid_hour() -> Column:
 
 
 def latest_readings(feed: DataFrame, *columns: str) -> DataFrame:
-    """The holding reading of each station hour, with the named columns or else all of them.
+    """The named columns of each station hour's holding reading.
 
     Rows with one id are exact copies, so choosing column by column never mixes two readings.
     """
-    columns = columns or [name for name in feed.columns if name not in HOUR_KEY]
     newest = (F.expr(f"max_by({name}, reading_id) AS {name}") for name in columns)
     return feed.where(has_valid_hour()).groupBy(*HOUR_KEY).agg(*newest)
 
 
+def _newest_rows(feed: DataFrame, *key: str) -> DataFrame:
+    # Rows of thirty columns fold twice as fast as one struct, and come out sorted, which makes smaller files.
+    return feed.groupBy(*key).agg(F.expr("max_by(struct(*), reading_id) AS row")).select("row.*")
+
+
+def latest_rows(feed: DataFrame) -> DataFrame:
+    """The holding reading of each station hour, with all its columns."""
+    return _newest_rows(feed.where(has_valid_hour()), "obs_date", "station", "obs_hour")
+
+
+def distinct_readings(feed: DataFrame) -> DataFrame:
+    """Each ``reading_id`` once, with all its columns. Corrections have their own ids and stay."""
+    return _newest_rows(feed, "reading_id")
+
+
 def station_days(feed: DataFrame) -> DataFrame:
     """One row per station day of a batch or a stream, with its ``last_reading_id``.
 
@@ -56,11 +70,6 @@ def complete_days(feed: DataFrame) -> DataFrame:
     return station_days(feed).where("total IS NOT NULL").drop("last_reading_id")
 
 
-def distinct_readings(feed: DataFrame) -> DataFrame:
-    """Each ``reading_id`` once. Corrections have their own ids and stay."""
-    return feed.dropDuplicates(["reading_id"])
-
-
 def usable_hours(feed: DataFrame) -> DataFrame:
     """The station hours whose holding ``glo_mod`` is usable."""
     slots = station_days(feed).selectExpr(*DAY_KEY, "posexplode(hours) AS (slot, glo_mod)")

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.dates import hour_index
-from sunledger.functions.values import MISSING_MARKER, is_positive, is_usable
-from sunledger.operators.feed import has_valid_hour
+from sunledger.functions.values import MISSING_MARKER, is_positive, is_usable, usable
+from sunledger.operators.feed import HOUR_KEY, has_valid_hour
 from sunledger.operators.ordering import with_max_before
 
 MEASURES = ("glo_mod", "dir_mod", "dif_mod", "meas_glo", "meas_dir", "meas_dif", "precip_water", "aod")
@@ -45,22 +45,29 @@ def completeness(feed: DataFrame, measures: Sequence[str] = MEASURES) -> DataFra
 
 
 def _violation(rule: str, broken: Column, observed: Column, expected: Column, inputs: Sequence[str]) -> Column:
+    """An array that holds one finding if the rule is broken, and else none."""
     for name in inputs:
         broken = is_usable(name) & broken
     finding = F.struct(F.lit(rule).alias("rule"), observed.alias("observed"), expected.alias("expected"))
-    return F.when(broken, finding)
+    return F.when(broken, F.array(finding)).otherwise(F.array())
+
+
+def _closure_violation() -> Column:
+    total, parts = F.col("glo_mod"), F.expr("dir_mod * cos(radians(zenith)) + dif_mod")
+    rounded = F.round(parts, 3)
+    # Rounding goes through decimal text, so the readings that are nowhere near the limit are spared it.
+    unbalanced = (F.abs(total - parts) > CLOSURE_TOLERANCE - 1) & (F.abs(total - rounded) > CLOSURE_TOLERANCE)
+    inputs = ("zenith", "glo_mod", "dir_mod", "dif_mod")
+    return _violation("closure", F.expr("zenith < 90") & unbalanced, total, rounded, inputs)
 
 
 def with_violations(readings: DataFrame) -> DataFrame:
     """Add the array of physical ``violations`` of each reading. A rule needs all its inputs to be usable."""
-    findings = [
+    exceeded = (
         _violation(rule, F.expr(f"{value} > {limit}"), F.col(value), F.col(limit), (value, limit))
         for rule, (value, limit) in UPPER_LIMITS.items()
-    ]
-    total, parts = F.col("glo_mod"), F.expr("round(dir_mod * cos(radians(zenith)) + dif_mod, 3)")
-    unbalanced = F.expr("zenith < 90") & (F.abs(total - parts) > CLOSURE_TOLERANCE)
-    findings.append(_violation("closure", unbalanced, total, parts, ("zenith", "glo_mod", "dir_mod", "dif_mod")))
-    return readings.withColumn("violations", F.array_compact(F.array(*findings)))
+    )
+    return readings.withColumn("violations", F.concat(*exceeded, _closure_violation()))
 
 
 def late_arrivals(feed: DataFrame) -> DataFrame:
@@ -76,3 +83,28 @@ def late_arrivals(feed: DataFrame) -> DataFrame:
         F.expr("max(late_hours) AS max_late_hours"),
         F.expr("avg(late_hours) AS mean_late_hours"),
     )
+
+
+def correction_impact(feed: DataFrame) -> DataFrame:
+    """Per station and calendar year, what corrections did to the global radiation as it was first delivered.
+
+    An hour is resent if it has come under several ids, and changed if its first and its holding value differ,
+    all unusable values being alike. The totals take the usable values, and are null if there is none.
+    """
+    hours = (
+        feed.where(has_valid_hour())
+        .withColumn("glo_mod", usable("glo_mod"))
+        .groupBy(*HOUR_KEY)
+        .agg(
+            F.expr("min(reading_id) < max(reading_id) AS resent"),
+            F.expr("min_by(glo_mod, reading_id) AS first_glo"),
+            F.expr("max_by(glo_mod, reading_id) AS final_glo"),
+        )
+    )
+    return hours.groupBy("station", F.year("obs_date").alias("year")).agg(
+        F.expr("count(*) AS n_hours"),
+        F.expr("count_if(resent) AS n_resent"),
+        F.expr("count_if(NOT first_glo <=> final_glo) AS n_changed"),
+        F.expr("sum(first_glo) AS first_total"),
+        F.expr("sum(final_glo) AS final_total"),
+    )

@@ -7,6 +7,9 @@ from sunledger.functions.dates import HOURS_PER_DAY, date_of_index, hour_of_inde
 from sunledger.operators.feed import station_days
 from sunledger.operators.ordering import top_rows
 
+# Over longer gaps a straight line no longer follows the sun.
+MAX_GAP_HOURS = 3
+
 
 def present_hours(feed: DataFrame) -> DataFrame:
     """Each hour with a usable ``glo_mod``, its ``hour_no``, and the station's present hour before it.
@@ -67,7 +70,7 @@ def gaps(feed: DataFrame) -> DataFrame:
     )
 
 
-def repaired_series(feed: DataFrame, max_gap_hours: int = 3) -> DataFrame:
+def repaired_series(feed: DataFrame, max_gap_hours: int = MAX_GAP_HOURS) -> DataFrame:
     """The present hours, and gaps up to a length ``filled`` on the straight line between their ends."""
     gap = "hour_no - previous_no - 1"
     steps_back = (

@@ -16,7 +16,7 @@ from sunledger.functions.parsing import (
     parse_typed,
     split_lines,
 )
-from sunledger.schemas import OBSERVATION_FIELDS, field_index
+from sunledger.schemas import MEASURE_FIELDS, OBSERVATION_FIELDS, field_index
 
 HEADER_PREFIX = "YYYY-MM-DD"
 DEFAULT_MEASURE = field_index("glo_mod")
@@ -45,7 +45,8 @@ def tag_lines(lines: DataFrame) -> DataFrame:
 
 
 def _with_field(lines: DataFrame, name: str, index: int, parse: Callable[[str], Column]) -> DataFrame:
-    return lines.withColumn(name, csv_field("line", index)).withColumn(name, parse(name))
+    # Spark copies a column's expression into every filter that uses it. A generator's output is parsed once.
+    return lines.withColumn(name, csv_field("line", index)).withColumn(name, F.explode(F.array(parse(name))))
 
 
 def extract_measure(lines: DataFrame, index: int = DEFAULT_MEASURE) -> DataFrame:
@@ -96,18 +97,23 @@ def checked_lines(files: DataFrame, index: int = DEFAULT_MEASURE) -> DataFrame:
     return parse_dates(extract_measure(data_lines(files), index)).withColumn("fault", fault)
 
 
+def line_place(files: DataFrame) -> list[str]:
+    """The columns that lead from a line back to its file, which has an id or came from an archive."""
+    origin = [name for name in ("file_id", "archive", "entry_no") if name in files.columns]
+    return [*origin, "line_no", "station", "year"]
+
+
 def rejected_lines(files: DataFrame, index: int = DEFAULT_MEASURE) -> DataFrame:
     """The data lines that cannot be read, with their place and the ``reason``."""
     faulty = checked_lines(files, index).where("fault IS NOT NULL")
-    return faulty.selectExpr("file_id", "line_no", "station", "year", "fault AS reason", "line")
+    return faulty.selectExpr(*line_place(files), "fault AS reason", "line")
 
 
 def type_observations(lines: DataFrame) -> DataFrame:
     """Add all 26 fields of each data line as typed columns, null where one is missing or unreadable."""
     measures = {
-        name: parse_typed(f"get(fields, {index})", data_type, plain="plain")
-        for index, (name, data_type) in enumerate(OBSERVATION_FIELDS.items())
-        if name not in ("obs_date", "obs_hour")
+        name: parse_typed(f"get(fields, {field_index(name)})", data_type, plain="plain")
+        for name, data_type in MEASURE_FIELDS.items()
     }
     split = {"fields": F.split("line", ",", len(OBSERVATION_FIELDS) + 1), "plain": is_plain("line")}
     return parse_hours(parse_dates(lines)).withColumns(split).withColumns(measures).drop(*split)

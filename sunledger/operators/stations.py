@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.formatting import sql_string
 from sunledger.functions.parsing import has_field, parse_typed
-from sunledger.operators.lookup import fits_broadcast
+from sunledger.operators.lookup import attach_by_station, fits_broadcast
 from sunledger.operators.ordering import top_rows
 from sunledger.schemas import STATION_FIELDS
 
@@ -83,8 +83,13 @@ def eligible_stations(
     return filter_station_states(filter_station_class(stations, max_class), states)
 
 
+def eligible_files(files: DataFrame, eligible: DataFrame) -> DataFrame:
+    """The batch or streaming files of the given stations, of which one may hold a large share."""
+    return attach_by_station(files, eligible.select("station"), "left_semi", spread_by="file_id")
+
+
 def keep_eligible(rows: DataFrame, eligible: DataFrame) -> DataFrame:
-    """The rows of the given stations."""
+    """The rows of the given stations, such as their totals."""
     return rows.join(eligible, "station", "left_semi").selectExpr(*rows.columns)
 
 
@@ -115,7 +120,7 @@ def ignored_files(files: DataFrame, stations: DataFrame) -> DataFrame:
     """The files that rankings skip, with the ``reason``: unknown, class or state."""
     verdicts = stations.select("station", _eligibility().alias("reason"))
     return (
-        files.join(verdicts, "station", "left")
+        attach_by_station(files, verdicts, "left", spread_by="file_id")
         .selectExpr("file_id", "station", "year", "coalesce(reason, 'unknown') AS reason")
         .where("reason != 'eligible'")
     )

@@ -58,7 +58,7 @@ def enrich_winners(winners: DataFrame, stations: DataFrame) -> DataFrame:
 def format_winners(winners: DataFrame) -> DataFrame:
     """Add the text ``value`` of enriched winners: twelve station fields and the total, or ``?``.
 
-    Ids below 1 are bench and test rigs, which are not published, and neither is a station without a record.
+    The question mark stands for a winner that cannot be named: one with an id below 1 or without a record.
     """
     fields = {**STATION_FIELDS, "total": "double"}
     text = F.concat_ws(",", *(as_text(name, data_type) for name, data_type in fields.items()))

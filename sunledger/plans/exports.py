@@ -1,16 +1,18 @@
 """Jobs that read the keyed store and publish text or typed tables from it."""
 
 import logging
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.errors import DataError
+from sunledger.functions.dates import WINTER_MONTHS
 from sunledger.operators import totals
 from sunledger.operators.archives import assign_chunks
-from sunledger.operators.lines import DEFAULT_MEASURE, data_lines, tag_lines, type_observations
-from sunledger.operators.stations import eligible_stations
+from sunledger.operators.lines import DEFAULT_MEASURE, data_lines, line_place, tag_lines, type_observations
+from sunledger.operators.stations import CONTIGUOUS_STATES, MAX_CLASS, eligible_stations
 from sunledger.plans.registry import Edition
 from sunledger.schemas import OBSERVATION_FIELDS
 from sunledger.sources.filesystem import Location
@@ -47,18 +49,23 @@ def best_station_by_year(
     files: DataFrame,
     metadata_lines: DataFrame,
     output: str,
+    *,
     output_files: int = DEFAULT_OUTPUT_FILES,
     index: int = DEFAULT_MEASURE,
+    months: Collection[int] = WINTER_MONTHS,
+    max_class: int = MAX_CLASS,
+    states: Collection[str] = CONTIGUOUS_STATES,
     strict: bool = False,
 ) -> BestStations:
-    """Write each year's eligible station with the highest winter total of field ``index``, as keyed text.
+    """Write each year's station with the highest total of field ``index`` in the ``months``, as keyed text.
 
-    Malformed metadata lines are written under ``_quarantine`` in the output or, with ``strict``, fail the job.
+    Only stations up to ``max_class`` in the ``states`` compete. Malformed metadata lines are written under
+    ``_quarantine`` in the output or, with ``strict``, fail the job.
     """
     Location(files.sparkSession, output).require_absent()
     edition = Edition(metadata_lines, strict)
-    eligible = eligible_stations(edition.stations)
-    tallies = checkpointed(totals.tally_lines(spread(files), eligible, index))
+    eligible = eligible_stations(edition.stations, max_class, states)
+    tallies = checkpointed(totals.tally_lines(spread(files), eligible, index, months))
 
     best = totals.top_station_by_year(tallies.where("total IS NOT NULL").select("year", "station", "total"))
     winners = checkpointed(totals.format_winners(totals.enrich_winners(best, edition.stations)))
@@ -84,8 +91,7 @@ def load_typed_readings(files: DataFrame, path: str) -> TypedLoad:
     Lines with a date go under ``outcome=loaded``, the others with their text under ``outcome=quarantined``.
     The job fails unless the two together hold as many rows as the files have data lines.
     """
-    origin = [name for name in ("file_id", "archive", "entry_no") if name in files.columns]
-    place = [*origin, "line_no", "station", "year"]
+    place = line_place(files)
     lines = data_lines(spread(files)).select(*place, "line")
     rows = type_observations(lines).withColumns(
         {

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.operators import climate, sketches
-from sunledger.operators.feed import HOUR_KEY, complete_days, distinct_readings, has_valid_hour, latest_readings
+from sunledger.operators.feed import HOUR_KEY, complete_days, distinct_readings, has_valid_hour, latest_rows
 from sunledger.operators.feed_quality import with_violations
-from sunledger.operators.hourly import repaired_series
+from sunledger.operators.hourly import MAX_GAP_HOURS, repaired_series
 from sunledger.schemas import HOURLY_READINGS
 from sunledger.sources.batch_table import BatchTable
 from sunledger.sources.tables import write_table
@@ -43,7 +43,7 @@ class CurrentReadings:
         Of the table only the keys and ids of the years concerned are read, and only changed hours written.
         """
         delivered_by_year = delivered.withColumn("obs_year", F.year("obs_date"))
-        newer = latest_readings(delivered).withColumn("obs_year", F.year("obs_date"))
+        newer = latest_rows(delivered).withColumn("obs_year", F.year("obs_date"))
         if self.table.commits():
             concerned = within_range_of(delivered_by_year, F.col("obs_year"))
             stored = self.table.read().where(concerned).select(*HOUR_KEY, F.expr("reading_id AS stored_id"))
@@ -86,7 +86,7 @@ def screen_physical_limits(feed: DataFrame, path: str) -> DataFrame:
     return findings.select("reading_id", "rule", "station", "observed", "expected")
 
 
-def publish_repaired_series(feed: DataFrame, path: str, max_gap_hours: int = 3) -> DataFrame:
+def publish_repaired_series(feed: DataFrame, path: str, max_gap_hours: int = MAX_GAP_HOURS) -> DataFrame:
     """Write the hourly series with its short gaps ``filled``, and return the filled hours."""
     return write_table(repaired_series(feed, max_gap_hours), path).where("filled").drop("filled")
 

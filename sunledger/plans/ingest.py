@@ -19,6 +19,7 @@ from sunledger.operators.archives import (
     unpack_station_years,
 )
 from sunledger.operators.ordering import top_rows
+from sunledger.operators.packing import pack_station_years
 from sunledger.sources.batch_table import Mode
 from sunledger.sources.filesystem import Location
 from sunledger.sources.store import KeyedStore, chunk_limit_bytes, write_chunks
@@ -83,6 +84,11 @@ def upsert_archives(landed: DataFrame, store: KeyedStore) -> None:
     store.table.commit(store.stage(records.drop("wanted").unionByName(receipts)), Mode.UPSERT)
 
 
+def store_feed(feed: DataFrame, store: KeyedStore) -> None:
+    """Pack the feed into station-year files that replace the stored ones, so ``feed`` must hold whole years."""
+    store.replace_files(pack_station_years(feed))
+
+
 def ingest_chunked(landed: DataFrame, path: str, chunk_mb: int, strict: bool = False) -> None:
     """Ingest archives into the folders ``chunk-N`` of a new store, each of about ``chunk_mb`` unpacked.
 

@@ -23,7 +23,7 @@ class Edition:
 
     def __init__(self, lines: DataFrame, strict: bool = False) -> None:
         self._lines = checkpointed(type_stations(lines))
-        self.stations = dedupe_stations(self._lines)
+        self.stations = checkpointed(dedupe_stations(self._lines))
 
         faults = self._lines.where("status IN ('blank_id', 'short', 'bad_number')").groupBy("status")
         summary = faults.agg(F.min("line_no"), F.min_by("line", "line_no"), F.count("*")).collect()

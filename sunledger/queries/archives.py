@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.operators import archives
+from sunledger.operators import archives, supply
 from sunledger.operators.store_audit import fingerprint, record_sizes
 from sunledger.plans import chain, ingest
 from sunledger.plans.winter_totals import WinterTotals
@@ -92,6 +92,11 @@ def archive_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.entry_audit(_archives(spark, data_dir))
 
 
+def archive_resend_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which station-years in the landed archives are new, identical or revised, before a merge replaces any."""
+    return supply.resend_preview(_archives(spark, data_dir), read_table(spark, data_dir, "station_files"))
+
+
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every archive and the entries of the intact ones, with a checksum of each CSV file."""
     unpacked = archives.unpack_archives(_archives(spark, data_dir))

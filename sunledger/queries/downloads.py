@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.operators import links
-from sunledger.operators.archives import is_archive
+from sunledger.operators import links, supply
+from sunledger.operators.archives import is_archive, select_archives
 from sunledger.plans import download
-from sunledger.sources.tables import read_table
+from sunledger.sources.tables import read_table, spread
 from sunledger.workspace import scratch_folder
 
 
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "index_pages"))
+
+
 def _pages_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "index_pages"), read_table(spark, data_dir, "landed_files")
+    return _pages(spark, data_dir), read_table(spark, data_dir, "landed_files")
 
 
 def plan_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,17 +29,25 @@ def transfer_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anchor target with its use, to check what the link pattern takes and misses."""
-    return links.link_catalog(read_table(spark, data_dir, "index_pages"))
+    return links.link_catalog(_pages(spark, data_dir))
 
 
 def index_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives that were published or withdrawn between successive fetches of each page."""
-    return links.link_changes(read_table(spark, data_dir, "index_pages"))
+    return links.link_changes(_pages(spark, data_dir))
+
+
+def station_supply_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each station's data has come from the index pages to the store, to find where it is stuck."""
+    landed, files, stations = (
+        read_table(spark, data_dir, name) for name in ("landed_files", "station_files", "stations")
+    )
+    return supply.supply_funnel(distinct_links(spark, data_dir), select_archives(landed), files, stations)
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target of every anchor on every page."""
-    return links.extract_links(read_table(spark, data_dir, "index_pages"))
+    return links.extract_links(_pages(spark, data_dir))
 
 
 def filter_links(spark: SparkSession, data_dir: str) -> DataFrame:

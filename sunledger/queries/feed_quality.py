@@ -90,6 +90,22 @@ SELECT station, count(*) AS n_readings, count(late_hours) AS n_late, count(*) FI
        max(late_hours) AS max_late_hours, avg(late_hours) AS mean_late_hours
 FROM timed GROUP BY ALL"""
 
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much corrections moved each station's yearly energy, and so how far first deliveries can be trusted."""
+    return feed_quality.correction_impact(_feed(spark, data_dir))
+
+
+CORRECTION_IMPACT_SQL = f"""
+WITH versions AS (
+    SELECT station, obs_date, obs_hour, list(IF({usable("glo_mod")}, glo_mod, NULL) ORDER BY reading_id) AS sent
+    FROM (SELECT DISTINCT * FROM hourly_readings) WHERE obs_date IS NOT NULL AND obs_hour BETWEEN 1 AND 24
+    GROUP BY ALL)
+SELECT station, year(obs_date)::INT AS year, count(*) AS n_hours, count(*) FILTER (len(sent) > 1) AS n_resent,
+       count(*) FILTER (sent[1] IS DISTINCT FROM sent[-1]) AS n_changed,
+       sum(sent[1]) AS first_total, sum(sent[-1]) AS final_total
+FROM versions GROUP BY ALL"""
+
 _STEPS = f"""{SETTLED},
 steps AS (
     SELECT *, lag(hour_start) OVER in_time AS previous_start, lag(glo_mod) OVER in_time AS previous_glo,

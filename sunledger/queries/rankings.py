@@ -11,6 +11,7 @@ from sunledger.queries.sql_views import (
     IN_WINTER,
     METADATA,
     PARSED,
+    SEASON,
     SETTLED,
     STATION_COLUMNS,
     typed,
@@ -136,9 +137,7 @@ def best_station_by_state_season(spark: SparkSession, data_dir: str) -> DataFram
 BEST_STATION_BY_STATE_SEASON_SQL = f"""
 WITH {PARSED},
 sums AS (
-    SELECT state, year, station AS id, sum(value) AS energy,
-           CASE WHEN {IN_WINTER} THEN 'winter' WHEN month(obs_date) <= 5 THEN 'spring'
-                WHEN month(obs_date) <= 8 THEN 'summer' ELSE 'autumn' END AS season
+    SELECT state, year, {SEASON} AS season, station AS id, sum(value) AS energy
     FROM parsed JOIN stations USING (station)
     WHERE {ELIGIBLE} AND value > 0 AND NOT isnan(value) AND obs_date IS NOT NULL GROUP BY ALL),
 ordered AS (

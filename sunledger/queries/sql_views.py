@@ -37,6 +37,8 @@ STATION_COLUMNS = ", ".join(STATION_FIELDS)
 CONTIGUOUS = f"state IN {CONTIGUOUS_STATES}"
 ELIGIBLE = f"classification <= 2 AND {CONTIGUOUS}"
 IN_WINTER = "month(obs_date) IN (1, 2, 12)"
+SEASON = f"""CASE WHEN {IN_WINTER} THEN 'winter' WHEN month(obs_date) <= 5 THEN 'spring'
+                  WHEN month(obs_date) <= 8 THEN 'summer' ELSE 'autumn' END"""
 
 # DuckDB turns invalid bytes into "?", so real question marks hide as another character meanwhile.
 LINES = r"""

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.operators import lines, stations, store_audit
-from sunledger.plans import exports
+from sunledger.plans import exports, ingest
 from sunledger.queries.sql_views import CONTIGUOUS, IN_WINTER, LINES, PARSED, SETTLED, typed, usable
-from sunledger.schemas import OBSERVATION_FIELDS
+from sunledger.schemas import MEASURE_FIELDS
 from sunledger.sources import store
 from sunledger.sources.keyed_text import read_keyed_text
 from sunledger.sources.sequence_files import read_sequence_files, write_sequence_files
@@ -38,8 +38,7 @@ def typed_readings_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _MEASURE_VALUES = ", ".join(
     f"{typed(f'fields[{place}]', data_type)} AS {name}"
-    for place, (name, data_type) in enumerate(OBSERVATION_FIELDS.items(), start=1)
-    if place > 2
+    for place, (name, data_type) in enumerate(MEASURE_FIELDS.items(), start=3)
 )
 TYPED_READINGS_LOAD_SQL = f"""
 WITH {PARSED}
@@ -82,6 +81,13 @@ RECORD_FINGERPRINTS_SQL = """
 SELECT station, year, octet_length(content) AS n_bytes, sha256(content) AS sha256 FROM station_files"""
 
 
+def pack_feed_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the settled feed as station-year files into a keyed store, and list the records that are read back."""
+    packed = store.KeyedStore(spark, scratch_folder(spark, "store"))
+    ingest.store_feed(read_table(spark, data_dir, "hourly_readings"), packed)
+    return packed.records().select("file_id", "station", "year", *store_audit.fingerprint())
+
+
 def ignored_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored files that rankings skip because their station is unknown or not eligible."""
     return stations.ignored_files(_files(spark, data_dir), read_table(spark, data_dir, "stations"))

@@ -23,7 +23,7 @@ def _eligible(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored files of the stations that compete."""
     files = read_table(spark, data_dir, "station_files")
-    return stations.keep_eligible(files, _eligible(spark, data_dir)).select("file_id", "station", "year")
+    return stations.eligible_files(files, _eligible(spark, data_dir)).select("file_id", "station", "year")
 
 
 KEEP_ELIGIBLE_SQL = f"""
@@ -125,12 +125,12 @@ def format_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals per year and station, with the output file that their year is sent to."""
-    placed = keyed_text.partition_by_year(station_year_totals(spark, data_dir))
+    """The yearly winners, with the output file that their year is sent to."""
+    placed = keyed_text.partition_by_year(top_station_by_year(spark, data_dir))
     return placed.withColumn("output_file", F.spark_partition_id())
 
 
-PARTITION_BY_YEAR_SQL = f"WITH {PARSED} SELECT *, abs(year % 2) AS output_file FROM totals"
+PARTITION_BY_YEAR_SQL = f"SELECT *, abs(year % 2) AS output_file FROM ({TOP_STATION_BY_YEAR_SQL})"
 
 
 def write_keyed_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,8 @@ STATION_FIELDS = {
     "ish_elevation": "int",
 }
 
-# The 26 fields of an hourly observation line, in file order.
-OBSERVATION_FIELDS = {
-    "obs_date": "date",
-    "obs_hour": "int",
+# What an hourly observation line holds after its date and hour, in file order.
+MEASURE_FIELDS = {
     "zenith": "double",
     "azimuth": "double",
     "etr": "double",
@@ -47,6 +45,7 @@ OBSERVATION_FIELDS = {
     "aod": "double",
     "aod_flag": "int",
 }
+OBSERVATION_FIELDS = {"obs_date": "date", "obs_hour": "int", **MEASURE_FIELDS}
 
 
 def ddl(fields: Mapping[str, str]) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 # Spark reads these once, when it starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column takes longer than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -16,6 +17,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stored row is a whole file of up to a megabyte; the usual 4096 of them would not fit a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
 
@@ -23,26 +26,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session; without ``master`` it runs wherever ``spark-submit`` says."""
     builder = SparkSession.builder.appName("sunledger").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_where_unset(spark, SQL_DEFAULTS)
+    for name, value in where_unset(spark, SQL_DEFAULTS).items():
+        spark.conf.set(name, value)
     return spark
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+def where_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no choice of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 @contextlib.contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Use settings for the length of a block, wherever the session has no choice of its own."""
-    borrowed = _set_where_unset(spark, settings)
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use settings for the length of a block, and then leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in borrowed:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -33,6 +33,10 @@ STORE_OPTIONS = {
 _TABLE_SCHEMA = f"{ddl(RECORD_FIELDS)}, landed_at timestamp, status string, run int, kind string"
 
 
+def _as_records(files: DataFrame) -> DataFrame:
+    return files.selectExpr("file_id", "station", "year", "content", "'record' AS kind")
+
+
 class KeyedStore:
     """Records, and a receipt for every archive that was handled.
 
@@ -56,7 +60,11 @@ class KeyedStore:
 
     def add_files(self, files: DataFrame) -> None:
         """Append observation files that are already keyed and numbered."""
-        self.table.append(files.selectExpr("file_id", "station", "year", "content", "'record' AS kind"))
+        self.table.append(_as_records(files))
+
+    def replace_files(self, files: DataFrame) -> None:
+        """Store keyed and numbered files in place of all that is stored under their station and year."""
+        self.table.upsert(_as_records(files))
 
     def stage(self, unpacked: DataFrame, run: int | None = None) -> int:
         """Write keyed entries and their archives' status rows, by default as the next run, uncommitted."""

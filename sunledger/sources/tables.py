@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.schemas import INPUT_TABLES
-from sunledger.session import default_settings
+from sunledger.session import using_settings, where_unset
 
 # With a few files open at once, a task that splits its rows by outcome need not sort them first.
 _FEW_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
@@ -42,7 +42,8 @@ def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
 ) -> None:
     """Write a new folder of Parquet files, failing if the path is taken."""
-    with default_settings(rows.sparkSession, _FEW_OPEN_FILES):
+    spark = rows.sparkSession
+    with using_settings(spark, where_unset(spark, _FEW_OPEN_FILES)):
         rows.write.options(**options or {}).partitionBy(*partition_by).parquet(path, mode="errorifexists")
 
 

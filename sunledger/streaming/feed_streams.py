@@ -32,7 +32,8 @@ def land_readings(feed: DataFrame, path: str) -> DataStreamWriter:
     def append_new(batch: DataFrame) -> None:
         table = readings_table(batch.sparkSession, path)
         landed = table.read().where(within_range_of(batch, F.col("reading_id"))).select("reading_id")
-        table.append(distinct_readings(batch).join(landed, "reading_id", "left_anti"))
+        # Ids compress so well that Spark would take millions of them for a table small enough to broadcast.
+        table.append(distinct_readings(batch).join(landed.hint("merge"), "reading_id", "left_anti"))
 
     return each_batch(feed, path, append_new)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from sunledger.session import default_settings, is_local
+from sunledger.session import is_local, using_settings, where_unset
 from sunledger.sources.tables import write_parquet
 from sunledger.workspace import scratch_folder
 
@@ -35,17 +35,19 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, fil
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(spark: SparkSession, path: str, schema: StructType | str, min_batches: int = 3) -> DataFrame:
-    """Stream the columns of an existing Parquet table in several batches, for a backfill.
+def replay(spark: SparkSession, path: str, schema: StructType | str, batches: int = 3) -> DataFrame:
+    """Stream the columns of an existing Parquet table in a few batches, or more if it is large, for a backfill.
 
-    A table with enough files is streamed where it lies. A smaller one is first cut up in a scratch folder.
+    A table with enough files is streamed where it lies. One with fewer is first cut up in a scratch folder,
+    into a file per batch and task.
     """
     table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < min_batches:
+    if len(table.inputFiles()) < 2 * batches:
+        rows_per_file = math.ceil(table.count() / (batches * max(table.rdd.getNumPartitions(), 1)))
         path = scratch_folder(spark, "replay")
-        write_parquet(table, path, options={"maxRecordsPerFile": str(math.ceil(table.count() / min_batches))})
+        write_parquet(table, path, options={"maxRecordsPerFile": str(rows_per_file)})
         table = spark.read.schema(schema).parquet(path)
-    files_per_batch = min(len(table.inputFiles()) // min_batches, FILES_PER_BATCH)
+    files_per_batch = min(math.ceil(len(table.inputFiles()) / batches), FILES_PER_BATCH)
     return watch_folder(spark, path, schema, max(files_per_batch, 1))
 
 
@@ -57,12 +59,13 @@ def each_batch(rows: DataFrame, folder: str, handle: Callable[[DataFrame], None]
 
 def start(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
     """Start a job that looks for input ``every`` so often, or else ends when it has caught up."""
-    settings = dict(_STATE_DEFAULTS)
+    settings = where_unset(spark, _STATE_DEFAULTS)
     if is_local(spark):
+        # Every state partition writes files in every batch, and Spark cannot merge them.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A stream copies the session's settings when it starts.
-    with default_settings(spark, settings):
+    with using_settings(spark, settings):
         return triggered.start()
 
 

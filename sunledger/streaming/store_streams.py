@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from sunledger.functions.dates import utc_date
 from sunledger.operators.lines import checked_lines, counted_readings
 from sunledger.operators.lookup import attach_by_station
-from sunledger.operators.stations import eligible_stations
+from sunledger.operators.stations import eligible_files, eligible_stations
 from sunledger.operators.totals import error_counts, sum_readings, top_station_by_year
 from sunledger.plans.ingest import ingest
 from sunledger.sources.batch_table import BatchTable
@@ -28,8 +28,7 @@ def winners_table(spark: SparkSession, path: str) -> BatchTable:
 def track_winners(files: DataFrame, stations: DataFrame, path: str) -> DataStreamWriter:
     """Keep the winners table current. The state is one total per eligible station and year."""
     eligible = eligible_stations(stations)
-    competing = attach_by_station(files, eligible.select("station"), "inner", spread_by="file_id")
-    totals = sum_readings(counted_readings(competing), "year", "station")
+    totals = sum_readings(counted_readings(eligible_files(files, eligible)), "year", "station")
 
     def crown(changed: DataFrame) -> None:
         # Totals only grow, so a year's winner is the one before or a station whose total just changed.

@@ -83,6 +83,13 @@ STATEMENTS = {
         SELECT station, year, count(*) AS n_records, count(DISTINCT archive) AS n_archives,
                sum(n_bytes)::BIGINT AS n_bytes, max(modified_at) AS last_landed
         FROM records GROUP BY ALL""",
+    archives.archive_resend_preview: """
+        SELECT station, year, count(*) AS n_entries, coalesce(any_value(n), 0) AS n_files, count(same) AS n_identical,
+               IF(n_files = 0, 'new', IF(n_identical = n_entries, 'identical', 'revised')) AS verdict
+        FROM records
+        LEFT JOIN (SELECT station, year, count(*) AS n FROM station_files GROUP BY ALL) USING (station, year)
+        LEFT JOIN (SELECT DISTINCT station, year, content, 1 AS same FROM station_files) USING (station, year, content)
+        GROUP BY station, year""",
     archives.store_upsert: """
         SELECT station, year, file_id, archive, n_bytes, sha256 FROM records
         QUALIFY row_number() OVER (

@@ -103,6 +103,15 @@ def test_another_measure_field(spark, tmp_path):
     assert rows(run(spark, tmp_path, records, index=9).winners, "station", "total") == [(2, 7.0)]
 
 
+def test_another_season_class_limit_and_state(spark, tmp_path):
+    lines = [metadata_line(1), metadata_line(2, state="AK", classification=3), metadata_line(3, state="AK")]
+    summers = {1: 9, 2: 5, 3: 4}
+    records = [(n, 2005, content(line("2005-07-01", x), line("2005-01-01", 100 * n))) for n, x in summers.items()]
+    result = run(spark, tmp_path, records, lines, months=[6, 7, 8], max_class=3, states=["AK"])
+    assert rows(result.winners, "station", "total") == [(2, 5.0)]
+    assert result.counters["station_ignored"] == 1
+
+
 def test_an_existing_output_is_left_alone(spark, tmp_path):
     (tmp_path / "out").mkdir()
     with pytest.raises(FileExistsError):

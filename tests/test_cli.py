@@ -61,6 +61,31 @@ def test_a_stream_can_be_compacted_and_copied_out(spark, run, tmp_path, small_da
     assert spark.read.parquet(str(tmp_path / "plain")).count() == feed.distinct().count()
 
 
+@pytest.mark.parametrize(
+    ("command", "inputs", "tables"),
+    [
+        ("quarantine-lines", ["station_files"], ["."]),
+        ("load-typed", ["station_files"], ["outcome=loaded", "outcome=quarantined"]),
+        ("load-stations", ["metadata_lines"], ["."]),
+        ("screen", ["hourly_readings"], ["outcome=clean", "outcome=quarantined"]),
+        ("repair", ["hourly_readings"], ["."]),
+        ("typical-year", ["hourly_readings"], ["months", "hours"]),
+        ("coverage", ["hourly_readings", "stations"], ["sketches", "estimates"]),
+        ("day-shapes", ["hourly_readings"], ["means", "days"]),
+    ],
+)
+def test_commands_write_their_tables(spark, run, tmp_path, small_data_dir, command, inputs, tables):
+    run(command, *(table_path(small_data_dir, name) for name in inputs), tmp_path / "out")
+    assert not any(spark.read.parquet(str(tmp_path / "out" / name)).isEmpty() for name in tables)
+
+
+def test_a_trained_model_scores_from_the_command_line(spark, run, tmp_path, small_data_dir):
+    feed, model = table_path(small_data_dir, "hourly_readings"), ("--model", "irradiance")
+    metrics = run("train", feed, tmp_path / "trained", *model)
+    run("score", feed, tmp_path / "trained", tmp_path / "scored", *model)
+    assert spark.read.parquet(str(tmp_path / "scored")).count() > metrics["n_rows"] > 0
+
+
 def test_a_ready_made_query(spark, run, tmp_path, small_data_dir):
     run("query", small_data_dir, tmp_path / "out", "--name", "quality_counters")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1

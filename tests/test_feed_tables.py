@@ -1,6 +1,9 @@
 import itertools
 import math
 
+import pytest
+
+from sunledger.operators import lookup
 from sunledger.plans import feed_tables
 from tests.builders import day, feed, reading
 from tests.compare import rows
@@ -48,7 +51,9 @@ def test_the_repaired_series_marks_filled_hours_and_leaves_long_gaps(spark, tmp_
     ]
 
 
-def test_the_typical_year_holds_the_hours_of_the_chosen_months(spark, tmp_path):
+@pytest.mark.parametrize("limit_bytes", [0, 2**20])
+def test_the_typical_year_holds_the_hours_of_the_chosen_months(spark, tmp_path, monkeypatch, limit_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", limit_bytes)
     levels = {"2017-05-01": 1.0, "2018-05-01": 2.0, "2018-05-02": 4.0, "2019-05-01": 3.0, "2019-06-01": 1.0}
     ids = itertools.count()
     records = [reading(next(ids), 7, d, h, glo_mod=level) for d, level in levels.items() for h in range(1, 25)]

@@ -60,6 +60,17 @@ def test_complete_days_take_one_shuffle_and_five_columns(table):
     assert len(re.search(r"FileScan parquet \[(.*?)\]", plan(days))[1].split(",")) == 5
 
 
+def test_each_field_of_a_line_is_parsed_once(table):
+    assert plan(yearly_winners(table)).count("NaN|Infinity") == 1
+
+
+def test_the_typed_load_stays_small_enough_for_the_jvm_to_compile(table):
+    with contextlib.redirect_stdout(io.StringIO()) as output:
+        lines.type_observations(lines.data_lines(table("station_files"))).explain("codegen")
+    # HotSpot only interprets methods of more bytes, which makes the load three times as slow.
+    assert int(re.search(r"maxMethodCodeSize:(\d+)", output.getvalue())[1]) < 8000
+
+
 def test_listing_ignored_files_reads_no_content(spark, small_data_dir):
     assert "content" not in plan(store.ignored_files(spark, small_data_dir))
 

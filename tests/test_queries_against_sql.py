@@ -7,7 +7,6 @@ import pytest
 from sunledger.cli.analysis import ready_made_queries
 from sunledger.queries import metadata, store
 from tests.compare import assert_same_table, run_sql
-from tests.odd_tables import write_odd_tables
 
 QUERIES = ready_made_queries()
 SHARED_STATEMENTS = {
@@ -26,11 +25,6 @@ STATEMENTS = SHARED_STATEMENTS | {
 }
 
 
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory) -> str:
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_on_sample_tables(spark, data_dir, name):
     assert_same_table(QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name]))

@@ -17,12 +17,6 @@ from sunledger.streaming import feed_streams, silences, store_streams
 from sunledger.streaming.runner import catch_up, each_batch, replay, watch_folder
 from tests.builders import arrow_table, reading, tar_gz, utc
 from tests.compare import assert_same_table, rows, run_sql
-from tests.odd_tables import write_odd_tables
-
-
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory) -> str:
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture
