@@ -23,7 +23,7 @@ from sunledger.sources.landing import read_landed_files
 from sunledger.sources.metadata_csv import read_metadata_lines
 from sunledger.sources.sequence_files import write_sequence_files
 from sunledger.sources.store import KeyedStore, read_station_years
-from sunledger.sources.tables import spread, write_table
+from sunledger.sources.tables import write_table
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -89,7 +89,7 @@ def load_typed(spark: SparkSession, args: Namespace) -> None:
 
 def quarantine_lines(spark: SparkSession, args: Namespace) -> None:
     """Write the observation lines that cannot be read, with their place and the reason."""
-    print_counts(write_table(rejected_lines(spread(_records(spark, args))), args.output), "reason")
+    print_counts(write_table(rejected_lines(_records(spark, args)), args.output), "reason")
 
 
 def export_sequence(spark: SparkSession, args: Namespace) -> None:

@@ -78,8 +78,9 @@ class Learner(ABC):
         if training.isEmpty():
             log.warning("%s: nothing to learn from before %s", self.name, held_out_from)
         else:
-            model = self.estimator().fit(training)
-            model.save(f"{folder}/model")
+            self.estimator().fit(training).save(f"{folder}/model")
+            # A model fresh from fitting holds on to its session, which cannot always be sent to the tasks.
+            model = self.model_type.load(f"{folder}/model")
 
         compared = self.compare(self.predict(cases.where(~is_past), model), training)
         predictions = write_table(compared, f"{folder}/predictions")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.dates import HOURS_PER_DAY, hour_index
 from sunledger.functions.values import usable
 from sunledger.operators.feed import DAY_KEY, latest_readings, latest_rows, usable_hours
-from sunledger.operators.lookup import fits_broadcast
+from sunledger.operators.lookup import summarise_matching
 from sunledger.operators.ordering import top_rows
 from sunledger.operators.stations import state_label
 
@@ -106,7 +106,11 @@ def dark_spells(days: DataFrame, share_of_normal: float = 0.5) -> DataFrame:
 
 
 def trend(days: DataFrame) -> DataFrame:
-    """Each station's seasonal Sen slope: the median change per year between like months of two years."""
+    """Each station's seasonal Sen slope: the median change per year between like months of two years.
+
+    Slopes are taken between monthly means, so their number depends only on the years that a station covers:
+    a century makes under 60,000. They stay inside one row and are never joined or exploded.
+    """
     series = (
         monthly_means(days)
         .groupBy("station", "month")
@@ -149,12 +153,9 @@ def typical_months(days: DataFrame) -> DataFrame:
 
 def typical_hours(feed: DataFrame, months: DataFrame) -> DataFrame:
     """The holding readings, with all columns, that are dated in the chosen station months."""
-    chosen = months.selectExpr("station AS chosen_station", "year AS chosen_year", "month AS chosen_month")
-    inside = F.expr("station = chosen_station AND year(obs_date) = chosen_year AND month(obs_date) = chosen_month")
-    if fits_broadcast(chosen):
-        return latest_rows(feed.join(F.broadcast(chosen), inside, "left_semi"))
-    # A shuffled join has to wait until settling has folded a hot station's copies and corrections.
-    return latest_rows(feed).join(chosen, inside, "left_semi")
+    chosen = months.selectExpr("station", "make_date(year, month, 1) AS month_start")
+    dated = feed.withColumn("month_start", F.trunc("obs_date", "month"))
+    return summarise_matching(dated, chosen, latest_rows).drop("month_start")
 
 
 def radiation_rollup(feed: DataFrame, stations: DataFrame) -> DataFrame:

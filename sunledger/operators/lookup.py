@@ -1,4 +1,6 @@
-"""Attaching station attributes to raw rows, of which one station may hold a large share."""
+"""Joining raw rows, of which one station may hold a large share, to tables that may or may not be small."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,3 +27,15 @@ def attach_by_station(rows: DataFrame, lookup: DataFrame, how: str, spread_by: s
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return salted.join(copies.hint("merge"), ["station", "_salt"], how).drop("_salt")
+
+
+def summarise_matching(rows: DataFrame, keys: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an aggregation that keeps the keys apart to the rows that have one of the ``keys``.
+
+    Keys that fit a broadcast filter the scan, so that no work goes into the other rows. More keys filter the
+    summary instead, so that neither file contents nor a hot key's raw rows are shuffled.
+    """
+    if fits_broadcast(keys):
+        return summarise(rows.join(F.broadcast(keys), keys.columns, "left_semi").selectExpr(*rows.columns))
+    summary = summarise(rows)
+    return summary.join(keys, keys.columns, "left_semi").selectExpr(*summary.columns)

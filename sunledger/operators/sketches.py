@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.values import is_positive
 from sunledger.operators.feed import has_valid_hour
-from sunledger.operators.lookup import attach_by_station
-from sunledger.operators.stations import state_label
+from sunledger.operators.stations import with_state
 
 QUANTILES = {"q10": 0.1, "q50": 0.5, "q90": 0.9, "q99": 0.99}
 
@@ -17,12 +16,6 @@ QUANTILE_ACCURACY = 1000
 SKETCH_BITS = 14
 
 
-def with_state(feed: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add the ``state`` that each delivered row is reported under."""
-    joined = attach_by_station(feed, stations.select("station", "state"), "left", spread_by="reading_id")
-    return joined.withColumn("state", state_label())
-
-
 def irradiance_quantiles(feed: DataFrame, stations: DataFrame) -> DataFrame:
     """Estimated quantiles of daytime global radiation per state and calendar month."""
     daytime = with_state(feed.where("obs_date IS NOT NULL").where(is_positive("glo_mod")), stations)

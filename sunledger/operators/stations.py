@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.formatting import sql_string
 from sunledger.functions.parsing import has_field, parse_typed
-from sunledger.operators.lookup import attach_by_station, fits_broadcast
+from sunledger.operators.lookup import attach_by_station, summarise_matching
 from sunledger.operators.ordering import top_rows
 from sunledger.schemas import STATION_FIELDS
 
@@ -96,15 +96,8 @@ def keep_eligible(rows: DataFrame, eligible: DataFrame) -> DataFrame:
 def summarise_eligible(
     files: DataFrame, eligible: DataFrame, summarise: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Apply an aggregation that keeps stations apart to the files of the given stations.
-
-    Ids that fit a broadcast filter the scan, so that other stations' files are never parsed. More ids filter
-    the summary instead, so that neither file contents nor a hot station's lines are shuffled.
-    """
-    ids = eligible.select("station")
-    if fits_broadcast(ids):
-        return summarise(keep_eligible(files, F.broadcast(ids)))
-    return keep_eligible(summarise(files), ids)
+    """Apply an aggregation that keeps stations apart to the files of the given stations."""
+    return summarise_matching(files, eligible.select("station"), summarise)
 
 
 def _eligibility() -> Column:
@@ -116,6 +109,12 @@ def state_label() -> Column:
     return F.coalesce("state", F.lit(UNKNOWN_STATE))
 
 
+def with_state(feed: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add the ``state`` that each delivered reading is reported under."""
+    joined = attach_by_station(feed, stations.select("station", "state"), "left", spread_by="reading_id")
+    return joined.withColumn("state", state_label())
+
+
 def ignored_files(files: DataFrame, stations: DataFrame) -> DataFrame:
     """The files that rankings skip, with the ``reason``: unknown, class or state."""
     verdicts = stations.select("station", _eligibility().alias("reason"))

@@ -7,8 +7,11 @@ from sunledger.functions.dates import in_months, winter_length
 from sunledger.functions.values import usable
 from sunledger.operators import lines
 from sunledger.operators.feed import HOUR_KEY, has_valid_hour, latest_readings
+from sunledger.operators.lookup import summarise_matching
 from sunledger.operators.totals import file_totals
 
+_KEY = ["station", "year"]
+
 
 def fingerprint() -> list[Column]:
     """``n_bytes`` and ``sha256`` of a record's content, by which copies of a store can be compared."""
@@ -20,41 +23,40 @@ def record_sizes() -> list[Column]:
     return [F.expr("count(*) AS n_records"), F.expr("sum(octet_length(content)) AS n_bytes")]
 
 
-def repeated_station_years(files: DataFrame) -> DataFrame:
-    """Station-years with several files, and their winter total over all files and over the newest alone."""
-    key = ["station", "year"]
-    repeats = (
-        files.groupBy(*key)
-        .agg(
-            F.count("*").alias("n_files"),
-            F.count_distinct(F.sha2("content", 256)).alias("n_versions"),
-            F.max("file_id").alias("newest_file_id"),
-        )
-        .where("n_files > 1")
+def _compare_repeats(files: DataFrame) -> DataFrame:
+    versions = files.groupBy(*_KEY).agg(
+        F.count("*").alias("n_files"),
+        F.count_distinct(F.sha2("content", 256)).alias("n_versions"),
+        F.max("file_id").alias("newest_file_id"),
     )
-    totals = file_totals(lines.counted_readings(files)).groupBy(*key).agg(
+    totals = file_totals(lines.counted_readings(files)).groupBy(*_KEY).agg(
         F.sum("total").alias("total_all"),
         F.max("file_id").alias("last_counted_id"),
         F.max_by("total", "file_id").alias("last_total"),
     )
-    return repeats.join(totals, key, "left").selectExpr(
-        *repeats.columns,
+    return versions.join(totals, _KEY, "left").selectExpr(
+        *versions.columns,
         "coalesce(total_all, 0D) AS total_all",
         "IF(last_counted_id = newest_file_id, last_total, 0D) AS total_newest",
     )
 
 
+def repeated_station_years(files: DataFrame) -> DataFrame:
+    """Station-years with several files, and their winter total over all files and over the newest alone."""
+    repeated = files.groupBy(*_KEY).count().where("count > 1").drop("count")
+    return summarise_matching(files, repeated, _compare_repeats)
+
+
 def coverage(files: DataFrame, stations: DataFrame) -> DataFrame:
     """How many days of each stored year every station covers, also where it has no file at all."""
-    key = ["station", "year"]
-    dates = lines.parse_dates(lines.data_lines(files)).groupBy(*key, "obs_date").count()
+    dates = lines.parse_dates(lines.data_lines(files)).groupBy(*_KEY, "obs_date").count()
     in_year = F.expr("year(obs_date) = year")
-    days = dates.groupBy(*key).agg(
+    days = dates.groupBy(*_KEY).agg(
         F.count_if(in_year).alias("n_days"),
         F.count_if(in_year & in_months("obs_date")).alias("n_winter_days"),
         F.sum(F.when(~in_year, F.col("count"))).alias("n_misfiled"),
     )
-    stored = files.groupBy(*key).agg(F.count("*").alias("n_files"))
+    stored = files.groupBy(*_KEY).agg(F.count("*").alias("n_files"))
 
     all_stations = (
         stations.selectExpr("station", "true AS known")
@@ -62,12 +64,13 @@ def coverage(files: DataFrame, stations: DataFrame) -> DataFrame:
         .groupBy("station")
         .agg(F.bool_or("known").alias("known"))
     )
+    # The result has a row per station for each of these years, so their list is as small as one station's rows.
     years = stored.agg(F.collect_set("year")).scalar()
     grid = all_stations.withColumn("years", years).selectExpr("station", "explode(years) AS year", "known")
 
-    counts = grid.join(stored, key, "left").join(days, key, "left").fillna(0)
+    counts = grid.join(stored, _KEY, "left").join(days, _KEY, "left").fillna(0)
     share = (F.col("n_winter_days") / winter_length("year")).alias("winter_share")
-    return counts.select(*key, "known", "n_files", "n_days", "n_winter_days", share, "n_misfiled")
+    return counts.select(*_KEY, "known", "n_files", "n_days", "n_winter_days", share, "n_misfiled")
 
 
 def reconcile(files: DataFrame, feed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sunledger.errors import DataError
@@ -18,7 +18,7 @@ from sunledger.schemas import OBSERVATION_FIELDS
 from sunledger.sources.filesystem import Location
 from sunledger.sources.keyed_text import partition_by_year, write_keyed_text
 from sunledger.sources.store import chunk_limit_bytes, write_chunks
-from sunledger.sources.tables import spread, write_table
+from sunledger.sources.tables import write_table
 from sunledger.workspace import checkpointed
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ class TypedLoad(NamedTuple):
 
 def flatten_by_year(files: DataFrame, output: str) -> None:
     """Write every data line as ``year<TAB>station,line``, neither grouped nor sorted."""
-    write_keyed_text(tag_lines(data_lines(spread(files))), output)
+    write_keyed_text(tag_lines(data_lines(files)), output)
 
 
 def best_station_by_year(
@@ -65,7 +65,7 @@ def best_station_by_year(
     Location(files.sparkSession, output).require_absent()
     edition = Edition(metadata_lines, strict)
     eligible = eligible_stations(edition.stations, max_class, states)
-    tallies = checkpointed(totals.tally_lines(spread(files), eligible, index, months))
+    tallies = checkpointed(totals.tally_lines(files, eligible, index, months))
 
     best = totals.top_station_by_year(tallies.where("total IS NOT NULL").select("year", "station", "total"))
     winners = checkpointed(totals.format_winners(totals.enrich_winners(best, edition.stations)))
@@ -92,7 +92,8 @@ def load_typed_readings(files: DataFrame, path: str) -> TypedLoad:
     The job fails unless the two together hold as many rows as the files have data lines.
     """
     place = line_place(files)
-    lines = data_lines(spread(files)).select(*place, "line")
+    seen = Observation()
+    lines = data_lines(files).select(*place, "line").observe(seen, F.expr("count(*) AS n_lines"))
     rows = type_observations(lines).withColumns(
         {
             "outcome": F.expr("IF(obs_date IS NULL, 'quarantined', 'loaded')"),
@@ -100,7 +101,7 @@ def load_typed_readings(files: DataFrame, path: str) -> TypedLoad:
         }
     )
     written = write_table(rows, path, "outcome", "year")
-    n_written, n_lines = written.count(), lines.count()
+    n_written, n_lines = written.count(), seen.get["n_lines"]
     if n_written != n_lines:
         raise DataError(f"{n_written} lines were loaded or quarantined, but the files hold {n_lines}")
     return TypedLoad(

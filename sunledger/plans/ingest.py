@@ -64,7 +64,7 @@ def ingest(landed: DataFrame, store: KeyedStore, strict: bool = False, run: int
 def upsert_archives(landed: DataFrame, store: KeyedStore) -> None:
     """Merge archives so that the newest entry of a station and year replaces all its stored records.
 
-    The winners are chosen from a listing of the entries, so file contents are never shuffled or sorted. An
+    The winners are chosen from a listing of the entries, so unpacked files are never shuffled or sorted. An
     archive that arrives after a newer one cannot undo it.
     """
     archives = new_archives(landed, store.receipts().withColumn("is_final", F.lit(False)))

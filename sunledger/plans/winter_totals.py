@@ -7,7 +7,6 @@ from sunledger.operators.lines import counted_readings
 from sunledger.operators.stations import eligible_stations, keep_eligible
 from sunledger.operators.totals import station_year_totals, sum_readings, top_station_by_year, winter_totals
 from sunledger.sources.batch_table import BatchTable
-from sunledger.sources.tables import spread
 from sunledger.workspace import checkpointed
 
 TOTALS_SCHEMA = "year int, station bigint, total double, n_readings bigint"
@@ -29,7 +28,7 @@ class WinterTotals:
     def build(self, files: DataFrame, stations: DataFrame) -> None:
         """Start the totals from the stored files, unless they have been started."""
         if not self.totals.commits():
-            self.totals.replace(winter_totals(spread(files), stations))
+            self.totals.replace(winter_totals(files, stations))
 
     def merge(self, landed: DataFrame, stations: DataFrame) -> DataFrame:
         """Add the new archives, refresh the winners, and return all totals with their ``change``."""

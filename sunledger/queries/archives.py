@@ -10,7 +10,7 @@ from sunledger.operators.store_audit import fingerprint, record_sizes
 from sunledger.plans import chain, ingest
 from sunledger.plans.winter_totals import WinterTotals
 from sunledger.sources.store import KeyedStore, read_chunks
-from sunledger.sources.tables import read_table
+from sunledger.sources.tables import read_table, spread
 from sunledger.workspace import scratch_folder
 
 FIRST_RUN_AT = datetime.datetime(2021, 4, 16, tzinfo=datetime.UTC)
@@ -78,7 +78,7 @@ def winter_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build winter totals from the stored files, then add the archives and show what they changed."""
     stations = read_table(spark, data_dir, "stations")
     totals = WinterTotals(spark, scratch_folder(spark, "winter-totals"))
-    totals.build(read_table(spark, data_dir, "station_files"), stations)
+    totals.build(spread(read_table(spark, data_dir, "station_files")), stations)
     return totals.merge(_landed(spark, data_dir), stations)
 
 

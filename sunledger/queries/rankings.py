@@ -36,8 +36,8 @@ def _edition(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_winter_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's eligible station with the most winter radiation, from raw files and metadata to text."""
     output = scratch_folder(spark, "winners")
-    files, metadata = (read_table(spark, data_dir, name) for name in ("station_files", "metadata_lines"))
-    winners = exports.best_station_by_year(files, metadata, output).winners
+    metadata = read_table(spark, data_dir, "metadata_lines")
+    winners = exports.best_station_by_year(_files(spark, data_dir), metadata, output).winners
     return winners.select("year", "station", "total").join(read_keyed_text(spark, output), "year")
 
 

@@ -24,7 +24,7 @@ def _fingerprints(records: DataFrame) -> DataFrame:
 def flatten_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every data line as text, keyed by year and prefixed with its station, and read it back."""
     output = scratch_folder(spark, "flat")
-    exports.flatten_by_year(_files(spark, data_dir), output)
+    exports.flatten_by_year(spread(_files(spark, data_dir)), output)
     return read_keyed_text(spark, output).select("year", "value")
 
 
@@ -33,7 +33,7 @@ TAGGED_LINES_SQL = f"WITH {LINES} SELECT year, station || ',' || line AS value F
 
 def typed_readings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stored CSV files into a typed table with all 26 observation fields."""
-    return exports.load_typed_readings(_files(spark, data_dir), scratch_folder(spark, "typed")).readings
+    return exports.load_typed_readings(spread(_files(spark, data_dir)), scratch_folder(spark, "typed")).readings
 
 
 _MEASURE_VALUES = ", ".join(

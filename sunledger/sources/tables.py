@@ -29,7 +29,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it would keep under half of them busy.
+    """Deal a plain table scan out to all cores if it would keep under half of them busy.
 
     Spark cuts scans by compressed size, which hides most of the work in rows that are whole files. An input
     large enough to fill the cluster is returned as it is, so only small ones are ever shuffled.

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from sunledger.functions.dates import utc_date
 from sunledger.functions.values import usable
 from sunledger.operators.feed import DAY_KEY, distinct_readings, station_days
-from sunledger.operators.sketches import with_state
+from sunledger.operators.stations import with_state
 from sunledger.plans.feed_tables import within_range_of
 from sunledger.schemas import HOURLY_READINGS
 from sunledger.sources.batch_table import BatchTable

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from sunledger.functions.dates import utc_date
 from sunledger.operators.lines import checked_lines, counted_readings
 from sunledger.operators.lookup import attach_by_station
+from sunledger.operators.ordering import top_rows
 from sunledger.operators.stations import eligible_files, eligible_stations
-from sunledger.operators.totals import error_counts, sum_readings, top_station_by_year
+from sunledger.operators.totals import best_first, error_counts, sum_readings
 from sunledger.plans.ingest import ingest
 from sunledger.sources.batch_table import BatchTable
 from sunledger.sources.store import KeyedStore
@@ -25,6 +26,14 @@ def winners_table(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, "year int, station bigint, name string, total double, n_readings bigint")
 
 
+def leaders(versions: DataFrame) -> DataFrame:
+    """Each year's best row among older and newer versions of the stations' totals.
+
+    New readings can leave a total as it was, if it is infinite, so the version with more of them comes first.
+    """
+    return top_rows(versions, ["year"], [*best_first(), F.desc("n_readings")]).drop("rank")
+
+
 def track_winners(files: DataFrame, stations: DataFrame, path: str) -> DataStreamWriter:
     """Keep the winners table current. The state is one total per eligible station and year."""
     eligible = eligible_stations(stations)
@@ -33,7 +42,7 @@ def track_winners(files: DataFrame, stations: DataFrame, path: str) -> DataStrea
     def crown(changed: DataFrame) -> None:
         # Totals only grow, so a year's winner is the one before or a station whose total just changed.
         table = winners_table(changed.sparkSession, path)
-        best = top_station_by_year(changed.unionByName(table.read().drop("name")))
+        best = leaders(changed.unionByName(table.read().drop("name")))
         table.replace(best.join(eligible.select("station", "name"), "station", "left"))
 
     return each_batch(totals, path, crown)

@@ -5,6 +5,7 @@ import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sunledger.models.clearness import NextDayClearness
@@ -157,3 +158,9 @@ def test_learners_cope_with_no_past_and_with_one_that_never_varies(
     for name, past, expected in (("none", (), untrained), ("flat", ("2019-01-01", "2019-01-02"), trained)):
         predictions, _ = learner.train(tiny_feed(spark, *past, *held_out), str(tmp_path / name))
         assert rows(predictions.select(column).distinct()) == [(pytest.approx(expected, abs=1e-3),)]
+
+
+def test_training_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("id")).collect()
+    readings = tiny_feed(spark, "2019-01-01", "2020-01-01")
+    assert SuspectMeasurements().train(readings, str(tmp_path / "model")).metrics["n_rows"] == 5

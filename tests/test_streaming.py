@@ -1,12 +1,14 @@
 """Every stream is fed in shuffled batches, stopped between its table's commit and its own, and restarted."""
 
 import datetime
+import math
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sunledger.plans.winter_totals import TOTALS_SCHEMA
 from sunledger.queries import streams
 from sunledger.schemas import HOURLY_READINGS, INPUT_TABLES
 from sunledger.sources.batch_table import BatchTable
@@ -15,7 +17,7 @@ from sunledger.sources.store import KeyedStore
 from sunledger.sources.tables import read_table, table_path
 from sunledger.streaming import feed_streams, silences, store_streams
 from sunledger.streaming.runner import catch_up, each_batch, replay, watch_folder
-from tests.builders import arrow_table, reading, tar_gz, utc
+from tests.builders import arrow_table, frame, reading, tar_gz, utc
 from tests.compare import assert_same_table, rows, run_sql
 
 
@@ -91,6 +93,11 @@ def test_archives_in_a_landing_folder_are_ingested_once(spark, tmp_path, run_wit
     ]
 
 
+def test_a_winner_whose_total_cannot_grow_still_counts_its_readings(spark):
+    versions = [(2005, 1, math.inf, n_readings) for n_readings in (1, 3, 2)]
+    assert rows(store_streams.leaders(frame(spark, TOTALS_SCHEMA, versions))) == [(2005, 1, math.inf, 3)]
+
+
 def test_an_alert_opens_closes_and_is_withdrawn_by_a_late_row(spark, tmp_path):
     inbox, path, start = tmp_path / "inbox", str(tmp_path / "table"), utc("2020-01-01")
     inbox.mkdir()
