@@ -36,6 +36,11 @@ def arc_degrees(distance_km: float) -> float:
     return math.degrees(distance_km / EARTH_RADIUS_KM)
 
 
+def chord_km(distance_km: float) -> float:
+    """The straight line through the Earth between two places that are a distance apart on its surface."""
+    return 2 * EARTH_RADIUS_KM * math.sin(distance_km / EARTH_RADIUS_KM / 2)
+
+
 def distance_weighted_mean(value: str, distance: str = "distance_km") -> Column:
     """Aggregate a mean weighted by the inverse squared distance, which counts as at least 1 km."""
     weight = f"pow(greatest({distance}, 1D), -2)"

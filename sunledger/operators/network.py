@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.dates import in_months
-from sunledger.functions.geo import arc_degrees, distance_weighted_mean, great_circle_km, is_located
+from sunledger.functions.geo import arc_degrees, chord_km, distance_weighted_mean, great_circle_km, is_located
 from sunledger.functions.values import correlation
 from sunledger.operators.components import connected_components
 from sunledger.operators.feed import DAY_KEY
@@ -14,6 +14,7 @@ from sunledger.operators.spatial_index import (
     SpatialIndex,
     cell_edge_km,
     cell_id,
+    distance_across_box,
     distance_to_box,
     enclosing_cell,
     grid_step,
@@ -45,14 +46,20 @@ def _linked_cells(points: DataFrame, level: int, radius_km: float, leaf_size: in
     for axis in ("x", "y", "z"):
         low, high = (grid_step(f"{axis} {sign} {radius_km}D", level - 1) for sign in "-+")
         around = around.withColumn(f"{axis}_step", F.expr(f"explode(sequence({low}, {high}))"))
-    searches = (
+    in_reach = checkpointed(
         around.withColumn("parent", cell_id(level - 1))
         .join(index.cells(level), "parent")
         .where(F.expr("cell > home") & (distance_to_box() <= radius_km))
-        .selectExpr(*points.columns, "cell", "cell AS target", f"{radius_km}D AS radius")
+        .withColumn("wholly", distance_across_box() < chord_km(radius_km))
+        .selectExpr(*points.columns, "cell AS target", "wholly")
     )
-    found = index.search(searches, level, ["station", "target"])
-    return found.where(F.col("distance_km") <= radius_km).select("home", "target").distinct()
+    # In a crowd, most pairs of cells are settled by one station that has the whole other cell within its reach.
+    certain = in_reach.where("wholly").select("home", "target").distinct()
+    searches = in_reach.where("NOT wholly").join(certain, ["home", "target"], "left_anti").selectExpr(
+        *points.columns, "target", "target AS cell", f"{radius_km}D AS radius"
+    )
+    found = index.search(searches, level, ["station", "target"]).where(F.col("distance_km") <= radius_km)
+    return certain.unionByName(found.select("home", "target").distinct())
 
 
 def sites(stations: DataFrame, radius_km: float = SITE_RADIUS_KM, leaf_size: int = LEAF_SIZE) -> DataFrame:

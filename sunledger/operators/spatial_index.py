@@ -7,6 +7,8 @@ opened, so a search meets a bounded number of stations however they crowd, and h
 Working in three dimensions leaves nothing special about the poles or the date line.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,12 +68,6 @@ def locate(stations: DataFrame) -> DataFrame:
     return points.withColumns(steps).withColumn("finest_cell", cell_id(FINEST_LEVEL)).drop(*steps)
 
 
-def searches_everywhere(stations: DataFrame) -> DataFrame:
-    """A search of the whole Earth from each located station."""
-    start = {"cell": enclosing_cell("finest_cell", 0), "radius": F.lit(float(WORLD_EDGE_KM))}
-    return locate(stations).withColumns(start)
-
-
 def _length(components: list[str]) -> Column:
     return F.expr(f"sqrt({' + '.join(f'{part} * {part}' for part in components)})")
 
@@ -81,10 +77,17 @@ def distance_to_box() -> Column:
     return _length([f"greatest(box.min_{axis} - {axis}, {axis} - box.max_{axis}, 0D)" for axis in _AXES])
 
 
-def _distance_across_box() -> Column:
+def distance_across_box() -> Column:
+    """The straight distance from a point to the farthest corner of a cell's ``box``."""
     return _length([f"greatest({axis} - box.min_{axis}, box.max_{axis} - {axis})" for axis in _AXES])
 
 
+def _in_cells(points: DataFrame, first_level: int, last_level: int) -> DataFrame:
+    """Each point once per level, with the ``cell`` that holds it there."""
+    cells = F.array(*(enclosing_cell("finest_cell", level) for level in range(first_level, last_level + 1)))
+    return points.withColumn("cell", F.explode(cells))
+
+
 class SpatialIndex:
     """Located stations, arranged for searches that each want the ``wanted`` nearest of them."""
 
@@ -94,24 +97,37 @@ class SpatialIndex:
         # Ties go to the lower id, so of any number of stations on one spot only the first few can be found.
         lowest = top_rows(points, ["latitude", "longitude"], ["station"], wanted)
         self._points = checkpointed(lowest.drop("rank"))
-        sizes = self._members(0, FINEST_LEVEL).groupBy("level", "cell").count()
-        levels = sizes.groupBy("level").agg(F.count("*"), F.max("count"), F.sum("count")).collect()
-        self._cell_counts = {level: n_cells for level, n_cells, _, _ in levels}
-        self._n_points = max((n_points for *_, n_points in levels), default=0)
-        crowded = [level for level, _, fullest, _ in levels if fullest > leaf_size]
-        self._depth = min(len(crowded), FINEST_LEVEL)
 
-    def _members(self, first_level: int, last_level: int) -> DataFrame:
-        cells = F.array(*(enclosing_cell("finest_cell", level) for level in range(last_level + 1)))
-        return self._points.select("*", F.posexplode(cells).alias("level", "cell")).where(f"level >= {first_level}")
+        corners = ", ".join(f"{end}({axis}) AS {end}_{axis}" for end in ("min", "max") for axis in _AXES)
+        ancestors = F.array(*(enclosing_cell("cell", level) for level in range(FINEST_LEVEL)))
+        self._cells = checkpointed(
+            _in_cells(self._points, 0, FINEST_LEVEL)
+            .groupBy("cell")
+            .agg(F.expr("count(*) AS n_inside"), F.expr(f"struct({corners}) AS box"))
+            .withColumn("level", F.expr("int(cell & 15)"))
+            .withColumn("parent", F.get(ancestors, F.col("level") - 1))
+        )
+        # One row per level: enough to know how deep to go and what may be broadcast.
+        levels = self._cells.groupBy("level").agg(F.count("*"), F.max("n_inside")).collect()
+        self._cell_counts = {level: n_cells for level, n_cells, _ in levels}
+        self._n_points = max((fullest for *_, fullest in levels), default=0)
+        self._depth = min(sum(fullest > leaf_size for *_, fullest in levels), FINEST_LEVEL)
+
+        # All searches pass through the few cells at the top, so those levels share one broadcast.
+        running_counts = itertools.accumulate(self._cell_counts[level] for level in range(1, self._depth + 1))
+        self._top_depth = sum(count <= BROADCAST_ROW_LIMIT for count in running_counts)
+        self._top_cells = F.broadcast(self._cells.where(f"level <= {self._top_depth}"))
 
     def cells(self, level: int) -> DataFrame:
         """The occupied cells of a level: ``cell``, ``parent``, ``n_inside`` and the ``box`` around them."""
-        corners = ", ".join(f"{end}({axis}) AS {end}_{axis}" for end in ("min", "max") for axis in _AXES)
-        cells = self._points.groupBy(enclosing_cell("finest_cell", level).alias("cell")).agg(
-            F.expr("count(*) AS n_inside"), F.expr(f"struct({corners}) AS box")
-        )
-        return _sized(cells.withColumn("parent", enclosing_cell("cell", level - 1)), self._cell_counts.get(level, 0))
+        return _sized(self._cells.where(f"level = {level}"), self._cell_counts.get(level, 0))
+
+    def searches_from(self, origins: DataFrame) -> DataFrame:
+        """A search of the whole Earth from each located point, with a radius that its own cells show to suffice."""
+        position = (F.any_value(name).alias(name) for name in origins.columns if name != "station")
+        radius = F.coalesce(F.min(self._enough_within()), F.lit(float(WORLD_EDGE_KM))).alias("radius")
+        around = _in_cells(origins, 0, self._top_depth).join(self._top_cells, "cell", "left")
+        return around.groupBy("station").agg(*position, radius).withColumn("cell", enclosing_cell("finest_cell", 0))
 
     def search(self, searches: DataFrame, level: int, key: list[str]) -> DataFrame:
         """Candidates for each search, as ``neighbour`` and ``distance_km``.
@@ -125,23 +141,28 @@ class SpatialIndex:
         for child_level in range(level + 1, last_level + 1):
             frontier = self._descend(frontier, child_level, key, carried)
 
-        members = self._members(level, last_level).selectExpr(
+        members = _in_cells(self._points, level, last_level).selectExpr(
             "cell", "station AS neighbour", "latitude AS their_latitude", "longitude AS their_longitude"
         )
         distance = great_circle_km("latitude", "longitude", "their_latitude", "their_longitude")
         opened = frontier.join(_sized(members, self._n_points * (last_level - level + 1)), "cell")
         return opened.select(*carried, "neighbour", distance.alias("distance_km"))
 
+    def _enough_within(self) -> Column:
+        """A radius that is sure to reach enough stations, if the cell alone holds that many."""
+        return F.when(F.col("n_inside") >= self._wanted, distance_across_box())
+
     def _descend(self, frontier: DataFrame, level: int, key: list[str], carried: list[str]) -> DataFrame:
         """Replace crowded cells by their children, shrink the radius and drop the cells beyond it."""
-        children = self.cells(level).select("parent", F.struct("cell", "n_inside", "box").alias("child"))
+        below = self._top_cells if level <= self._top_depth else self.cells(level)
+        children = below.selectExpr("parent", "struct(cell, n_inside, box) AS child")
         splits = F.expr(f"cell = parent AND (n_inside IS NULL OR n_inside > {self._leaf_size})")
         cells = frontier.join(children, splits, "left").selectExpr(
             *carried, "radius", *(f"coalesce(child.{name}, {name}) AS {name}" for name in ("cell", "n_inside", "box"))
         )
-        enough_within = F.when(F.col("n_inside") >= self._wanted, _distance_across_box())
-        radius = F.least("radius", F.min(enough_within).over(Window.partitionBy(*key)))
-        return cells.withColumn("radius", radius).where(distance_to_box() <= F.col("radius") + _MARGIN_KM)
+        in_reach = distance_to_box() <= F.col("radius") + _MARGIN_KM
+        radius = F.least("radius", F.min(self._enough_within()).over(Window.partitionBy(*key)))
+        return cells.where(in_reach).withColumn("radius", radius).where(in_reach)
 
 
 def _sized(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -157,6 +178,6 @@ def nearest_stations(
     """
     # One more than asked for, because an origin may be among the candidates and then finds itself.
     index = SpatialIndex(locate(candidates), count + 1, leaf_size)
-    found = index.search(searches_everywhere(origins), 0, ["station"]).where("neighbour != station")
-    nearest = top_rows(found, ["station"], [F.round("distance_km", TIE_DECIMALS), "neighbour"], count)
+    found = index.search(index.searches_from(locate(origins)), 0, ["station"]).where("neighbour != station")
+    nearest = top_rows(found, ["station"], [F.rint(F.col("distance_km") * 10**TIE_DECIMALS), "neighbour"], count)
     return nearest.select("station", "neighbour", "distance_km")

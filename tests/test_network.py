@@ -43,7 +43,7 @@ def as_stations(spark, positions):
     return frame(spark, SCHEMA, [(number, *position) for number, position in enumerate(positions)])
 
 
-@pytest.mark.parametrize(("every", "count", "broadcast_rows"), [(1, 5, 10**6), (9, 1, 0), (400, 3, 10**6)])
+@pytest.mark.parametrize(("every", "count", "broadcast_rows"), [(1, 5, 10**6), (9, 1, 0), (2, 3, 150), (400, 3, 10**6)])
 def test_nearest_stations_are_exact(spark, monkeypatch, positions, every, count, broadcast_rows):
     monkeypatch.setattr(spatial_index, "BROADCAST_ROW_LIMIT", broadcast_rows)
     stations, distances = as_stations(spark, positions), all_distances(positions)
@@ -60,8 +60,8 @@ def test_nearest_stations_are_exact(spark, monkeypatch, positions, every, count,
 def test_a_crowd_beside_a_crowd_is_not_compared_pair_by_pair(spark):
     draw = np.random.default_rng(6)
     origins, candidates = (as_stations(spark, scatter(draw, 2000, 38, lon, 0.02)) for lon in (-99, -99.2))
-    searches = spatial_index.searches_everywhere(origins)
-    met = spatial_index.SpatialIndex(spatial_index.locate(candidates), 1).search(searches, 0, ["station"])
+    index = spatial_index.SpatialIndex(spatial_index.locate(candidates), 1)
+    met = index.search(index.searches_from(spatial_index.locate(origins)), 0, ["station"])
     assert met.count() < 2000 * 100
 
 
