@@ -9,7 +9,10 @@ from sunledger.models.holdout import Learner, feature_vector, root_mean_squared_
 from sunledger.operators.feed import DAY_KEY, latest_readings
 
 MIN_DAYLIGHT_HOURS = 4
-RECENT_DAYS = 14
+RECENT_DAYS = 2
+
+# A station's long-term mean starts from this many days of middling clearness, which steadies a short record.
+PRIOR_DAYS, PRIOR_CLEARNESS = 30, 0.5
 
 
 def daily_clearness(feed: DataFrame) -> DataFrame:
@@ -34,13 +37,14 @@ class NextDayClearness(Learner):
     def cases(self, feed: DataFrame) -> DataFrame:
         days = daily_clearness(feed).withColumn("day_no", F.unix_date("obs_date"))
         by_date = Window.partitionBy("station").orderBy("day_no")
+        clearness_so_far = F.sum("clearness").over(by_date) + PRIOR_DAYS * PRIOR_CLEARNESS
         return days.select(
             "station",
             F.date_add("obs_date", 1).alias("obs_date"),
             F.max("clearness").over(by_date.rangeBetween(1, 1)).alias("label"),
             F.col("clearness").alias("previous"),
             F.avg("clearness").over(by_date.rangeBetween(1 - RECENT_DAYS, 0)).alias("recent_mean"),
-            F.avg("clearness").over(by_date).alias("long_term_mean"),
+            (clearness_so_far / (F.count("*").over(by_date) + PRIOR_DAYS)).alias("long_term_mean"),
         )
 
     def features(self) -> Column:
