@@ -12,6 +12,7 @@ from sunledger.functions.dates import HOURS_PER_DAY
 from sunledger.functions.geo import distance_weighted_mean
 from sunledger.functions.values import flag_passed, is_usable, usable
 from sunledger.operators.feed import DAY_KEY, latest_readings
+from sunledger.operators.lookup import attach
 from sunledger.operators.sensors import best_cuts
 from sunledger.operators.spatial_index import nearest_stations
 from sunledger.workspace import checkpointed
@@ -80,7 +81,7 @@ def _neighbour_model(days: DataFrame, instruments: DataFrame, stations: DataFram
         NEIGHBOURS,
     )
     theirs = complete.selectExpr("station AS neighbour", "obs_date", "modelled AS theirs")
-    told = pairs.join(theirs, "neighbour").join(complete, list(DAY_KEY), "left")
+    told = attach(pairs, theirs, "neighbour", "inner", spread_by="station").join(complete, list(DAY_KEY), "left")
     pair = Window.partitionBy("station", "neighbour")
     shared = F.expr("IF(modelled IS NULL, NULL, theirs)")
     scale = F.coalesce(F.try_divide(F.sum("modelled").over(pair), F.sum(shared).over(pair)), F.lit(1.0))

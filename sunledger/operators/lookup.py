@@ -5,8 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.workspace import checkpointed
+
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-SALTS = 32
+
+# A hot key is cut into pieces that each hold at most one row in this many.
+PIECES = 10_000
+
+# A stream cannot be measured beforehand, so every key of its batches is cut into this many pieces.
+STREAM_SALTS = 32
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -16,17 +23,29 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES
 
 
-def attach_by_station(rows: DataFrame, lookup: DataFrame, how: str, spread_by: str) -> DataFrame:
-    """Join batch or streaming ``rows`` to a table with one row per station.
+def _with_salt_counts(rows: DataFrame, lookup: DataFrame, key: str) -> list[DataFrame]:
+    """Both sides with the number of ``_salts`` of each key."""
+    if rows.isStreaming:
+        return [side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, lookup)]
+    counts = rows.groupBy(key).count()
+    salts = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * PIECES).cast("int")
+    # Fewer than PIECES keys can hold more than a piece each.
+    hot = F.broadcast(checkpointed(counts.select(key, salts.alias("_salts")).where("_salts > 1")))
+    return [side.join(hot, key, "left").fillna(1, "_salts") for side in (rows, lookup)]
+
+
+def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: str) -> DataFrame:
+    """Join batch or streaming ``rows``, in which keys may be hot, to a lookup in which they are not.
 
-    A small lookup is broadcast. A larger one is joined on the station and a salt taken from ``spread_by``,
-    which splits a hot station even in a stream, where Spark does not split skewed joins by itself.
+    A small lookup is broadcast. A larger one is joined on the key and a salt taken from ``spread_by``, with a
+    copy of its rows for every salt of their key.
     """
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), "station", how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(copies.hint("merge"), ["station", "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(lookup), key, how)
+    rows, lookup = _with_salt_counts(rows, lookup, key)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), "_salts")).drop("_salts")
+    copies = lookup.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def summarise_matching(rows: DataFrame, keys: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -8,6 +8,7 @@ from sunledger.functions.geo import arc_degrees, chord_km, distance_weighted_mea
 from sunledger.functions.values import correlation
 from sunledger.operators.components import connected_components
 from sunledger.operators.feed import DAY_KEY
+from sunledger.operators.lookup import attach
 from sunledger.operators.spatial_index import (
     FINEST_LEVEL,
     LEAF_SIZE,
@@ -34,7 +35,7 @@ def nearest_measuring(stations: DataFrame) -> DataFrame:
     heights = stations.selectExpr("station AS neighbour", "bigint(elevation) AS their_elevation")
     return (
         stations.where(is_located())
-        .join(pairs.join(heights, "neighbour"), "station", "left")
+        .join(attach(pairs, heights, "neighbour", "inner", spread_by="station"), "station", "left")
         .selectExpr("station", "neighbour AS nearest", "distance_km", "their_elevation - elevation AS elevation_diff")
     )
 
@@ -77,9 +78,12 @@ def sites(stations: DataFrame, radius_km: float = SITE_RADIUS_KM, leaf_size: int
     region = enclosing_cell("home", max(fitting[0] - 4, 0))
     links = _linked_cells(points, fitting[0], radius_km, leaf_size).repartition(region).sortWithinPartitions(region)
     roots = connected_components(links).withColumnRenamed("node", "home")
-    members = points.join(roots, "home", "left").selectExpr("station", "coalesce(root, home) AS root")
+    members = attach(points, roots, "home", "left", spread_by="station").selectExpr(
+        "station", "coalesce(root, home) AS root"
+    )
     groups = members.groupBy("root").agg(F.expr("min(station) AS site"), F.expr("count(*) AS site_size"))
-    return stations.join(members.join(groups, "root"), "station", "left").selectExpr(
+    sharing = attach(members, checkpointed(groups.where("site_size > 1")), "root", "inner", spread_by="station")
+    return stations.join(sharing, "station", "left").selectExpr(
         "station", "coalesce(site, station) AS site", "coalesce(site_size, 1L) AS site_size"
     )
 
@@ -110,9 +114,9 @@ def neighbour_correlation(days: DataFrame, stations: DataFrame, count: int = 3)
 def neighbour_estimates(days: DataFrame, stations: DataFrame, count: int = 5) -> DataFrame:
     """Each station's day as its nearest reporting neighbours suggest it, beside its own total if it has one."""
     days = checkpointed(days.select(*DAY_KEY, "total"))
+    pairs = _reporting_neighbours(days, stations, count)
     estimates = (
-        _reporting_neighbours(days, stations, count)
-        .join(_as_neighbour(days), "neighbour")
+        attach(pairs, _as_neighbour(days), "neighbour", "inner", spread_by="station")
         .groupBy(*DAY_KEY)
         .agg(F.expr("int(count(*)) AS n_neighbours"), distance_weighted_mean("their_total").alias("estimate"))
     )

@@ -131,30 +131,24 @@ def robust_gain(feed: DataFrame, threshold: float = HUBER_THRESHOLD) -> DataFram
         .distinct()
         .withColumn("c", F.lit(float(threshold)))
     )
-    corners = (
-        pairs.selectExpr("*", "explode(array(1, -1)) AS side")
-        .groupBy("station", F.expr("(y - side * c) / x AS corner"))
-        .agg(
-            F.expr("sum(side * x * y - c * x) AS pull_step"),
-            F.expr("sum(side * x * x) AS stiffness_step"),
-            F.expr("count_if(side = 1) AS n"),
-            F.expr("sum(c * x) FILTER (WHERE side = 1) AS cx"),
-            F.expr("sum(x * x) FILTER (WHERE side = 1) AS xx"),
-            F.expr("sum(x * y) FILTER (WHERE side = 1) AS xy"),
-        )
-    )
-    swept = with_sums_before(
-        corners, ["corner"], ["station"], pull_change=F.col("pull_step"), stiffness=F.col("stiffness_step")
+    # A reading pulls with full force from the start, then enters the quadratic zone, and then leaves it.
+    events = pairs.selectExpr(
+        "*",
+        """stack(3, double('-inf'), c * x, 0D, true,
+                    (y - c) / x, x * y - c * x, x * x, false,
+                    (y + c) / x, -x * y - c * x, -x * x, false) AS (corner, pull_step, stiffness_step, is_start)""",
     )
-    stations = swept.groupBy("station").agg(
-        F.expr("sum(n) AS n_readings"), F.expr("sum(cx) AS full_pull"), F.expr("sum(xy) / sum(xx) AS plain_gain")
+    at_start = {"n": "1", "cx": "c * x", "xx": "x * x", "xy": "x * y"}
+    corners = events.groupBy("station", "corner").agg(
+        F.expr("sum(pull_step) AS pull_step"),
+        F.expr("sum(stiffness_step) AS stiffness_step"),
+        *(F.expr(f"sum({term}) FILTER (WHERE is_start) AS {name}") for name, term in at_start.items()),
     )
+    running = {"pull": F.col("pull_step"), "stiffness": F.col("stiffness_step"), "full_pull": F.col("cx")}
     # The tolerance keeps rounding from stepping over the start of a stretch on which the loss is flat.
-    past_zero = (
-        swept.join(stations, "station")
-        .withColumn("pull", F.expr("full_pull + pull_change"))
-        .where("pull - corner * stiffness <= 1e-12 * (full_pull + abs(pull))")
+    past_zero = "n IS NULL AND pull - corner * stiffness <= 1e-12 * (full_pull + abs(pull))"
+    return with_sums_before(corners, ["corner"], ["station"], **running).groupBy("station").agg(
+        F.expr("sum(n) AS n_readings"),
+        F.expr(f"min_by(least(try_divide(pull, stiffness), corner), corner) FILTER (WHERE {past_zero}) AS gain"),
+        F.expr("sum(xy) / sum(xx) AS plain_gain"),
     )
-    zero = F.expr("min_by(least(try_divide(pull, stiffness), corner), corner) AS gain")
-    gains = past_zero.groupBy("station", "n_readings", "plain_gain").agg(zero)
-    return gains.select("station", "n_readings", "gain", "plain_gain")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.formatting import sql_string
 from sunledger.functions.parsing import has_field, parse_typed
-from sunledger.operators.lookup import attach_by_station, summarise_matching
+from sunledger.operators.lookup import attach, summarise_matching
 from sunledger.operators.ordering import top_rows
 from sunledger.schemas import STATION_FIELDS
 
@@ -85,7 +85,7 @@ def eligible_stations(
 
 def eligible_files(files: DataFrame, eligible: DataFrame) -> DataFrame:
     """The batch or streaming files of the given stations, of which one may hold a large share."""
-    return attach_by_station(files, eligible.select("station"), "left_semi", spread_by="file_id")
+    return attach(files, eligible.select("station"), "station", "left_semi", spread_by="file_id")
 
 
 def keep_eligible(rows: DataFrame, eligible: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def state_label() -> Column:
 
 def with_state(feed: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the ``state`` that each delivered reading is reported under."""
-    joined = attach_by_station(feed, stations.select("station", "state"), "left", spread_by="reading_id")
+    joined = attach(feed, stations.select("station", "state"), "station", "left", spread_by="reading_id")
     return joined.withColumn("state", state_label())
 
 
@@ -119,7 +119,7 @@ def ignored_files(files: DataFrame, stations: DataFrame) -> DataFrame:
     """The files that rankings skip, with the ``reason``: unknown, class or state."""
     verdicts = stations.select("station", _eligibility().alias("reason"))
     return (
-        attach_by_station(files, verdicts, "left", spread_by="file_id")
+        attach(files, verdicts, "station", "left", spread_by="file_id")
         .selectExpr("file_id", "station", "year", "coalesce(reason, 'unknown') AS reason")
         .where("reason != 'eligible'")
     )

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sunledger.functions.dates import utc_date
 from sunledger.operators.lines import checked_lines, counted_readings
-from sunledger.operators.lookup import attach_by_station
+from sunledger.operators.lookup import attach
 from sunledger.operators.ordering import top_rows
 from sunledger.operators.stations import eligible_files, eligible_stations
 from sunledger.operators.totals import best_first, error_counts, sum_readings
@@ -57,7 +57,7 @@ def counters_table(spark: SparkSession, path: str) -> BatchTable:
 def track_quality(files: DataFrame, stations: DataFrame, path: str) -> DataStreamWriter:
     """Keep the counters table current. The state is one row per day of arrival."""
     eligible = eligible_stations(stations).selectExpr("station", "true AS eligible")
-    dated = attach_by_station(files, eligible, "left", spread_by="file_id").select(
+    dated = attach(files, eligible, "station", "left", spread_by="file_id").select(
         utc_date("stored_at").alias("stored_date"), "eligible", "content"
     )
     # The branch that counts files reads no content, so each file is parsed once.

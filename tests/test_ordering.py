@@ -49,11 +49,19 @@ def test_salted_and_broadcast_lookups_agree(spark, monkeypatch, records, how, li
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", limit_bytes)
     states = {5: "TX", 9: None, 7: "NM"}
     registered = frame(spark, "station int, state string", states.items())
-    joined = lookup.attach_by_station(frame(spark, SCHEMA, records), registered, how, "step")
+    joined = lookup.attach(frame(spark, SCHEMA, records), registered, "station", how, "step")
     expected = [(*record, states.get(record[0])) for record in records if how == "left" or record[0] in states]
     assert rows(joined) == in_order(expected)
 
 
+def test_a_hot_key_is_spread_over_all_tasks(spark, monkeypatch, records):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    registered = frame(spark, "station int", [(5,)])
+    joined = lookup.attach(frame(spark, SCHEMA, records), registered, "station", "left", "step")
+    sizes = rows(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(sizes)[0] < len(records) / 3
+
+
 def test_long_text_counts_against_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 1000)
     assert lookup.fits_broadcast(frame(spark, "name string", [("x",)]))

@@ -5,7 +5,9 @@ import sys
 import pytest
 
 from sunledger.cli.analysis import ready_made_queries
+from sunledger.operators import lookup
 from sunledger.queries import metadata, store
+from sunledger.sources import batch_table
 from tests.compare import assert_same_table, run_sql
 
 QUERIES = ready_made_queries()
@@ -35,3 +37,23 @@ def test_on_odd_tables(spark, odd_dir, as_on_a_cluster, name):
     expected = run_sql(odd_dir, STATEMENTS[name])
     assert expected.num_rows > 0
     assert_same_table(QUERIES[name](spark, odd_dir).toArrow(), expected)
+
+
+MEASURE_BEFORE_BROADCASTING = [
+    "best_winter_station",
+    "colocated_station_groups",
+    "ignored_files",
+    "keep_eligible",
+    "nearest_measuring_station",
+    "neighbour_day_estimates",
+    "repeated_station_years",
+    "stream_best_winter_station",
+    "stream_feed_health",
+]
+
+
+@pytest.mark.parametrize("name", MEASURE_BEFORE_BROADCASTING)
+def test_with_lookups_too_large_to_broadcast(spark, odd_dir, as_on_a_cluster, monkeypatch, name):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(batch_table, "BROADCAST_KEY_LIMIT", 0)
+    assert_same_table(QUERIES[name](spark, odd_dir).toArrow(), run_sql(odd_dir, STATEMENTS[name]))
