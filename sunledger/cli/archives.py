@@ -46,7 +46,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def upsert(spark: SparkSession, args: Namespace) -> None:
-    """Merge reissued archives into the keyed store, replacing the station-years that they resend."""
+    """Ingest so that a resent station-year takes the place of the stored one instead of adding to it."""
     ingest_jobs.upsert_archives(read_landed_files(spark, args.landing), KeyedStore(spark, args.store))
 
 
@@ -56,7 +56,7 @@ def store_feed(spark: SparkSession, args: Namespace) -> None:
 
 
 def flatten(spark: SparkSession, args: Namespace) -> None:
-    """Export every observation line as text, keyed by year and prefixed with its station."""
+    """Unfold the store into text lines of year, a tab, the station and the observation line."""
     exports.flatten_by_year(_records(spark, args), args.output)
 
 
@@ -83,7 +83,7 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
 
 
 def load_typed(spark: SparkSession, args: Namespace) -> None:
-    """Turn the stored CSV files into a typed table with all 26 fields."""
+    """Parse the store into a Parquet table of readings, partitioned by year."""
     exports.load_typed_readings(_records(spark, args), args.output)
 
 

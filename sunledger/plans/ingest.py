@@ -113,7 +113,7 @@ def ingest_chunked(landed: DataFrame, path: str, chunk_mb: int, strict: bool = F
     if limit is not None:
         # Spark would merge partitions by their compressed size, so their number is given.
         tasks = max(archives.rdd.getNumPartitions(), 1)
-        placed = placed.repartition(tasks, "chunk")
+        placed = placed.repartitionById(tasks, F.pmod("chunk", tasks))
     records = unpack_station_years(placed).where("entry_no IS NOT NULL")
     write_chunks(records.select("station", "year", "content", "archive", "entry_no", "chunk"), path)
     write_sorted_list(sizes.where("status != 'intact'").drop("n_bytes"), f"{path}/_quarantine", "archive")

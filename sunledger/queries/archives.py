@@ -29,14 +29,22 @@ def _new_store(spark: SparkSession) -> KeyedStore:
 
 
 def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the station-year files of all intact archives into a store, and list its records."""
+    """Fill a new keyed store from the landing folder, and list its records with size and checksum.
+
+    Many small archives become a few large files that later jobs can scan in parallel. Every STATION_YEAR.csv of an
+    intact archive is kept byte for byte, repeats too. Empty and corrupt archives leave only a receipt.
+    """
     store = _new_store(spark)
     ingest.ingest(_landed(spark, data_dir), store)
     return store.records().select("archive", "entry_no", "station", "year", *fingerprint())
 
 
 def ingest_archives_chunked(spark: SparkSession, data_dir: str, chunk_mb: int = 1) -> DataFrame:
-    """Ingest the archives into numbered chunks of limited size, and tell where each archive lies."""
+    """Fill a store of folders chunk-0, chunk-1 and so on, which are easy to ship, and tell where each archive lies.
+
+    Archives go in whole and in name order. A chunk closes with the archive that carries the running unpacked size
+    past a multiple of the limit.
+    """
     path = scratch_folder(spark, "chunks")
     ingest.ingest_chunked(_landed(spark, data_dir), path, chunk_mb)
     return read_chunks(spark, path).groupBy("archive", "chunk").agg(*record_sizes())
@@ -61,7 +69,11 @@ def ingest_resume(
 
 
 def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the archives into a copy of the stored files, replacing resent station-years."""
+    """Bring a copy of the store up to date with resent data, and list the records that it then holds.
+
+    A plain ingest would add a resent station-year to the old one and double its totals. Here the entry that landed
+    last takes the place of everything stored under its key, and all other records stay.
+    """
     store = _new_store(spark)
     store.add_files(read_table(spark, data_dir, "station_files"))
     ingest.upsert_archives(_landed(spark, data_dir), store)
@@ -69,13 +81,21 @@ def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archives_to_winners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest, export and rank in one go: each year's exported lines and best winter station."""
+    """The full run from the landing folder: ingest, flat export and ranking, as one job that can be restarted.
+
+    One row per year with its number of exported lines and its best winter station, which is null if no eligible
+    station has a line that counts.
+    """
     metadata = read_table(spark, data_dir, "metadata_lines")
     return chain.archives_to_winners(_landed(spark, data_dir), metadata, scratch_folder(spark, "chain"))
 
 
 def winter_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build winter totals from the stored files, then add the archives and show what they changed."""
+    """Winter totals of the store, topped up from the landed archives at the cost of reading only those.
+
+    One row per year and eligible station, marked inserted, updated or unchanged by the merge. The job remembers its
+    archives and also refreshes a table of winners.
+    """
     stations = read_table(spark, data_dir, "stations")
     totals = WinterTotals(spark, scratch_folder(spark, "winter-totals"))
     totals.build(spread(read_table(spark, data_dir, "station_files")), stations)
@@ -83,12 +103,19 @@ def winter_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which landed files are sound archives. The empty and corrupt ones go to a list to fetch again."""
+    """A health check of the landing folder, to be run between a download and an ingest.
+
+    One row per file: not_archive, empty, corrupt or intact, the last with its number of entries and unpacked size.
+    The empty and corrupt archives are also written as a list to fetch again.
+    """
     return ingest.check_landing(_landed(spark, data_dir), scratch_folder(spark, "refetch"))
 
 
 def archive_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entry of every intact archive, with the reason why ingest keeps or drops it."""
+    """The answer to why a file is not in the store: a verdict on every entry of the intact archives.
+
+    The verdict is directory, not_csv, empty, bad_name or kept, and a kept entry has its station and year.
+    """
     return archives.entry_audit(_archives(spark, data_dir))
 
 

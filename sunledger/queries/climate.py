@@ -15,7 +15,11 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_insolation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the daily table of each station: energy, peak hour, sunshine hours and clearness."""
+    """Write the table that most reports start from: one row per station and day of the settled feed.
+
+    It holds the usable global, direct and diffuse energy, the brightest hour, the hours of sunshine, and the share
+    of the radiation above the atmosphere that reached the ground.
+    """
     return feed_tables.publish_daily_insolation(_feed(spark, data_dir), scratch_folder(spark, "daily"))
 
 
@@ -33,7 +37,10 @@ FROM marked GROUP BY ALL"""
 
 
 def monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's months against its own long-term normal for that calendar month."""
+    """How good or bad each month was at each station, as a share of what that month is usually like there.
+
+    A month is the mean of its complete days, and its normal is the plain mean of that month over all years.
+    """
     return climate.monthly_anomalies(complete_days(_feed(spark, data_dir)))
 
 
@@ -47,7 +54,10 @@ SELECT *, mean_total / nullif(normal, 0) AS share_of_normal FROM months JOIN nor
 
 
 def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's month-by-hour table of mean radiation and its spread."""
+    """The average course of the day at each station in each calendar month, for matching supply with demand.
+
+    One row per station, month and hour, with the mean, standard deviation and maximum of the usable values.
+    """
     return climate.diurnal_profile(_feed(spark, data_dir))
 
 
@@ -59,7 +69,10 @@ FROM present GROUP BY ALL"""
 
 
 def daily_exceedance_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily energy that each station reaches on 50, 90 and 99 percent of days in each month."""
+    """The P50, P90 and P99 daily yields that a plant is planned and financed on, per station and calendar month.
+
+    P90 is the highest total that at least nine in ten complete days reach. All levels are real days' totals.
+    """
     return climate.exceedance_levels(complete_days(_feed(spark, data_dir)))
 
 
@@ -77,7 +90,10 @@ FROM reached GROUP BY ALL"""
 
 
 def rolling_insolation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's daily energy with trailing 7-day and 30-day means."""
+    """Each complete day beside the mean of its last week and of its last thirty days, which smooth out the weather.
+
+    The spans are calendar days, so missing days thin them out and do not lengthen them.
+    """
     return climate.rolling_means(complete_days(_feed(spark, data_dir)))
 
 
@@ -92,7 +108,10 @@ GROUP BY ALL"""
 
 
 def dark_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of unusually dark days at each station, which decide how much storage a solar plant needs."""
+    """The lulls that batteries have to bridge: consecutive days below half of their month's normal.
+
+    One row per station and run, with the energy that it fell short by. A missing or incomplete day ends a run.
+    """
     return climate.dark_spells(complete_days(_feed(spark, data_dir)))
 
 
@@ -106,7 +125,11 @@ FROM runs GROUP BY station, run"""
 
 
 def insolation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each station is brightening or dimming, robustly and free of the seasonal cycle."""
+    """Each station's long-term change in daily energy, in Wh/m² per year.
+
+    It is the median slope between like months of different years, which neither the seasons nor one odd year can
+    sway.
+    """
     return climate.trend(complete_days(_feed(spark, data_dir)))
 
 
@@ -119,7 +142,11 @@ GROUP BY ALL"""
 
 
 def typical_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each station and month, the year most like the long-term record. Its hours go to a table."""
+    """A representative year for simulations, put together from real months: the one chosen per station and month.
+
+    The chosen year is the one whose daily totals are distributed most like those of all years. The holding readings
+    of the chosen months are written as a table.
+    """
     return feed_tables.publish_typical_year(_feed(spark, data_dir), scratch_folder(spark, "typical-year"))
 
 
@@ -139,7 +166,10 @@ FROM closest QUALIFY year = min(year) OVER (PARTITION BY station, month)"""
 
 
 def radiation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Radiation by state, year and month, with subtotals and a grand total."""
+    """A drill-down report of daytime radiation, from the whole network through state and year to month.
+
+    The level column tells subtotals apart, and stations are counted exactly at every level.
+    """
     return climate.radiation_rollup(_feed(spark, data_dir), read_table(spark, data_dir, "stations"))
 
 
@@ -156,7 +186,10 @@ FROM placed GROUP BY ROLLUP (state, year, month) HAVING count(*) > 0"""
 
 
 def state_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's mean radiation by UTC hour, for regional power planning."""
+    """A time series per state on one common clock, so that states can be lined up with each other and with load.
+
+    Local hours are moved to UTC by the registry's time zone. Stations without a possible zone are left out.
+    """
     return climate.state_hourly_series(_feed(spark, data_dir), read_table(spark, data_dir, "stations"))
 
 

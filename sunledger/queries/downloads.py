@@ -18,27 +18,48 @@ def _pages_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def plan_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All archive links in name order, each pending, empty or landed. The pending ones go to a manifest."""
+    """The work list for the next download: every archive link, numbered by name, with its address and status.
+
+    A link is pending if the landing folder has no file of its name, empty if that file has no bytes, and else
+    landed. Its address is resolved against the first page that showed it. The pending links are also written as a
+    manifest.
+    """
     return download.plan_downloads(*_pages_and_files(spark, data_dir), scratch_folder(spark, "manifest"))
 
 
 def transfer_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links, archives, megabytes and failed links of a download. The failed ones go to a list."""
+    """One row that tells an operator whether a download is complete.
+
+    A link has failed unless a file of its name has bytes, and only the other links add to the megabytes. The
+    archive count takes in every archive in the folder, linked or not. The failed links are also written as a list.
+    """
     return download.report_transfer(*_pages_and_files(spark, data_dir), scratch_folder(spark, "failed-links"))
 
 
 def link_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every anchor target with its use, to check what the link pattern takes and misses."""
+    """Everything that the index pages link to, for spotting archives that the link pattern lets slip.
+
+    One row per target as it is spelled, with its anchors, its pages, when it was first and last seen, and whether
+    the pattern takes it.
+    """
     return links.link_catalog(_pages(spark, data_dir))
 
 
 def index_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archives that were published or withdrawn between successive fetches of each page."""
+    """The publisher's change log, rebuilt from repeated fetches of the same page.
+
+    One row per fetch and archive link that was added or removed since the page's previous fetch. Failed fetches are
+    passed over, so an outage does not look like a withdrawal.
+    """
     return links.link_changes(_pages(spark, data_dir))
 
 
 def station_supply_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each station's data has come from the index pages to the store, to find where it is stuck."""
+    """How far each station's data has come from the index pages to the store, to find where it is stuck.
+
+    One row per station that the registry, a link, an archive or a stored file names. Links and archives belong to
+    the station whose id they start with.
+    """
     landed, files, stations = (
         read_table(spark, data_dir, name) for name in ("landed_files", "station_files", "stations")
     )

@@ -19,43 +19,68 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_irradiance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of daytime radiation for every state and month, over the whole feed."""
+    """A quick picture of how bright daytime hours are, per state and calendar month, from one pass over the raw feed.
+
+    The quantiles come from a sketch and are off by about a thousandth in rank. The count is exact.
+    """
     return sketches.irradiance_quantiles(_feed(spark, data_dir), read_table(spark, data_dir, "stations"))
 
 
 def approx_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many distinct station hours and days the feed covers, from stored sketches that can be merged."""
+    """The reach of the feed net of resends: distinct station hours and days by state and year, by year and in all.
+
+    HyperLogLog sketches are stored per state and year, and every level is estimated from those alone.
+    """
     stations = read_table(spark, data_dir, "stations")
     return feed_tables.publish_coverage(_feed(spark, data_dir), stations, scratch_folder(spark, "sketches"))
 
 
 def approx_similar_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five stations with the most similar mean day to each, as stand-ins for short records."""
+    """Look-alikes that can lend their history to a young station: the five nearest by mean course of the day.
+
+    Distances are true ones. In a large network the search may miss a few of the nearest.
+    """
     return similarity.similar_stations(similarity.mean_profiles(complete_days(_feed(spark, data_dir))))
 
 
 def weather_adjusted_winter_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each complete winter day split into its station's level and its date's weather."""
+    """Winter levels that do not punish a station for having reported on cloudy dates.
+
+    Each complete winter day is fitted, in least squares, as its station's level plus its date's effect.
+    """
     return fit_winter_levels(complete_days(_feed(spark, data_dir)))
 
 
 def day_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station day with its nearest of six learned shapes. The mean shapes go to a table."""
+    """Kinds of days, such as clear mornings or short winter days: six, learned from how energy spreads over the hours.
+
+    One row per complete day with energy, with its cluster and its distance from that cluster's mean. The means are
+    written as a table.
+    """
     shapes = cluster_days(complete_days(_feed(spark, data_dir)))
     write_table(shapes.means, scratch_folder(spark, "day-shapes"))
     return shapes.days
 
 
 def irradiance_from_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Global radiation of the held-out hours, estimated from weather alone by a model that is saved."""
+    """A model that stands in for a radiometer where only the weather is known, tried on the years from 2020 on.
+
+    One row per held-out daylight hour, beside a baseline that lets a fixed share through. The model is saved.
+    """
     return IrradianceFromWeather().train(_feed(spark, data_dir), scratch_folder(spark, "irradiance")).predictions
 
 
 def next_day_clearness_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clearness of the held-out days, forecast a day ahead by a model that is saved."""
+    """A day-ahead forecast of the share of sunlight that gets through, tried on the years from 2020 on.
+
+    One row per held-out day, beside the day before, which is the forecast to beat. The model is saved.
+    """
     return NextDayClearness().train(_feed(spark, data_dir), scratch_folder(spark, "clearness")).predictions
 
 
 def suspect_measurement_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each held-out measurement is to be faulty, by a model that is saved."""
+    """A fault detector for measurements that have no flags yet, taught by past flags and tried from 2020 on.
+
+    One row per held-out measurement, with a score from 0 to 1 and what its flag said. The model is saved.
+    """
     return SuspectMeasurements().train(_feed(spark, data_dir), scratch_folder(spark, "faults")).predictions

@@ -21,7 +21,11 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_readings_merge(
     spark: SparkSession, data_dir: str, first_load_at: datetime.datetime = FIRST_LOAD_AT
 ) -> DataFrame:
-    """Load the readings received before a time, merge in the rest, and list each station hour's newest."""
+    """The table of each station hour's holding reading, built from two deliveries that are split at a time.
+
+    A merge writes only the hours for which it brings a higher id, so deliveries may come in any order or twice.
+    Readings without a valid date and hour are set aside.
+    """
     feed = _feed(spark, data_dir)
     current = feed_tables.CurrentReadings(spark, scratch_folder(spark, "current-readings"))
     received_early = F.col("received_at") < first_load_at
@@ -39,7 +43,11 @@ FROM settled"""
 
 
 def measure_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, missing markers, zeros and usable values of every measure, per station and year."""
+    """A census of the raw feed's values, which shows what each station really delivers.
+
+    One row per station, year and measure. Every delivered value is counted once: as null, not finite, the missing
+    marker, otherwise negative, zero or positive.
+    """
     return feed_quality.completeness(_feed(spark, data_dir))
 
 
@@ -55,7 +63,11 @@ GROUP BY ALL"""
 
 
 def physical_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the feed into a clean and a quarantined table, and list the physical rules that were broken."""
+    """Screen out readings that cannot be true, and list the rule that each of them breaks.
+
+    Radiation may not exceed that above the atmosphere, the diffuse part may not exceed the whole, and the parts
+    must add up to it. The job writes a clean and a quarantined table.
+    """
     return feed_tables.screen_physical_limits(_feed(spark, data_dir), scratch_folder(spark, "screened"))
 
 
@@ -73,7 +85,11 @@ WHERE {usable("observed")} AND {usable("expected")}
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each station sends hours late or again, to decide when a day can be closed."""
+    """Each station's punctuality, which tells how long to wait before treating its day as final.
+
+    A reading is late if its station had already sent a later hour, and a correction if it had already sent the same
+    one.
+    """
     return feed_quality.late_arrivals(_feed(spark, data_dir))
 
 
@@ -92,7 +108,10 @@ FROM timed GROUP BY ALL"""
 
 
 def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much corrections moved each station's yearly energy, and so how far first deliveries can be trusted."""
+    """How much corrections moved each station's yearly energy, and so how far first deliveries can be trusted.
+
+    One row per station and calendar year, with the total as it was first delivered and as it now holds.
+    """
     return feed_quality.correction_impact(_feed(spark, data_dir))
 
 
@@ -114,7 +133,11 @@ steps AS (
 
 
 def largest_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three sharpest hour-to-hour changes in radiation of each station and year."""
+    """The worst swings that a grid would have to absorb: each station's top three of every calendar year.
+
+    A swing is the change in global radiation between two hours that directly follow each other, ranked by its size
+    in either direction.
+    """
     return hourly.largest_ramps(_feed(spark, data_dir))
 
 
@@ -129,7 +152,11 @@ FROM steps WHERE n_absent = 0 QUALIFY rank <= 3"""
 
 
 def hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hole in each station's hourly record."""
+    """Where each station's series is interrupted, and for how many hours.
+
+    An hour is absent if no reading holds for it or its global radiation is unusable. Only stretches between two
+    present hours are gaps.
+    """
     return hourly.gaps(_feed(spark, data_dir))
 
 
@@ -144,7 +171,10 @@ FROM holes"""
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the hourly record with holes of up to three hours interpolated, and list the filled hours."""
+    """Write an hourly series that is fit for simulation, and list the hours that had to be filled in.
+
+    Gaps of one to three hours get values on the straight line between their ends. Longer ones stay open.
+    """
     return feed_tables.publish_repaired_series(_feed(spark, data_dir), scratch_folder(spark, "repaired"))
 
 

@@ -15,7 +15,11 @@ def _typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the metadata lines and write the typed table, in which the last line of each id wins."""
+    """Turn the metadata CSV into a typed table with one row per station.
+
+    All twelve fields of every line are checked. Malformed lines are quarantined and displace nothing; of the
+    others, a station's last one holds.
+    """
     lines = read_table(spark, data_dir, "metadata_lines")
     return registry.load_stations(lines, scratch_folder(spark, "stations"))
 
@@ -29,7 +33,11 @@ LAST_VALID_LINES_SQL = f"WITH {METADATA} FROM edition"
 
 
 def station_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the metadata lines into a copy of the registry and show what changed."""
+    """Apply the newest metadata to a copy of the registry, with a change mark on every station for review.
+
+    A station is inserted, updated, unchanged or absent. Absent ones stay in the registry, since old files still
+    name them.
+    """
     folder = scratch_folder(spark, "registry")
     table = registry.registry_table(spark, f"{folder}/stations")
     table.replace(read_table(spark, data_dir, "stations"))
@@ -47,7 +55,11 @@ SELECT *, 'absent' FROM stations ANTI JOIN edition USING (station)"""
 
 
 def metadata_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each metadata line, whether it is loaded and whether its station is eligible."""
+    """What became of each line of the metadata CSV, for whoever has to correct it.
+
+    The status is empty, header, blank_id, short, bad_number, superseded or loaded. A loaded line also tells whether
+    its station competes, or fails on class or on state.
+    """
     return stations.audit_lines(_typed_lines(spark, data_dir))
 
 

@@ -14,7 +14,10 @@ def _days_and_stations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 
 def nearest_measuring_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every located station's nearest station with instruments, against which its model can be checked."""
+    """Where to find real measurements for each located station: the closest other one with instruments.
+
+    The search is exact and has no limit on distance. The difference in elevation warns of a poor match.
+    """
     return network.nearest_measuring(read_table(spark, data_dir, "stations"))
 
 
@@ -28,7 +31,11 @@ QUALIFY row_number() OVER (PARTITION BY a.station ORDER BY round(distance_km, 6)
 
 
 def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station ids that stand for one site, such as a mast that was moved and renumbered."""
+    """Which ids are really one place, so that a relocated mast's history can be read as one record.
+
+    Stations within 500 m of each other belong together, and so do whole chains of them. A site is named for its
+    lowest id.
+    """
     return network.sites(read_table(spark, data_dir, "stations"))
 
 
@@ -51,7 +58,10 @@ neighbours AS (
 
 
 def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely each station's daily energy moves with that of its three nearest neighbours."""
+    """Whether nearby stations share their weather, and so whether they add information or even out each other.
+
+    One row per reporting station and each of its three nearest, correlated over the days complete at both.
+    """
     return network.neighbour_correlation(*_days_and_stations(spark, data_dir))
 
 
@@ -65,7 +75,10 @@ FROM neighbours LEFT JOIN shared USING (station, neighbour) GROUP BY ALL"""
 
 
 def neighbour_day_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's daily energy as its five nearest neighbours suggest it, to fill and check days."""
+    """A second opinion on each station day, from the five nearest reporting stations, weighted by closeness.
+
+    The station's own total stands beside it, or null where the estimate is all there is.
+    """
     return network.neighbour_estimates(*_days_and_stations(spark, data_dir))
 
 
@@ -79,7 +92,10 @@ SELECT estimates.*, total FROM estimates LEFT JOIN days USING (station, obs_date
 
 
 def winter_resource_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stations' mean winter day, interpolated onto a half-degree grid."""
+    """Write a map of the mean winter day, with a point every half degree, for choosing sites between stations.
+
+    Each point averages the stations within 150 km by inverse squared distance. Points without any are left out.
+    """
     grid = network.winter_map(*_days_and_stations(spark, data_dir))
     return write_table(grid, scratch_folder(spark, "winter-map"))
 

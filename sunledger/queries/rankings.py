@@ -34,7 +34,11 @@ def _edition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_winter_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's eligible station with the most winter radiation, from raw files and metadata to text."""
+    """The main job: each year's sunniest eligible station in January, February and December, published as text.
+
+    It starts from the raw files and the raw metadata. The value is the winner's twelve metadata fields and its
+    total, read back from the written text with the number of its output file.
+    """
     output = scratch_folder(spark, "winners")
     metadata = read_table(spark, data_dir, "metadata_lines")
     winners = exports.best_station_by_year(_files(spark, data_dir), metadata, output).winners
@@ -63,7 +67,7 @@ FROM winners"""
 
 
 def best_station_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same winners as typed rows with their station records, without writing anything."""
+    """The yearly winter winners as typed rows with their station records, without writing anything."""
     stations = _edition(spark, data_dir)
     best = totals.top_station_by_year(totals.winter_totals(_files(spark, data_dir), stations))
     return totals.enrich_winners(best, stations)
@@ -73,7 +77,11 @@ BEST_STATION_BY_YEAR_SQL = f"WITH {_WINNERS} SELECT year, {STATION_COLUMNS}, tot
 
 
 def quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the best-station job leaves out: ignored files, bad dates and bad numbers."""
+    """One row on how much input the ranking could not use, to notice when a delivery has gone wrong.
+
+    station_ignored counts the files of stations that do not compete. The two error counters count lines of the
+    other files, in all seasons.
+    """
     files = read_table(spark, data_dir, "station_files")
     eligible = eligible_stations(_edition(spark, data_dir))
     return totals.quality_counters(files, eligible, totals.tally_lines(spread(files), eligible))
@@ -89,7 +97,10 @@ FROM parsed SEMI JOIN eligible USING (station)"""
 
 
 def file_winter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winter radiation of each file of an eligible station, as partial totals that can be merged."""
+    """What each file contributes to its station's winter total, to trace a surprising winner to its files.
+
+    One row per file of an eligible station that has a line that counts.
+    """
     return totals.winter_totals(_files(spark, data_dir), _stations(spark, data_dir), "file_id")
 
 
@@ -100,7 +111,10 @@ FROM counted JOIN stations USING (station) WHERE {ELIGIBLE} GROUP BY ALL"""
 
 
 def winter_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All eligible stations ranked by winter total in each year, with their rank the year before."""
+    """The whole field behind each year's winner, and how every station moved since the year before.
+
+    Equal totals share a rank. The previous rank is null if the station had no total in the year just before.
+    """
     return rankings.leaderboard(totals.winter_totals(_files(spark, data_dir), _stations(spark, data_dir)))
 
 
@@ -114,7 +128,10 @@ FROM ranked this LEFT JOIN ranked earlier ON earlier.station = this.station AND
 
 
 def best_station_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's best winter station for global, direct and diffuse radiation, modelled and measured."""
+    """Whether the winter title depends on what is measured: the winners for six radiation fields, from one pass.
+
+    The fields are global, direct and diffuse radiation, modelled (6, 9, 12) and measured (15, 17, 19).
+    """
     return rankings.best_by_measure(_files(spark, data_dir), _stations(spark, data_dir))
 
 
@@ -130,7 +147,10 @@ QUALIFY row_number() OVER (PARTITION BY field_index, year ORDER BY total DESC, s
 
 
 def best_station_by_state_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best station of every state in each season and year, with the runner-up."""
+    """Regional titles: first and second place per state, year and season, and the size of the field.
+
+    Seasons are the meteorological ones, by the month of the line and under the year of the file.
+    """
     return rankings.best_by_state_season(_files(spark, data_dir), _stations(spark, data_dir))
 
 
@@ -150,7 +170,10 @@ FROM ordered"""
 
 
 def winner_by_eligibility_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the yearly winner depends on the class limit and on the list of states."""
+    """Who would win under other admission rules, to see how much rests on the usual one.
+
+    One row per year, class limit from 1 to 3, and scope, which is the contiguous states or all places.
+    """
     return rankings.winners_by_rule(_files(spark, data_dir), _stations(spark, data_dir))
 
 
@@ -166,7 +189,10 @@ QUALIFY row_number() OVER (rule ORDER BY total DESC, station) = 1"""
 
 
 def best_winter_station_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's best winter station by the corrected live feed, with its full station record."""
+    """The yearly winter winners by the live feed, where corrections replace values instead of adding to them.
+
+    Holding readings count under the year that they were sent under. Each winner comes with its registry row.
+    """
     feed = read_table(spark, data_dir, "hourly_readings")
     return rankings.best_winter_from_feed(feed, _stations(spark, data_dir))
 
@@ -181,7 +207,10 @@ QUALIFY row_number() OVER (PARTITION BY year ORDER BY total DESC, station) = 1""
 
 
 def continuous_winter_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best stations of each unbroken December-to-February winter, by their mean complete day."""
+    """A fairer top ten: by the mean complete day of a real winter, from December to the following February.
+
+    A mean does not reward a station for merely reporting more days. A winter is named for its January.
+    """
     feed = read_table(spark, data_dir, "hourly_readings")
     return rankings.top_of_continuous_winters(feed, _stations(spark, data_dir))
 

@@ -13,7 +13,10 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_versus_measured(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well modelled radiation agrees with the instruments, per station and component."""
+    """How far the model can be trusted where instruments can check it: bias, error and correlation.
+
+    One row per station and component, over the hours in which both are positive and the measurement passed.
+    """
     return sensors.model_agreement(_feed(spark, data_dir))
 
 
@@ -33,7 +36,10 @@ FROM pairs GROUP BY ALL"""
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Instruments that repeat one value for hours, and whether the station's flags noticed."""
+    """Frozen instruments: four or more successive hours with the very same positive measurement.
+
+    Each run tells how many of its hours the station itself flagged as failed.
+    """
     return sensors.stuck_runs(_feed(spark, data_dir))
 
 
@@ -50,7 +56,11 @@ FROM runs GROUP BY station, run HAVING count(*) >= 4"""
 
 
 def sensor_gain_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date on which each instrument's level most clearly jumped against the model."""
+    """When each instrument was most likely swapped or recalibrated, and its level before and after.
+
+    The daily ratios of measured to modelled radiation are cut where two constant levels fit best, with at least
+    five days on each side.
+    """
     return sensors.gain_shift(_feed(spark, data_dir))
 
 
@@ -70,10 +80,17 @@ FROM cuts QUALIFY shift_date = min(shift_date) OVER (PARTITION BY station)"""
 
 
 def robust_sensor_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One calibration factor per instrument that spikes and covered spells cannot distort."""
+    """How much each instrument reads above or below the model, with outliers kept from dragging the answer along.
+
+    gain is the Huber fit and plain_gain the least-squares one. A wide gap between them points to faults.
+    """
     return sensors.robust_gain(_feed(spark, data_dir))
 
 
 def homogenize_measured_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unbroken daily records of the instruments, with jumps corrected and outages filled."""
+    """Daily measured energy without holes or steps, as if today's instrument had stood there all along.
+
+    Every jump in gain is found and undone. The source column tells whether a day was measured, or filled from the
+    model, from neighbours or, failing both, from the station's seasonal normal.
+    """
     return homogenize(_feed(spark, data_dir), read_table(spark, data_dir, "stations"))

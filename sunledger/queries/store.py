@@ -22,7 +22,11 @@ def _fingerprints(records: DataFrame) -> DataFrame:
 
 
 def flatten_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every data line as text, keyed by year and prefixed with its station, and read it back."""
+    """Unfold the store into plain text that scripts can read, and return the lines as they were written.
+
+    Each data line of each file becomes the file's year, a tab, the station id, a comma and the line itself,
+    readable or not. Nothing is sorted or shuffled.
+    """
     output = scratch_folder(spark, "flat")
     exports.flatten_by_year(spread(_files(spark, data_dir)), output)
     return read_keyed_text(spark, output).select("year", "value")
@@ -32,7 +36,11 @@ TAGGED_LINES_SQL = f"WITH {LINES} SELECT year, station || ',' || line AS value F
 
 
 def typed_readings_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the stored CSV files into a typed table with all 26 observation fields."""
+    """Parse the store once into a Parquet table by year, so that analysts need not handle CSV text.
+
+    One row per data line with a date; the others are quarantined. A field that is missing or unreadable becomes
+    null, while markers such as -9900 stay.
+    """
     return exports.load_typed_readings(spread(_files(spark, data_dir)), scratch_folder(spark, "typed")).readings
 
 
@@ -47,7 +55,10 @@ FROM parsed WHERE obs_date IS NOT NULL"""
 
 
 def sequence_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the store as block-compressed SequenceFiles, and list the records that are read back."""
+    """A round trip of the store through SequenceFiles, the format that plain Hadoop jobs read.
+
+    One row per record that comes back, with size and checksum. Null content returns as zero bytes.
+    """
     path = scratch_folder(spark, "sequence")
     write_sequence_files(spread(_files(spark, data_dir)), path)
     return _fingerprints(read_sequence_files(spark, path))
@@ -82,14 +93,21 @@ SELECT station, year, octet_length(content) AS n_bytes, sha256(content) AS sha25
 
 
 def pack_feed_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the settled feed as station-year files into a keyed store, and list the records that are read back."""
+    """Write the settled feed as station-year files, so that the jobs on the store can take in recent years.
+
+    One row per record of the new store, with size and checksum.
+    """
     packed = store.KeyedStore(spark, scratch_folder(spark, "store"))
     ingest.store_feed(read_table(spark, data_dir, "hourly_readings"), packed)
     return packed.records().select("file_id", "station", "year", *store_audit.fingerprint())
 
 
 def ignored_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored files that rankings skip because their station is unknown or not eligible."""
+    """The files behind the ranking's station_ignored counter, each with its reason.
+
+    The reason is unknown if the registry lacks the station, and else the first of the rules on class and state that
+    it fails. No content is read.
+    """
     return stations.ignored_files(_files(spark, data_dir), read_table(spark, data_dir, "stations"))
 
 
@@ -103,7 +121,10 @@ WHERE reason IS NOT NULL"""
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the observation lines that cannot be read to a quarantine table, with place and reason."""
+    """Write the unreadable observation lines to a table, from which they can be traced to their file and mended.
+
+    The reason is short, bad_number or bad_date. All stations and seasons are looked at.
+    """
     rejected = lines.rejected_lines(spread(_files(spark, data_dir)))
     return write_table(rejected, scratch_folder(spark, "rejected"))
 
@@ -114,7 +135,10 @@ SELECT file_id, line_no, station, year, fault AS reason, line FROM parsed WHERE
 
 
 def repeated_station_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station-years that are stored more than once, and how much that inflates their winter totals."""
+    """The damage done by resent files: winter totals over all files of a key, beside that of the newest alone.
+
+    One row per station and year with several files, also telling how many different contents they have.
+    """
     return store_audit.repeated_station_years(spread(_files(spark, data_dir)))
 
 
@@ -129,7 +153,11 @@ GROUP BY ALL HAVING count(*) > 1"""
 
 
 def station_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each year and winter the store covers for every station, missing years included."""
+    """How complete the store is, since a station cannot win a year in which its winter is missing.
+
+    One row per station and stored year, also where it has no file: the distinct days and winter days, and the lines
+    that are dated outside their file's year.
+    """
     return store_audit.coverage(spread(_files(spark, data_dir)), read_table(spark, data_dir, "stations"))
 
 
@@ -149,7 +177,11 @@ GROUP BY station, year"""
 
 
 def store_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored files against the live feed, hour by hour, counted per station and year."""
+    """Whether the archived files and the live feed tell the same story about global radiation.
+
+    Each side is reduced to its newest value per station hour. The hours are then counted, per station and calendar
+    year, as equal, different or on one side only. Two unusable values are equal.
+    """
     feed = read_table(spark, data_dir, "hourly_readings")
     return store_audit.reconcile(spread(_files(spark, data_dir)), feed)
 

@@ -18,7 +18,10 @@ def _stream(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Dat
 
 
 def stream_ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest archives as they land, each exactly once, and sum up the store per station and year."""
+    """Ingest as a standing job that follows the landing folder, summed up per station and year.
+
+    Receipts are committed with the records, so a batch that is repeated after a stop adds nothing.
+    """
     path = scratch_folder(spark, "store")
     catch_up(spark, store_streams.ingest_continuously(_stream(spark, data_dir, "landed_files"), path))
     n_records, n_bytes = record_sizes()
@@ -28,7 +31,7 @@ def stream_ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_best_winter_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's best winter station, kept current while files keep arriving, some years late."""
+    """A live table of the yearly winter winners, which any arriving file may overturn, however old its year."""
     path = scratch_folder(spark, "winners")
     files, stations = _stream(spark, data_dir, "station_files"), read_table(spark, data_dir, "stations")
     catch_up(spark, store_streams.track_winners(files, stations, path))
@@ -42,7 +45,7 @@ QUALIFY row_number() OVER (PARTITION BY year ORDER BY total DESC, station) = 1""
 
 
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ignored files, bad dates and bad numbers per day of arrival, counted while files stream in."""
+    """A live table of the ranking's counters by UTC day of arrival, which points to the day of a bad delivery."""
     path = scratch_folder(spark, "counters")
     files, stations = _stream(spark, data_dir, "station_files"), read_table(spark, data_dir, "stations")
     catch_up(spark, store_streams.track_quality(files, stations, path))
@@ -63,7 +66,10 @@ FROM files LEFT JOIN parsed USING (file_id) GROUP BY ALL"""
 
 
 def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live feed landed in a table with every reading exactly once."""
+    """The raw history of the feed without its duplicate deliveries, kept as readings arrive.
+
+    Copies are recognised however far apart they come. Corrections and invalid readings stay.
+    """
     path = scratch_folder(spark, "readings")
     catch_up(spark, feed_streams.land_readings(_stream(spark, data_dir, "hourly_readings"), path))
     landed = feed_streams.readings_table(spark, path).read()
@@ -76,7 +82,7 @@ FROM hourly_readings"""
 
 
 def stream_daily_insolation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily energy per station, revised whenever late hours or corrections arrive."""
+    """A live table of each station day's energy, in which late hours add to a day and corrections take values back."""
     path = scratch_folder(spark, "daily-energy")
     feed = _stream(spark, data_dir, "hourly_readings", "reading_id", "station", "obs_date", "obs_hour", "glo_mod")
     catch_up(spark, feed_streams.track_daily_energy(feed, path))
@@ -91,7 +97,10 @@ FROM settled GROUP BY ALL"""
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, unusable values and stale deliveries of the feed per state, in sliding windows."""
+    """A live monitor per state: rows received in 24 hours, and how many were unusable or over two days old.
+
+    A window starts every six hours from midnight UTC, so each row is in four of them.
+    """
     path = scratch_folder(spark, "feed-health")
     columns = ("reading_id", "station", "obs_date", "glo_mod", "received_at")
     feed, stations = _stream(spark, data_dir, "hourly_readings", *columns), read_table(spark, data_dir, "stations")
@@ -111,7 +120,11 @@ FROM arrivals GROUP BY ALL"""
 
 
 def stream_station_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for every time a station sent nothing for over 36 hours, closed when it was back."""
+    """A live table of outages: one row whenever over 36 hours passed without a sign of life from a station.
+
+    heard_again is null while the outage lasts. The clock is the newest row received, so a replay gives the same
+    alerts.
+    """
     path = scratch_folder(spark, "silences")
     feed = _stream(spark, data_dir, "hourly_readings", "station", "received_at")
     catch_up(spark, silences.track_silences(feed, path))

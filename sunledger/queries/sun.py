@@ -8,12 +8,18 @@ from sunledger.sources.tables import read_table
 
 
 def station_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's reported sun against its registered place, to catch wrong time zones and longitudes."""
+    """Each station's reported sun against its registered place, to catch wrong time zones and longitudes.
+
+    One row per located station with a zone and daylight hours. An offset of over half an hour is suspect.
+    """
     return sun.clock_audit(read_table(spark, data_dir, "hourly_readings"), read_table(spark, data_dir, "stations"))
 
 
 def best_panel_tilt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best tilt of a south-facing panel per station and season, since flat totals understate the winter sun."""
+    """The best tilt of a south-facing panel per station and season, since flat totals understate the winter sun.
+
+    Tilts are tried in steps of five degrees, and the winner's energy stands beside that of a flat panel.
+    """
     return sun.best_tilts(read_table(spark, data_dir, "hourly_readings"))
 
 
