@@ -42,7 +42,6 @@ class TypedLoad(NamedTuple):
 
 def flatten_by_year(files: DataFrame, output: str) -> None:
     """Write every data line as ``year<TAB>station,line``, neither grouped nor sorted."""
-    Location(files.sparkSession, output).require_absent()
     write_keyed_text(tag_lines(data_lines(files)), output)
 
 

@@ -18,7 +18,7 @@ from sunledger.queries.sql_views import (
 )
 from sunledger.sources.keyed_text import read_keyed_text
 from sunledger.sources.tables import read_table, spread
-from sunledger.workspace import scratch_folder
+from sunledger.workspace import checkpointed, scratch_folder
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _edition(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedupe_stations(type_stations(read_table(spark, data_dir, "metadata_lines")))
+    return checkpointed(dedupe_stations(type_stations(read_table(spark, data_dir, "metadata_lines"))))
 
 
 def best_winter_station(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column takes longer than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job with several steps generates more than the usual hundred classes, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Applied only where the deployment has not chosen a value.
