@@ -17,6 +17,7 @@ from sunledger.cli.arguments import (
 from sunledger.plans import feed_tables, registry
 from sunledger.plans.winter_totals import WinterTotals
 from sunledger.schemas import HOURLY_READINGS, STATION_FILES
+from sunledger.sources.filesystem import Location
 from sunledger.sources.landing import read_landed_files, watch_landing
 from sunledger.sources.metadata_csv import read_metadata_lines
 from sunledger.sources.store import KeyedStore, read_station_years
@@ -94,11 +95,15 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def snapshot(spark: SparkSession, args: Namespace) -> None:
     """Write the present rows of a table as plain Parquet, for other tools."""
-    write_table(TABLES[args.kind](spark, args.table).read(), args.output)
+    Location(spark, args.table).require_present()
+    is_store = args.kind == "store"
+    rows = KeyedStore(spark, args.table).records() if is_store else TABLES[args.kind](spark, args.table).read()
+    write_table(rows, args.output)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the batches of a table into one, and name the folders that are no longer needed."""
+    Location(spark, args.table).require_present()
     table = TABLES[args.kind](spark, args.table)
     table.compact()
     print_report({"obsolete": table.obsolete_folders()})

@@ -2,6 +2,7 @@
 
     <path>/rows/batch=N/       the rows of one batch
     <path>/journal/batch=N/    optional notes that count only together with those rows
+    <path>/_log/columns-X      a checksum of the column names, against opening it as another table
     <path>/_log/N.started      the number N is taken
     <path>/_log/N.<mode>       batch N is committed
 
@@ -9,6 +10,7 @@ Readers see only committed batches. A change writes just the changed rows and de
 does not depend on the size of the table. One job at a time may write to a table.
 """
 
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
@@ -66,6 +68,8 @@ class BatchTable:
 
     def stage(self, rows: DataFrame, journal: DataFrame | None = None) -> int:
         """Write a batch that nobody sees until it is committed, and return its number."""
+        if not self.exists():
+            Location(self.spark, f"{self.path}/_log/{self._signature()}").create_marker()
         batch = 1 + max((number for number, _ in self._log()), default=0)
         self._mark(batch, _STARTED)
         write_parquet(rows, self._folder("rows", batch), self.partition_by, self.write_options)
@@ -132,8 +136,14 @@ class BatchTable:
         reader = self.spark.read.schema(columns).option("basePath", f"{self.path}/{part}")
         return reader.parquet(*(self._folder(part, batch) for batch in batches)).selectExpr(*columns.names)
 
+    def _signature(self) -> str:
+        names = ",".join(StructType.fromDDL(self.schema).names)
+        return f"columns-{zlib.crc32(names.encode()):08x}"
+
     def _log(self) -> list[tuple[int, str]]:
         names = Location(self.spark, f"{self.path}/_log").children()
+        if any(name.startswith("columns-") and name != self._signature() for name in names):
+            raise ValueError(f"{self.path} holds a table with other columns")
         events = (name.partition(".") for name in names)
         return sorted((int(number), event) for number, _, event in events if number.isdigit())
 

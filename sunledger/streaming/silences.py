@@ -67,4 +67,5 @@ def _update_alerts(table: BatchTable, batch: DataFrame) -> None:
 
 def track_silences(feed: DataFrame, path: str) -> DataStreamWriter:
     """Keep the alerts current. A batch rewrites the stations that it hears from and those that fall overdue."""
-    return each_batch(feed, path, lambda batch: _update_alerts(spells_table(batch.sparkSession, path), batch))
+    signs = feed.select("station", "received_at")
+    return each_batch(signs, path, lambda batch: _update_alerts(spells_table(batch.sparkSession, path), batch))

@@ -66,3 +66,10 @@ def test_many_upserts_are_folded_by_themselves(spark, tmp_path):
 def test_an_upsert_needs_a_key(spark, tmp_path):
     with pytest.raises(ValueError, match="no key"):
         BatchTable(spark, str(tmp_path), SCHEMA).upsert(frame(spark, SCHEMA, []))
+
+
+def test_a_table_cannot_be_compacted_as_another(spark, table):
+    table.append(frame(spark, SCHEMA, [(1, 1, "a")]))
+    with pytest.raises(ValueError, match="other columns"):
+        BatchTable(spark, table.path, "id bigint").compact()
+    assert rows(table.read()) == [(1, 1, "a")] and table.obsolete_folders() == []

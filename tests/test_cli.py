@@ -5,6 +5,7 @@ import pytest
 from sunledger.cli import main
 from sunledger.sources.tables import table_path
 from tests.builders import HEADER, content, line, listing, metadata_line, tar_gz
+from tests.compare import rows
 
 
 @pytest.fixture
@@ -79,6 +80,25 @@ def test_commands_write_their_tables(spark, run, tmp_path, small_data_dir, comma
     assert not any(spark.read.parquet(str(tmp_path / "out" / name)).isEmpty() for name in tables)
 
 
+@pytest.mark.parametrize(
+    ("command", "inputs", "kind"),
+    [
+        ("upsert", ["landed_files"], "store"),
+        ("store-feed", ["hourly_readings"], "store"),
+        ("merge-stations", ["metadata_lines"], "registry"),
+        ("merge-totals", ["landed_files", "stations"], "winter-totals"),
+        ("merge-readings", ["hourly_readings"], "current-readings"),
+        ("daily", ["hourly_readings"], "daily-insolation"),
+    ],
+)
+def test_commands_keep_their_tables(spark, run, tmp_path, small_data_dir, command, inputs, kind):
+    quarantine = [tmp_path / "quarantine"] if command == "merge-stations" else []
+    run(command, *(table_path(small_data_dir, name) for name in inputs), tmp_path / "table", *quarantine)
+    run("snapshot", tmp_path / "table", tmp_path / "plain", "--kind", kind)
+    stations = rows(spark.read.parquet(str(tmp_path / "plain")), "station")
+    assert stations and (None,) not in stations
+
+
 def test_a_trained_model_scores_from_the_command_line(spark, run, tmp_path, small_data_dir):
     feed, model = table_path(small_data_dir, "hourly_readings"), ("--model", "irradiance")
     metrics = run("train", feed, tmp_path / "trained", *model)
@@ -96,6 +116,7 @@ def test_failures_give_a_non_zero_status(spark, tmp_path, small_data_dir):
     assert main(["flatten", str(tmp_path / "missing"), output]) == 1
     assert main(["flatten", store, str(tmp_path)]) == 1
     assert main(["best-station", store, output, str(tmp_path / "missing.csv")]) == 1
+    assert main(["compact", str(tmp_path / "missing"), "--kind", "store"]) == 1
     with pytest.raises(SystemExit, match="2"):
         main(["flatten", store])
     assert list(tmp_path.iterdir()) == []
