@@ -31,12 +31,14 @@ def latest_readings(feed: DataFrame, *columns: str) -> DataFrame:
 
 def _newest_rows(feed: DataFrame, *key: str) -> DataFrame:
     # Rows of thirty columns fold twice as fast as one struct, and come out sorted, which makes smaller files.
-    return feed.groupBy(*key).agg(F.expr("max_by(struct(*), reading_id) AS row")).select("row.*")
+    others = ", ".join(name for name in feed.columns if name not in key)
+    newest = feed.groupBy(*key).agg(F.expr(f"max_by(struct({others}), reading_id) AS others"))
+    return newest.selectExpr(*(name if name in key else f"others.{name}" for name in feed.columns))
 
 
 def latest_rows(feed: DataFrame) -> DataFrame:
     """The holding reading of each station hour, with all its columns."""
-    return _newest_rows(feed.where(has_valid_hour()), "obs_date", "station", "obs_hour")
+    return _newest_rows(feed.where(has_valid_hour()), *HOUR_KEY)
 
 
 def distinct_readings(feed: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.dates import HOURS_PER_DAY, date_of_index, hour_of_index
+from sunledger.functions.dates import date_of_index, hour_of_index
 from sunledger.operators.feed import station_days
 from sunledger.operators.ordering import top_rows
 
@@ -24,7 +24,7 @@ def present_hours(feed: DataFrame) -> DataFrame:
             "obs_date",
             "hours",
             "unix_date(obs_date) * 24L AS midnight",
-            f"filter(sequence(0, {HOURS_PER_DAY - 1}), slot -> hours[slot] IS NOT NULL) AS slots",
+            "array_compact(transform(hours, (value, slot) -> IF(value IS NULL, NULL, slot))) AS slots",
         )
         .withColumn("last_slot", F.expr("try_element_at(slots, -1)"))
     )

@@ -9,7 +9,7 @@ import pytest
 
 from sunledger import workspace
 from sunledger.operators import archives, lines, lookup, network, totals
-from sunledger.operators.feed import complete_days
+from sunledger.operators.feed import HOUR_KEY, complete_days, distinct_readings, latest_rows
 from sunledger.queries import rankings, store
 from sunledger.sources.tables import read_table, spread
 
@@ -60,6 +60,12 @@ def test_complete_days_take_one_shuffle_and_five_columns(table):
     assert len(re.search(r"FileScan parquet \[(.*?)\]", plan(days))[1].split(",")) == 5
 
 
+@pytest.mark.parametrize(("fold", "key"), [(distinct_readings, ["reading_id"]), (latest_rows, list(HOUR_KEY))])
+def test_folded_rows_are_not_shuffled_again_for_a_join_on_their_key(table, as_on_a_cluster, fold, key):
+    stored = table("hourly_readings").select(*key)
+    assert operators(fold(table("hourly_readings")).join(stored, key, "left")).count("Exchange") == 2
+
+
 def test_each_field_of_a_line_is_parsed_once(table):
     assert plan(yearly_winners(table)).count("NaN|Infinity") == 1
 
