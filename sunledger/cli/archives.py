@@ -40,7 +40,9 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     """Pack the station-year files of all new archives into the keyed store."""
     landed = read_landed_files(spark, args.landing)
     if args.chunk_mb is None:
-        ingest_jobs.ingest(landed, KeyedStore(spark, args.store), args.strict)
+        store = KeyedStore(spark, args.store)
+        ingest_jobs.ingest(landed, store, args.strict)
+        print_counts(store.receipts(), "status")
     else:
         ingest_jobs.ingest_chunked(landed, args.store, args.chunk_mb, args.strict)
 

@@ -42,12 +42,13 @@ def replay(spark: SparkSession, path: str, schema: StructType | str, batches: in
     into a file per batch and task.
     """
     table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < 2 * batches:
+    n_files = len(table.inputFiles())
+    if n_files < 2 * batches:
         rows_per_file = math.ceil(table.count() / (batches * max(table.rdd.getNumPartitions(), 1)))
         path = scratch_folder(spark, "replay")
         write_parquet(table, path, options={"maxRecordsPerFile": str(rows_per_file)})
-        table = spark.read.schema(schema).parquet(path)
-    files_per_batch = min(math.ceil(len(table.inputFiles()) / batches), FILES_PER_BATCH)
+        n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
+    files_per_batch = min(math.ceil(n_files / batches), FILES_PER_BATCH)
     return watch_folder(spark, path, schema, max(files_per_batch, 1))
 
 

@@ -39,7 +39,7 @@ def test_from_an_index_page_to_the_winners(run, tmp_path):
     assert run("transfer-report", tmp_path / "pages", landing, tmp_path / "failed")["n_failed"] == 1
     assert run("check-landing", landing, tmp_path / "again") == {"intact": 2}
 
-    run("ingest", landing, store)
+    assert run("ingest", landing, store) == {"intact": 2}
     run("export-sequence", store, tmp_path / "sequence")
     run("flatten", tmp_path / "sequence", tmp_path / "flat", "--format", "sequence")
     counters = run("best-station", store, tmp_path / "winners", csv)

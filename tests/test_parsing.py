@@ -75,6 +75,7 @@ def test_fields_are_numbered_from_zero():
         parsing.csv_field("x", -1)
 
 
+# Made up for the test: line endings and deliberately broken UTF-8.
 PIECES = [b"\n", b"\r", b"a", b",", b"\xff", b"\xe2\x82", b"\xac", b"\xed\xa0\x80", b"\xef\xbb\xbf", b"\xc2\x85"]
 
 
