@@ -20,7 +20,7 @@ SQL_DEFAULTS = {
     # Split a hot join key even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stored row is a whole file of up to a megabyte; the usual 4096 of them would not fit a task's memory.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.parquet.columnarReaderBatchSize": "32",
 }
 
 

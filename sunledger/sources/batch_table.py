@@ -11,8 +11,8 @@ does not depend on the size of the table. One job at a time may write to a table
 """
 
 import zlib
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +48,6 @@ class BatchTable:
     schema: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    write_options: Mapping[str, str] = field(default_factory=dict)
     compact_after: int | None = None
 
     def append(self, rows: DataFrame) -> None:
@@ -72,7 +71,7 @@ class BatchTable:
             Location(self.spark, f"{self.path}/_log/{self._signature()}").create_marker()
         batch = 1 + max((number for number, _ in self._log()), default=0)
         self._mark(batch, _STARTED)
-        write_parquet(rows, self._folder("rows", batch), self.partition_by, self.write_options)
+        write_parquet(rows, self._folder("rows", batch), self.partition_by)
         if journal is not None:
             write_parquet(journal, self._folder("journal", batch))
         return batch

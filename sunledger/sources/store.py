@@ -22,14 +22,6 @@ RECORD_FIELDS = {
 STORE_FORMATS = ("parquet", "sequence")
 MAX_CHUNK_MB = 1024
 
-# A reader unpacks a row group at once and the files pack about tenfold, so row groups are kept small.
-STORE_OPTIONS = {
-    "compression": "zstd",
-    "parquet.block.size": str(16 * 2**20),
-    "parquet.page.size.row.check.min": "8",
-    "parquet.enable.dictionary#content": "false",
-}
-
 _TABLE_SCHEMA = f"{ddl(RECORD_FIELDS)}, landed_at timestamp, status string, run int, kind string"
 
 
@@ -45,9 +37,7 @@ class KeyedStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = BatchTable(
-            spark, path, _TABLE_SCHEMA, ("station", "year"), partition_by=("kind",), write_options=STORE_OPTIONS
-        )
+        self.table = BatchTable(spark, path, _TABLE_SCHEMA, key=("station", "year"), partition_by=("kind",))
 
     def records(self) -> DataFrame:
         """The stored files."""
@@ -86,7 +76,7 @@ def chunk_limit_bytes(chunk_mb: int) -> int | None:
 def write_chunks(records: DataFrame, path: str) -> None:
     """Write records into the folders ``chunk-N`` of a new store, by their ``chunk`` column."""
     spark = records.sparkSession
-    write_parquet(records, path, ["chunk"], STORE_OPTIONS)
+    write_parquet(records, path, ["chunk"])
     for name in Location(spark, path).children():
         if name.startswith("chunk="):
             Location(spark, f"{path}/{name}").move_to(f"{path}/{name.replace('=', '-')}")

@@ -1,6 +1,6 @@
 """Parquet tables with fixed schemas."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,16 @@ from sunledger.session import using_settings, where_unset
 # With a few files open at once, a task that splits its rows by outcome need not sort them first.
 _FEW_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
+# For rows whose content is a whole file. A reader holds a row group unpacked, and a year of readings takes a
+# megabyte, so the groups are bounded by their rows: a bound on the packed size would let in thousands.
+_WHOLE_FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.row.count.limit": "32",
+    "parquet.page.size.row.check.min": "8",
+    "parquet.enable.dictionary#content": "false",
+    "parquet.column.statistics.enabled#content": "false",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies in a data folder."""
@@ -38,13 +48,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
-def write_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
-) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
     """Write a new folder of Parquet files, failing if the path is taken."""
     spark = rows.sparkSession
+    layout = _WHOLE_FILE_OPTIONS if "content" in rows.columns else {}
     with using_settings(spark, where_unset(spark, _FEW_OPEN_FILES)):
-        rows.write.options(**options or {}).partitionBy(*partition_by).parquet(path, mode="errorifexists")
+        rows.write.options(**layout, **options).partitionBy(*partition_by).parquet(path, mode="errorifexists")
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -46,7 +46,7 @@ def replay(spark: SparkSession, path: str, schema: StructType | str, batches: in
     if n_files < 2 * batches:
         rows_per_file = math.ceil(table.count() / (batches * max(table.rdd.getNumPartitions(), 1)))
         path = scratch_folder(spark, "replay")
-        write_parquet(table, path, options={"maxRecordsPerFile": str(rows_per_file)})
+        write_parquet(table, path, maxRecordsPerFile=str(rows_per_file))
         n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
     files_per_batch = min(math.ceil(n_files / batches), FILES_PER_BATCH)
     return watch_folder(spark, path, schema, max(files_per_batch, 1))

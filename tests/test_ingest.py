@@ -1,5 +1,6 @@
 """Jobs that fill the keyed store. The corrupt archive is cut short on purpose."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from sunledger.errors import DataError
@@ -49,6 +50,14 @@ def test_ingest_keeps_repeats_and_quarantines_by_name(spark, store):
     ]
 
 
+def test_row_groups_stay_small_however_well_the_files_compress(spark, store, tmp_path):
+    ingest.ingest(landed(spark, {"1.tar.gz": tar_gz(*[("1_2005.csv", b"0" * 2**20)] * 100)}), store)
+    (part,) = tmp_path.glob("store/rows/*/kind=record/*.parquet")
+    layout = pq.read_metadata(part)
+    assert layout.num_rows == 100
+    assert max(layout.row_group(n).total_byte_size for n in range(layout.num_row_groups)) < 40 * 2**20
+
+
 def test_nothing_is_written_without_an_archive(spark, store, tmp_path):
     others = landed(spark, {"old/1.tar.gz": FIRST})
     ingest.ingest(others, store)
