@@ -24,6 +24,13 @@ class Location:
         """The path from the root of its file system, without scheme and host."""
         return self._fs.makeQualified(self._path).toUri().getPath()
 
+    def is_on_local_disk(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
+    def qualified(self) -> str:
+        """The path with its scheme and host, as Spark's readers take it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The full address, with the scheme that tools outside Hadoop know the file system by."""
         return re.sub(r"^s3[an]:", "s3:", self._fs.makeQualified(self._path).toUri().toASCIIString())

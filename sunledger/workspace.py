@@ -1,15 +1,24 @@
-"""Working storage that outlives a lost executor: checkpoints and scratch folders on shared storage."""
+"""Working storage that outlives a lost executor: checkpoints and scratch tables on shared storage."""
 
+import contextlib
 import functools
+import logging
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.session import is_local
+from sunledger.session import is_local, using_settings
+from sunledger.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A written table replaces the shuffle files that led to it, so they need not wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -17,11 +26,25 @@ def _process_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="sunledger-", ignore_cleanup_errors=True)
 
 
+@functools.cache
+def _warn_of_mount(folder: str) -> None:
+    logging.getLogger(__name__).warning("%s is a local path: every executor must mount the same folder there", folder)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for working data; only a local session may go without."""
+    """The folder that the cluster names for working data.
+
+    Where it names none, the folder lies in the user's home on the session's default file system. If that is
+    the local disk, only a local session may go on.
+    """
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
+        if not is_local(spark) and Location(spark, configured).is_on_local_disk():
+            _warn_of_mount(configured)
         return configured.rstrip("/")
+    default = Location(spark, "sunledger-work")
+    if not default.is_on_local_disk():
+        return default.qualified()
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return _process_folder().name
@@ -38,3 +61,25 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def _store_at(path: str, rows: DataFrame) -> DataFrame:
+    with using_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a compressed table of which later steps read only the columns they need."""
+    return _store_at(scratch_folder(rows.sparkSession, "table"), rows)
+
+
+@contextlib.contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like ``stored`` whose tables last only to the end of the block."""
+    folder = scratch_folder(spark, "temporary")
+    try:
+        yield lambda rows: _store_at(f"{folder}/{uuid.uuid4().hex}", rows)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
