@@ -1,6 +1,7 @@
 """Connected components by star contraction (Kiveris et al., "Connected Components in MapReduce and Beyond").
 
-The number of passes grows with the logarithm of the longest chain, and no component meets in one task.
+The number of passes grows with the logarithm of the longest chain. The joins are salted, so a component of any
+size is spread over many tasks.
 """
 
 from collections.abc import Iterator
@@ -10,34 +11,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.operators.lookup import with_group_totals
 from sunledger.workspace import checkpointed
 
+# A task contracts this many edges in memory at a time, before the first shuffle.
+EDGES_AT_ONCE = 250_000
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the edges of each Arrow batch by edges to the lowest node that they reach within the batch."""
-    for batch in batches:
-        nodes, ends = np.unique([column.to_numpy() for column in batch.columns], return_inverse=True)
-        left, right = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        joined = nodes[root] != nodes
-        yield pa.record_batch({"node": nodes[joined], "root": nodes[root][joined]})
+EDGE_SCHEMA = "node bigint, root bigint"
+
+
+def spanning_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """Replace edges between bigints by one edge from each node to the lowest node that it reaches."""
+    nodes, ends = np.unique([left, right], return_inverse=True)
+    left, right = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    joined = nodes[root] != nodes
+    return pa.record_batch({"node": nodes[joined], "root": nodes[root][joined]})
+
+
+def _contracted(edges: DataFrame, at_once: int) -> DataFrame:
+    def stars(held: pa.Table) -> pa.RecordBatch:
+        return spanning_stars(*(column.to_numpy() for column in held.columns))
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            held = pa.Table.from_batches([*(held.to_batches() if held else ()), batch])
+            while len(held) >= at_once:
+                yield stars(held[:at_once])
+                held = held[at_once:]
+        if held:
+            yield stars(held)
+
+    edges = checkpointed(edges)
+    return edges.coalesce(edges.count() // at_once + 1).mapInArrow(contract, EDGE_SCHEMA)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's higher neighbours on the lowest node around it."""
-    lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return edges.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root").distinct()
+    ends = edges.selectExpr("stack(2, node, root, root, node) AS (centre, node)")
+    around = with_group_totals(ends, ["centre"], "node", lowest=F.min("node"))
+    return around.where("node > centre").selectExpr("node", "least(centre, lowest) AS root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its lower neighbours on the lowest of them."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    rehung = edges.join(lowest, "node").selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
-    return rehung.distinct()
+    around = with_group_totals(edges, ["node"], "root", lowest=F.min("root"))
+    return around.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -47,13 +71,13 @@ def _only_stars(edges: DataFrame) -> bool:
     return degrees.where("unsettled").isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """Map each ``node`` to the ``root`` of its component, its lowest node. Roots themselves have no row.
 
     ``edges`` has two bigint columns. The closer together connected edges lie in it, the more of the work is
     done before the first shuffle.
     """
-    stars = checkpointed(edges.mapInArrow(_contract_batches, "node bigint, root bigint"))
+    stars = checkpointed(_contracted(edges, at_once))
     while not _only_stars(stars):
         stars = checkpointed(_small_star(_large_star(stars)))
     return stars

@@ -1,8 +1,8 @@
 """Joining raw rows, of which one station may hold a large share, to tables that may or may not be small."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.workspace import checkpointed
@@ -15,11 +15,17 @@ PIECES = 10_000
 # A stream cannot be measured beforehand, so every key of its batches is cut into this many pieces.
 STREAM_SALTS = 32
 
+# The pieces into which a group is cut when its own totals are joined back to it.
+GROUP_SALTS = 1024
+
+_VARIABLE_SIZES = {"string": "octet_length({})", "binary": "octet_length({})", "array": "8L * size({})"}
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether a table of flat columns is small enough to send to every executor."""
-    strings = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{16 * len(rows.columns)}L", *strings])
+    """Measure whether a table is small enough to send to every executor; arrays must hold numbers."""
+    sizes = {field.name: _VARIABLE_SIZES.get(field.dataType.typeName()) for field in rows.schema}
+    variable = [f"coalesce({size.format(name)}, 0)" for name, size in sizes.items() if size]
+    row_bytes = " + ".join([f"{16 * len(rows.columns)}L", *variable])
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES
 
 
@@ -48,6 +54,20 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: st
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+def with_group_totals(
+    rows: DataFrame, group: Sequence[str], spread_by: str, having: str = "true", **totals: Column
+) -> DataFrame:
+    """Give each row aggregates of its group, like a window that never gathers the group in one task.
+
+    The totals go back to the rows once for every salt that the group uses, so a small group costs no copies.
+    Rows with a null in ``group``, or whose totals fail ``having``, are dropped.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(GROUP_SALTS)))
+    named = (total.alias(name) for name, total in totals.items())
+    groups = salted.groupBy(*group).agg(F.collect_set("_salt").alias("_salt"), *named).where(having)
+    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*group, "_salt"]).drop("_salt")
+
+
 def summarise_matching(rows: DataFrame, keys: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an aggregation that keeps the keys apart to the rows that have one of the ``keys``.
 
