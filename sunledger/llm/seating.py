@@ -45,8 +45,11 @@ def _crowd_tables(customers: np.ndarray, rates: np.ndarray, discount: float, ran
         low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
     tilt = np.exp(low)
     mean = rates * -np.expm1(discount * low) / discount
-    variance = mean - customers * tilt / (tilt + (1 - tilt) * (1 - discount))
-    drawn = random.normal(mean + 1 - tilt, np.sqrt(np.maximum(variance, 0)))
+    width = tilt + (1 - tilt) * (1 - discount)
+    # The second-order term, which gives way to the one sure table where nearly all guests sit together.
+    together = np.exp(-customers * tilt)
+    shift = together + (1 - together) * (1 - tilt) * (1 - discount) / (2 * width**2)
+    drawn = random.normal(mean + shift, np.sqrt(np.maximum(mean - customers * tilt / width, 0)))
     return np.clip(np.rint(drawn), 1, customers)
 
 
