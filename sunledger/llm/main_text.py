@@ -55,8 +55,13 @@ def _name(token: Token) -> str:
     return "a" if token.element.in_link else token.element.block
 
 
+def _is_inside(token: Token) -> bool:
+    """Whether a token stands in the marked article, whose own tags are the border and do not."""
+    return token.element.in_article and (token.tag != token.element.name or token.element.parent.in_article)
+
+
 def _place(token: Token, page: Page) -> str:
-    return ("inside" if token.element.in_article else "outside") if page.has_article else "unmarked"
+    return ("inside" if _is_inside(token) else "outside") if page.has_article else "unmarked"
 
 
 def weights_from_counts(counts: Mapping[Kind, tuple[int, int]]) -> Weights:
@@ -77,7 +82,7 @@ def weights_from_counts(counts: Mapping[Kind, tuple[int, int]]) -> Weights:
 def _labels(page: Page, main_text: str | None) -> list[bool]:
     """Whether each token is content, by the lines of the known main text or else by the page's own markup."""
     if main_text is None:
-        return [token.element.in_article for token in page.tokens] if page.has_article else []
+        return list(map(_is_inside, page.tokens)) if page.has_article else []
     lines = set(main_text.split("\n")) - {""}
     content = [block for block in blocks_of(page.tokens) if block_text(page.tokens, block) in lines]
     words = {at for block in content for at in block}
