@@ -128,11 +128,12 @@ def _with_reputation(rows: DataFrame, reputation: Reputation, confidence: float)
         worth = F.col(f"{level}_pages") + strength
         unexplained = F.coalesce(worth / (worth + 1), unexplained * (strength / (strength + 1)))
         mean = F.coalesce(f"{level}_mean", mean)
-    # Wilson's score bound stands in for the beta quantile, which SQL lacks; it too stays within 0 and 1.
-    doubt = NormalDist().inv_cdf(confidence) ** 2 * (1 - unexplained)
-    reach = "sqrt(greatest(0, doubt * good_share * (1 - good_share)) + doubt * doubt / 4)"
-    bound = F.expr(f"(good_share + doubt / 2 + {reach}) / (1 + doubt)")
-    return rows.withColumns({"good_share": mean, "doubt": doubt}).withColumn("good_share_bound", bound)
+    # SQL has no beta quantile, so this is its Cornish-Fisher expansion: the normal one, corrected for skew.
+    z = NormalDist().inv_cdf(confidence)
+    normal = z * F.expr("sqrt(doubt * good_share * (1 - good_share))")
+    skew = (z * z - 1) / 3 * F.expr("(1 - 2 * good_share) * doubt / (1 + doubt)")
+    bound = F.least(F.lit(1.0), F.col("good_share") + F.greatest(F.lit(0.0), normal + skew))
+    return rows.withColumns({"good_share": mean, "doubt": 1 - unexplained}).withColumn("good_share_bound", bound)
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
