@@ -1,6 +1,9 @@
 """Holding Spark results against DuckDB and against rows worked out in plain Python."""
 
+import contextlib
+import io
 import json
+import re
 from pathlib import Path
 
 import duckdb
@@ -56,3 +59,21 @@ def read_list(folder: Path, column: str) -> list:
     """One column of a written work list, in the order in which the files hold it."""
     lines = (line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines())
     return [json.loads(line)[column] for line in lines]
+
+
+def plan(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as output:
+        frame.explain(mode)
+    return output.getvalue()
+
+
+def operators(frame: DataFrame) -> list[str]:
+    """The operators of the plan from the result down to the scans."""
+    return re.findall(r"(?m)^[ :+-]*(\w+)", plan(frame))
+
+
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of the plan moves."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan(frame, "formatted"))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
