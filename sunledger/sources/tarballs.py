@@ -13,6 +13,10 @@ INTACT, EMPTY, CORRUPT = "intact", "empty", "corrupt"
 # How much of an archive is held in memory until its checksum is known. Larger ones are read twice.
 HOLD_BYTES = 64 * 2**20
 
+# No bytes in the archive vouch for the size of a sparse entry, so a CSV file that claims more than this is damage.
+MAX_SPARSE_BYTES = 2**28
+
+_PIECE_BYTES = 2**20
 _DAMAGE = (tarfile.TarError, zlib.error, OSError, EOFError, ValueError, OverflowError, RecursionError)
 
 
@@ -28,6 +32,17 @@ class Entry(NamedTuple):
         return tarfile.BLOCKSIZE + len(self.content or b"")
 
 
+class _PiecewiseGzip(gzip.GzipFile):
+    """Reads in pieces, so that a false size in a header ends as a short read instead of a huge allocation."""
+
+    def read(self, size: int) -> bytes:
+        pieces = []
+        while size > 0 and (piece := super().read(min(size, _PIECE_BYTES))):
+            pieces.append(piece)
+            size -= len(piece)
+        return b"".join(pieces)
+
+
 class _StrictHeader(tarfile.TarInfo):
     """Accepts only the end marker as the end of a tar; ``tarfile`` also stops quietly at a broken header."""
 
@@ -35,17 +50,21 @@ class _StrictHeader(tarfile.TarInfo):
     def fromtarfile(cls, tar: tarfile.TarFile) -> tarfile.TarInfo:
         try:
             member = super().fromtarfile(tar)
-        except tarfile.EOFHeaderError:
+        except (tarfile.EOFHeaderError, MemoryError):
             raise
-        except tarfile.HeaderError as error:
+        except Exception as error:
+            # The parser trusts its input, so damage can surface as almost any error.
             raise tarfile.ReadError(str(error)) from error
-        if member.size < 0:
-            raise tarfile.ReadError(f"negative size of {member.name}")
+        room, pieces = tar.offset - member.offset_data, member.sparse or ()
+        if min(member.size, room, *map(min, pieces)) < 0 or sum(size for _, size in pieces) > room:
+            raise tarfile.ReadError(f"impossible size of {member.name}")
+        if member.issparse() and member.size > MAX_SPARSE_BYTES and member.name.endswith(".csv"):
+            raise tarfile.ReadError(f"{member.name} claims more holes than any text can have")
         return member
 
 
 def _entries(archive: bytes, with_content: bool) -> Iterator[Entry]:
-    with gzip.GzipFile(fileobj=io.BytesIO(archive)) as stream:
+    with _PiecewiseGzip(fileobj=io.BytesIO(archive)) as stream:
         tar = tarfile.TarFile(fileobj=stream, tarinfo=_StrictHeader, encoding="utf-8", errors="replace")
         for number, member in enumerate(tar, start=1):
             size = member.size if member.isreg() else 0
@@ -57,7 +76,7 @@ def _entries(archive: bytes, with_content: bool) -> Iterator[Entry]:
                 content = buffer.getvalue()
             yield Entry(number, name, member.isdir() or name != member.name, size, content)
         # The gzip checksum is verified only at the very end of the stream.
-        while stream.read(2**16):
+        while stream.read(_PIECE_BYTES):
             pass
 
 
