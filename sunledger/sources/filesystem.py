@@ -1,6 +1,8 @@
 """Folder housekeeping on any Hadoop file system (local, HDFS, S3), with the session's credentials."""
 
+import contextlib
 import re
+import uuid
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
@@ -53,12 +55,19 @@ class Location:
         if not self._fs.createNewFile(self._path):
             raise FileExistsError(f"{self._path} already exists")
 
-    def move_to(self, target: str) -> None:
-        """Give this a new path, which must be free."""
-        destination = Location(self._spark, target)
-        destination.require_absent()
-        if not self._fs.rename(self._path, destination._path):
-            raise OSError(f"could not move {self._path} to {target}")
+    def publish(self, text: str) -> None:
+        """Create a small file that nobody can see half written, failing if the path is taken."""
+        self.require_absent()
+        draft = self._path.suffix(f".draft-{uuid.uuid4().hex}")
+        with contextlib.closing(self._fs.create(draft, False)) as output:
+            output.write(text.encode())
+        if not self._fs.rename(draft, self._path):
+            raise FileExistsError(f"another writer created {self._path} first")
+
+    def read(self, n_bytes: int = 2**31 - 1) -> bytes:
+        """The content of a small file, or the first bytes of any."""
+        with contextlib.closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readNBytes(n_bytes))
 
     def require_present(self) -> None:
         if not self.exists():

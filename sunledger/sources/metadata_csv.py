@@ -1,25 +1,41 @@
 """The station metadata CSV as numbered lines. Their order matters: the last line of an id wins."""
 
+from codecs import BOM_UTF8
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunledger.operators.ordering import with_position
 from sunledger.schemas import METADATA_LINES
 from sunledger.sources.filesystem import Location
 
 
+def _with_byte_order_marks(lines: DataFrame, uris: list[str]) -> DataFrame:
+    """Put back the mark that Spark's text reader drops from the start of a file."""
+    marked = [urlsplit(uri).path for uri in uris if Location(lines.sparkSession, unquote(uri)).read(3) == BOM_UTF8]
+    if not marked:
+        return lines
+    starts = lines.groupBy("file").agg(F.min("line_no")).collect()
+    is_first = F.col("line_no").isin([line_no for uri, line_no in starts if urlsplit(uri).path in marked])
+    return lines.withColumn("line", F.concat(F.when(is_first, BOM_UTF8.decode()).otherwise(""), "line"))
+
+
 def read_metadata_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``line`` from a CSV file, or from a table if the path ends in ``.parquet``.
 
     A large file is read in splits, and a line's place is that of its split and then its place in the split.
-    Spark's text reader drops a byte order mark at the very start of a file.
+    A byte order mark stays part of the first line, as it does in the table.
     """
     Location(spark, path).require_present()
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(METADATA_LINES).parquet(path)
-    lines = spark.read.text(path).selectExpr(
+    text = spark.read.text(path)
+    lines = text.selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place",
         "make_valid_utf8(value) AS line",
     )
-    return with_position(lines, ["file", "split_start", "place"], name="line_no").select("line_no", "line")
+    numbered = with_position(lines, ["file", "split_start", "place"], name="line_no")
+    return _with_byte_order_marks(numbered, text.inputFiles()).select("line_no", "line")

@@ -11,9 +11,11 @@ def test_children_of_missing_empty_and_filled_folders(spark, tmp_path):
     assert Location(spark, str(tmp_path)).children() == names
 
 
-def test_a_move_never_lands_on_or_in_what_is_there(spark, tmp_path):
-    for name in ("source", "taken"):
-        (tmp_path / name).mkdir()
-    with pytest.raises(FileExistsError):
-        Location(spark, str(tmp_path / "source")).move_to(str(tmp_path / "taken"))
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["source", "taken"]
+def test_publishing_never_lands_on_or_in_what_is_there(spark, tmp_path):
+    (tmp_path / "folder").mkdir()
+    Location(spark, str(tmp_path / "file")).publish("first")
+    for name in ("file", "folder"):
+        with pytest.raises(FileExistsError):
+            Location(spark, str(tmp_path / name)).publish("second")
+    assert Location(spark, str(tmp_path / "file")).read() == b"first"
+    assert Location(spark, str(tmp_path)).children() == ["file", "folder"]

@@ -74,6 +74,12 @@ def test_a_csv_file_keeps_its_line_order_across_splits(spark, tmp_path, as_on_a_
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_a_byte_order_mark_stays_in_a_csv_file_as_in_the_table(spark, tmp_path):
+    lines = ["\ufeff" + metadata_line(1), metadata_line(2)]
+    (tmp_path / "my stations.csv").write_text("\n".join(lines), "utf-8")
+    assert rows(read_metadata_lines(spark, str(tmp_path / "my stations.csv"))) == rows(metadata(spark, *lines))
+
+
 def test_merging_an_edition_twice_changes_nothing(spark, tmp_path):
     table = registry.registry_table(spark, str(tmp_path / "registry"))
     table.replace(stations(spark, station(1), station(2, name=None), station(3)))
