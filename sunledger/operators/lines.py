@@ -16,6 +16,7 @@ from sunledger.functions.parsing import (
     parse_typed,
     split_lines,
 )
+from sunledger.functions.records import origin_columns
 from sunledger.schemas import MEASURE_FIELDS, OBSERVATION_FIELDS, field_index
 
 HEADER_PREFIX = "YYYY-MM-DD"
@@ -99,8 +100,7 @@ def checked_lines(files: DataFrame, index: int = DEFAULT_MEASURE) -> DataFrame:
 
 def line_place(files: DataFrame) -> list[str]:
     """The columns that lead from a line back to its file, which has an id or came from an archive."""
-    origin = [name for name in ("file_id", "archive", "entry_no") if name in files.columns]
-    return [*origin, "line_no", "station", "year"]
+    return [*origin_columns(files), "line_no", "station", "year"]
 
 
 def rejected_lines(files: DataFrame, index: int = DEFAULT_MEASURE) -> DataFrame:

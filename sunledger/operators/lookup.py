@@ -1,9 +1,10 @@
 """Joining raw rows, of which one station may hold a large share, to tables that may or may not be small."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sunledger.workspace import checkpointed
 
@@ -21,11 +22,19 @@ GROUP_SALTS = 1024
 _VARIABLE_SIZES = {"string": "octet_length({})", "binary": "octet_length({})", "array": "8L * size({})"}
 
 
+def _byte_counts(schema: StructType, prefix: str = "") -> Iterator[str]:
+    for field in schema:
+        name, kind = f"{prefix}`{field.name}`", field.dataType.typeName()
+        yield "16L"
+        if kind == "struct":
+            yield from _byte_counts(field.dataType, f"{name}.")
+        elif kind in _VARIABLE_SIZES:
+            yield f"coalesce({_VARIABLE_SIZES[kind].format(name)}, 0)"
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether a table is small enough to send to every executor; arrays must hold numbers."""
-    sizes = {field.name: _VARIABLE_SIZES.get(field.dataType.typeName()) for field in rows.schema}
-    variable = [f"coalesce({size.format(name)}, 0)" for name, size in sizes.items() if size]
-    row_bytes = " + ".join([f"{16 * len(rows.columns)}L", *variable])
+    row_bytes = " + ".join(_byte_counts(rows.schema))
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES
 
 
@@ -40,7 +49,7 @@ def _with_salt_counts(rows: DataFrame, lookup: DataFrame, key: str) -> list[Data
     return [side.join(hot, key, "left").fillna(1, "_salts") for side in (rows, lookup)]
 
 
-def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: str) -> DataFrame:
+def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Column | str) -> DataFrame:
     """Join batch or streaming ``rows``, in which keys may be hot, to a lookup in which they are not.
 
     A small lookup is broadcast. A larger one is joined on the key and a salt taken from ``spread_by``, with a

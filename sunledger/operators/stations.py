@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.formatting import sql_string
 from sunledger.functions.parsing import has_field, parse_typed
+from sunledger.functions.records import origin_columns, record_id
 from sunledger.operators.lookup import attach, summarise_matching
 from sunledger.operators.ordering import top_rows
 from sunledger.schemas import STATION_FIELDS
@@ -85,7 +86,7 @@ def eligible_stations(
 
 def eligible_files(files: DataFrame, eligible: DataFrame) -> DataFrame:
     """The batch or streaming files of the given stations, of which one may hold a large share."""
-    return attach(files, eligible.select("station"), "station", "left_semi", spread_by="file_id")
+    return attach(files, eligible.select("station"), "station", "left_semi", spread_by=record_id(files))
 
 
 def keep_eligible(rows: DataFrame, eligible: DataFrame) -> DataFrame:
@@ -119,8 +120,8 @@ def ignored_files(files: DataFrame, stations: DataFrame) -> DataFrame:
     """The files that rankings skip, with the ``reason``: unknown, class or state."""
     verdicts = stations.select("station", _eligibility().alias("reason"))
     return (
-        attach(files, verdicts, "station", "left", spread_by="file_id")
-        .selectExpr("file_id", "station", "year", "coalesce(reason, 'unknown') AS reason")
+        attach(files, verdicts, "station", "left", spread_by=record_id(files))
+        .selectExpr(*origin_columns(files), "station", "year", "coalesce(reason, 'unknown') AS reason")
         .where("reason != 'eligible'")
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.dates import in_months, winter_length
+from sunledger.functions.records import origin_columns, record_id
 from sunledger.functions.values import usable
 from sunledger.operators import lines
 from sunledger.operators.feed import HOUR_KEY, has_valid_hour, latest_readings
@@ -27,17 +28,19 @@ def _compare_repeats(files: DataFrame) -> DataFrame:
     versions = files.groupBy(*_KEY).agg(
         F.count("*").alias("n_files"),
         F.count_distinct(F.sha2("content", 256)).alias("n_versions"),
-        F.max("file_id").alias("newest_file_id"),
+        F.max(record_id(files)).alias("newest"),
     )
     totals = file_totals(lines.counted_readings(files)).groupBy(*_KEY).agg(
         F.sum("total").alias("total_all"),
-        F.max("file_id").alias("last_counted_id"),
-        F.max_by("total", "file_id").alias("last_total"),
+        F.max(F.struct(record_id(files).alias("record"), "total")).alias("last_counted"),
     )
     return versions.join(totals, _KEY, "left").selectExpr(
-        *versions.columns,
+        *_KEY,
+        "n_files",
+        "n_versions",
+        *(f"newest.{name} AS newest_{name}" for name in origin_columns(files)),
         "coalesce(total_all, 0D) AS total_all",
-        "IF(last_counted_id = newest_file_id, last_total, 0D) AS total_newest",
+        "IF(last_counted.record = newest, last_counted.total, 0D) AS total_newest",
     )
 
 
@@ -78,9 +81,9 @@ def reconcile(files: DataFrame, feed: DataFrame) -> DataFrame:
     timed = lines.parse_hours(lines.parse_dates(lines.data_lines(files))).where(has_valid_hour())
     stored = (
         lines.extract_measure(timed)
-        .select(*HOUR_KEY, "file_id", "line_no", "value")
+        .select(*HOUR_KEY, record_id(files).alias("record"), "line_no", "value")
         .groupBy(*HOUR_KEY)
-        .agg(F.expr("max_by(value, struct(file_id, line_no)) AS value"))
+        .agg(F.expr("max_by(value, struct(record, line_no)) AS value"))
         .select(*HOUR_KEY, usable("value").alias("stored"), F.lit(True).alias("in_store"))
     )
     sent = latest_readings(feed, "glo_mod").select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.dates import WINTER_MONTHS, in_months
 from sunledger.functions.formatting import as_text
+from sunledger.functions.records import origin_columns
 from sunledger.operators.lines import DEFAULT_MEASURE, checked_lines, counted_readings, is_countable
 from sunledger.operators.ordering import top_rows
 from sunledger.operators.stations import eligible_stations, summarise_eligible
@@ -19,8 +20,8 @@ def sum_readings(readings: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def file_totals(readings: DataFrame) -> DataFrame:
-    """Partial totals, one per file that has a reading."""
-    return sum_readings(readings, "file_id", "year", "station")
+    """Partial totals, one per record that has a reading."""
+    return sum_readings(readings, *origin_columns(readings), "year", "station")
 
 
 def station_year_totals(partials: DataFrame) -> DataFrame:

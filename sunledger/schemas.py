@@ -47,6 +47,17 @@ MEASURE_FIELDS = {
 }
 OBSERVATION_FIELDS = {"obs_date": "date", "obs_hour": "int", **MEASURE_FIELDS}
 
+# A record of the keyed store. It has a file_id, or the archive and the position in it that it came from.
+RECORD_FIELDS = {
+    "file_id": "bigint",
+    "archive": "string",
+    "entry_no": "int",
+    "station": "bigint",
+    "year": "int",
+    "content": "binary",
+    "landed_at": "timestamp",
+}
+
 
 def ddl(fields: Mapping[str, str]) -> str:
     """Spell a mapping of column names to types as a Spark DDL schema."""
@@ -60,6 +71,7 @@ def field_index(name: str) -> int:
 
 INDEX_PAGES = "page_id bigint, url string, fetched_at timestamp, html string"
 LANDED_FILES = "file_name string, size_bytes bigint, modified_at timestamp, content binary"
+PUBLISHER_RESPONSES = "response_id bigint, url string, status int, content_length bigint, content binary"
 STATION_FILES = "file_id bigint, station bigint, year int, content binary, stored_at timestamp"
 METADATA_LINES = "line_no bigint, line string"
 STATIONS = ddl(STATION_FIELDS)
@@ -70,6 +82,7 @@ HOURLY_READINGS = (
 INPUT_TABLES = {
     "index_pages": INDEX_PAGES,
     "landed_files": LANDED_FILES,
+    "publisher_responses": PUBLISHER_RESPONSES,
     "station_files": STATION_FILES,
     "metadata_lines": METADATA_LINES,
     "stations": STATIONS,
