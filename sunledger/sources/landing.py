@@ -1,16 +1,29 @@
 """The landing folder, where downloads arrive, as rows shaped like the ``landed_files`` table.
 
-Spark passes over names that start with a dot or an underscore, which hides unfinished downloads.
+Spark's own reader takes the ordinary archives. It yields nothing for an empty file or for a name that starts with
+a dot or an underscore, so an executor lists the folder into a table, and all other files come from that listing.
+Their bytes are read through ``pyarrow.fs``, and only if a job asks for them.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.schemas import LANDED_FILES
 from sunledger.sources.filesystem import Location
+from sunledger.workspace import stored
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+_ORDINARY_GLOB = "[!._]*.tar.gz"
+_IS_ORDINARY = r"size_bytes > 0 AND file_name RLIKE '\\A[^._/][^/]*[.]tar[.]gz\\z'"
+
+# The files that one task reads from the listing hold about this many bytes.
+_BYTES_PER_TASK = 32 * 2**20
+
 
 def _name_inside(spark: SparkSession, folder: str, uri: str) -> Column:
     """The decoded path of a file URI below ``folder``."""
@@ -21,27 +34,52 @@ def _name_inside(spark: SparkSession, folder: str, uri: str) -> Column:
 
 def _as_landed_files(files: DataFrame, folder: str) -> DataFrame:
     # A filter on a name that comes from _metadata drops files from the listing, before they are opened.
-    return files.select(
+    named = files.select(
         _name_inside(files.sparkSession, folder, "_metadata.file_path").alias("file_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
         "content",
     )
+    return named.where(~F.col("file_name").contains("/"))
 
 
-def scan_landing(spark: SparkSession, folder: str, subfolders: bool = False) -> DataFrame:
-    """The files directly in a folder, or also those below it. Empty files have no ``modified_at``."""
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    filled = _as_landed_files(files, folder)
-    # The scan yields no row for an empty file, but the listing that Spark made for it names them.
-    listing = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    empty = (
-        listing.select(_name_inside(spark, folder, "uri").alias("file_name"))
-        .join(filled, "file_name", "left_anti")
-        .selectExpr("file_name", "0L AS size_bytes", "timestamp(NULL) AS modified_at", "X'' AS content")
-    )
-    landed = filled.unionByName(empty)
-    return landed if subfolders else landed.where(~F.col("file_name").contains("/"))
+def _listing(spark: SparkSession, uri: str, subfolders: bool) -> DataFrame:
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = fs.FileSystem.from_uri(uri)
+        files = [info for info in storage.get_file_info(fs.FileSelector(root, recursive=subfolders)) if info.is_file]
+        columns = {
+            "file_name": pa.array([info.path[len(root) :].lstrip("/") for info in files], pa.string()),
+            "size_bytes": pa.array([info.size for info in files], pa.int64()),
+            "modified_at": pa.array([info.mtime_ns // 1000 for info in files], pa.timestamp("us", "UTC")),
+        }
+        yield from pa.table(columns).to_batches(10_000)
+
+    schema = "file_name string, size_bytes bigint, modified_at timestamp"
+    return stored(spark.range(1, numPartitions=1).mapInArrow(list_files, schema))
+
+
+def _with_content(listed: DataFrame, uri: str) -> DataFrame:
+    def read(names: pa.Array) -> pa.Array:
+        storage, root = fs.FileSystem.from_uri(uri)
+        contents = []
+        for name in names.to_pylist():
+            with storage.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                contents.append(stream.read())
+        return pa.array(contents, pa.binary())
+
+    tasks = listed.selectExpr("coalesce(sum(size_bytes), 0)").first()[0] // _BYTES_PER_TASK + 1
+    return listed.repartition(tasks).withColumn("content", F.arrow_udf(read, "binary")("file_name"))
+
+
+def scan_landing(spark: SparkSession, folder: str, subfolders: bool = False, ordinary: bool = True) -> DataFrame:
+    """The files directly in a folder, or also those below it; without ``ordinary``, those that Spark passes over."""
+    uri = Location(spark, folder).uri()
+    listing = _listing(spark, uri, subfolders)
+    others = _with_content(listing.where(f"NOT ({_IS_ORDINARY})"), uri)
+    if not ordinary or listing.where(_IS_ORDINARY).isEmpty():
+        return others
+    archives = spark.read.format("binaryFile").load(f"{folder}/{_ORDINARY_GLOB}", recursiveFileLookup=True)
+    return _as_landed_files(archives, folder).unionByName(others)
 
 
 def read_landed_files(spark: SparkSession, path: str, subfolders: bool = False) -> DataFrame:
@@ -53,7 +91,7 @@ def read_landed_files(spark: SparkSession, path: str, subfolders: bool = False)
 
 
 def watch_landing(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The non-empty files of a landing folder, as a stream."""
+    """The ordinary archives of a landing folder, as a stream."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = reader.load(folder, maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    files = reader.load(f"{folder}/{_ORDINARY_GLOB}", maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return _as_landed_files(files, folder)
