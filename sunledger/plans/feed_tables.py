@@ -1,10 +1,10 @@
 """Batch jobs that publish tables from the live feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.operators import climate, sketches
-from sunledger.operators.feed import HOUR_KEY, complete_days, distinct_readings, has_valid_hour, latest_rows
+from sunledger.operators.feed import HOUR_KEY, complete_days, distinct_readings, has_valid_hour
 from sunledger.operators.feed_quality import with_violations
 from sunledger.operators.hourly import MAX_GAP_HOURS, repaired_series
 from sunledger.schemas import HOURLY_READINGS
@@ -17,12 +17,6 @@ DAILY_SCHEMA = (
 )
 
 
-def within_range_of(rows: DataFrame, column: Column) -> Column:
-    """A filter for the span that an integer column has in ``rows``, with constants that a scan can use."""
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return column.between(low, high)
-
-
 class CurrentReadings:
     """The newest version of every station hour. Readings without a valid date and hour are set aside."""
 
@@ -40,18 +34,18 @@ class CurrentReadings:
     def merge(self, delivered: DataFrame) -> None:
         """Upsert the readings that are newer than the stored ones, so deliveries may come in any order.
 
-        Of the table only the keys and ids of the years concerned are read, and only changed hours written.
+        The winning ids are found on the key columns of the years concerned. Whole rows are then shuffled once,
+        by id and without a sort.
         """
-        delivered_by_year = delivered.withColumn("obs_year", F.year("obs_date"))
-        newer = latest_rows(delivered).withColumn("obs_year", F.year("obs_date"))
-        if self.table.commits():
-            concerned = within_range_of(delivered_by_year, F.col("obs_year"))
-            stored = self.table.read().where(concerned).select(*HOUR_KEY, F.expr("reading_id AS stored_id"))
-            newer = (
-                newer.join(stored, list(HOUR_KEY), "left")
-                .where("stored_id IS NULL OR reading_id > stored_id")
-                .drop("stored_id")
-            )
+        valid = delivered.where(has_valid_hour()).withColumn("obs_year", F.year("obs_date"))
+        versions = valid.selectExpr(*HOUR_KEY, "reading_id AS offered", "bigint(NULL) AS held")
+        if self.table.version():
+            years = set(valid.agg(F.collect_set("obs_year")).first()[0])
+            stored = self.table.read(self.table.folders(lambda year: int(year) in years))
+            versions = versions.union(stored.selectExpr(*HOUR_KEY, "NULL", "reading_id"))
+        newest = versions.groupBy(*HOUR_KEY).agg(F.expr("max(offered) AS reading_id"), F.expr("max(held) AS held"))
+        winners = newest.where("held IS NULL OR reading_id > held").select("reading_id").hint("shuffle_hash")
+        newer = valid.dropDuplicates(["reading_id"]).join(winners, "reading_id", "left_semi")
         self.table.upsert(newer, journal=delivered.where(~has_valid_hour()))
 
 

@@ -27,7 +27,7 @@ class WinterTotals:
 
     def build(self, files: DataFrame, stations: DataFrame) -> None:
         """Start the totals from the stored files, unless they have been started."""
-        if not self.totals.commits():
+        if not self.totals.version():
             self.totals.replace(winter_totals(files, stations))
 
     def merge(self, landed: DataFrame, stations: DataFrame) -> DataFrame:

@@ -1,32 +1,30 @@
 """A Parquet table that changes by whole batches, so that a stopped job can never leave it half written.
 
-    <path>/rows/batch=N/       the rows of one batch
+    <path>/rows/batch=N/...    the rows of one batch, in a folder per partition
     <path>/journal/batch=N/    optional notes that count only together with those rows
-    <path>/_log/columns-X      a checksum of the column names, against opening it as another table
-    <path>/_log/N.started      the number N is taken
-    <path>/_log/N.<mode>       batch N is committed
+    <path>/_log/N.started      the batch number N is taken
+    <path>/_log/V.json         version V of the table: the folders that it consists of
 
-Readers see only committed batches. A change writes just the changed rows and deletes nothing, so its cost
-does not depend on the size of the table. One job at a time may write to a table.
+Reading is always a plain scan of the newest version's folders. An upsert rewrites only the folders in which it
+replaces a row, and nothing is ever deleted. One job at a time may write to a table.
 """
 
-import zlib
-from collections.abc import Sequence
+import bisect
+import json
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sunledger.operators.lookup import attach, fits_broadcast
 from sunledger.sources.filesystem import Location
 from sunledger.sources.tables import empty_table, write_parquet
 
-# Keys are a few fixed-width columns, so this many stay within some tens of megabytes.
-BROADCAST_KEY_LIMIT = 1_000_000
-
-_STARTED = "started"
-
 
 class Mode(StrEnum):
     """What a batch does to the rows before it."""
@@ -36,11 +34,23 @@ class Mode(StrEnum):
     REPLACE = "replace"
 
 
+class _Version(NamedTuple):
+    number: int
+    batch: int
+    columns: list[str]
+    folders: list[str]
+    journals: list[str]
+
+
+def _partition(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
 @dataclass(frozen=True)
 class BatchTable:
-    """The table at ``path``. An upsert hides all earlier rows that share a ``key`` with its own.
+    """The table at ``path``. An upsert replaces the rows that share a ``key`` and a partition with its own.
 
-    A table that takes many small upserts can set ``compact_after`` to the most batches that it may consist of.
+    A table that takes many small batches can set ``compact_after`` to the most folders that a partition may have.
     """
 
     spark: SparkSession
@@ -50,104 +60,131 @@ class BatchTable:
     partition_by: Sequence[str] = ()
     compact_after: int | None = None
 
-    def append(self, rows: DataFrame) -> None:
-        self.commit(self.stage(rows), Mode.APPEND)
+    def append(self, rows: DataFrame, **options: str) -> None:
+        self.commit(self.stage(rows, **options), Mode.APPEND)
 
     def upsert(self, rows: DataFrame, journal: DataFrame | None = None) -> None:
         self.commit(self.stage(rows, journal), Mode.UPSERT)
-        if self.compact_after is not None and len(self._live_batches()) > self.compact_after:
-            self.compact()
 
-    def replace(self, rows: DataFrame) -> None:
-        self.commit(self.stage(rows), Mode.REPLACE)
+    def replace(self, rows: DataFrame, folders: Sequence[str] | None = None) -> None:
+        """Put rows in the place of some folders, or of the whole table."""
+        self.commit(self.stage(rows), Mode.REPLACE, folders)
 
-    def compact(self) -> None:
-        """Fold all batches into one, after which reading is a plain scan again."""
-        self.replace(self.read())
+    def compact(self, folders: Sequence[str] | None = None) -> None:
+        """Fold some folders, or all, into one per partition."""
+        self.replace(self.read(folders), folders)
 
-    def stage(self, rows: DataFrame, journal: DataFrame | None = None) -> int:
+    def stage(self, rows: DataFrame, journal: DataFrame | None = None, **options: str) -> int:
         """Write a batch that nobody sees until it is committed, and return its number."""
-        if not self.exists():
-            Location(self.spark, f"{self.path}/_log/{self._signature()}").create_marker()
-        batch = 1 + max((number for number, _ in self._log()), default=0)
-        self._mark(batch, _STARTED)
-        write_parquet(rows, self._folder("rows", batch), self.partition_by)
+        batch = self._count_entries("started") + 1
+        self._entry(batch, "started").create_marker()
+        write_parquet(rows, f"{self.path}/rows/batch={batch}", self.partition_by, **options)
         if journal is not None:
-            write_parquet(journal, self._folder("journal", batch))
+            write_parquet(journal, f"{self.path}/journal/batch={batch}")
         return batch
 
-    def commit(self, batch: int, mode: Mode) -> None:
+    def commit(self, batch: int, mode: Mode, replaced: Sequence[str] | None = None) -> None:
         """Make a staged batch visible, all at once."""
-        if mode is Mode.UPSERT and not self.key:
-            raise ValueError(f"the table at {self.path} has no key to upsert by")
-        self._mark(batch, mode)
-
-    def commits(self) -> dict[int, Mode]:
-        """The committed batches, oldest first."""
-        return {batch: Mode(event) for batch, event in self._log() if event != _STARTED}
+        before, added = self._newest(), self._folders_of(batch)
+        if batch <= before.batch:
+            raise FileExistsError(f"{self.path} has already moved past batch {batch}")
+        if mode is Mode.UPSERT:
+            replaced, rewritten = self._rewrite_outdated(before.folders, added)
+            added += rewritten
+        elif replaced is None:
+            replaced = before.folders if mode is Mode.REPLACE else ()
+        folders = sorted({*before.folders, *added}.difference(replaced))
+        journal = [f"batch={batch}"] if Location(self.spark, f"{self.path}/journal/batch={batch}").exists() else []
+        version = _Version(before.number + 1, batch, before.columns, folders, before.journals + journal)
+        self._entry(version.number, "json").publish(json.dumps(version._asdict()))
+
+        sizes, limit = Counter(map(_partition, folders)), self.compact_after or len(folders)
+        if crowded := [folder for folder in folders if sizes[_partition(folder)] > limit]:
+            self.compact(crowded)
+
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._count_entries("json")
 
     def exists(self) -> bool:
         """Whether any job has begun to write here."""
         return Location(self.spark, f"{self.path}/_log").exists()
 
-    def read(self) -> DataFrame:
-        """The table as of now; later commits do not change the returned rows."""
-        live = self._live_batches()
-        rows = self._scan("rows", self.schema, list(live))
-        upserts = [batch for batch in list(live)[1:] if live[batch] is Mode.UPSERT]
-        if not upserts:
-            return rows.drop("batch")
-
-        changes = self._scan("rows", self.schema, upserts)
-        newest = changes.groupBy(*self.key).agg(F.max("batch").alias("batch"))
-        if changes.count() <= BROADCAST_KEY_LIMIT:
-            newest = F.broadcast(newest)
-        same_key = " AND ".join(f"stored.{name} = newest.{name}" for name in self.key)
-        hidden = F.expr(f"{same_key} AND stored.batch < newest.batch")
-        return rows.alias("stored").join(newest.alias("newest"), hidden, "left_anti").drop("batch")
+    def folders(self, wanted: Callable[..., bool]) -> list[str]:
+        """The table's folders whose partition values, given as text, are wanted."""
+        values = {folder: [part.partition("=")[2] for part in folder.split("/")] for folder in self._newest().folders}
+        return [folder for folder, (_, *partition) in values.items() if wanted(*partition)]
+
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The table as of now, or some of its folders; later commits do not change the returned rows."""
+        return self._scan(self._newest().folders if folders is None else folders)
 
     def read_staged(self, batch: int) -> DataFrame:
         """The rows of one batch, so that they can be checked before it is committed."""
-        return self._scan("rows", self.schema, [batch]).drop("batch")
+        return self._scan(self._folders_of(batch))
 
     def read_journal(self, schema: str) -> DataFrame:
         """The journal rows of all batches ever committed."""
-        written = set(Location(self.spark, f"{self.path}/journal").children())
-        batches = [batch for batch in self.commits() if f"batch={batch}" in written]
-        return self._scan("journal", schema, batches).drop("batch")
+        return self._scan(self._newest().journals, "journal", schema)
 
     def obsolete_folders(self) -> list[str]:
-        """Row folders of replaced and abandoned batches, which a retention policy may remove."""
-        live = self._live_batches()
-        started = sorted({batch for batch, _ in self._log()})
-        newest = max(live, default=0)
-        return [self._folder("rows", batch) for batch in started if batch < newest and batch not in live]
-
-    def _live_batches(self) -> dict[int, Mode]:
-        commits = self.commits()
-        base = max((batch for batch, mode in commits.items() if mode is Mode.REPLACE), default=0)
-        return {batch: mode for batch, mode in commits.items() if batch >= base}
-
-    def _scan(self, part: str, schema: str, batches: Sequence[int]) -> DataFrame:
-        columns = StructType.fromDDL(f"{schema}, batch int")
-        if not batches:
+        """Row folders that were replaced or abandoned, which a retention policy may remove."""
+        newest = self._newest()
+        written = {folder for batch in range(1, newest.batch) for folder in self._folders_of(batch)}
+        return [f"{self.path}/rows/{folder}" for folder in sorted(written.difference(newest.folders))]
+
+    def _rewrite_outdated(self, stored: list[str], added: list[str]) -> tuple[list[str], list[str]]:
+        """The folders that hold a key of the added ones, and new folders with the rest of their rows."""
+        if not self.key:
+            raise ValueError(f"the table at {self.path} has no key to upsert by")
+        partitions = set(map(_partition, added))
+        if not (nearby := [folder for folder in stored if _partition(folder) in partitions]):
+            return [], []
+        key = F.struct(*self.key).alias("_key")
+        keys = self._scan(added).dropna(subset=list(self.key)).select(key)
+        folder = F.regexp_extract("_metadata.file_path", r".*/(batch=\d+.*)/", 1).alias("folder")
+        held = self._scan(nearby).select(key, folder)
+        held, probe = (held, F.broadcast(keys)) if fits_broadcast(keys) else (held.distinct(), keys.hint("merge"))
+        outdated = [row.folder for row in held.join(probe, "_key", "left_semi").select("folder").distinct().collect()]
+        if not outdated:
+            return [], []
+        old = self._scan(outdated).select("*", key, F.col("_metadata.row_index").alias("_place"))
+        rest = attach(old, keys, "_key", "left_anti", spread_by="_place").drop("_key", "_place")
+        return outdated, self._folders_of(self.stage(rest))
+
+    def _scan(self, folders: Sequence[str], part: str = "rows", schema: str | None = None) -> DataFrame:
+        columns = StructType.fromDDL(schema or self.schema)
+        if not folders:
             return empty_table(self.spark, columns)
         reader = self.spark.read.schema(columns).option("basePath", f"{self.path}/{part}")
-        return reader.parquet(*(self._folder(part, batch) for batch in batches)).selectExpr(*columns.names)
+        return reader.parquet(*(f"{self.path}/{part}/{folder}" for folder in folders)).selectExpr(*columns.names)
+
+    def _folders_of(self, batch: int) -> list[str]:
+        folders = [f"batch={batch}"]
+        for column in self.partition_by:
+            listings = {folder: Location(self.spark, f"{self.path}/rows/{folder}").children() for folder in folders}
+            folders = [f"{up}/{name}" for up in listings for name in listings[up] if name.startswith(f"{column}=")]
+        return folders
+
+    def _newest(self) -> _Version:
+        number, columns = self.version(), StructType.fromDDL(self.schema).names
+        if not number:
+            return _Version(0, 0, columns, [], [])
+        version = _Version(**json.loads(self._entry(number, "json").read()))
+        if version.columns != columns:
+            raise ValueError(f"{self.path} holds a table with other columns")
+        return version
 
-    def _signature(self) -> str:
-        names = ",".join(StructType.fromDDL(self.schema).names)
-        return f"columns-{zlib.crc32(names.encode()):08x}"
+    def _count_entries(self, kind: str) -> int:
+        """Log entries are numbered without gaps, so bisection finds the last without listing the log."""
 
-    def _log(self) -> list[tuple[int, str]]:
-        names = Location(self.spark, f"{self.path}/_log").children()
-        if any(name.startswith("columns-") and name != self._signature() for name in names):
-            raise ValueError(f"{self.path} holds a table with other columns")
-        events = (name.partition(".") for name in names)
-        return sorted((int(number), event) for number, _, event in events if number.isdigit())
+        def is_missing(number: int) -> bool:
+            return not self._entry(number, kind).exists()
 
-    def _mark(self, batch: int, event: str) -> None:
-        Location(self.spark, f"{self.path}/_log/{batch:08d}.{event}").create_marker()
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
-    def _folder(self, part: str, batch: int) -> str:
-        return f"{self.path}/{part}/batch={batch}"
+    def _entry(self, number: int, kind: str) -> Location:
+        return Location(self.spark, f"{self.path}/_log/{number:08d}.{kind}")

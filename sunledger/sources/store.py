@@ -2,55 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from sunledger.schemas import ddl
+from sunledger.schemas import RECORD_FIELDS, ddl
+from sunledger.sources import chunks
 from sunledger.sources.batch_table import BatchTable
 from sunledger.sources.filesystem import Location
 from sunledger.sources.sequence_files import read_sequence_files
-from sunledger.sources.tables import empty_table, write_parquet
+from sunledger.sources.tables import row_group_options
 
-# A record has either a file_id, or the archive and the position in it that it came from.
-RECORD_FIELDS = {
-    "file_id": "bigint",
-    "archive": "string",
-    "entry_no": "int",
-    "station": "bigint",
-    "year": "int",
-    "content": "binary",
-}
-STORE_FORMATS = ("parquet", "sequence")
-MAX_CHUNK_MB = 1024
+STORE_FORMATS = tuple(chunks.WRITERS)
 
-_TABLE_SCHEMA = f"{ddl(RECORD_FIELDS)}, landed_at timestamp, status string, run int, kind string"
+_TABLE_SCHEMA = f"{ddl(RECORD_FIELDS)}, status string, run int, kind string"
 
 
 def _as_records(files: DataFrame) -> DataFrame:
-    return files.selectExpr("file_id", "station", "year", "content", "'record' AS kind")
+    return files.selectExpr(*(name for name in RECORD_FIELDS if name in files.columns), "'record' AS kind")
 
 
 class KeyedStore:
     """Records, and a receipt for every archive that was handled.
 
     Both lie in one table, in the partitions ``kind=record``, ``kind=ingested`` and ``kind=quarantined``.
-    One pass over the archives writes all three and one commit shows them, so they can never disagree.
+    One pass over the archives writes all three and one commit shows them, so they can never disagree. Records
+    are partitioned further by year, so that one year can be read or rewritten alone.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = BatchTable(spark, path, _TABLE_SCHEMA, key=("station", "year"), partition_by=("kind",))
+        self.table = BatchTable(spark, path, _TABLE_SCHEMA, key=("station", "year"), partition_by=("kind", "year"))
 
     def records(self) -> DataFrame:
         """The stored files."""
-        return self.table.read().where("kind = 'record'").selectExpr(*RECORD_FIELDS, "landed_at")
+        return self.table.read(self.table.folders(lambda kind, _: kind == "record")).selectExpr(*RECORD_FIELDS)
 
     def receipts(self) -> DataFrame:
         """One row per handled archive: its ``run``, its ``status`` and the ``outcome``."""
-        receipts = self.table.read().where("kind != 'record'")
+        receipts = self.table.read(self.table.folders(lambda kind, _: kind != "record"))
         return receipts.selectExpr("archive", "landed_at", "run", "status", "kind AS outcome")
 
     def add_files(self, files: DataFrame) -> None:
         """Append observation files that are already keyed and numbered."""
-        self.table.append(_as_records(files))
+        self.table.append(_as_records(files), **row_group_options(files))
 
     def replace_files(self, files: DataFrame) -> None:
         """Store keyed and numbered files in place of all that is stored under their station and year."""
@@ -58,7 +49,7 @@ class KeyedStore:
 
     def stage(self, unpacked: DataFrame, run: int | None = None) -> int:
         """Write keyed entries and their archives' status rows, by default as the next run, uncommitted."""
-        run = len(self.table.commits()) + 1 if run is None else run
+        run = self.table.version() + 1 if run is None else run
         kind = F.expr(
             """CASE WHEN entry_no IS NOT NULL THEN 'record'
                     WHEN status = 'intact' THEN 'ingested'
@@ -68,41 +59,14 @@ class KeyedStore:
         return self.table.stage(rows.withColumns({"run": F.lit(run), "kind": kind}))
 
 
-def chunk_limit_bytes(chunk_mb: int) -> int | None:
-    """The size limit for a chunk option in MB; there is none for 0 or less."""
-    return min(chunk_mb, MAX_CHUNK_MB) * 2**20 if chunk_mb > 0 else None
-
-
-def write_chunks(records: DataFrame, path: str) -> None:
-    """Write records into the folders ``chunk-N`` of a new store, by their ``chunk`` column."""
-    spark = records.sparkSession
-    write_parquet(records, path, ["chunk"])
-    for name in Location(spark, path).children():
-        if name.startswith("chunk="):
-            Location(spark, f"{path}/{name}").move_to(f"{path}/{name.replace('=', '-')}")
-
-
-def read_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a chunked store, with their origin and the ``chunk`` that they lie in."""
-    schema = StructType.fromDDL(ddl(RECORD_FIELDS))
-    if not Location(spark, f"{path}/chunk-0").exists():
-        return empty_table(spark, schema.add("chunk", "integer"))
-    chunk = F.regexp_extract("_metadata.file_path", r"/chunk-(\d+)/[^/]+$", 1).cast("int")
-    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True).withColumn("chunk", chunk)
-
-
 def read_station_years(spark: SparkSession, path: str, store_format: str = "parquet") -> DataFrame:
-    """The records of a keyed store, of chunks, of a plain table or, without origin, of SequenceFiles."""
+    """The records of a keyed store, of chunks, of a plain table or of SequenceFiles."""
     if store_format not in STORE_FORMATS:
         raise ValueError(f"the format must be one of {STORE_FORMATS}, got {store_format!r}")
     Location(spark, path).require_present()
+    if chunks.is_chunked(spark, path):
+        return chunks.read_chunks(spark, path).drop("chunk", "chunk_bytes")
     if store_format == "sequence":
         return read_sequence_files(spark, path)
     store = KeyedStore(spark, path)
-    if store.table.exists():
-        records = store.records()
-    elif Location(spark, f"{path}/chunk-0").exists():
-        records = read_chunks(spark, path)
-    else:
-        records = spark.read.schema(ddl(RECORD_FIELDS)).parquet(path)
-    return records.selectExpr(*RECORD_FIELDS)
+    return store.records() if store.table.exists() else spark.read.schema(ddl(RECORD_FIELDS)).parquet(path)

@@ -9,14 +9,19 @@ from pyspark.sql.types import StructType
 from sunledger.schemas import INPUT_TABLES
 from sunledger.session import using_settings, where_unset
 
-# With a few files open at once, a task that splits its rows by outcome need not sort them first.
-_FEW_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
-
-# For rows whose content is a whole file. A reader holds a row group unpacked, and a year of readings takes a
-# megabyte, so the groups are bounded by their rows: a bound on the packed size would let in thousands.
+# With a file open for each year or outcome, a task that splits its rows by them need not sort them first.
+_FEW_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
+# For rows whose content is a whole file. A reader holds a row group unpacked, so the groups are bounded by their
+# rows: a bound on the packed size would let in thousands. Unless it is known better, a file takes a megabyte.
+ROW_GROUP_BYTES = 32 * 2**20
+FILES_PER_ROW_GROUP = 32
+_FILES_TO_JUDGE_BY = 256
+_ROW_LIMIT_OPTION = "parquet.block.row.count.limit"
 _WHOLE_FILE_OPTIONS = {
     "compression": "zstd",
-    "parquet.block.row.count.limit": "32",
+    _ROW_LIMIT_OPTION: str(FILES_PER_ROW_GROUP),
+    "parquet.block.size": str(ROW_GROUP_BYTES // 4),
     "parquet.page.size.row.check.min": "8",
     "parquet.enable.dictionary#content": "false",
     "parquet.column.statistics.enabled#content": "false",
@@ -38,14 +43,10 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a plain table scan out to all cores if it would keep under half of them busy.
-
-    Spark cuts scans by compressed size, which hides most of the work in rows that are whole files. An input
-    large enough to fill the cluster is returned as it is, so only small ones are ever shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+def row_group_options(files: DataFrame) -> dict[str, str]:
+    """Writer options that fill row groups to ``ROW_GROUP_BYTES`` unpacked, judging by the first files."""
+    usual = files.limit(_FILES_TO_JUDGE_BY).selectExpr("avg(octet_length(content))").first()[0]
+    return {_ROW_LIMIT_OPTION: str(int(ROW_GROUP_BYTES / max(usual or 0, 1024)) + 1)}
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
@@ -53,7 +54,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
     spark = rows.sparkSession
     layout = _WHOLE_FILE_OPTIONS if "content" in rows.columns else {}
     with using_settings(spark, where_unset(spark, _FEW_OPEN_FILES)):
-        rows.write.options(**layout, **options).partitionBy(*partition_by).parquet(path, mode="errorifexists")
+        rows.write.options(**layout | options).partitionBy(*partition_by).parquet(path, mode="errorifexists")
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -1,8 +1,11 @@
+import re
+
 import pytest
 
+from sunledger.operators import lookup
 from sunledger.sources.batch_table import BatchTable, Mode
 from tests.builders import frame
-from tests.compare import rows
+from tests.compare import plan, rows
 
 SCHEMA = "id bigint, part int, label string"
 
@@ -19,8 +22,8 @@ def test_an_unwritten_table_is_empty_but_typed(table):
 
 
 def test_append_upsert_and_replace(spark, table):
-    table.append(frame(spark, SCHEMA, [(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (None, 1, "no key")]))
-    table.upsert(frame(spark, SCHEMA, [(1, 3, "d"), (3, 1, "e"), (None, 1, "no key")]))
+    table.append(frame(spark, SCHEMA, [(1, 1, "a"), (1, 1, "b"), (2, 1, "c"), (None, 1, "no key")]))
+    table.upsert(frame(spark, SCHEMA, [(1, 1, "d"), (3, 2, "e"), (None, 1, "no key")]))
     table.upsert(frame(spark, SCHEMA, []))
     table.append(frame(spark, SCHEMA, [(1, 1, "f")]))
     before = table.read()
@@ -50,17 +53,28 @@ def test_compaction_keeps_rows_and_journal_and_removes_nothing(spark, table, tmp
 
     assert rows(table.read()) == [(1, 1, "c"), (2, 1, "b")]
     assert rows(table.read_journal("note string")) == [("seen",)]
-    obsolete = [tmp_path / f"table/rows/batch={number}" for number in (1, 2, 3)]
+    obsolete = [tmp_path / f"table/rows/batch={number}/part=1" for number in (1, 2, 3, 4)]
     assert table.obsolete_folders() == list(map(str, obsolete))
     assert all(folder.exists() for folder in obsolete)
 
 
 def test_many_upserts_are_folded_by_themselves(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), SCHEMA, key=("id",), compact_after=2)
-    for number, label in ((1, "a"), (2, "b"), (1, "c")):
-        table.upsert(frame(spark, SCHEMA, [(number, 1, label)]))
-    assert list(table.commits().values()) == [Mode.UPSERT] * 3 + [Mode.REPLACE]
-    assert rows(table.read()) == [(1, 1, "c"), (2, 1, "b")]
+    table = BatchTable(spark, str(tmp_path), SCHEMA, key=("id",), partition_by=("part",), compact_after=2)
+    records = [(0, 2, "apart"), (1, 1, "a"), (2, 1, "b"), (1, 1, "c"), (3, 1, "d")]
+    for record in records:
+        table.upsert(frame(spark, SCHEMA, [record]))
+    assert table.version() == 6 and table.folders(lambda _: True) == ["batch=1/part=2", "batch=7/part=1"]
+    assert rows(table.read()) == sorted(set(records) - {(1, 1, "a")})
+
+
+@pytest.mark.parametrize("limit_bytes", [0, 2**20])
+def test_an_upsert_rewrites_only_the_folders_that_it_changes(spark, table, monkeypatch, as_on_a_cluster, limit_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", limit_bytes)
+    table.append(frame(spark, SCHEMA, [(1, 1, "a"), (2, 1, "b"), (3, 2, "c")]))
+    table.upsert(frame(spark, SCHEMA, [(1, 1, "d"), (4, 2, "e")]))
+    assert [folder for folder in table.folders(lambda _: True) if folder.startswith("batch=1/")] == ["batch=1/part=2"]
+    assert rows(table.read(), "label") == [("b",), ("c",), ("d",), ("e",)]
+    assert not re.search("Exchange|Join", plan(table.read()))
 
 
 def test_an_upsert_needs_a_key(spark, tmp_path):
