@@ -9,7 +9,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from sunledger.operators.lookup import BROADCAST_LIMIT_BYTES
-from sunledger.operators.ordering import with_sums_before
 from sunledger.sources.tarballs import Entry, read_archive
 
 # The last part of an entry's name: STATION_YEAR.csv.
@@ -42,6 +41,12 @@ def select_archives(landed: DataFrame) -> DataFrame:
     return archives.selectExpr("file_name AS archive", "modified_at AS landed_at", "content")
 
 
+def not_handled(archives: DataFrame, handled: DataFrame) -> DataFrame:
+    """The rows of archives that were not handled for good, nor at all since they last landed."""
+    seen = handled.selectExpr("archive AS seen", "landed_at AS seen_at", "is_final")
+    return archives.join(seen, F.expr("archive = seen AND (is_final OR landed_at <=> seen_at)"), "left_anti")
+
+
 def new_archives(landed: DataFrame, handled: DataFrame) -> DataFrame | None:
     """The archives that still need handling, or None if there are none.
 
@@ -49,13 +54,11 @@ def new_archives(landed: DataFrame, handled: DataFrame) -> DataFrame | None:
     when it lands anew. The choice is made from names and times alone, and the time of the oldest new archive
     goes into the scan, so the bytes of the long history before it are not even read.
     """
-    seen = handled.selectExpr("archive AS seen", "landed_at AS seen_at", "is_final")
-    same = F.expr("archive = seen AND (is_final OR landed_at <=> seen_at)")
-    names = select_archives(landed).drop("content").join(seen, same, "left_anti")
+    names = not_handled(select_archives(landed).drop("content"), handled)
     name_bytes, oldest = names.selectExpr("sum(octet_length(archive) + 16)", "min(unix_micros(landed_at))").first()
     if name_bytes is None:
         return None
-    recent = landed.where((F.col("modified_at") >= F.timestamp_micros(F.lit(oldest or 0))) | F.expr("size_bytes = 0"))
+    recent = landed.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
     names = names.select("archive")
     return select_archives(recent).join(
         F.broadcast(names) if name_bytes <= BROADCAST_LIMIT_BYTES else names, "archive", "left_semi"
@@ -149,16 +152,3 @@ def integrity(landed: DataFrame) -> DataFrame:
         F.expr("IF(status = 'intact', n_entries, NULL) AS n_entries"),
         F.expr("IF(status = 'intact', coalesce(n_bytes, 0), NULL) AS unpacked_bytes"),
     )
-
-
-def assign_chunks(sizes: DataFrame, key: str, limit_bytes: int | None) -> DataFrame:
-    """Give each item of ``n_bytes`` a ``chunk``, in the order of its unique key and without gaps.
-
-    An item closes its chunk when the running size passes a multiple of the limit. Unlike filling chunks one
-    after another, this needs only running sums, which every task can work out for its own items.
-    """
-    if limit_bytes is None:
-        return sizes.selectExpr(key, "0 AS chunk")
-    placed = with_sums_before(sizes, [key], start=F.col("n_bytes"))
-    closes = F.expr(f"int((start + n_bytes) div {limit_bytes} > start div {limit_bytes})")
-    return with_sums_before(placed, [key], chunk=closes).selectExpr(key, "int(chunk) AS chunk")

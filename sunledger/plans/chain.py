@@ -15,19 +15,26 @@ from sunledger.sources.store import KeyedStore
 
 log = logging.getLogger(__name__)
 
+STAGES = ("store", "flat", "winners")
+
 _WINNERS_SCHEMA = "year int, station bigint, total double"
 
 
-def _run_stage(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:
-    """Write a stage under a name of its own and rename it when it is done, unless that has happened."""
-    if Location(spark, f"{folder}/{name}").exists():
+def finished_stage(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Where a stage's output lies, or None while no attempt at it has been finished."""
+    marker = Location(spark, f"{folder}/{name}/_finished")
+    return f"{folder}/{name}/{marker.read().decode()}" if marker.exists() else None
+
+
+def _run_stage(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
+    """Write a stage into a new attempt folder and name that in a marker, unless a marker exists."""
+    if finished := finished_stage(spark, folder, name):
         log.info("stage %s is already finished", name)
-        return
-    attempt = f"{folder}/_attempts/{name}-{uuid.uuid4().hex}"
-    write(attempt)
-    written = Location(spark, attempt)
-    written.make_folder()
-    written.move_to(f"{folder}/{name}")
+        return finished
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    write(f"{folder}/{name}/{attempt}")
+    Location(spark, f"{folder}/{name}/_finished").publish(attempt)
+    return f"{folder}/{name}/{attempt}"
 
 
 def archives_to_winners(landed: DataFrame, metadata_lines: DataFrame, folder: str) -> DataFrame:
@@ -36,16 +43,16 @@ def archives_to_winners(landed: DataFrame, metadata_lines: DataFrame, folder: st
     Returns, for each year, the number of exported lines and the best winter station with its total.
     """
     spark = landed.sparkSession
-    _run_stage(spark, folder, "store", lambda path: ingest(landed, KeyedStore(spark, path)))
-    records = KeyedStore(spark, f"{folder}/store").records().select("station", "year", "content")
+    store = _run_stage(spark, folder, "store", lambda path: ingest(landed, KeyedStore(spark, path)))
+    records = KeyedStore(spark, store).records().select("station", "year", "content")
 
     def write_winners(path: str) -> None:
         winners = best_station_by_year(records, metadata_lines, path).winners
         # The text hides the figures of unpublished stations, so they are kept beside it.
         winners.select("year", "station", "total").write.parquet(f"{path}/_typed/winners")
 
-    _run_stage(spark, folder, "flat", lambda path: flatten_by_year(records, path))
-    _run_stage(spark, folder, "winners", write_winners)
+    flat = _run_stage(spark, folder, "flat", lambda path: flatten_by_year(records, path))
+    ranked = _run_stage(spark, folder, "winners", write_winners)
 
-    lines = read_keyed_text(spark, f"{folder}/flat").groupBy("year").agg(F.count("*").alias("n_lines"))
-    return lines.join(spark.read.schema(_WINNERS_SCHEMA).parquet(f"{folder}/winners/_typed/winners"), "year", "left")
+    lines = read_keyed_text(spark, flat).groupBy("year").agg(F.count("*").alias("n_lines"))
+    return lines.join(spark.read.schema(_WINNERS_SCHEMA).parquet(f"{ranked}/_typed/winners"), "year", "left")

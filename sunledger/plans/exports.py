@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from sunledger.errors import DataError
 from sunledger.functions.dates import WINTER_MONTHS
+from sunledger.functions.records import record_id
 from sunledger.operators import totals
-from sunledger.operators.archives import assign_chunks
+from sunledger.operators.chunking import deal_into_chunks
 from sunledger.operators.lines import DEFAULT_MEASURE, data_lines, line_place, tag_lines, type_observations
 from sunledger.operators.stations import CONTIGUOUS_STATES, MAX_CLASS, eligible_stations
 from sunledger.plans.registry import Edition
 from sunledger.schemas import OBSERVATION_FIELDS
+from sunledger.sources import chunks
 from sunledger.sources.filesystem import Location
 from sunledger.sources.keyed_text import partition_by_year, write_keyed_text
-from sunledger.sources.store import chunk_limit_bytes, write_chunks
 from sunledger.sources.tables import write_table
 from sunledger.workspace import checkpointed
 
@@ -77,12 +78,15 @@ def best_station_by_year(
     return BestStations(winners, counters)
 
 
-def export_chunks(files: DataFrame, path: str, chunk_mb: int) -> None:
-    """Copy stored files, in the order of their ids, into the folders ``chunk-N`` of about ``chunk_mb`` each."""
-    limit = chunk_limit_bytes(chunk_mb)
-    sizes = files.selectExpr("file_id", "coalesce(octet_length(content), 0) AS n_bytes")
-    placed = files.join(assign_chunks(sizes, "file_id", limit), "file_id")
-    write_chunks(placed if limit is None else placed.repartition("chunk"), path)
+def export_chunks(files: DataFrame, path: str, chunk_mb: float, store_format: str = "parquet") -> None:
+    """Copy stored records, oldest first, into chunks that each hold about ``chunk_mb`` before compression."""
+    spark = files.sparkSession
+    chunks.start_chunks(spark, path)
+    named = files.withColumn("record", record_id(files))
+    sizes = named.groupBy("record").agg(F.expr("coalesce(sum(octet_length(content)), 0) AS n_bytes"))
+    placed = deal_into_chunks(named, checkpointed(sizes), "record", chunks.chunk_limit_bytes(chunk_mb))
+    n_chunks = chunks.write_chunks(placed.withColumn("unit", F.col("chunk")), path, store_format)
+    chunks.finish_chunks(spark, path, store_format, n_chunks)
 
 
 def load_typed_readings(files: DataFrame, path: str) -> TypedLoad:

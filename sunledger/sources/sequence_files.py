@@ -1,14 +1,24 @@
-"""The keyed store as Hadoop SequenceFiles: a text key ``STATION_YEAR`` and the file's bytes.
+"""The keyed store as block-compressed Hadoop SequenceFiles: a text key ``STATION_YEAR`` and the file's bytes.
 
 Spark offers this format only for RDDs, so this is the one place where rows leave the DataFrame API.
 """
 
+import uuid
+import zlib
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_KEY_CLASS, _VALUE_CLASS = "org.apache.hadoop.io.Text", "org.apache.hadoop.io.BytesWritable"
+_CODEC_CLASS = "org.apache.hadoop.io.compress.DefaultCodec"
 
 _BLOCK_COMPRESSION = {
     "mapreduce.output.fileoutputformat.compress": "true",
     "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
-    "mapreduce.output.fileoutputformat.compress.codec": "org.apache.hadoop.io.compress.DefaultCodec",
+    "mapreduce.output.fileoutputformat.compress.codec": _CODEC_CLASS,
 }
 
 
@@ -18,17 +28,58 @@ def write_sequence_files(files: DataFrame, path: str) -> None:
     pairs.rdd.map(tuple).saveAsNewAPIHadoopFile(
         path,
         "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
-        keyClass="org.apache.hadoop.io.Text",
-        valueClass="org.apache.hadoop.io.BytesWritable",
+        keyClass=_KEY_CLASS,
+        valueClass=_VALUE_CLASS,
         conf=_BLOCK_COMPRESSION,
     )
 
 
-def read_sequence_files(spark: SparkSession, path: str) -> DataFrame:
-    """``station``, ``year`` and ``content`` from one SequenceFile or a folder of them."""
-    pairs = spark.createDataFrame(spark.sparkContext.sequenceFile(path), "key string, content binary")
-    return pairs.selectExpr(
+def _count(number: int) -> bytes:
+    """Hadoop's variable-length form of a number that is not negative."""
+    width = (number.bit_length() + 7) // 8
+    return bytes([number]) if number < 128 else bytes([144 - width]) + number.to_bytes(width)
+
+
+def _sized(data: bytes) -> bytes:
+    return _count(len(data)) + data
+
+
+def write_sequence_blocks(blocks: Iterable[pa.Table], sink: pa.NativeFile) -> None:
+    """Write one file from inside a task, for callers that must choose its name and know its size beforehand."""
+    sync = uuid.uuid4().bytes
+    key_class, value_class, codec = (_sized(name.encode()) for name in (_KEY_CLASS, _VALUE_CLASS, _CODEC_CLASS))
+    sink.write(b"SEQ\x06" + key_class + value_class + b"\x01\x01" + codec + bytes(4) + sync)
+    for block in blocks:
+        records = block.select(["station", "year", "content"]).to_pylist()
+        keys = [_sized(f"{record['station']}_{record['year']}".encode()) for record in records]
+        values = [len(content := record["content"] or b"").to_bytes(4) + content for record in records]
+        sink.write(b"\xff" * 4 + sync + _count(len(records)))
+        for items in (keys, values):
+            for buffer in (b"".join(_count(len(item)) for item in items), b"".join(items)):
+                sink.write(_sized(zlib.compress(buffer)))
+
+
+def _as_files(spark: SparkSession, pairs: RDD) -> DataFrame:
+    return spark.createDataFrame(pairs, "key string, content binary").selectExpr(
+        "monotonically_increasing_id() AS file_id",
         "bigint(substring_index(key, '_', 1)) AS station",
         "int(substring_index(key, '_', -1)) AS year",
         "content",
     )
+
+
+def read_sequence_files(spark: SparkSession, path: str) -> DataFrame:
+    """The records of one SequenceFile or a folder of them. ``file_id`` rises in the order of reading."""
+    return _as_files(spark, spark.sparkContext.sequenceFile(path))
+
+
+def read_numbered_sequence_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The records of several SequenceFiles, one task each, with the position of their file as ``file_no``."""
+    pairs = spark.sparkContext.newAPIHadoopFile(
+        ",".join(paths),
+        "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat",
+        _KEY_CLASS,
+        _VALUE_CLASS,
+        conf={"mapreduce.input.fileinputformat.split.minsize": str(2**62)},
+    )
+    return _as_files(spark, pairs).withColumn("file_no", F.spark_partition_id())

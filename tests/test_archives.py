@@ -6,16 +6,31 @@ import tarfile
 
 import pytest
 
-from sunledger.operators import archives
+from sunledger.operators import archives, chunking
 from sunledger.plans.ingest import check_landing
 from sunledger.sources import tarballs
 from sunledger.sources.landing import read_landed_files
 from tests.builders import frame, landed, tar, tar_gz
-from tests.compare import read_list, rows
+from tests.compare import plan, read_list, rows
 
 ENTRIES = (("1_2005.csv", b"a" * 700), ("2_2005.csv", random.Random(1).randbytes(3000)))
 WHOLE = tar_gz(*ENTRIES)
+
+
+def patched(packed: bytes, header: int, changes: dict[int, bytes]) -> bytes:
+    """A tar with bytes of one header changed, and that header's checksum made right again."""
+    block = bytearray(packed[header : header + 512])
+    for offset, value in (changes | {148: b" " * 8}).items():
+        block[offset : offset + len(value)] = value
+    block[148:155] = b"%06o\0" % sum(block[:512])
+    return packed[:header] + block[:512] + packed[header + 512 :]
+
+
+HUGE = b"\x80" + (2**60).to_bytes(11)
 DAMAGED = {
+    "cut sparse header": gzip.compress(patched(tar(*ENTRIES), 0, {156: b"S", 482: b"\x01"})[:600]),
+    "long name of false size": gzip.compress(patched(tar(*ENTRIES), 0, {156: b"L", 124: HUGE})),
+    "sparse entry of false size": gzip.compress(patched(tar(*ENTRIES), 0, {156: b"S", 483: HUGE})),
     "error page": b"<html>503</html>",
     "cut stream": WHOLE[:-300],
     "cut trailer": WHOLE[:-2],
@@ -36,6 +51,28 @@ def test_a_damaged_archive_gives_no_entry(damage, with_content):
     assert tarballs.read_archive(DAMAGED[damage], with_content) == ("corrupt", ())
 
 
+@pytest.mark.parametrize("tar_format", [tarfile.GNU_FORMAT, tarfile.PAX_FORMAT])
+def test_no_change_to_a_header_makes_reading_fail(tar_format):
+    draw, sound = random.Random(3), tar(("é" * 80 + "/1_2005.csv", b"x" * 600), *ENTRIES, tar_format=tar_format)
+    values = [HUGE, b"\xff" * 12, b"\xff" * 10 + b"\xfc\0", b"7" * 11, b"\x01", b"-1", bytes(12)]
+    for _ in range(2000):
+        changes = {156: bytes([draw.choice(b"05LKSxg")])}
+        changes |= {draw.choice([0, 124, 386, 398, 482, 483, draw.randrange(500)]): draw.choice(values) for _ in "ab"}
+        header, end = draw.choice([0, 512, 1024, 2560]), draw.choice([None, draw.randrange(5000)])
+        mutated = patched(sound, header, changes)[:end]
+        statuses = {tarballs.read_archive(gzip.compress(mutated, 1), with_content)[0] for with_content in (True, False)}
+        assert len(statuses) == 1
+
+
+def test_a_real_lack_of_memory_is_not_taken_for_damage(monkeypatch):
+    def exhausted(*_):
+        raise MemoryError
+
+    monkeypatch.setattr(gzip.GzipFile, "read", exhausted)
+    with pytest.raises(MemoryError):
+        tarballs.read_archive(WHOLE, True)
+
+
 @pytest.mark.parametrize("tar_format", [tarfile.USTAR_FORMAT, tarfile.GNU_FORMAT, tarfile.PAX_FORMAT])
 def test_long_name_headers_are_no_entries(tar_format):
     name = "déjà/" * 20 + "1_2005.csv"
@@ -91,26 +128,29 @@ def test_landing_check_lists_what_to_fetch_again(spark, tmp_path):
     assert read_list(tmp_path / "again", "file_name") == ["3.tar.gz", "9.tar.gz"]
 
 
-def test_a_landing_folder_is_not_read_recursively_and_shows_empty_files(spark, tmp_path):
-    (tmp_path / "year=2005").mkdir()
-    contents = {"1 a+b%20.tar.gz": b"one", "2.tar.gz": b"", "year=2005/3.tar.gz": b"below"}
-    for name, body in contents.items():
+def test_a_landing_folder_is_not_read_recursively_and_shows_every_file(spark, tmp_path):
+    contents = {".3.tar.gz": b"dot", "1 a+b%20.tar.gz": b"one", "2.tar.gz": b"", "4.md5": b"sum", "_5.tar.gz": b"bar"}
+    below = {"folder.tar.gz/6.tar.gz": b"inside", "year=2005/3.tar.gz": b"below"}
+    for name, body in (contents | below).items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(body)
     columns = ("file_name", "size_bytes", "content")
-    expected = [(name, len(body), body) for name, body in contents.items()]
-    assert rows(read_landed_files(spark, str(tmp_path)), *columns) == expected[:2]
+    expected = [(name, len(body), body) for name, body in (contents | below).items()]
+    assert rows(read_landed_files(spark, str(tmp_path)), *columns) == expected[: len(contents)]
     assert rows(read_landed_files(spark, str(tmp_path), subfolders=True), *columns) == expected
+    assert "content" not in plan(read_landed_files(spark, str(tmp_path)).drop("content"))
 
 
-def test_chunks_keep_their_laws(spark, as_on_a_cluster):
+def test_chunks_keep_their_laws(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(chunking, "CHUNKS_PER_SECTION", 3)
     draw, limit = random.Random(5), 100
-    sizes = {f"{number:04}": draw.choice([1, 30, 60, 100, 450]) for number in range(500)}
+    sizes = {f"{number:04}": draw.choice([0, 1, 30, 60, 100, 450]) for number in range(500)}
     table = frame(spark, "archive string, n_bytes bigint", sizes.items())
-    placed = rows(archives.assign_chunks(table, "archive", limit))
+    placed = rows(chunking.assign_chunks(table, "archive", limit))
 
     chunks = [chunk for _, chunk in placed]
     assert [name for name, _ in placed] == list(sizes)
     assert chunks == sorted(chunks) and set(chunks) == set(range(chunks[-1] + 1))
-    assert len(set(chunks)) <= 1 + sum(sizes.values()) / limit
     for number in set(chunks):
-        assert sum([sizes[name] for name, chunk in placed if chunk == number][:-1]) < limit
+        inside = [sizes[name] for name, chunk in placed if chunk == number]
+        assert sum(inside[:-1]) < 1.5 * limit and (sum(inside) >= limit / 2 or number == chunks[-1])

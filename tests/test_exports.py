@@ -2,11 +2,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from sunledger.plans import exports
+from sunledger.queries import store
+from sunledger.sources.chunks import read_chunks
 from sunledger.sources.keyed_text import read_keyed_text
 from sunledger.sources.sequence_files import read_sequence_files, write_sequence_files
-from sunledger.sources.store import read_chunks
 from tests.builders import HEADER, content, day, files, line
-from tests.compare import rows
+from tests.compare import assert_same_table, rows, run_sql
 
 
 def test_flat_export_keeps_lines_as_they_are(spark, tmp_path):
@@ -43,7 +44,8 @@ def test_sequence_files_are_block_compressed_and_keep_any_bytes(spark, tmp_path)
 
     expected = [(number, year, body or b"") for number, year, body in records]
     (part,) = folder.glob("part-*")
-    assert rows(read_sequence_files(spark, str(folder))) == rows(read_sequence_files(spark, str(part))) == expected
+    for path in (folder, part):
+        assert rows(read_sequence_files(spark, str(path))) == [(n, *record) for n, record in enumerate(expected)]
     # In the header, the flags "compressed" and "by blocks" follow the name of the value class.
     assert b"org.apache.hadoop.io.BytesWritable\x01\x01" in part.read_bytes()
 
@@ -53,3 +55,11 @@ def test_stored_files_are_chunked_in_id_order(spark, tmp_path):
     exports.export_chunks(files(spark, *[(1, 2005, half)] * 3, (1, 2005, None)), str(tmp_path / "chunks"), 1)
     chunks = read_chunks(spark, str(tmp_path / "chunks"))
     assert rows(chunks, "file_id", "chunk") == [(1, 0), (2, 0), (3, 1), (4, 1)]
+
+
+def test_the_sample_store_is_copied_whole_into_several_chunks(spark, data_dir):
+    placed = store.write_chunked(spark, data_dir).toArrow().sort_by("file_id")
+    assert_same_table(placed.drop_columns(["chunk", "file_id"]), run_sql(data_dir, store.RECORD_FINGERPRINTS_SQL))
+    chunks = placed.to_pandas()
+    assert chunks["chunk"].iloc[0] == 0 and set(chunks["chunk"].diff().dropna()) == {0, 1}
+    assert all(sizes.iloc[:-1].sum() < 2**19 for _, sizes in chunks.groupby("chunk")["n_bytes"])

@@ -1,13 +1,17 @@
 """Jobs that fill the keyed store. The corrupt archive is cut short on purpose."""
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
 from sunledger.errors import DataError
 from sunledger.plans import chain, ingest
 from sunledger.plans.winter_totals import WinterTotals
+from sunledger.sources import chunks
 from sunledger.sources.batch_table import BatchTable
-from sunledger.sources.store import KeyedStore, chunk_limit_bytes, read_chunks, read_station_years
+from sunledger.sources.chunks import chunk_limit_bytes, read_chunks
+from sunledger.sources.store import KeyedStore, read_station_years
 from tests.builders import content, files, landed, line, metadata, metadata_line, station, stations, tar_gz
 from tests.compare import read_list, rows
 
@@ -52,7 +56,7 @@ def test_ingest_keeps_repeats_and_quarantines_by_name(spark, store):
 
 def test_row_groups_stay_small_however_well_the_files_compress(spark, store, tmp_path):
     ingest.ingest(landed(spark, {"1.tar.gz": tar_gz(*[("1_2005.csv", b"0" * 2**20)] * 100)}), store)
-    (part,) = tmp_path.glob("store/rows/*/kind=record/*.parquet")
+    (part,) = tmp_path.glob("store/rows/*/kind=record/*/*.parquet")
     layout = pq.read_metadata(part)
     assert layout.num_rows == 100
     assert max(layout.row_group(n).total_byte_size for n in range(layout.num_row_groups)) < 40 * 2**20
@@ -115,17 +119,33 @@ def test_chunk_size_option():
     assert [chunk_limit_bytes(mb) for mb in (-1, 0, 1, 1024, 5000)] == [None, None, 2**20, 2**30, 2**30]
 
 
-@pytest.mark.parametrize(("chunk_mb", "expected"), [(1, [0, 0, 1, 2]), (0, [0, 0, 0, 0])])
-def test_chunked_ingest(spark, tmp_path, chunk_mb, expected):
-    sizes = [2**19, 2**22, 2**19, 1]
-    contents = {f"{n}.tar.gz": tar_gz((f"{n}_2005.csv", b"x" * size)) for n, size in enumerate(sizes)}
-    path = tmp_path / "chunks"
-    ingest.ingest_chunked(landed(spark, contents | {"1a.tar.gz": CORRUPT, "1b.tar.gz": tar_gz()}), str(path), chunk_mb)
+@pytest.mark.parametrize("store_format", ["parquet", "sequence"])
+@pytest.mark.parametrize(("chunk_mb", "expected"), [(1, [0, 0, 1, 1]), (0, [0, 0, 0, 0])])
+def test_chunked_ingest(spark, tmp_path, chunk_mb, expected, store_format):
+    # The limit counts bytes as written, so the third and largest file does not fill a chunk.
+    bodies = [random.Random(0).randbytes(2**19), random.Random(1).randbytes(2**21), b"x" * 2**22, b"y"]
+    contents = {f"{n}.tar.gz": tar_gz((f"{n}_2005.csv", body)) for n, body in enumerate(bodies)}
+    path, delivery = tmp_path / "chunks", landed(spark, contents | {"1a.tar.gz": CORRUPT, "1b.tar.gz": tar_gz()})
+    ingest.ingest_chunked(delivery, str(path), chunk_mb, store_format=store_format)
 
-    assert rows(read_chunks(spark, str(path)), "archive", "chunk") == list(zip(contents, expected))
+    assert rows(read_chunks(spark, str(path)), "station", "chunk") == list(enumerate(expected))
     assert {folder.name for folder in path.glob("chunk*")} == {f"chunk-{number}" for number in expected}
-    assert read_station_years(spark, str(path)).count() == 4
-    assert read_list(path / "_quarantine", "archive") == ["1a.tar.gz"]
+    assert rows(read_station_years(spark, str(path)), "station", "content") == list(enumerate(bodies))
+    assert [read_list(folder, "archive") for folder in path.glob("_quarantine/*")] == [["1a.tar.gz"]]
+
+
+def test_unfinished_chunks_are_not_read_and_a_restart_replaces_them(spark, tmp_path, monkeypatch):
+    path, delivery = str(tmp_path / "chunks"), landed(spark, {"1.tar.gz": FIRST, "2.tar.gz": SECOND})
+    with monkeypatch.context() as patch:
+        patch.setattr(chunks, "finish_chunks", lambda *_: None)
+        ingest.ingest_chunked(delivery, path, 1e-6)
+    with pytest.raises(DataError, match="unfinished"):
+        read_station_years(spark, path)
+
+    ingest.ingest_chunked(delivery, path, 1)
+    assert rows(read_station_years(spark, path), "content") == [(b"a",), (b"b",), (b"\xff",)]
+    with pytest.raises(FileExistsError):
+        ingest.ingest_chunked(delivery, path, 1)
 
 
 def winter(value: float) -> bytes:
@@ -159,7 +179,8 @@ def test_the_chain_redoes_only_its_unfinished_stage(spark, tmp_path, monkeypatch
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(chain, "flatten_by_year", flatten_and_stop)
         chain.archives_to_winners(*inputs, str(tmp_path))
-    assert (tmp_path / "store").exists() and not (tmp_path / "flat").exists()
+    assert [bool(chain.finished_stage(spark, str(tmp_path), name)) for name in chain.STAGES] == [True, False, False]
+    assert list(tmp_path.glob("flat/*/part-*"))
 
     monkeypatch.setattr(chain, "ingest", lambda *_: pytest.fail("the finished ingest ran again"))
     assert rows(chain.archives_to_winners(*inputs, str(tmp_path))) == [(2005, 2, 2, 6.0), (2006, 1, None, None)]
