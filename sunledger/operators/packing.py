@@ -1,34 +1,88 @@
-"""From the live feed back to observation files, so that the jobs on the store can take in recent years."""
+"""Writing observation files: from the live feed, and from the lines of stored files."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.operators.feed import latest_rows
-from sunledger.operators.lines import HEADER_PREFIX
+from sunledger.functions.records import origin_columns, record_id
+from sunledger.operators.feed import has_valid_hour, latest_rows
+from sunledger.operators.lines import HEADER_PREFIX, data_lines, parse_dates, parse_hours
+from sunledger.operators.lookup import attach
 from sunledger.schemas import MEASURE_FIELDS
 
 HEADER = ",".join([HEADER_PREFIX, "HH:MM (LST)", *MEASURE_FIELDS])
 
+_KEY = ("station", "year")
+
 
 def _observation_line() -> Column:
     measures = ", ".join(f"coalesce(string({name}), '')" for name in MEASURE_FIELDS)
     return F.expr(f"concat_ws(',', string(obs_date), obs_hour || ':00', {measures})")
 
 
+def _file_of(*order: str, header: bool) -> Column:
+    """An aggregate: the group's ``line`` values in order, each ended by a line feed, as ``content``."""
+    lines = F.expr(f"sort_array(collect_list(struct({', '.join(order)}, line))).line")
+    return F.concat_ws("\n", F.lit(HEADER if header else None), lines, F.lit("")).cast("binary").alias("content")
+
+
 def pack_station_years(feed: DataFrame) -> DataFrame:
     """One observation file per station and calendar year, with its holding readings in the order of time.
 
     Null becomes an empty field, so a typed load gives the same values back. The ``file_id`` is the highest
-    ``reading_id`` inside, which makes a file with later corrections the newer one. Settling comes first, so no
-    file has more than the 8784 lines of a leap year.
+    ``reading_id`` inside and ``landed_at`` the last arrival, which makes a file with later corrections the newer
+    one. Settling comes first, so no file has more than the 8784 lines of a leap year.
     """
-    lines = latest_rows(feed).select(
-        "station",
-        F.year("obs_date").alias("year"),
-        "reading_id",
-        F.struct("obs_date", "obs_hour", _observation_line().alias("text")).alias("line"),
-    )
-    text = rf"concat_ws('\n', '{HEADER}', sort_array(collect_list(line)).text, '')"
+    lines = latest_rows(feed).withColumns({"year": F.year("obs_date"), "line": _observation_line()})
     # Lists do not shrink by being gathered early, so the lines are shuffled as they are.
-    years = lines.repartition("station", "year").groupBy("station", "year")
-    return years.agg(F.expr("max(reading_id) AS file_id"), F.expr(f"binary({text}) AS content"))
+    return lines.repartition(*_KEY).groupBy(*_KEY).agg(
+        F.expr("max(reading_id) AS file_id"),
+        F.expr("max(received_at) AS landed_at"),
+        _file_of("obs_date", "obs_hour", header=True),
+    )
+
+
+def timed_lines(files: DataFrame) -> DataFrame:
+    """The data lines with their ``obs_date`` and ``obs_hour``, each null where it cannot be read."""
+    return parse_hours(parse_dates(data_lines(files)))
+
+
+def without_feed_hours(files: DataFrame, feed: DataFrame) -> DataFrame:
+    """The stored files of the feed's station-years, less the lines for the hours that the feed has.
+
+    A file that loses no line keeps its bytes, and one that loses all its data lines is left out.
+    """
+    sent = feed.where(has_valid_hour()).withColumn("year", F.year("obs_date"))
+    key, day = F.struct(*_KEY).alias("key"), F.struct(*_KEY, "obs_date").alias("day")
+    named = files.select("*", key, record_id(files).alias("record"))
+    concerned = attach(named, sent.select(key).distinct(), "key", "left_semi", spread_by="record").drop("key")
+
+    days = sent.groupBy(day).agg(F.expr("bit_or(shiftleft(1, obs_hour)) AS sent_hours"))
+    lines = attach(timed_lines(concerned).select("*", day), days, "day", "left", spread_by="record")
+    trimmed = (
+        lines.withColumn("line", F.expr("IF(getbit(sent_hours, obs_hour) = 1, NULL, line)"))
+        .groupBy(*_KEY, "record")
+        .agg(_file_of("line_no", header=True), F.count("line").alias("n_left"), F.count("*").alias("n_lines"))
+        .where("n_left < n_lines")
+        .withColumnRenamed("content", "rest")
+    )
+    remaining = concerned.join(trimmed, [*_KEY, "record"], "left").where("NOT n_left <=> 0")
+    return remaining.selectExpr(*origin_columns(files), *_KEY, "coalesce(rest, content) AS content")
+
+
+def consolidate(files: DataFrame) -> DataFrame:
+    """One file per station and year that holds each hour once, in the order of time and without a header.
+
+    An hour's line is the last one in the newest file that has it. The new file takes over the origin of the
+    newest file that gave it a line. ``n_kept`` and ``n_superseded`` count the lines with a date and an hour.
+    """
+    lines = timed_lines(files).where(has_valid_hour())
+    hours = lines.groupBy(*_KEY, "obs_date", "obs_hour").agg(
+        F.max(F.struct(record_id(files).alias("record"), "line_no", "line")).alias("newest"), F.count("*").alias("n")
+    )
+    years = hours.select("*", "newest.*").repartition(*_KEY).groupBy(*_KEY).agg(
+        F.max("record").alias("record"),
+        _file_of("obs_date", "obs_hour", header=False),
+        F.expr("count(*) AS n_kept"),
+        F.expr("sum(n - 1) AS n_superseded"),
+    )
+    return years.select("record.*", *_KEY, "content", "n_kept", "n_superseded")

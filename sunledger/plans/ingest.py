@@ -5,26 +5,32 @@ have been downloaded anew.
 """
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.errors import DataError
 from sunledger.operators.archives import (
-    assign_chunks,
     integrity,
     is_archive,
     new_archives,
+    not_handled,
     select_archives,
     unpack_station_years,
 )
+from sunledger.operators.chunking import deal_into_chunks
+from sunledger.operators.feed import has_valid_hour
+from sunledger.operators.lines import line_place
+from sunledger.operators.lookup import attach
 from sunledger.operators.ordering import top_rows
-from sunledger.operators.packing import pack_station_years
+from sunledger.operators.packing import consolidate, pack_station_years, timed_lines, without_feed_hours
+from sunledger.sources import chunks
 from sunledger.sources.batch_table import Mode
 from sunledger.sources.filesystem import Location
-from sunledger.sources.store import KeyedStore, chunk_limit_bytes, write_chunks
-from sunledger.sources.tables import write_sorted_list
-from sunledger.workspace import checkpointed
+from sunledger.sources.store import KeyedStore
+from sunledger.sources.tables import write_sorted_list, write_table
+from sunledger.workspace import checkpointed, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -35,10 +41,14 @@ def _fail_on_corrupt(statuses: DataFrame) -> None:
         raise DataError(f"archive {first} is corrupt ({n_corrupt} corrupt in all)")
 
 
+def _handled(store: KeyedStore) -> DataFrame:
+    return store.receipts().withColumn("is_final", F.expr("outcome = 'ingested'"))
+
+
 def stage_ingest(landed: DataFrame, store: KeyedStore, run: int | None = None) -> int | None:
     """Unpack the archives that the store has not handled into an uncommitted batch; none if there are none."""
-    if store.table.commits():
-        archives = new_archives(landed, store.receipts().withColumn("is_final", F.expr("outcome = 'ingested'")))
+    if store.table.version():
+        archives = new_archives(landed, _handled(store))
     else:
         archives = None if landed.where(is_archive()).isEmpty() else select_archives(landed)
     if archives is None:
@@ -61,6 +71,22 @@ def ingest(landed: DataFrame, store: KeyedStore, strict: bool = False, run: int
     store.table.commit(batch, Mode.APPEND)
 
 
+def ingest_arrivals(landed: DataFrame, store: KeyedStore) -> None:
+    """Like ``ingest``, for files that are probably all new and are read exactly once, such as a stream's batch.
+
+    Everything is unpacked first. Only if the store turns out to know some archives is the rest written again.
+    """
+    table = store.table
+    batch = store.stage(unpack_station_years(select_archives(landed)))
+    staged = table.read_staged(batch)
+    receipts = staged.where("kind != 'record'")
+    new = not_handled(receipts, _handled(store)).select("archive")
+    if n_new := new.count():
+        if n_new < receipts.count():
+            batch = table.stage(attach(staged, new, "archive", "left_semi", spread_by="entry_no"))
+        table.commit(batch, Mode.APPEND)
+
+
 def upsert_archives(landed: DataFrame, store: KeyedStore) -> None:
     """Merge archives so that the newest entry of a station and year replaces all its stored records.
 
@@ -79,44 +105,69 @@ def upsert_archives(landed: DataFrame, store: KeyedStore) -> None:
     winners = top_rows(offered.unionByName(stored), key, [F.desc(name) for name in version]).where("is_new")
     wanted = winners.groupBy("archive").agg(F.collect_set("entry_no").alias("wanted"))
 
-    records = unpack_station_years(archives.join(wanted, "archive")).where("array_contains(wanted, entry_no)")
+    chosen = attach(archives, checkpointed(wanted), "archive", "inner", spread_by="archive")
+    records = unpack_station_years(chosen).where("array_contains(wanted, entry_no)")
     receipts = listing.where("entry_no IS NULL")
     store.table.commit(store.stage(records.drop("wanted").unionByName(receipts)), Mode.UPSERT)
 
 
 def store_feed(feed: DataFrame, store: KeyedStore) -> None:
-    """Pack the feed into station-year files that replace the stored ones, so ``feed`` must hold whole years."""
-    store.replace_files(pack_station_years(feed))
+    """Add any stretch of the feed to the store, as one file per station and year.
+
+    The feed's hours take the place of the stored lines for the same hours. All other lines stay in their files.
+    """
+    kept = without_feed_hours(store.records(), feed)
+    store.replace_files(kept.unionByName(pack_station_years(feed), allowMissingColumns=True))
 
 
-def ingest_chunked(landed: DataFrame, path: str, chunk_mb: int, strict: bool = False) -> None:
-    """Ingest archives into the folders ``chunk-N`` of a new store, each of about ``chunk_mb`` unpacked.
+def consolidate_store(files: DataFrame, path: str) -> DataFrame:
+    """Write a new store with one time-ordered file per station and year, and report what became of the lines.
 
-    Archives stay whole and in name order. A first pass measures them, so that they can be sent to their
-    chunk's task while still compressed. Empty and corrupt ones are listed under ``_quarantine``.
+    Data lines without a date or an hour go under ``_quarantine``. A key without any other line gets no file.
+    """
+    spark, key = files.sparkSession, ["station", "year"]
+    Location(spark, path).require_absent()
+    store = KeyedStore(spark, path)
+    untimed = timed_lines(files).where(~has_valid_hour()).select(*line_place(files), "line")
+    quarantined = write_table(untimed, f"{path}/_quarantine").groupBy(*key).agg(F.count("*").alias("n_quarantined"))
+    with temporary_tables(spark) as keep:
+        merged = keep(consolidate(files))
+        store.add_files(merged)
+        fates = checkpointed(merged.select(*key, "n_kept", "n_superseded"))
+    report = files.groupBy(*key).agg(F.count("*").alias("n_files"))
+    for figures in (fates, quarantined, store.records().select(*key, F.sha2("content", 256).alias("sha256"))):
+        report = report.join(figures, key, "left")
+    return report.fillna(0)
+
+
+def ingest_chunked(
+    landed: DataFrame, path: str, chunk_mb: float, strict: bool = False, store_format: str = "parquet"
+) -> None:
+    """Ingest archives into the chunks of a new store, each of about ``chunk_mb`` as written.
+
+    Archives stay whole and in name order. A first pass measures them, so that they can be sent to their chunk's
+    task while still packed. Empty and corrupt ones are listed under ``_quarantine``. After a stop, run it again.
     """
-    Location(landed.sparkSession, path).require_absent()
-    archives = select_archives(landed)
-    sizes = checkpointed(
-        unpack_station_years(archives, with_content=False)
-        .groupBy("archive", "status")
-        .agg(F.sum("n_bytes").alias("n_bytes"))
-    )
-    if sizes.isEmpty():
+    spark, archives = landed.sparkSession, select_archives(landed)
+    if archives.isEmpty():
         log.info("no archive to ingest")
         return
+
+    def records(packed: DataFrame) -> DataFrame:
+        return unpack_station_years(packed).where("entry_no IS NOT NULL").withColumn("unit", F.col("archive"))
+
+    sizes = checkpointed(chunks.written_sizes(records(archives), store_format).withColumnRenamed("unit", "archive"))
+    barren = attach(archives, sizes, "archive", "left_anti", spread_by="archive")
+    unsound = unpack_station_years(barren, with_content=False).where("status != 'intact'")
+    unsound = checkpointed(unsound.select("archive", "status"))
     if strict:
-        _fail_on_corrupt(sizes)
-
-    limit = chunk_limit_bytes(chunk_mb)
-    placed = archives.join(assign_chunks(sizes.where("n_bytes > 0"), "archive", limit), "archive")
-    if limit is not None:
-        # Spark would merge partitions by their compressed size, so their number is given.
-        tasks = max(archives.rdd.getNumPartitions(), 1)
-        placed = placed.repartitionById(tasks, F.pmod("chunk", tasks))
-    records = unpack_station_years(placed).where("entry_no IS NOT NULL")
-    write_chunks(records.select("station", "year", "content", "archive", "entry_no", "chunk"), path)
-    write_sorted_list(sizes.where("status != 'intact'").drop("n_bytes"), f"{path}/_quarantine", "archive")
+        _fail_on_corrupt(unsound)
+
+    chunks.start_chunks(spark, path)
+    placed = deal_into_chunks(archives, sizes, "archive", chunks.chunk_limit_bytes(chunk_mb))
+    n_chunks = chunks.write_chunks(records(placed), path, store_format)
+    write_sorted_list(unsound, f"{path}/_quarantine/attempt-{uuid.uuid4().hex}", "archive")
+    chunks.finish_chunks(spark, path, store_format, n_chunks)
 
 
 def check_landing(landed: DataFrame, refetch_path: str) -> DataFrame:

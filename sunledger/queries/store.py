@@ -1,15 +1,17 @@
 """Queries that export, convert and audit the keyed store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunledger.operators import lines, stations, store_audit
 from sunledger.plans import exports, ingest
 from sunledger.queries.sql_views import CONTIGUOUS, IN_WINTER, LINES, PARSED, SETTLED, typed, usable
 from sunledger.schemas import MEASURE_FIELDS
 from sunledger.sources import store
+from sunledger.sources.chunks import read_chunks
 from sunledger.sources.keyed_text import read_keyed_text
 from sunledger.sources.sequence_files import read_sequence_files, write_sequence_files
-from sunledger.sources.tables import read_table, spread, table_path, write_table
+from sunledger.sources.tables import read_table, table_path, write_table
 from sunledger.workspace import scratch_folder
 
 
@@ -28,7 +30,7 @@ def flatten_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     readable or not. Nothing is sorted or shuffled.
     """
     output = scratch_folder(spark, "flat")
-    exports.flatten_by_year(spread(_files(spark, data_dir)), output)
+    exports.flatten_by_year(_files(spark, data_dir), output)
     return read_keyed_text(spark, output).select("year", "value")
 
 
@@ -41,7 +43,7 @@ def typed_readings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per data line with a date; the others are quarantined. A field that is missing or unreadable becomes
     null, while markers such as -9900 stay.
     """
-    return exports.load_typed_readings(spread(_files(spark, data_dir)), scratch_folder(spark, "typed")).readings
+    return exports.load_typed_readings(_files(spark, data_dir), scratch_folder(spark, "typed")).readings
 
 
 _MEASURE_VALUES = ", ".join(
@@ -60,7 +62,7 @@ def sequence_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per record that comes back, with size and checksum. Null content returns as zero bytes.
     """
     path = scratch_folder(spark, "sequence")
-    write_sequence_files(spread(_files(spark, data_dir)), path)
+    write_sequence_files(_files(spark, data_dir), path)
     return _fingerprints(read_sequence_files(spark, path))
 
 
@@ -81,25 +83,51 @@ def write_station_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fingerprints(store.read_station_years(spark, path))
 
 
-def write_chunked(spark: SparkSession, data_dir: str, chunk_mb: int = 8) -> DataFrame:
-    """Copy the stored files into numbered chunks, and list the records that are read back."""
-    path = scratch_folder(spark, "chunks")
-    exports.export_chunks(_files(spark, data_dir), path, chunk_mb)
-    return _fingerprints(store.read_station_years(spark, path))
-
-
 RECORD_FINGERPRINTS_SQL = """
 SELECT station, year, octet_length(content) AS n_bytes, sha256(content) AS sha256 FROM station_files"""
 
 
+def write_chunked(spark: SparkSession, data_dir: str, chunk_mb: float = 0.5) -> DataFrame:
+    """Copy the stored files, oldest first, into numbered chunks, and list the records with their chunk."""
+    path = scratch_folder(spark, "chunks")
+    exports.export_chunks(_files(spark, data_dir), path, chunk_mb)
+    return read_chunks(spark, path).select("chunk", "file_id", "station", "year", *store_audit.fingerprint())
+
+
 def pack_feed_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the settled feed as station-year files, so that the jobs on the store can take in recent years.
+    """Add the settled feed to a copy of the store, so that the jobs on the store can take in recent years.
 
-    One row per record of the new store, with size and checksum.
+    The feed's hours replace the stored ones, and all other stored lines stay. One row per record of the store
+    afterwards, with size and checksum.
     """
     packed = store.KeyedStore(spark, scratch_folder(spark, "store"))
+    packed.add_files(_files(spark, data_dir))
     ingest.store_feed(read_table(spark, data_dir, "hourly_readings"), packed)
-    return packed.records().select("file_id", "station", "year", *store_audit.fingerprint())
+    from_feed = F.expr("landed_at IS NOT NULL AS from_feed")
+    return packed.records().select("file_id", "station", "year", from_feed, *store_audit.fingerprint())
+
+
+def consolidate_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge partial and resent files into one time-ordered file per station and year, so that no hour counts twice.
+
+    One row per station and year with its old files, its kept, superseded and quarantined lines, and the checksum
+    of the new file, which is null if no line was kept.
+    """
+    return ingest.consolidate_store(_files(spark, data_dir), scratch_folder(spark, "store"))
+
+
+CONSOLIDATE_STORE_SQL = f"""
+WITH {PARSED},
+fates AS (
+    SELECT *, CASE WHEN obs_date IS NULL OR obs_hour IS NULL THEN 'quarantined'
+                   WHEN row_number() OVER (PARTITION BY station, year, obs_date, obs_hour
+                                           ORDER BY file_id DESC, line_no DESC) = 1 THEN 'kept'
+                   ELSE 'superseded' END AS fate
+    FROM parsed)
+SELECT station, year, count(DISTINCT file_id) AS n_files, count(*) FILTER (fate = 'kept') AS n_kept,
+       count(*) FILTER (fate = 'superseded') AS n_superseded, count(*) FILTER (fate = 'quarantined') AS n_quarantined,
+       sha256(string_agg(line || chr(10), '' ORDER BY obs_date, obs_hour) FILTER (fate = 'kept')) AS sha256
+FROM station_files LEFT JOIN fates USING (file_id, station, year) GROUP BY ALL"""
 
 
 def ignored_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +153,7 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The reason is short, bad_number or bad_date. All stations and seasons are looked at.
     """
-    rejected = lines.rejected_lines(spread(_files(spark, data_dir)))
+    rejected = lines.rejected_lines(_files(spark, data_dir))
     return write_table(rejected, scratch_folder(spark, "rejected"))
 
 
@@ -139,7 +167,7 @@ def repeated_station_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per station and year with several files, also telling how many different contents they have.
     """
-    return store_audit.repeated_station_years(spread(_files(spark, data_dir)))
+    return store_audit.repeated_station_years(_files(spark, data_dir))
 
 
 REPEATED_STATION_YEARS_SQL = f"""
@@ -158,7 +186,7 @@ def station_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per station and stored year, also where it has no file: the distinct days and winter days, and the lines
     that are dated outside their file's year.
     """
-    return store_audit.coverage(spread(_files(spark, data_dir)), read_table(spark, data_dir, "stations"))
+    return store_audit.coverage(_files(spark, data_dir), read_table(spark, data_dir, "stations"))
 
 
 STATION_YEAR_COVERAGE_SQL = f"""
@@ -183,7 +211,7 @@ def store_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     year, as equal, different or on one side only. Two unusable values are equal.
     """
     feed = read_table(spark, data_dir, "hourly_readings")
-    return store_audit.reconcile(spread(_files(spark, data_dir)), feed)
+    return store_audit.reconcile(_files(spark, data_dir), feed)
 
 
 STORE_FEED_RECONCILIATION_SQL = f"""

@@ -1,10 +1,14 @@
+import pyarrow.parquet as pq
+
+from sunledger.operators.feed import HOUR_KEY, has_valid_hour
 from sunledger.operators.lines import data_lines, type_observations
-from sunledger.plans.ingest import store_feed
+from sunledger.operators.packing import HEADER, timed_lines
+from sunledger.plans.ingest import consolidate_store, store_feed
 from sunledger.queries.sql_views import SETTLED
 from sunledger.schemas import OBSERVATION_FIELDS
-from sunledger.sources.store import KeyedStore
+from sunledger.sources.store import KeyedStore, read_station_years
 from sunledger.sources.tables import read_table
-from tests.builders import feed, files, reading
+from tests.builders import content, feed, files, line, reading
 from tests.compare import assert_same_table, rows, run_sql
 
 
@@ -20,9 +24,34 @@ def test_packed_files_parse_back_to_the_settled_feed_in_order(spark, odd_dir, tm
     assert_same_table(parsed.toArrow(), run_sql(odd_dir, expected))
 
 
-def test_packing_again_replaces_only_its_own_station_years(spark, tmp_path):
-    store = KeyedStore(spark, str(tmp_path))
-    store.add_files(files(spark, (7, 2018, b"kept"), (7, 2019, b"replaced")))
+def test_packing_replaces_only_the_hours_that_the_feed_has(spark, tmp_path):
+    store, resent, kept = KeyedStore(spark, str(tmp_path)), line("2019-01-01", 5, "9:00"), line("2019-01-01", 6)
+    untouched = kept.encode() + b"\r\n"
+    bodies = [content(resent, kept, "no date"), content(resent), untouched, None]
+    store.add_files(files(spark, (7, 2018, content(resent)), *((7, 2019, body) for body in bodies)))
     for reading_id in (40, 41):
         store_feed(feed(spark, [reading(reading_id, 7, "2019-01-01", 9, year=1999)]), store)
-    assert rows(store.records(), "year", "file_id") == [(2018, 1), (2019, 41)]
+    *old, (packed_id, _) = rows(store.records(), "file_id", "content")
+    assert old == [(1, content(resent)), (2, content(HEADER, kept, "no date", "")), (4, untouched), (5, None)]
+    assert packed_id == 41
+
+
+def test_packing_the_sample_feed_loses_no_stored_hour(spark, data_dir, tmp_path):
+    store, sent = KeyedStore(spark, str(tmp_path)), read_table(spark, data_dir, "hourly_readings")
+    store.add_files(read_table(spark, data_dir, "station_files"))
+    before = timed_lines(store.records())
+    store_feed(sent, store)
+    after = timed_lines(store.records())
+    old, new, both = (set(rows(hours.where(has_valid_hour()), *HOUR_KEY)) for hours in (before, sent, after))
+    assert old - new and both == old | new
+
+
+def test_consolidating_again_changes_no_file(spark, odd_dir, tmp_path):
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    first = consolidate_store(read_table(spark, odd_dir, "station_files"), once)
+    second = consolidate_store(read_station_years(spark, once), twice)
+    assert rows(read_station_years(spark, twice)) == rows(read_station_years(spark, once))
+    assert set(rows(second, "n_files", "n_superseded", "n_quarantined")) == {(1, 0, 0)}
+    quarantined = pq.read_table(f"{once}/_quarantine")
+    assert {"file_id", "line_no", "line"} <= set(quarantined.column_names)
+    assert len(quarantined) == first.selectExpr("sum(n_quarantined)").first()[0] > 0
