@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.cli.arguments import (
     Commands,
+    add_chunk_size,
     add_command,
     add_store_format,
     add_strict,
@@ -39,12 +40,12 @@ def check_landing(spark: SparkSession, args: Namespace) -> None:
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Pack the station-year files of all new archives into the keyed store."""
     landed = read_landed_files(spark, args.landing)
-    if args.chunk_mb is None:
+    if args.chunk_mb is None and args.format == "parquet":
         store = KeyedStore(spark, args.store)
         ingest_jobs.ingest(landed, store, args.strict)
         print_counts(store.receipts(), "status")
     else:
-        ingest_jobs.ingest_chunked(landed, args.store, args.chunk_mb, args.strict)
+        ingest_jobs.ingest_chunked(landed, args.store, args.chunk_mb or 0, args.strict, args.format)
 
 
 def upsert(spark: SparkSession, args: Namespace) -> None:
@@ -53,10 +54,17 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
 
 
 def store_feed(spark: SparkSession, args: Namespace) -> None:
-    """Pack whole years of the live feed into the keyed store, replacing those station-years."""
+    """Add the live feed to the keyed store; its hours replace the stored ones, and all others stay."""
     ingest_jobs.store_feed(read_feed(spark, args), KeyedStore(spark, args.store))
 
 
+def consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Write a new store with one time-ordered file per station and year, in which each hour is held once."""
+    report = ingest_jobs.consolidate_store(_records(spark, args), args.output)
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in report.columns if name.startswith("n_"))
+    print_report(report.selectExpr(*sums).first().asDict())
+
+
 def flatten(spark: SparkSession, args: Namespace) -> None:
     """Unfold the store into text lines of year, a tab, the station and the observation line."""
     exports.flatten_by_year(_records(spark, args), args.output)
@@ -79,9 +87,10 @@ def best_station(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_all(spark: SparkSession, args: Namespace) -> None:
-    """Ingest, flatten and rank. A restart skips the stages that are finished."""
+    """Ingest, flatten and rank, and name the three outputs. A restart skips the stages that are finished."""
     metadata = read_metadata_lines(spark, args.metadata)
     chain.archives_to_winners(read_landed_files(spark, args.landing), metadata, args.folder)
+    print_report({name: chain.finished_stage(spark, args.folder, name) for name in chain.STAGES})
 
 
 def load_typed(spark: SparkSession, args: Namespace) -> None:
@@ -96,22 +105,27 @@ def quarantine_lines(spark: SparkSession, args: Namespace) -> None:
 
 def export_sequence(spark: SparkSession, args: Namespace) -> None:
     """Write the keyed store as block-compressed SequenceFiles."""
-    Location(spark, args.output).require_absent()
-    write_sequence_files(_records(spark, args), args.output)
+    if args.chunk_mb is None:
+        Location(spark, args.output).require_absent()
+        write_sequence_files(_records(spark, args), args.output)
+    else:
+        exports.export_chunks(_records(spark, args), args.output, args.chunk_mb, "sequence")
 
 
 def register(commands: Commands) -> None:
     add_command(commands, check_landing, "landing", "output")
     ingester = add_command(commands, ingest, "landing", "store")
-    ingester.add_argument(
-        "--chunk-mb", type=int, help="write a new store in chunks of this size, at most 1024; 0 is one chunk"
-    )
+    add_chunk_size(ingester)
+    add_store_format(ingester)
     add_strict(ingester, "a corrupt archive")
     add_command(commands, upsert, "landing", "store")
     add_command(commands, store_feed, "feed", "store")
 
-    for run in (flatten, load_typed, quarantine_lines, export_sequence):
+    for run in (flatten, load_typed, quarantine_lines, consolidate):
         add_store_format(add_command(commands, run, "store", "output"))
+    exporter = add_command(commands, export_sequence, "store", "output")
+    add_chunk_size(exporter)
+    add_store_format(exporter)
     ranker = add_command(commands, best_station, "store", "output", "metadata")
     ranker.add_argument(
         "--output-files", type=int, default=exports.DEFAULT_OUTPUT_FILES, help="a year goes to file year modulo this"

@@ -14,6 +14,7 @@ Handler = Callable[[SparkSession, argparse.Namespace], None]
 
 _PATHS = {
     "pages": "Parquet table of index pages",
+    "index": "address of an index page, or a table of index pages if it ends in .parquet",
     "landing": "landing folder, or a table of landed files if it ends in .parquet",
     "store": "keyed store",
     "metadata": "station metadata CSV, or a table of its lines if it ends in .parquet",
@@ -23,7 +24,7 @@ _PATHS = {
     "table": "folder of the table that the job keeps",
     "folder": "folder that holds the job's outputs",
     "output": "folder to write, which must not exist",
-    "data_dir": "folder with the six input tables",
+    "data_dir": "folder with the input tables",
 }
 
 
@@ -40,6 +41,10 @@ def add_store_format(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", choices=STORE_FORMATS, default="parquet", help="how the store is kept")
 
 
+def add_chunk_size(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--chunk-mb", type=float, help="write chunks of this size, at most 1024; 0 is one chunk")
+
+
 def add_strict(parser: argparse.ArgumentParser, fault: str) -> None:
     parser.add_argument("--strict", action="store_true", help=f"fail on {fault} instead of quarantining it")
 

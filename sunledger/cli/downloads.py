@@ -4,13 +4,12 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.cli.arguments import Commands, add_command, print_counts, print_report
+from sunledger.cli.arguments import Commands, add_chunk_size, add_command, print_counts, print_report
 from sunledger.operators.links import DATA_LINK_PATTERN
 from sunledger.plans import download
 from sunledger.schemas import INDEX_PAGES
 from sunledger.sources.filesystem import Location
 from sunledger.sources.landing import read_landed_files
-from sunledger.sources.tables import spread
 from sunledger.sources.web import Client
 
 
@@ -20,7 +19,7 @@ def _client(args: Namespace) -> Client:
 
 
 def _pages_and_files(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    pages = spread(spark.read.schema(INDEX_PAGES).parquet(args.pages))
+    pages = spark.read.schema(INDEX_PAGES).parquet(args.pages)
     return pages, read_landed_files(spark, args.landing, subfolders=True)
 
 
@@ -51,6 +50,22 @@ def transfer_report(spark: SparkSession, args: Namespace) -> None:
     print_report(report.first().asDict())
 
 
+def index_to_store(spark: SparkSession, args: Namespace) -> None:
+    """Download what an index links to, and pack all landed archives into chunks of SequenceFiles."""
+    is_table = args.index.rstrip("/").endswith(".parquet")
+    report = download.index_to_store(
+        spark,
+        spark.read.schema(INDEX_PAGES).parquet(args.index) if is_table else args.index,
+        args.landing,
+        args.store,
+        transport=_client(args),
+        pattern=args.link_pattern,
+        skip_download=args.skip_download,
+        chunk_mb=args.chunk_mb or 0,
+    )
+    print_report(report)
+
+
 def _add_client_options(parser: ArgumentParser) -> None:
     parser.add_argument("--pause", type=float, default=Client.pause_seconds, help="seconds after a request")
     parser.add_argument("--connections", type=int, default=Client.connections_per_host, help="per host")
@@ -66,7 +81,11 @@ def register(commands: Commands) -> None:
         add_command(commands, run, "pages", "landing", "output")
         for run in (plan_downloads, fetch, transfer_report)
     )
-    for parser in (planner, fetcher, reporter):
+    loader = add_command(commands, index_to_store, "index", "landing", "store")
+    loader.add_argument("--skip-download", action="store_true", help="pack only what has landed already")
+    add_chunk_size(loader)
+    _add_client_options(loader)
+    for parser in (planner, fetcher, reporter, loader):
         parser.add_argument("--link-pattern", default=DATA_LINK_PATTERN, help="what a whole link must match")
     fetcher.add_argument("--mirror", help="fetch from this base URL instead of the pages' hosts")
     _add_client_options(fetcher)

@@ -18,7 +18,7 @@ from sunledger.plans import feed_tables, registry
 from sunledger.plans.winter_totals import WinterTotals
 from sunledger.schemas import HOURLY_READINGS, STATION_FILES
 from sunledger.sources.filesystem import Location
-from sunledger.sources.landing import read_landed_files, watch_landing
+from sunledger.sources.landing import read_landed_files
 from sunledger.sources.metadata_csv import read_metadata_lines
 from sunledger.sources.store import KeyedStore, read_station_years
 from sunledger.sources.tables import write_table
@@ -36,7 +36,7 @@ TABLES = {
     "readings": feed_streams.readings_table,
     "daily-energy": feed_streams.daily_energy_table,
     "health": feed_streams.health_table,
-    "silences": silences.spells_table,
+    "silences": silences.silences_table,
 }
 STREAMS = ("store", "winners", "counters", "readings", "daily-energy", "health", "silences")
 
@@ -72,8 +72,7 @@ def _stream_job(spark: SparkSession, args: Namespace) -> DataStreamWriter:
 
     match args.kind:
         case "store":
-            landed = watch_landing(spark, args.inbox, args.files_per_batch)
-            return store_streams.ingest_continuously(landed, args.table)
+            return store_streams.follow_landing(spark, args.inbox, args.table, args.files_per_batch)
         case "winners":
             return store_streams.track_winners(arriving(STATION_FILES), read_stations(spark, args), args.table)
         case "counters":

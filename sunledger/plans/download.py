@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.operators import links
+from sunledger.plans.ingest import ingest_chunked
+from sunledger.sources import chunks
 from sunledger.sources.filesystem import Location
+from sunledger.sources.landing import scan_landing
 from sunledger.sources.tables import write_sorted_list, write_table
-from sunledger.sources.web import Client, fetch_archives, fetch_pages
-from sunledger.workspace import checkpointed
+from sunledger.sources.web import Client, Transport, fetch_archives, fetch_pages
+from sunledger.workspace import checkpointed, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +40,7 @@ def fetch_pending(
     landed: DataFrame,
     landing_folder: str,
     log_path: str,
-    client: Client,
+    transport: Transport,
     pattern: str = links.DATA_LINK_PATTERN,
     mirror: str | None = None,
 ) -> DataFrame:
@@ -52,7 +55,7 @@ def fetch_pending(
     pending = links.pending_links(links.link_states(pages, landed, pattern))
     if mirror:
         pending = pending.withColumn("url", F.concat(F.lit(f"{mirror.rstrip('/')}/"), "href"))
-    return write_table(fetch_archives(pending, landing.uri(), client), log_path)
+    return write_table(fetch_archives(pending, landing.uri(), transport), log_path)
 
 
 def report_transfer(
@@ -62,3 +65,44 @@ def report_transfer(
     states = checkpointed(links.link_states(pages, landed, pattern).drop("url"))
     write_sorted_list(links.failed_links(states), failed_path, "href")
     return links.transfer_report(states, landed)
+
+
+def index_to_store(
+    spark: SparkSession,
+    index: str | DataFrame,
+    landing_folder: str,
+    store_path: str,
+    *,
+    transport: Transport = Client(),
+    pattern: str = links.DATA_LINK_PATTERN,
+    skip_download: bool = False,
+    chunk_mb: float = 0,
+    landed_before: DataFrame | None = None,
+) -> dict:
+    """Download what an index links to and pack all landed archives into chunks of SequenceFiles.
+
+    ``index`` is the address of an index page or a table of pages. ``landed_before`` holds files that count as
+    landed without lying in the folder. Failed links do not stop the run. A run that was stopped can be repeated:
+    it fetches only what is missing and writes the chunks anew. Once the store is finished, a repeat leaves it alone.
+
+    Returns the figures of ``report_transfer``, and the folder with the list of ``failed_links``.
+    """
+    work = scratch_folder(spark, "download")
+    pages = crawl_index(spark, [index], f"{work}/pages", transport) if isinstance(index, str) else index
+    Location(spark, landing_folder).make_folder()
+
+    def all_landed() -> DataFrame:
+        in_folder = scan_landing(spark, landing_folder, subfolders=True)
+        return in_folder if landed_before is None else in_folder.unionByName(landed_before)
+
+    finished = chunks.is_finished(spark, store_path)
+    if not (skip_download or finished):
+        fetch_pending(pages, all_landed(), landing_folder, f"{work}/log", transport, pattern)
+    landed = all_landed()
+    report = report_transfer(pages, landed, f"{work}/failed", pattern).first().asDict()
+    log.info("download: %s", report)
+    if finished:
+        log.warning("the store at %s is already finished and stays as it is", store_path)
+    else:
+        ingest_chunked(landed, store_path, chunk_mb, store_format="sequence")
+    return report | {"failed_links": f"{work}/failed"}

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from sunledger.operators import archives, supply
 from sunledger.operators.store_audit import fingerprint, record_sizes
-from sunledger.plans import chain, ingest
+from sunledger.plans import chain, download, ingest
 from sunledger.plans.winter_totals import WinterTotals
-from sunledger.sources.store import KeyedStore, read_chunks
-from sunledger.sources.tables import read_table, spread
+from sunledger.sources.chunks import read_chunks
+from sunledger.sources.store import KeyedStore
+from sunledger.sources.tables import read_table
+from sunledger.sources.web import Recording
 from sunledger.workspace import scratch_folder
 
 FIRST_RUN_AT = datetime.datetime(2021, 4, 16, tzinfo=datetime.UTC)
+CHUNK_MB = 0.125
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +42,35 @@ def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.records().select("archive", "entry_no", "station", "year", *fingerprint())
 
 
-def ingest_archives_chunked(spark: SparkSession, data_dir: str, chunk_mb: int = 1) -> DataFrame:
+def ingest_archives_chunked(spark: SparkSession, data_dir: str, chunk_mb: float = CHUNK_MB) -> DataFrame:
     """Fill a store of folders chunk-0, chunk-1 and so on, which are easy to ship, and tell where each archive lies.
 
-    Archives go in whole and in name order. A chunk closes with the archive that carries the running unpacked size
-    past a multiple of the limit.
+    Archives go in whole and in name order. A chunk closes with the archive that takes its compressed size to the
+    limit, and chunk_bytes is that size as written.
     """
     path = scratch_folder(spark, "chunks")
     ingest.ingest_chunked(_landed(spark, data_dir), path, chunk_mb)
-    return read_chunks(spark, path).groupBy("archive", "chunk").agg(*record_sizes())
+    placed = read_chunks(spark, path).groupBy("archive", "chunk")
+    return placed.agg(*record_sizes(), F.expr("max(chunk_bytes) AS chunk_bytes"))
+
+
+def index_to_store(spark: SparkSession, data_dir: str, chunk_mb: float = CHUNK_MB) -> DataFrame:
+    """The whole way from the index pages to chunks of SequenceFiles, with recorded responses in place of the web.
+
+    Missing links are downloaded, and then all intact archives are packed, old and new. One row per record that is
+    read back, with its chunk, size and checksum.
+    """
+    folder, pages = scratch_folder(spark, "index-to-store"), read_table(spark, data_dir, "index_pages")
+    download.index_to_store(
+        spark,
+        pages,
+        f"{folder}/landing",
+        f"{folder}/store",
+        transport=Recording(read_table(spark, data_dir, "publisher_responses")),
+        chunk_mb=chunk_mb,
+        landed_before=_landed(spark, data_dir),
+    )
+    return read_chunks(spark, f"{folder}/store").select("chunk", "station", "year", *fingerprint())
 
 
 def ingest_resume(
@@ -98,7 +121,7 @@ def winter_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stations = read_table(spark, data_dir, "stations")
     totals = WinterTotals(spark, scratch_folder(spark, "winter-totals"))
-    totals.build(spread(read_table(spark, data_dir, "station_files")), stations)
+    totals.build(read_table(spark, data_dir, "station_files"), stations)
     return totals.merge(_landed(spark, data_dir), stations)
 
 

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.operators import links, supply
 from sunledger.operators.archives import is_archive, select_archives
 from sunledger.plans import download
-from sunledger.sources.tables import read_table, spread
+from sunledger.sources.tables import read_table
+from sunledger.sources.web import Recording
 from sunledger.workspace import scratch_folder
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "index_pages"))
+    return read_table(spark, data_dir, "index_pages")
 
 
 def _pages_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -27,6 +28,15 @@ def plan_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return download.plan_downloads(*_pages_and_files(spark, data_dir), scratch_folder(spark, "manifest"))
 
 
+def fetch_pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request every pending link at its resolved address, with recorded responses in place of the web.
+
+    One row per link with its outcome: the size of the file that landed, or why nothing did.
+    """
+    folder, web = scratch_folder(spark, "download"), Recording(read_table(spark, data_dir, "publisher_responses"))
+    return download.fetch_pending(*_pages_and_files(spark, data_dir), f"{folder}/landing", f"{folder}/log", web)
+
+
 def transfer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that tells an operator whether a download is complete.
 

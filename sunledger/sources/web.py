@@ -2,13 +2,16 @@
 
 import contextlib
 import datetime
+import functools
 import http.client
+import io
 import posixpath
 import shutil
 import time
 import urllib.request
+import urllib.response
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
 from urllib.parse import quote, urlsplit
@@ -49,7 +52,33 @@ class Client:
         """Spread rows with a ``url`` over tasks, so that no host is in more tasks than it has connections."""
         lane = F.pmod(F.hash("url"), self.connections_per_host)
         tasks = requests.sparkSession.sparkContext.defaultParallelism
-        return requests.repartition(tasks, F.regexp_extract("url", "^[^/]*//([^/]*)", 1), lane)
+        host = F.regexp_extract("url", "^[^/]*//([^/]*)", 1)
+        return requests.repartition(tasks, host, lane).sortWithinPartitions("url")
+
+
+@dataclass(frozen=True)
+class Recording:
+    """A table shaped like ``publisher_responses`` that answers in place of the web, for replays and dry runs."""
+
+    responses: DataFrame
+
+    def into_lanes(self, requests: DataFrame) -> DataFrame:
+        """Give each request the newest answer to its ``url``. No host is asked, so nothing needs pacing."""
+        newest = self.responses.groupBy("url").agg(F.max("response_id").alias("response_id"))
+        chosen = requests.join(newest, "url", "left")
+        answered = chosen.join(self.responses.drop("url"), "response_id")
+        return answered.unionByName(chosen.where("response_id IS NULL"), allowMissingColumns=True).drop("response_id")
+
+    @staticmethod
+    def open(url: str, status: int | None, content_length: int | None, content: bytes | None) -> BinaryIO:
+        if status is None:
+            raise TimeoutError("no answer")
+        headers = {} if content_length is None else {"Content-Length": content_length}
+        return urllib.response.addinfourl(io.BytesIO(content or b""), headers, url, status)
+
+
+# What carries requests. ``into_lanes`` arranges them for the tasks, and ``open`` takes the columns of one.
+Transport = Client | Recording
 
 
 def fetch_pages(requests: DataFrame, client: Client) -> DataFrame:
@@ -73,11 +102,13 @@ def fetch_pages(requests: DataFrame, client: Client) -> DataFrame:
     return lanes.mapInArrow(fetch, "page_id bigint, url string, fetched_at timestamp, html string")
 
 
-def _download(client: Client, url: str, storage: fs.FileSystem, target: str) -> int:
+def _download(request: Callable[[], BinaryIO], storage: fs.FileSystem, target: str) -> int:
     """Copy to a hidden name and rename, so that a file under its own name is always whole."""
     folder = posixpath.dirname(target)
     partial = f"{folder}/.download-{uuid.uuid4().hex}"
-    with client.open(url) as response:
+    with request() as response:
+        if response.status not in (http.client.OK, None):
+            raise OSError(f"status {response.status}")
         storage.create_dir(folder)
         try:
             with storage.open_output_stream(partial, compression=None) as output:
@@ -94,7 +125,7 @@ def _download(client: Client, url: str, storage: fs.FileSystem, target: str) ->
     return size
 
 
-def fetch_archive(client: Client, storage: fs.FileSystem, root: str, href: str, url: str) -> dict:
+def fetch_archive(request: Callable[[], BinaryIO], storage: fs.FileSystem, root: str, href: str) -> dict:
     """Download one link below ``root``, unless it is there, and tell the outcome."""
     try:
         if {"", ".", ".."} & set(href.split("/")):
@@ -102,25 +133,29 @@ def fetch_archive(client: Client, storage: fs.FileSystem, root: str, href: str,
         present = storage.get_file_info(f"{root}/{href}")
         if present.is_file:
             return {"outcome": "present", "n_bytes": present.size}
-        return {"outcome": "fetched", "n_bytes": _download(client, url, storage, f"{root}/{href}")}
+        return {"outcome": "fetched", "n_bytes": _download(request, storage, f"{root}/{href}")}
     except _FAILURES as error:
         return {"outcome": "failed", "error": f"{type(error).__name__}: {error}"}
 
 
-def fetch_archives(links: DataFrame, landing_uri: str, client: Client) -> DataFrame:
+def fetch_archives(links: DataFrame, landing_uri: str, transport: Transport) -> DataFrame:
     """Download each ``url`` to its ``href`` in the landing folder, when the returned rows are computed.
 
     The ``outcome`` is fetched, failed or, for a file that is there already, present. So a task that is run
     again repeats no finished download. The folder is any URI that ``pyarrow.fs`` can write to.
     """
+    send = transport.open
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = fs.FileSystem.from_uri(landing_uri)
         text = pa.string()
         schema = pa.schema({"href": text, "url": text, "outcome": text, "n_bytes": pa.int64(), "error": text})
         for batch in batches:
-            outcomes = [link | fetch_archive(client, storage, root, **link) for link in batch.to_pylist()]
+            outcomes = []
+            for href, request in zip(batch["href"].to_pylist(), batch.drop_columns("href").to_pylist()):
+                outcome = fetch_archive(functools.partial(send, **request), storage, root, href)
+                outcomes.append({"href": href, "url": request["url"], **outcome})
             yield pa.RecordBatch.from_pylist(outcomes, schema)
 
-    lanes = client.into_lanes(links.select("href", "url")).sortWithinPartitions("href")
+    lanes = transport.into_lanes(links.select("href", "url"))
     return lanes.mapInArrow(fetch, "href string, url string, outcome string, n_bytes bigint, error string")

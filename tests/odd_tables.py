@@ -99,13 +99,14 @@ def _hourly_readings(draw: random.Random) -> list[dict]:
 
 
 def write_odd_tables(folder: Path, empty: bool = False) -> str:
-    """Write all six input tables into a folder, or only their schemas."""
+    """Write all input tables into a folder, or only their schemas."""
     draw = random.Random(11)
     archive = tar_gz(("1_2017.csv", _observation_line(draw, 2017).encode()))
     names = ["1.tar.gz", "10.tar.gz", "ä.tar.gz", "Z.tar.gz", "old/2.tar.gz", "3.TAR.GZ"]
     tables = {
         "index_pages": [(1, "http://host.example/", utc("2021-03-01"), '<a href="1.tar.gz">')],
         "landed_files": [(name, len(archive), utc("2021-04-01"), archive) for name in names],
+        "publisher_responses": [(1, "http://host.example/1.tar.gz", 200, None, archive)],
         "station_files": _station_files(draw),
         "metadata_lines": [(3 * number, text) for number, text in enumerate(METADATA_LINES)],
         "stations": STATIONS,

@@ -1,6 +1,7 @@
 """The archive queries on the sample tables, against archives unpacked whole in plain Python."""
 
 import gzip
+import hashlib
 import io
 import re
 import tarfile
@@ -10,10 +11,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sunledger.queries import archives, streams
+from sunledger.operators.lines import counted_readings
+from sunledger.operators.store_audit import repeated_station_years
+from sunledger.operators.totals import file_totals
+from sunledger.plans.exports import export_chunks
+from sunledger.plans.ingest import ingest
+from sunledger.queries import archives, downloads, streams
 from sunledger.queries.sql_views import ELIGIBLE, METADATA, PARSED
-from sunledger.sources.tables import table_path
-from tests.compare import assert_same_table, run_sql
+from sunledger.sources.store import KeyedStore, read_station_years
+from sunledger.sources.tables import read_table, table_path
+from tests.compare import assert_same_table, rows, run_sql
 
 
 def unpack(name: str, content: bytes) -> list[dict] | None:
@@ -117,8 +124,64 @@ def test_query(spark, data_dir, expect, query):
 
 
 def test_chunked_ingest_stores_every_archive_in_rising_chunks(spark, data_dir, expect):
-    placed = archives.ingest_archives_chunked(spark, data_dir).toArrow().sort_by("archive")
-    assert_same_table(placed.drop_columns("chunk"), expect(f"SELECT archive, {SIZES} FROM records GROUP BY ALL"))
+    limit = 2**15
+    placed = archives.ingest_archives_chunked(spark, data_dir, limit / 2**20).toArrow().sort_by("archive")
+    sizes = placed.drop_columns(["chunk", "chunk_bytes"])
+    assert_same_table(sizes, expect(f"SELECT archive, {SIZES} FROM records GROUP BY ALL"))
     chunks = placed.to_pandas()
     assert chunks["chunk"].iloc[0] == 0 and set(chunks["chunk"].diff().dropna()) == {0, 1}
-    assert all(sizes.iloc[:-1].sum() < 2**20 for _, sizes in chunks.groupby("chunk")["n_bytes"])
+    last = chunks.groupby("chunk").last()
+    assert (last["chunk_bytes"][:-1] >= 0.95 * limit).all()
+    assert (last["chunk_bytes"] - last["n_bytes"] <= 1.05 * limit).all()
+
+
+def test_an_ingested_store_can_be_chunked_totalled_and_audited(spark, data_dir, expect, tmp_path):
+    store = KeyedStore(spark, str(tmp_path / "store"))
+    ingest(read_table(spark, data_dir, "landed_files"), store)
+    export_chunks(store.records(), str(tmp_path / "chunks"), 0.25)
+    copied = read_station_years(spark, str(tmp_path / "chunks"))
+    assert rows(copied) == rows(store.records())
+
+    by_age = "row_number() OVER (ORDER BY modified_at, archive, entry_no)"
+    parsed = f""", aged AS (SELECT * REPLACE ({by_age} AS file_id) FROM records),
+        {PARSED.replace("station_files", "aged")}"""
+    partials = "(SELECT file_id, sum(value) AS total FROM counted GROUP BY ALL)"
+    assert_same_table(
+        file_totals(counted_readings(copied)).select("archive", "entry_no", "total").toArrow(),
+        expect(f"{parsed} SELECT archive, entry_no, total FROM aged JOIN {partials} USING (file_id)"),
+    )
+    assert_same_table(
+        repeated_station_years(copied).select("station", "year", "newest_archive", "total_newest").toArrow(),
+        expect(f"""{parsed} SELECT station, year, arg_max(archive, file_id) AS newest_archive,
+                                   arg_max(coalesce(total, 0), file_id) AS total_newest
+                   FROM aged LEFT JOIN {partials} USING (file_id) GROUP BY ALL HAVING count(*) > 1"""),
+    )
+
+
+def test_from_the_index_pages_to_chunks(spark, data_dir):
+    def table(name):
+        return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+    answers = {row["url"]: row for row in sorted(table("publisher_responses"), key=lambda row: row["response_id"])}
+    whole = {
+        url: row["content"]
+        for url, row in answers.items()
+        if row["status"] == 200 and row["content"] and row["content_length"] in (None, len(row["content"]))
+    }
+    pending = rows(downloads.pending_links(spark, data_dir))
+    outcomes = [(href, url, "fetched" if url in whole else "failed") for href, url in pending]
+    assert rows(downloads.fetch_pending_archives(spark, data_dir), "href", "url", "outcome") == outcomes
+    assert {outcome for *_, outcome in outcomes} == {"fetched", "failed"}
+
+    files = {row["file_name"]: row["content"] for row in table("landed_files")}
+    files |= {href: whole[url] for href, url in pending if url in whole}
+    unpacked = (unpack(name, body) for name, body in files.items() if re.fullmatch(r"[^/]*\.tar\.gz", name))
+    records = [entry for entries in unpacked for entry in entries or () if entry["station"] is not None]
+    expected = [(each["station"], each["year"], hashlib.sha256(each["content"]).hexdigest()) for each in records]
+    stored = rows(archives.index_to_store(spark, data_dir, 2**-6), "station", "year", "sha256", "chunk")
+    assert [row[:3] for row in stored] == sorted(expected)
+
+    chunk_of = {row[:3]: row[3] for row in stored if expected.count(row[:3]) == 1}
+    in_name_order = sorted((each["archive"], chunk_of[key]) for each, key in zip(records, expected) if key in chunk_of)
+    chunks = [chunk for _, chunk in in_name_order]
+    assert chunks == sorted(chunks) and chunks[-1] > 10

@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -43,12 +44,17 @@ def test_from_an_index_page_to_the_winners(run, tmp_path):
     run("export-sequence", store, tmp_path / "sequence")
     run("flatten", tmp_path / "sequence", tmp_path / "flat", "--format", "sequence")
     counters = run("best-station", store, tmp_path / "winners", csv)
-    run("run-all", landing, csv, tmp_path / "all")
+    stages = {name: Path(folder) for name, folder in run("run-all", landing, csv, tmp_path / "all").items()}
+    for _ in range(2):
+        report = run("index-to-store", (site / "index.html").as_uri(), tmp_path / "in", tmp_path / "chunks", *local)
+        assert (report["n_links"], report["n_archives"], report["n_failed"]) == (3, 2, 1)
+    run("flatten", tmp_path / "chunks", tmp_path / "flat chunks")
+    assert run("consolidate", tmp_path / "chunks", tmp_path / "merged")["n_kept"] == 4
 
     assert counters == {"station_ignored": 0, "date_parse_error": 0, "data_parse_error": 2}
     winner = ["2005\t2,1,false,MESA 2,TX,35.25,-101.5,900,-6,35.25,-101.5,900,8.0"]
-    assert text_lines(tmp_path / "winners") == text_lines(tmp_path / "all/winners") == winner
-    assert text_lines(tmp_path / "flat") == text_lines(tmp_path / "all/flat")
+    assert text_lines(tmp_path / "winners") == text_lines(stages["winners"]) == winner
+    assert text_lines(tmp_path / "flat") == text_lines(stages["flat"]) == text_lines(tmp_path / "flat chunks")
     assert len(text_lines(tmp_path / "flat")) == 4
 
 
@@ -57,7 +63,8 @@ def test_a_stream_can_be_compacted_and_copied_out(spark, run, tmp_path, small_da
     feed.repartition(2).write.parquet(str(tmp_path / "inbox"))
     kind = ("--kind", "readings")
     run("stream", tmp_path / "inbox", tmp_path / "table", *kind, "--files-per-batch", 1)
-    assert len(run("compact", tmp_path / "table", *kind)["obsolete"]) == 2
+    obsolete = run("compact", tmp_path / "table", *kind)["obsolete"]
+    assert obsolete and obsolete == sorted(map(str, tmp_path.glob("table/rows/batch=[12]/month=*")))
     run("snapshot", tmp_path / "table", tmp_path / "plain", *kind)
     assert spark.read.parquet(str(tmp_path / "plain")).count() == feed.distinct().count()
 

@@ -1,10 +1,11 @@
 """Downloads, served from folders through ``file:`` addresses."""
 
 import contextlib
+import functools
+import http.client
 import io
 import time
-import urllib.request
-import urllib.response
+from types import SimpleNamespace
 
 import pytest
 from pyarrow import fs
@@ -59,15 +60,40 @@ def test_a_repeated_task_skips_what_it_has_fetched(spark, tmp_path, site):
     assert attempts == [[("fetched",)], [("present",)]]
 
 
-def test_a_cut_transfer_leaves_no_file(tmp_path, monkeypatch):
-    def cut_short(url, timeout):
-        return urllib.response.addinfourl(io.BytesIO(b"abc"), {"Content-Length": "10"}, url)
+def answering(reply: bytes | Exception):
+    """A stand-in for a connection to a server, which gives one made-up HTTP reply."""
 
-    monkeypatch.setattr(urllib.request, "urlopen", cut_short)
-    client = Client(pause_seconds=0)
-    outcome = fetch_archive(client, fs.LocalFileSystem(), str(tmp_path), "1.tar.gz", "http://host.example/1")
-    assert outcome == {"outcome": "failed", "error": "OSError: received 3 of 10 bytes"}
-    assert list(tmp_path.iterdir()) == []
+    def connect(connection: http.client.HTTPConnection) -> None:
+        if isinstance(reply, Exception):
+            raise reply
+        connection.sock = SimpleNamespace(sendall=len, makefile=lambda _: io.BytesIO(reply), close=lambda: None)
+
+    return connect
+
+
+WHOLE_REPLY = b"HTTP/1.1 200 OK\r\nContent-Length: 3\r\n\r\nabc"
+FAILURES = {
+    "404": b"HTTP/1.1 404 Not Found\r\n\r\ngone",
+    "status 206": b"HTTP/1.1 206 Partial Content\r\n\r\nab",
+    "timed out": TimeoutError("timed out"),
+    "received 3 of 10 bytes": b"HTTP/1.1 200 OK\r\nContent-Length: 10\r\n\r\nabc",
+    "IncompleteRead": b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n9\r\nabc",
+    "received 0 of 0 bytes": b"HTTP/1.1 200 OK\r\n\r\n",
+}
+
+
+@pytest.mark.parametrize("reason", FAILURES)
+def test_a_failed_request_leaves_no_file_and_a_restart_fetches_it_once(tmp_path, monkeypatch, reason):
+    def attempt(reply):
+        monkeypatch.setattr(http.client.HTTPConnection, "connect", answering(reply))
+        request = functools.partial(Client(pause_seconds=0).open, "http://host.example/1")
+        return fetch_archive(request, fs.LocalFileSystem(), str(tmp_path), "1.tar.gz")
+
+    failed = attempt(FAILURES[reason])
+    assert failed["outcome"] == "failed" and reason in failed["error"] and list(tmp_path.iterdir()) == []
+    assert attempt(WHOLE_REPLY) == {"outcome": "fetched", "n_bytes": 3}
+    assert attempt(FAILURES[reason]) == {"outcome": "present", "n_bytes": 3}
+    assert (tmp_path / "1.tar.gz").read_bytes() == b"abc"
 
 
 def test_local_files_are_not_followed_by_default(site):
