@@ -46,30 +46,33 @@ def distinct_readings(feed: DataFrame) -> DataFrame:
     return _newest_rows(feed, "reading_id")
 
 
-def station_days(feed: DataFrame) -> DataFrame:
-    """One row per station day of a batch or a stream, with its ``last_reading_id``.
+def settled_days(feed: DataFrame, *columns: str) -> DataFrame:
+    """One row per station day, with each named column as an array of its 24 holding values, null where absent.
 
-    ``hours`` is the array of the 24 holding values of ``glo_mod``, null where one is absent or unusable, and
-    ``total`` is their sum if all are there. Settling a whole day in one row takes one shuffle less than going
-    by hour, and 24 times fewer rows.
+    Settling a whole day in one row takes one shuffle less than going by hour, and 24 times fewer rows.
     """
-    slots = {f"hour_{hour}": hour for hour in range(1, HOURS_PER_DAY + 1)}
-    holding = (
-        F.expr(f"max_by(glo_mod, reading_id) FILTER (WHERE obs_hour = {hour}) AS {name}")
-        for name, hour in slots.items()
-    )
-    return (
-        feed.where(has_valid_hour())
-        .withColumn("glo_mod", usable("glo_mod"))
-        .groupBy(*DAY_KEY)
-        .agg(*holding, F.expr("max(reading_id) AS last_reading_id"))
-        .selectExpr(*DAY_KEY, f"array({', '.join(slots)}) AS hours", f"{' + '.join(slots)} AS total", "last_reading_id")
-    )
+
+    def holding(name: str) -> Column:
+        slots = (f"max_by({name}, reading_id) FILTER (WHERE obs_hour = {slot + 1})" for slot in range(HOURS_PER_DAY))
+        return F.expr(f"array({', '.join(slots)}) AS {name}")
+
+    return feed.where(has_valid_hour()).groupBy(*DAY_KEY).agg(*map(holding, columns))
+
+
+def sum_present(values: str) -> str:
+    """SQL for the sum of an array's values that are not null; null if there is none."""
+    return f"aggregate({values}, double(NULL), (sum, value) -> coalesce(sum + value, sum, value))"
+
+
+def station_days(feed: DataFrame) -> DataFrame:
+    """One row per station day: the ``hours`` of usable ``glo_mod``, and their ``total`` if all 24 are there."""
+    days = settled_days(feed.withColumn("hours", usable("glo_mod")), "hours")
+    return days.withColumn("total", F.expr(" + ".join(f"hours[{slot}]" for slot in range(HOURS_PER_DAY))))
 
 
 def complete_days(feed: DataFrame) -> DataFrame:
     """The station days with a usable ``glo_mod`` in all 24 ``hours``, and their ``total``."""
-    return station_days(feed).where("total IS NOT NULL").drop("last_reading_id")
+    return station_days(feed).where("total IS NOT NULL")
 
 
 def usable_hours(feed: DataFrame) -> DataFrame:

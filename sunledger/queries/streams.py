@@ -86,7 +86,7 @@ def stream_daily_insolation(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_folder(spark, "daily-energy")
     feed = _stream(spark, data_dir, "hourly_readings", "reading_id", "station", "obs_date", "obs_hour", "glo_mod")
     catch_up(spark, feed_streams.track_daily_energy(feed, path))
-    return feed_streams.daily_energy_table(spark, path).read()
+    return feed_streams.daily_energy_table(spark, path).read().drop("ids", "hours", "month")
 
 
 STREAM_DAILY_INSOLATION_SQL = f"""
@@ -105,7 +105,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ("reading_id", "station", "obs_date", "glo_mod", "received_at")
     feed, stations = _stream(spark, data_dir, "hourly_readings", *columns), read_table(spark, data_dir, "stations")
     catch_up(spark, feed_streams.track_health(feed, stations, path))
-    return feed_streams.health_table(spark, path).read()
+    return feed_streams.health_table(spark, path).read().drop("year")
 
 
 STREAM_FEED_HEALTH_SQL = f"""

@@ -1,64 +1,98 @@
 """Streams of the live feed. Rows may come months late, so none of these jobs sets a watermark."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sunledger.functions.dates import utc_date
 from sunledger.functions.values import usable
-from sunledger.operators.feed import DAY_KEY, distinct_readings, station_days
+from sunledger.operators.feed import DAY_KEY, distinct_readings, settled_days, sum_present
 from sunledger.operators.stations import with_state
-from sunledger.plans.feed_tables import within_range_of
 from sunledger.schemas import HOURLY_READINGS
 from sunledger.sources.batch_table import BatchTable
 from sunledger.streaming.runner import COMPACT_AFTER, each_batch
+from sunledger.workspace import temporary_tables
 
 HEALTH_WINDOW, HEALTH_SLIDE = "24 hours", "6 hours"
 STALE_AFTER_DAYS = 2
 
+_SLOTS = ("ids", "hours")
+
+
+def _month(date: Column) -> Column:
+    """A date's month as a number such as 202012. The tables here are partitioned by it."""
+    return F.year(date) * 100 + F.month(date)
+
 
 def readings_table(spark: SparkSession, path: str) -> BatchTable:
-    """Every delivered reading, once."""
-    return BatchTable(spark, path, HOURLY_READINGS)
+    """Every delivered reading, once, by the UTC ``month`` of its arrival."""
+    schema = f"{HOURLY_READINGS}, month int"
+    return BatchTable(spark, path, schema, partition_by=("month",), compact_after=COMPACT_AFTER)
 
 
-def land_readings(feed: DataFrame, path: str) -> DataStreamWriter:
-    """Append each ``reading_id`` to the readings table exactly once, however far apart its copies arrive.
+def append_new_readings(batch: DataFrame, path: str) -> None:
+    """Append the readings that the table lacks.
 
-    The table itself is the memory, not a state store with every id ever seen. Ids rise with time, so the
-    Parquet statistics let a batch skip all but the stretch of the table that its own ids span.
+    A copy has the arrival time of its original, so only the batch's own months are opened, and Parquet's
+    statistics narrow each to the ids that the batch spans in it.
     """
+    table = readings_table(batch.sparkSession, path)
+    dated = batch.withColumn("month", _month(utc_date("received_at")))
+    spans = dated.groupBy("month").agg(F.min("reading_id"), F.max("reading_id")).collect()
+    if not spans:
+        return
+    months = {month for month, _, _ in spans}
+    near = " OR ".join(f"month = {month} AND reading_id BETWEEN {low} AND {high}" for month, low, high in spans)
+    landed = table.read(table.folders(lambda month: int(month) in months)).where(near).select("reading_id")
+    # Ids compress so well that Spark would take millions of them for a table small enough to broadcast.
+    table.append(distinct_readings(dated).join(landed.hint("merge"), "reading_id", "left_anti"))
 
-    def append_new(batch: DataFrame) -> None:
-        table = readings_table(batch.sparkSession, path)
-        landed = table.read().where(within_range_of(batch, F.col("reading_id"))).select("reading_id")
-        # Ids compress so well that Spark would take millions of them for a table small enough to broadcast.
-        table.append(distinct_readings(batch).join(landed.hint("merge"), "reading_id", "left_anti"))
 
-    return each_batch(feed, path, append_new)
+def land_readings(feed: DataFrame, path: str) -> DataStreamWriter:
+    """Append each ``reading_id`` to the readings table exactly once, however far apart its copies arrive.
+
+    The table itself is the memory, not a state store with every id ever seen.
+    """
+    return each_batch(feed, path, lambda batch: append_new_readings(batch, path))
 
 
 def daily_energy_table(spark: SparkSession, path: str) -> BatchTable:
-    """The usable hours and the energy of every station day so far."""
-    schema = "station bigint, obs_date date, n_hours int, glo_wh double, last_reading_id bigint"
-    return BatchTable(spark, path, schema, key=DAY_KEY, compact_after=COMPACT_AFTER)
+    """The usable hours and the energy of every station day so far, with the holding id and value of each hour."""
+    figures = "n_hours int, glo_wh double, last_reading_id bigint"
+    schema = f"station bigint, obs_date date, {figures}, ids array<bigint>, hours array<double>, month int"
+    return BatchTable(spark, path, schema, key=DAY_KEY, partition_by=("month",), compact_after=COMPACT_AFTER)
+
+
+def merge_daily_energy(batch: DataFrame, path: str) -> None:
+    """Settle a batch together with the stored hours of the days that it touches, and upsert those days."""
+    spark, table = batch.sparkSession, daily_energy_table(batch.sparkSession, path)
+    offered = settled_days(batch.withColumns({"ids": F.col("reading_id"), "hours": usable("glo_mod")}), *_SLOTS)
+    with temporary_tables(spark) as store:
+        offered = store(offered.withColumn("month", _month(F.col("obs_date"))))
+        months = set(offered.agg(F.collect_set("month")).first()[0])
+        held = table.read(table.folders(lambda month: int(month) in months))
+        both = offered.join(held.selectExpr(*DAY_KEY, "ids AS held_ids", "hours AS held_hours"), list(DAY_KEY), "left")
+        stays = "ids[slot] IS NULL OR held_ids[slot] > ids[slot]"
+        newest = (f"transform({name}, (new, slot) -> IF({stays}, held_{name}[slot], new)) AS {name}" for name in _SLOTS)
+        days = both.selectExpr(*DAY_KEY, "month", *newest).selectExpr(
+            "*",
+            "size(array_compact(hours)) AS n_hours",
+            f"{sum_present('hours')} AS glo_wh",
+            "array_max(ids) AS last_reading_id",
+        )
+        table.upsert(days.hint("rebalance", "month"))
 
 
 def track_daily_energy(feed: DataFrame, path: str) -> DataStreamWriter:
-    """Upsert each day that a batch touches. The state is the holding id and value of each of its hours."""
-    days = station_days(feed).selectExpr(
-        *DAY_KEY,
-        "size(array_compact(hours)) AS n_hours",
-        "aggregate(hours, double(NULL), (sum, value) -> coalesce(sum + value, sum, value)) AS glo_wh",
-        "last_reading_id",
-    )
-    return each_batch(days, path, daily_energy_table(feed.sparkSession, path).upsert)
+    """Keep the daily energy table current. The table itself is the memory, so the stream has no state."""
+    return each_batch(feed, path, lambda batch: merge_daily_energy(batch, path))
 
 
 def health_table(spark: SparkSession, path: str) -> BatchTable:
-    """Delivered, unusable and stale rows per state and sliding window of arrival."""
-    schema = "window_start timestamp, state string, n_rows bigint, n_unusable bigint, n_stale bigint"
-    return BatchTable(spark, path, schema, key=("window_start", "state"), compact_after=COMPACT_AFTER)
+    """Delivered, unusable and stale rows per state and sliding window of arrival, by the window's UTC ``year``."""
+    schema = "window_start timestamp, state string, n_rows bigint, n_unusable bigint, n_stale bigint, year int"
+    key = ("window_start", "state")
+    return BatchTable(spark, path, schema, key=key, partition_by=("year",), compact_after=COMPACT_AFTER)
 
 
 def track_health(feed: DataFrame, stations: DataFrame, path: str) -> DataStreamWriter:
@@ -72,5 +106,6 @@ def track_health(feed: DataFrame, stations: DataFrame, path: str) -> DataStreamW
             F.count_if(usable("glo_mod").isNull()).alias("n_unusable"),
             F.count_if(stale).alias("n_stale"),
         )
+        .withColumn("year", F.year(utc_date("window_start")))
     )
     return each_batch(windows, path, health_table(feed.sparkSession, path).upsert)

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from sunledger.session import is_local, using_settings, where_unset
+from sunledger.session import using_settings, where_unset
 from sunledger.sources.tables import write_parquet
 from sunledger.workspace import scratch_folder
 
 FILES_PER_BATCH = 1000
 
-# A summary table that takes an upsert per micro-batch is folded into one batch after this many.
-COMPACT_AFTER = 100
+# A partition that gains a folder per micro-batch is folded into one after this many.
+COMPACT_AFTER = 32
 
 # No input is ever too late, so aggregation state is never evicted and must not live on the heap.
 _STATE_DEFAULTS = {
@@ -36,20 +36,16 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, fil
 
 
 def replay(spark: SparkSession, path: str, schema: StructType | str, batches: int = 3) -> DataFrame:
-    """Stream the columns of an existing Parquet table in a few batches, or more if it is large, for a backfill.
+    """Stream the columns of an existing Parquet table in a few batches, or more if it is large, as a drill.
 
-    A table with enough files is streamed where it lies. One with fewer is first cut up in a scratch folder,
-    into a file per batch and task.
+    A stream takes whole files, so the table is first cut up in a scratch folder, into a file per batch and task.
+    To backfill from a table's own files, use ``watch_folder``.
     """
-    table = spark.read.schema(schema).parquet(path)
-    n_files = len(table.inputFiles())
-    if n_files < 2 * batches:
-        rows_per_file = math.ceil(table.count() / (batches * max(table.rdd.getNumPartitions(), 1)))
-        path = scratch_folder(spark, "replay")
-        write_parquet(table, path, maxRecordsPerFile=str(rows_per_file))
-        n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    files_per_batch = min(math.ceil(n_files / batches), FILES_PER_BATCH)
-    return watch_folder(spark, path, schema, max(files_per_batch, 1))
+    table, inbox = spark.read.schema(schema).parquet(path), scratch_folder(spark, "replay")
+    rows_per_file = math.ceil(table.count() / (batches * max(table.rdd.getNumPartitions(), 1)))
+    write_parquet(table, inbox, maxRecordsPerFile=str(rows_per_file))
+    n_files = len(spark.read.schema(schema).parquet(inbox).inputFiles())
+    return watch_folder(spark, inbox, schema, min(max(math.ceil(n_files / batches), 1), FILES_PER_BATCH))
 
 
 def each_batch(rows: DataFrame, folder: str, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
@@ -60,10 +56,9 @@ def each_batch(rows: DataFrame, folder: str, handle: Callable[[DataFrame], None]
 
 def start(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
     """Start a job that looks for input ``every`` so often, or else ends when it has caught up."""
-    settings = where_unset(spark, _STATE_DEFAULTS)
-    if is_local(spark):
-        # Every state partition writes files in every batch, and Spark cannot merge them.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    # Every state partition writes files in every batch and Spark cannot merge them, so one per core is the default.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    settings = where_unset(spark, _STATE_DEFAULTS | partitions)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A stream copies the session's settings when it starts.
     with using_settings(spark, settings):

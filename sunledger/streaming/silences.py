@@ -1,71 +1,92 @@
 """Alerts for stations that send nothing for a long time.
 
-The table holds each station's spells of activity; every spell ends in an alert that is closed, open or not
-yet due. A late row can shorten or split an old silence, which a watermarked session window would miss, so
-each batch merges its rows into the spells of their stations. Merging the same rows twice changes nothing.
+The table holds each station's silences: the long ones between two signs of life, and the endless ones before its
+first and after its last. A new sign can only shorten or split the silence that it falls into, however late it
+comes, which a watermarked session window would miss. Closed silences are kept by the years in which they begin
+and end, so a batch touches only those years and the stations' two ends. Taking the same rows twice changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sunledger.functions.dates import utc_date
 from sunledger.sources.batch_table import BatchTable
-from sunledger.streaming.runner import COMPACT_AFTER, each_batch
+from sunledger.streaming.runner import each_batch
+from sunledger.workspace import temporary_tables
 
 SILENCE_HOURS = 36
 
 _SILENCE_MICROS = SILENCE_HOURS * 3600 * 10**6
 
+# Stands for a missing end, in microseconds; and the year under which silences with one are kept.
+_NEVER = 2**61
+_ENDLESS = 0
 
-def _is_silence(earlier: str, later: str) -> str:
-    return f"unix_micros({later}) - unix_micros({earlier}) > {_SILENCE_MICROS}"
+
+def silences_table(spark: SparkSession, path: str) -> BatchTable:
+    """The silences of all stations with their ``alert``: closed, open or null."""
+    times = "last_heard timestamp, heard_again timestamp"
+    schema = f"station bigint, {times}, alert string, first_year int, last_year int"
+    return BatchTable(spark, path, schema, partition_by=("first_year", "last_year"))
+
+
+def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The closed and open alerts. An open one has no ``heard_again``."""
+    return silences_table(spark, path).read().where("alert IS NOT NULL").select("station", "last_heard", "heard_again")
 
 
 def activity(feed: DataFrame) -> DataFrame:
     """Reduce rows to short spells: no silence fits inside a stretch of time as long as the limit."""
     stretch = F.expr(f"unix_micros(received_at) - pmod(unix_micros(received_at), {_SILENCE_MICROS}) AS stretch")
-    spells = feed.groupBy("station", stretch).agg(
-        F.expr("min(received_at) AS first_heard"), F.expr("max(received_at) AS last_heard")
+    spells = feed.groupBy("station", F.year(utc_date("received_at")).alias("year"), stretch).agg(
+        F.expr("unix_micros(min(received_at)) AS first"), F.expr("unix_micros(max(received_at)) AS last")
     )
     return spells.drop("stretch")
 
 
-def merge_spells(spells: DataFrame) -> DataFrame:
-    """Join spells with no silence between them, and tell after each when the station was ``heard_again``."""
-    in_time = Window.partitionBy("station").orderBy("first_heard", "last_heard")
-    heard_until = F.max("last_heard").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.expr(_is_silence("heard_until", "first_heard"))
-    return (
-        spells.withColumn("heard_until", heard_until)
-        .withColumn("spell", F.count_if(starts).over(in_time))
-        .groupBy("station", "spell")
-        .agg(F.expr("min(first_heard) AS first_heard"), F.expr("max(last_heard) AS last_heard"))
-        .select("station", "first_heard", "last_heard", F.lead("first_heard").over(in_time).alias("heard_again"))
+def interrupt(silences: DataFrame, spells: DataFrame) -> DataFrame:
+    """What remains of the silences once the spells are heard. A station without any had never been heard."""
+    newcomers = spells.select("station").distinct().join(silences, "station", "left_anti")
+    edges = silences.unionByName(newcomers, allowMissingColumns=True).selectExpr(
+        "station",
+        f"""stack(2, coalesce(unix_micros(last_heard), -{_NEVER}), 1,
+                     coalesce(unix_micros(heard_again), {_NEVER}), -1) AS (first, falls_silent)""",
+    )
+    events = edges.withColumn("last", F.col("first")).unionByName(spells.drop("year"), allowMissingColumns=True)
+    in_time = Window.partitionBy("station").orderBy("first")
+    pauses = events.select(
+        "station",
+        F.sum("falls_silent").over(in_time).alias("is_silent"),
+        F.max("last").over(in_time).alias("start"),
+        F.lead("first").over(in_time).alias("end"),
+    )
+    return pauses.where(f"is_silent > 0 AND end - start > {_SILENCE_MICROS}").selectExpr(
+        "station",
+        f"timestamp_micros(nullif(start, -{_NEVER})) AS last_heard",
+        f"timestamp_micros(nullif(end, {_NEVER})) AS heard_again",
     )
 
 
-def spells_table(spark: SparkSession, path: str) -> BatchTable:
-    """The spells of all stations with their ``alert``: closed, open or null. An upsert replaces a station's."""
-    schema = "station bigint, first_heard timestamp, last_heard timestamp, heard_again timestamp, alert string"
-    return BatchTable(spark, path, schema, key=("station",), compact_after=COMPACT_AFTER)
-
-
-def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """The closed and open alerts. An open one has no ``heard_again``."""
-    return spells_table(spark, path).read().where("alert IS NOT NULL").select("station", "last_heard", "heard_again")
-
-
-def _update_alerts(table: BatchTable, batch: DataFrame) -> None:
-    spells = activity(batch).withColumn("is_new", F.lit(True)).unionByName(table.read(), allowMissingColumns=True)
-    # The newest row received so far is the clock.
-    now = spells.selectExpr("coalesce(max(unix_micros(last_heard)), 0)").first()[0]
-    overdue = _is_silence("last_heard", f"timestamp_micros({now})")
-    changed = spells.where(f"is_new OR (alert IS NULL AND {overdue})").select("station").distinct()
-    alert = F.expr(f"CASE WHEN heard_again IS NOT NULL THEN 'closed' WHEN {overdue} THEN 'open' END")
-    table.upsert(merge_spells(spells.join(changed, "station", "left_semi")).withColumn("alert", alert))
+def update_alerts(batch: DataFrame, path: str) -> None:
+    """Take in the signs of life of one batch. The newest row received so far is the clock."""
+    table = silences_table(batch.sparkSession, path)
+    with temporary_tables(batch.sparkSession) as store:
+        spells = store(activity(batch))
+        years = {_ENDLESS, *spells.agg(F.collect_set("year")).first()[0]}
+        folders = table.folders(lambda first, last: any(int(first) <= year <= int(last) for year in years))
+        left = store(interrupt(table.read(folders), spells))
+        now = left.selectExpr("coalesce(max(unix_micros(last_heard)), 0)").first()[0]
+        closed = F.expr("last_heard < heard_again")
+        overdue = F.expr(f"{now}L - unix_micros(last_heard) > {_SILENCE_MICROS}")
+        labels = {
+            "alert": F.when(closed, "closed").when(overdue, "open"),
+            "first_year": F.when(closed, F.year(utc_date("last_heard"))).otherwise(_ENDLESS),
+            "last_year": F.when(closed, F.year(utc_date("heard_again"))).otherwise(_ENDLESS),
+        }
+        table.replace(left.withColumns(labels), folders)
 
 
 def track_silences(feed: DataFrame, path: str) -> DataStreamWriter:
-    """Keep the alerts current. A batch rewrites the stations that it hears from and those that fall overdue."""
-    signs = feed.select("station", "received_at")
-    return each_batch(signs, path, lambda batch: _update_alerts(spells_table(batch.sparkSession, path), batch))
+    """Keep the alerts current."""
+    return each_batch(feed.select("station", "received_at"), path, lambda batch: update_alerts(batch, path))

@@ -5,20 +5,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sunledger.functions.dates import utc_date
+from sunledger.functions.records import record_id
 from sunledger.operators.lines import checked_lines, counted_readings
 from sunledger.operators.lookup import attach
 from sunledger.operators.ordering import top_rows
 from sunledger.operators.stations import eligible_files, eligible_stations
 from sunledger.operators.totals import best_first, error_counts, sum_readings
-from sunledger.plans.ingest import ingest
+from sunledger.plans.ingest import ingest, ingest_arrivals
 from sunledger.sources.batch_table import BatchTable
+from sunledger.sources.landing import scan_landing, watch_landing
 from sunledger.sources.store import KeyedStore
 from sunledger.streaming.runner import COMPACT_AFTER, each_batch
 
 
 def ingest_continuously(landed: DataFrame, store_path: str) -> DataStreamWriter:
     """Append archives to the keyed store as they land. Its receipts keep a repeated batch from counting."""
-    return each_batch(landed, store_path, lambda batch: ingest(batch, KeyedStore(batch.sparkSession, store_path)))
+    return each_batch(landed, store_path, lambda new: ingest_arrivals(new, KeyedStore(new.sparkSession, store_path)))
+
+
+def follow_landing(spark: SparkSession, folder: str, store_path: str, files_per_batch: int) -> DataStreamWriter:
+    """Ingest a landing folder continuously.
+
+    Spark reports no empty file and no name that starts with a dot or an underscore. Such archives are looked for
+    now and with every batch.
+    """
+    store = KeyedStore(spark, store_path)
+
+    def take_overlooked() -> None:
+        ingest(scan_landing(spark, folder, ordinary=False), store)
+
+    def take(batch: DataFrame) -> None:
+        ingest_arrivals(batch, KeyedStore(batch.sparkSession, store_path))
+        take_overlooked()
+
+    take_overlooked()
+    return each_batch(watch_landing(spark, folder, files_per_batch), store_path, take)
 
 
 def winners_table(spark: SparkSession, path: str) -> BatchTable:
@@ -57,7 +78,7 @@ def counters_table(spark: SparkSession, path: str) -> BatchTable:
 def track_quality(files: DataFrame, stations: DataFrame, path: str) -> DataStreamWriter:
     """Keep the counters table current. The state is one row per day of arrival."""
     eligible = eligible_stations(stations).selectExpr("station", "true AS eligible")
-    dated = attach(files, eligible, "station", "left", spread_by="file_id").select(
+    dated = attach(files, eligible, "station", "left", spread_by=record_id(files)).select(
         utc_date("stored_at").alias("stored_date"), "eligible", "content"
     )
     # The branch that counts files reads no content, so each file is parsed once.

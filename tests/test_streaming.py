@@ -12,13 +12,13 @@ from sunledger.plans.winter_totals import TOTALS_SCHEMA
 from sunledger.queries import streams
 from sunledger.schemas import HOURLY_READINGS, INPUT_TABLES
 from sunledger.sources.batch_table import BatchTable
-from sunledger.sources.landing import watch_landing
 from sunledger.sources.store import KeyedStore
 from sunledger.sources.tables import read_table, table_path
 from sunledger.streaming import feed_streams, silences, store_streams
 from sunledger.streaming.runner import catch_up, each_batch, replay, watch_folder
-from tests.builders import arrow_table, frame, reading, tar_gz, utc
+from tests.builders import arrow_table, feed, frame, reading, tar_gz, utc
 from tests.compare import assert_same_table, rows, run_sql
+from tests.test_archives import DAMAGED
 
 
 @pytest.fixture
@@ -26,8 +26,8 @@ def run_with_a_stop(spark, monkeypatch):
     """Run a job that fails right after its second commit, so that the restart gets that batch again."""
     commit = BatchTable.commit
 
-    def commit_and_fail(table, batch, mode):
-        commit(table, batch, mode)
+    def commit_and_fail(table, batch, *arguments):
+        commit(table, batch, *arguments)
         if batch == 2:
             raise RuntimeError("stopped by the test")
 
@@ -78,19 +78,39 @@ def test_the_result_depends_on_neither_order_nor_a_stop(spark, odd_dir, tmp_path
 def test_archives_in_a_landing_folder_are_ingested_once(spark, tmp_path, run_with_a_stop):
     landing, path = tmp_path / "landing", str(tmp_path / "store")
     landing.mkdir()
-    for number in (1, 2):
-        (landing / f"{number}.tar.gz").write_bytes(tar_gz((f"{number}_2005.csv", b"x")))
-    (landing / "3.tar.gz").write_text("made up to be no archive")
-    (landing / "4.md5").write_text("passed over")
+    (landing / "1.tar.gz").write_bytes(tar_gz(("1_2005.csv", b"x")))
+    (landing / "_2.tar.gz").write_bytes(tar_gz(("2_2005.csv", b"x")))
+    (landing / "3.tar.gz").write_bytes(DAMAGED["cut sparse header"])
+    (landing / "4.tar.gz").write_bytes(DAMAGED["long name of false size"])
+    (landing / "5.md5").write_text("passed over")
 
-    run_with_a_stop(lambda: store_streams.ingest_continuously(watch_landing(spark, str(landing), 1), path))
+    run_with_a_stop(lambda: store_streams.follow_landing(spark, str(landing), path, 1))
     store = KeyedStore(spark, path)
     assert rows(store.records(), "station") == [(1,), (2,)]
-    assert [outcome for _, outcome in rows(store.receipts(), "archive", "outcome")] == [
-        "ingested",
-        "ingested",
-        "quarantined",
-    ]
+    statuses = [status for _, status in rows(store.receipts(), "archive", "status")]
+    assert statuses == ["intact", "corrupt", "corrupt", "intact"]
+
+
+@pytest.mark.parametrize(
+    "take", [feed_streams.append_new_readings, feed_streams.merge_daily_energy, silences.update_alerts]
+)
+def test_a_batch_with_one_very_late_row_costs_the_same_after_any_history(spark, tmp_path, monkeypatch, take):
+    def sent(time: datetime.datetime, number: int) -> dict:
+        return reading(int(time.timestamp()) + number, number, str(time.date()), 12, glo_mod=1.0, received_at=time)
+
+    def rows_touched(years: int) -> tuple[int, int]:
+        path, opened, scan = tmp_path / str(years), set(), BatchTable._scan
+        times = [utc("2001-01-01") + datetime.timedelta(days) for days in range(0, 365 * years, 20)]
+        take(feed(spark, [sent(time, number) for time in times for number in (1, 2, 3)]), str(path))
+        before = set(path.rglob("*.parquet"))
+        with monkeypatch.context() as patch:
+            patch.setattr(BatchTable, "_scan", lambda table, folders: opened.update(folders) or scan(table, folders))
+            take(feed(spark, [sent(utc("2001-01-21 05:00"), 1), sent(utc("2020-06-01"), 2)]), str(path))
+        read = {file for folder in opened for file in (path / "rows" / folder).glob("*.parquet")}
+        written = set(path.rglob("*.parquet")) - before
+        return tuple(sum(pq.read_metadata(file).num_rows for file in files) for files in (read, written))
+
+    assert rows_touched(2) == rows_touched(6) > (0, 0)
 
 
 def test_a_winner_whose_total_cannot_grow_still_counts_its_readings(spark):
