@@ -1,8 +1,9 @@
-"""Unbroken daily records of measured radiation, on the level of each station's present instrument.
+"""Unbroken hourly records of global, direct and diffuse measurements, on the level of the present instruments.
 
 1. A day's gain is the ratio of measured to modelled radiation over its trusted hours.
-2. Binary segmentation of those gains finds every jump; earlier segments are scaled to the last one.
-3. Days without a sound measurement take the station's own model, else its neighbours, else its normal.
+2. Binary segmentation of those gains finds every jump that stands out from the instrument's own noise. Earlier
+   segments are scaled to the last one.
+3. Hours without a sound measurement take the station's own model, else its neighbours, else its normal.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,61 +11,69 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.dates import HOURS_PER_DAY
 from sunledger.functions.geo import distance_weighted_mean
-from sunledger.functions.values import flag_passed, is_usable, usable
-from sunledger.operators.feed import DAY_KEY, latest_readings
+from sunledger.functions.values import flag_passed, usable
+from sunledger.operators.feed import latest_readings
 from sunledger.operators.lookup import attach
-from sunledger.operators.sensors import best_cuts
+from sunledger.operators.sensors import COMPONENTS, best_cuts
 from sunledger.operators.spatial_index import nearest_stations
-from sunledger.workspace import checkpointed
+from sunledger.workspace import checkpointed, stored
 
-# A jump needs this many days on each side, this relative size, and this squared t statistic.
-MIN_SEGMENT_DAYS = 10
-MIN_JUMP = 0.03
+# A jump needs this squared t statistic, whatever its size. A level that lasts under three days is a fault.
 MIN_JUMP_SCORE = 50
+MIN_SEGMENT_DAYS = 3
 
-# A measured day is unsound if its gain strays this far from its segment's, or its trusted hours hold
-# less than this share of the modelled energy.
+# A day's measurements are unsound if its gain strays this far from its segment's.
 MAX_GAIN_DEVIATION = 0.15
-MIN_TRUSTED_SHARE = 0.8
 
 NEIGHBOURS = 5
 
+# The median step between two values of normal noise is this many standard deviations.
+_MEDIAN_STEP = 0.9539
+_ROUNDING_NOISE = 1e-6
 
-def _station_days(feed: DataFrame) -> DataFrame:
-    trusted = is_usable("glo_mod") & is_usable("meas_glo") & flag_passed("meas_glo_flag")
-    values = {"glo_mod": usable("glo_mod"), "meas_glo": F.when(trusted, F.col("meas_glo"))}
-    return latest_readings(feed.withColumns(values), *values).groupBy(*DAY_KEY).agg(
-        F.expr(f"IF(count(glo_mod) = {HOURS_PER_DAY}, sum(glo_mod), NULL) AS modelled"),
-        F.expr("sum(meas_glo) AS trusted_measured"),
-        F.expr("sum(glo_mod) FILTER (WHERE meas_glo IS NOT NULL) AS trusted_modelled"),
+_INSTRUMENT = ["station", "component"]
+_DAY = [*_INSTRUMENT, "obs_date"]
+_HOUR = [*_DAY, "obs_hour"]
+
+
+def _component_hours(feed: DataFrame) -> DataFrame:
+    """Each settled hour once per component, with its usable ``modelled`` and its passed ``measured`` value."""
+    values = {}
+    for name in COMPONENTS:
+        values[f"{name}_mod"] = usable(f"{name}_mod")
+        values[f"meas_{name}"] = F.when(flag_passed(f"meas_{name}_flag"), usable(f"meas_{name}"))
+    columns = ", ".join(f"'{name}', {name}_mod, meas_{name}" for name in COMPONENTS)
+    return latest_readings(feed.withColumns(values), *values).selectExpr(
+        "station", "obs_date", "obs_hour", f"stack({len(COMPONENTS)}, {columns}) AS (component, modelled, measured)"
     )
 
 
 def gain_segments(gains: DataFrame) -> DataFrame:
-    """Add to each station day's ``gain`` the first date of its ``segment`` between jumps, and its ``level``."""
-    by_date = Window.partitionBy("station").orderBy("obs_date")
+    """Add to each instrument day's ``gain`` the first date of its ``segment`` between jumps, and its ``level``."""
+    instrument = Window.partitionBy(*_INSTRUMENT)
+    by_date = instrument.orderBy("obs_date")
     # A running median keeps a step where it is, but removes the odd day of a spike or a covered sensor.
     days = (
         gains.withColumns(
             {
                 "around": F.sort_array(F.collect_list("gain").over(by_date.rowsBetween(-2, 2))),
+                "step": F.abs(F.col("gain") - F.lag("gain").over(by_date)),
                 "segment": F.min("obs_date").over(by_date),
             }
         )
         .withColumn("ratio", F.expr("around[int(size(around) div 2)]"))
-        .drop("around")
+        .withColumn("noise", F.median("step").over(instrument) / _MEDIAN_STEP + _ROUNDING_NOISE)
+        .drop("around", "step")
     )
-    segment = ["station", "segment"]
+    segment = [*_INSTRUMENT, "segment"]
     while True:
         days = checkpointed(days)
-        jumps = checkpointed(
-            best_cuts(days, segment, MIN_SEGMENT_DAYS)
-            .where(f"abs(ratio_after - ratio_before) >= {MIN_JUMP} * ratio_before")
-            .where(f"explained * (n_days - 2) >= {MIN_JUMP_SCORE} * (variation - explained)")
-            .select(*segment, "shift_date")
-        )
+        cuts = best_cuts(days, [*segment, "noise"], MIN_SEGMENT_DAYS)
+        clear = cuts.where(f"explained >= {MIN_JUMP_SCORE} * noise * noise")
+        jumps = checkpointed(clear.select(*segment, "shift_date"))
         if jumps.isEmpty():
-            return days.withColumn("level", F.median("gain").over(Window.partitionBy(*segment))).drop("ratio")
+            level = F.median("gain").over(Window.partitionBy(*segment))
+            return days.withColumn("level", level).drop("ratio", "noise")
         days = (
             days.join(jumps, segment, "left")
             .withColumn("segment", F.expr("IF(obs_date >= shift_date, shift_date, segment)"))
@@ -72,72 +81,71 @@ def gain_segments(gains: DataFrame) -> DataFrame:
         )
 
 
-def _neighbour_model(days: DataFrame, instruments: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each instrumented station's modelled day as its neighbours tell it, each scaled over shared days."""
-    complete = days.where("modelled IS NOT NULL").select(*DAY_KEY, "modelled")
+def _with_hours(rows: DataFrame, hours: DataFrame) -> DataFrame:
+    # Hours compress so well that Spark would take millions of them for a table small enough to broadcast.
+    return rows.join(hours.hint("merge"), _HOUR, "left")
+
+
+def _neighbour_model(hours: DataFrame, instruments: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each instrumented station's modelled hours as its neighbours tell them, each scaled over shared hours."""
+    known = hours.where("modelled IS NOT NULL").drop("measured")
     pairs = nearest_stations(
         stations.join(instruments, "station", "left_semi"),
-        stations.join(complete.select("station").distinct(), "station", "left_semi"),
+        stations.join(known.select("station").distinct(), "station", "left_semi"),
         NEIGHBOURS,
     )
-    theirs = complete.selectExpr("station AS neighbour", "obs_date", "modelled AS theirs")
-    told = attach(pairs, theirs, "neighbour", "inner", spread_by="station").join(complete, list(DAY_KEY), "left")
-    pair = Window.partitionBy("station", "neighbour")
+    theirs = known.withColumnsRenamed({"station": "neighbour", "modelled": "theirs"})
+    told = attach(theirs, checkpointed(pairs), "neighbour", "inner", spread_by="obs_date")
+    told = _with_hours(told, known)
+    pair = Window.partitionBy(*_INSTRUMENT, "neighbour")
     shared = F.expr("IF(modelled IS NULL, NULL, theirs)")
     scale = F.coalesce(F.try_divide(F.sum("modelled").over(pair), F.sum(shared).over(pair)), F.lit(1.0))
     scaled = told.withColumn("scaled", F.col("theirs") * scale)
-    return scaled.groupBy(*DAY_KEY).agg(distance_weighted_mean("scaled").alias("from_neighbours"))
+    return scaled.groupBy(*_HOUR).agg(distance_weighted_mean("scaled").alias("from_neighbours"))
+
+
+def _with_seasonal_normal(estimates: DataFrame) -> DataFrame:
+    """Add, per instrument and hour of the day, the yearly wave that fits its ``estimate`` in least squares."""
+    same_hour = Window.partitionBy(*_INSTRUMENT, "obs_hour")
+    waves = estimates.withColumn("wave", F.expr("cos(2 * pi() * (dayofyear(obs_date) - 172) / 365.25)"))
+    seen = F.expr("IF(estimate IS NULL, NULL, wave)")
+    # Days from one season say nothing about the others, so a short record keeps to its mean.
+    swing = F.when(F.stddev_pop(seen).over(same_hour) > 0.25, F.regr_slope("estimate", "wave").over(same_hour))
+    normal = F.avg("estimate").over(same_hour) + F.zeroifnull(swing * (F.col("wave") - F.avg(seen).over(same_hour)))
+    return waves.withColumn("normal", F.greatest(normal, F.lit(0.0)))
 
 
 def homogenize(feed: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per instrumented station and date from its first to its last trusted day.
+    """One row per station, ``component`` and hour, from the instrument's first to its last trusted day.
 
-    ``total`` is the day's energy in Wh/m² and ``source`` tells where it comes from: measured, model,
-    neighbours or normal. Measured days also keep their ``raw_total`` and the ``factor`` applied to it.
+    ``value`` is in W/m² and ``source`` tells where it comes from: measured, model, neighbours or normal.
+    Measured hours also keep their ``raw_value`` and the ``factor`` applied to it.
     """
-    days = checkpointed(_station_days(feed))
-    gains = days.where("trusted_measured > 0 AND trusted_modelled > 0").selectExpr(
-        *DAY_KEY, "trusted_measured / trusted_modelled AS gain"
-    )
-    segments = gain_segments(gains)
-    instruments = segments.groupBy("station").agg(
+    hours = stored(_component_hours(feed))
+    gains = hours.dropna().groupBy(*_DAY).agg(F.expr("try_divide(sum(measured), sum(modelled)) AS gain"))
+    segments = gain_segments(gains.where("gain > 0"))
+    instruments = segments.groupBy(*_INSTRUMENT).agg(
         F.expr("sequence(min(obs_date), max(obs_date)) AS dates"),
         F.expr("max_by(level, obs_date) AS present_level"),
     )
+    last_level = F.last("level", ignorenulls=True).over(Window.partitionBy(*_INSTRUMENT).orderBy("obs_date"))
     calendar = (
-        instruments.selectExpr("station", "explode(dates) AS obs_date", "present_level")
-        .join(days, list(DAY_KEY), "left")
-        .join(segments, list(DAY_KEY), "left")
-        .join(_neighbour_model(days, instruments, stations), list(DAY_KEY), "left")
-    )
-
-    sound = (
-        f"abs(gain / level - 1) <= {MAX_GAIN_DEVIATION} AND trusted_modelled >= {MIN_TRUSTED_SHARE} * modelled"
+        instruments.selectExpr(*_INSTRUMENT, "explode(dates) AS obs_date", "present_level")
+        .join(gains, _DAY, "left")
+        .join(segments.drop("gain"), _DAY, "left")
+        .withColumn("level", last_level)
+        .withColumn("obs_hour", F.expr(f"explode(sequence(1, {HOURS_PER_DAY}))"))
     )
-    estimates = calendar.selectExpr(
-        *DAY_KEY,
-        "trusted_measured",
-        # The few untrusted hours of a sound day count with the model at that day's gain.
-        f"IF({sound}, gain * modelled, NULL) AS raw_total",
-        f"IF({sound}, present_level / level, NULL) AS factor",
-        "coalesce(raw_total * factor, present_level * coalesce(modelled, from_neighbours)) AS estimate",
-        """CASE WHEN raw_total IS NOT NULL THEN 'measured'
+    estimates = _with_hours(_with_hours(calendar, hours), _neighbour_model(hours, instruments, stations)).selectExpr(
+        *_HOUR,
+        f"IF(abs(gain / level - 1) > {MAX_GAIN_DEVIATION}, NULL, measured) AS raw_value",
+        "IF(raw_value IS NULL, NULL, present_level / level) AS factor",
+        "coalesce(raw_value * factor, present_level * coalesce(modelled, from_neighbours)) AS estimate",
+        """CASE WHEN raw_value IS NOT NULL THEN 'measured'
                 WHEN modelled IS NOT NULL THEN 'model'
                 WHEN from_neighbours IS NOT NULL THEN 'neighbours'
                 ELSE 'normal' END AS source""",
     )
     return _with_seasonal_normal(estimates).selectExpr(
-        *DAY_KEY, "coalesce(estimate, normal) AS total", "source", "raw_total", "factor"
+        *_HOUR, "coalesce(estimate, normal) AS value", "source", "raw_value", "factor"
     )
-
-
-def _with_seasonal_normal(estimates: DataFrame) -> DataFrame:
-    """Add each station's yearly wave, peaking at a solstice, that fits its ``estimate`` in least squares."""
-    station = Window.partitionBy("station")
-    waves = estimates.withColumn("wave", F.expr("cos(2 * pi() * (dayofyear(obs_date) - 172) / 365.25)"))
-    seen = F.expr("IF(estimate IS NULL, NULL, wave)")
-    # Days from one season say nothing about the others, so a short record keeps to its mean.
-    swing = F.when(F.stddev_pop(seen).over(station) > 0.25, F.regr_slope("estimate", "wave").over(station))
-    mean = F.coalesce(F.avg("estimate").over(station), F.avg("trusted_measured").over(station))
-    normal = mean + F.zeroifnull(swing * (F.col("wave") - F.avg(seen).over(station)))
-    return waves.withColumn("normal", F.greatest(normal, F.lit(0.0)))

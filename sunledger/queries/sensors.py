@@ -88,9 +88,9 @@ def robust_sensor_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def homogenize_measured_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily measured energy without holes or steps, as if today's instrument had stood there all along.
+    """Hourly global, direct and diffuse records without holes or steps, on the level of today's instruments.
 
-    Every jump in gain is found and undone. The source column tells whether a day was measured, or filled from the
-    model, from neighbours or, failing both, from the station's seasonal normal.
+    Every jump in gain that stands out from the noise is undone. The source column tells whether an hour was measured,
+    or filled from the model, from neighbours or, failing both, from the station's seasonal normal.
     """
     return homogenize(_feed(spark, data_dir), read_table(spark, data_dir, "stations"))

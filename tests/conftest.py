@@ -32,6 +32,11 @@ def small_data_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def large_data_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))

@@ -4,11 +4,14 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sunledger.operators import sensors
+from sunledger.operators.feed import HOUR_KEY
 from sunledger.operators.homogenize import homogenize
 from sunledger.queries import sensors as sensor_queries
 from sunledger.queries.sql_views import positive
+from sunledger.sources.tables import read_table
 from tests.builders import day, feed, reading, station, stations
 from tests.compare import rows, run_sql
 
@@ -62,17 +65,19 @@ def test_a_stuck_run_crosses_midnight_and_a_correction_breaks_it(spark):
     assert rows(sensors.stuck_runs(feed(spark, records))) == [(1, day("2019-12-31"), 23, 4, 7.0, 1)]
 
 
+SUN = np.maximum(0, 36 - (np.arange(1, 25) - 12.0) ** 2)
+
+
 @pytest.fixture(scope="module")
 def homogenized(spark):
     """A made-up instrument with two jumps and every kind of outage, and what it should have measured."""
     draw, ids = np.random.default_rng(9), itertools.count()
-    sun = np.maximum(0, 36 - (np.arange(1, 25) - 12.0) ** 2)
     records, truth = [], []
     for offset in range(150):
         date = str(day("2019-01-01") + datetime.timedelta(offset))
-        model = sun * draw.uniform(5, 20)
+        model = SUN * draw.uniform(5, 20)
         gain = (1.1, 0.8, 0.95)[offset // 50] * draw.normal(1, 0.005) * (0.4 if offset == 20 else 1)
-        truth.append(0.95 * model.sum())
+        truth += list(0.95 * model)
         for hour, value in enumerate(model, start=1):
             measured = {"meas_glo": value * gain, "meas_glo_flag": 99 if 60 <= offset < 70 else 1}
             if not 110 <= offset < 130:
@@ -80,18 +85,45 @@ def homogenized(spark):
             if offset != 120:
                 records += [reading(next(ids), n, date, hour, glo_mod=value * n / 2.5) for n in (2, 3)]
     registered = stations(spark, *(station(number, latitude=35.0 + number) for number in (1, 2, 3)))
-    return homogenize(feed(spark, records), registered).orderBy("obs_date").toPandas().assign(truth=truth)
+    return homogenize(feed(spark, records), registered).orderBy("obs_date", "obs_hour").toPandas().assign(truth=truth)
 
 
 def test_homogenized_record_is_unbroken_and_names_its_sources(homogenized):
     expected = ["measured"] * 150
     expected[60:70], expected[110:130] = ["model"] * 10, ["neighbours"] * 20
     expected[20], expected[120] = "model", "normal"
-    assert homogenized["source"].tolist() == expected
-    assert set(homogenized["station"]) == {1} and np.isfinite(homogenized["total"]).all()
+    assert homogenized["source"].tolist() == np.repeat(expected, 24).tolist()
+    assert set(zip(homogenized["station"], homogenized["component"])) == {(1, "glo")}
+    assert np.isfinite(homogenized["value"]).all()
 
 
 def test_homogenized_record_recovers_the_withheld_truth(homogenized):
     informed = homogenized[homogenized["source"] != "normal"]
-    np.testing.assert_allclose(informed["total"], informed["truth"], rtol=0.02)
+    np.testing.assert_allclose(informed["value"], informed["truth"], rtol=0.02)
     np.testing.assert_allclose(homogenized["factor"].dropna().unique(), [0.95 / 1.1, 0.95 / 0.8, 1], rtol=0.01)
+
+
+def test_small_and_late_steps_are_corrected_in_each_component(spark):
+    records, ids = [], itertools.count()
+    for offset, (hour, sun) in itertools.product(range(60), enumerate(SUN, start=1)):
+        gains = {"glo": 1.025 if offset >= 30 else 1, "dir": 1.12 if offset >= 55 else 1, "dif": 0.9}
+        values = {}
+        for name, gain in gains.items():
+            values |= {f"{name}_mod": sun, f"meas_{name}": sun * gain, f"meas_{name}_flag": 1}
+        records.append(reading(next(ids), 1, str(day("2019-01-01") + datetime.timedelta(offset)), hour, **values))
+    noons = homogenize(feed(spark, records), stations(spark, station(1))).where("obs_hour = 12")
+    levels = noons.selectExpr("component", "source", "round(value / 36, 6)").distinct()
+    assert rows(levels) == [("dif", "measured", 0.9), ("dir", "measured", 1.12), ("glo", "measured", 1.025)]
+
+
+def test_every_source_is_scored_on_withheld_days_of_the_sample_feed(spark, large_data_dir):
+    sent, registered = (read_table(spark, large_data_dir, name) for name in ("hourly_readings", "stations"))
+    turn = "pmod(hash(station, obs_date), 20)"
+    flags = {f"meas_{name}_flag": F.expr(f"IF({turn} = 0, 99, meas_{name}_flag)") for name in sensors.COMPONENTS}
+    thinned = sent.withColumns(flags).where(f"{turn} != 1 AND pmod(hash(obs_date), 20) != 2")
+    truth = homogenize(sent, registered).where("source = 'measured'").withColumnRenamed("value", "truth")
+    filled = homogenize(thinned, registered).join(truth.drop("source"), ["component", *HOUR_KEY])
+    errors = dict(rows(filled.groupBy("source").agg(F.expr("sum(abs(value - truth)) / sum(truth)"))))
+    limits = {"measured": 0.01, "model": 0.1, "neighbours": 0.4, "normal": 0.5}
+    assert sorted(errors, key=errors.get) == list(limits)
+    assert all(errors[source] < limit for source, limit in limits.items()), errors
