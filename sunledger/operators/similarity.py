@@ -1,13 +1,12 @@
 """Stations with similar mean days, by an approximate nearest-neighbour search over 24-hour profiles.
 
-All stations start in one bucket. A bucket that is too large draws some of its stations as leaders, and
-each station moves on to the buckets of its nearest few leaders. Leaders are drawn from the data, so dense
-regions split as finely as sparse ones, and no station is ever left out. Neighbours are then sought inside
-the small, overlapping buckets that remain.
+Some stations, twice the square root of their number, are drawn as leaders. Every station lives in the cell of its
+nearest leader and looks for neighbours in the cells of its nearest few. Leaders are drawn from the data, so dense
+regions split as finely as sparse ones, and a station makes the same number of rows in a network of any size.
 """
 
-import functools
-import itertools
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,14 +17,9 @@ from sunledger.functions.dates import HOURS_PER_DAY
 from sunledger.operators.ordering import top_rows
 from sunledger.workspace import checkpointed
 
-BUCKET_SIZE = 1024
-FOLLOWED_LEADERS = 4
-MIN_LEADERS, MAX_LEADERS = 16, 1000
+VISITED_CELLS = 12
 
-# A crowded bucket is matched with its leaders in shards of about this many stations.
-SHARD_SIZE = 4096
-
-_MEMBER_SCHEMA = "bucket bigint, station bigint, profile array<double>"
+_DISTANCES_AT_ONCE = 2**21
 
 
 def mean_profiles(days: DataFrame) -> DataFrame:
@@ -34,85 +28,61 @@ def mean_profiles(days: DataFrame) -> DataFrame:
     return days.groupBy("station").agg(F.expr(f"array({means}) AS profile"))
 
 
-def _nearest(rows: pd.DataFrame, others: pd.DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in ``rows`` and in ``others`` that pair each row with its nearest few others."""
-    left, right = np.stack(rows["profile"]), np.stack(others["profile"])
-    centre = right.mean(axis=0)
-    left, right = left - centre, right - centre
-    scores = (right**2).sum(axis=1) - 2 * left @ right.T
-    # A trace of noise from the ids spreads equal profiles evenly over equal leaders, the same way each time.
-    noise = np.outer(*(pd.util.hash_array(side["station"].to_numpy()) | 1 for side in (rows, others))) / 2.0**64
-    scores += noise * 1e-12 * (1 + np.abs(scores))
-    count = min(count, len(others))
-    return np.repeat(np.arange(len(rows)), count), np.argpartition(scores, count - 1)[:, :count].ravel()
-
-
-def _follow_leaders(members: pd.DataFrame, leaders: pd.DataFrame) -> pd.DataFrame:
-    if members.empty:
-        return members[["bucket", "station", "profile"]]
-    follower, leader = _nearest(members, leaders, FOLLOWED_LEADERS)
-    moved = members.iloc[follower].assign(bucket=leaders["draw"].to_numpy()[leader])
-    return moved[["bucket", "station", "profile"]]
-
-
-def _seed_buckets(leaders: pd.DataFrame, count: int) -> pd.DataFrame:
-    leader, companion = _nearest(leaders, leaders, count + 1)
-    seeds = leaders.iloc[companion].assign(bucket=leaders["draw"].to_numpy()[leader])
-    return seeds[["bucket", "station", "profile"]]
-
-
-def _split(crowded: DataFrame, bucket_size: int, count: int, depth: int) -> DataFrame:
-    # Enough leaders for buckets of half the allowed size on average.
-    wanted = f"greatest(ceil(2 * {FOLLOWED_LEADERS} * size / {bucket_size}), {max(MIN_LEADERS, count + 1)})"
-    shards = f"int(ceil(size / {SHARD_SIZE}))"
-    drawn = crowded.withColumn("draw", F.xxhash64("bucket", "station", F.lit(depth)))
-    leaders = top_rows(drawn, ["bucket"], ["draw"], MAX_LEADERS).where(f"rank <= {wanted}")
-    leader_copies = leaders.withColumn("shard", F.expr(f"explode(sequence(0, {shards} - 1))"))
-    members = crowded.withColumn("shard", F.expr(f"pmod(hash(station), {shards})"))
-    followers = (
-        members.groupBy("bucket", "shard")
-        .cogroup(leader_copies.toDF(*leader_copies.columns).groupBy("bucket", "shard"))
-        .applyInPandas(_follow_leaders, _MEMBER_SCHEMA)
-    )
-    # Each new bucket also gets the leaders nearest to its own, so that none holds too few stations.
-    seeds = leaders.groupBy("bucket").applyInPandas(lambda rows: _seed_buckets(rows, count), _MEMBER_SCHEMA)
-    return followers.unionByName(seeds).dropDuplicates(["bucket", "station"])
+def _nearest(rows: pd.DataFrame, others: pd.DataFrame, count: int) -> np.ndarray:
+    """For each row the positions of its nearest few others, the nearest first and itself before all."""
+    right = np.stack(others["profile"])
+    centre, count = right.mean(axis=0), min(count, len(others))
+    right, step, found = right - centre, _DISTANCES_AT_ONCE // len(others) + 1, []
+    for first in range(0, len(rows), step):
+        some = rows.iloc[first : first + step]
+        scores = (right**2).sum(axis=1) - 2 * (np.stack(some["profile"]) - centre) @ right.T
+        ids = [side["station"].to_numpy() for side in (some, others)]
+        # A trace of noise from the ids spreads equal profiles evenly over equal leaders, the same way each time.
+        scores += np.outer(*(pd.util.hash_array(side) | 1 for side in ids)) / 2.0**64 * 1e-12 * (1 + np.abs(scores))
+        scores[np.equal.outer(*ids)] = -np.inf
+        found.append(np.argpartition(scores, [0, count - 1])[:, :count])
+    return np.concatenate(found)
+
+
+def cell_visits(profiles: DataFrame, visited_cells: int) -> DataFrame:
+    """Each station once for every ``cell`` that it searches, marked ``at_home`` in the one where it lives."""
+    profiles = checkpointed(profiles)
+    # A billion stations would have 63,000 leaders, so these are always few enough to send to every task.
+    leaders = profiles.orderBy(F.xxhash64("station")).limit(math.ceil(2 * math.sqrt(profiles.count())))
+    leaders = profiles.sparkSession.sparkContext.broadcast(leaders.toArrow().to_pandas())
 
+    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            cells = _nearest(batch, leaders.value, visited_cells)
+            row, turn = np.indices(cells.shape).reshape(2, -1)
+            yield batch.iloc[row].assign(cell=cells.ravel(), at_home=turn == 0)
 
-def _small_buckets(profiles: DataFrame, bucket_size: int, count: int) -> DataFrame:
-    members = profiles.selectExpr("0L AS bucket", "station", "profile")
-    finished = []
-    for depth in itertools.count():
-        members = checkpointed(members)
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(f"size > {bucket_size}")
-        if sizes.isEmpty():
-            break
-        finished.append(members.join(sizes, "bucket", "left_anti"))
-        members = _split(members.join(sizes, "bucket"), bucket_size, count, depth)
-    return functools.reduce(DataFrame.unionByName, finished, members)
+    return profiles.mapInPandas(visit, "station bigint, profile array<double>, cell bigint, at_home boolean")
 
 
-def similar_stations(profiles: DataFrame, count: int = 5, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+def similar_stations(profiles: DataFrame, count: int = 5, visited_cells: int = VISITED_CELLS) -> DataFrame:
     """For each station, ``count`` others by ``rank`` of the true ``distance`` between their profiles.
 
-    The search is exact for up to ``bucket_size`` stations; beyond that a few neighbours may be missed.
+    A neighbour that lives in none of the visited cells is missed. No cell is empty, so enough others are found.
     """
-    if bucket_size < 8 * (count + 1):
-        raise ValueError(f"buckets of {bucket_size} are too small to find {count} neighbours")
 
-    def closest_in_bucket(members: pd.DataFrame) -> pd.DataFrame:
-        origin, other = _nearest(members, members, count + 1)
-        ids, points = members["station"].to_numpy(), np.stack(members["profile"])
-        distance = np.linalg.norm(points[origin] - points[other], axis=1)
-        return pd.DataFrame({"station": ids[origin], "similar_station": ids[other], "distance": distance})
+    def closest_in_cell(visitors: pd.DataFrame) -> pd.DataFrame:
+        residents = visitors[visitors["at_home"]]
+        nearest = _nearest(visitors, residents, count + 1)
+        gaps = np.stack(visitors["profile"])[:, None] - np.stack(residents["profile"])[nearest]
+        return pd.DataFrame(
+            {
+                "station": visitors["station"].to_numpy().repeat(nearest.shape[1]),
+                "similar_station": residents["station"].to_numpy()[nearest].ravel(),
+                "distance": np.linalg.norm(gaps, axis=2).ravel(),
+            }
+        )
 
     found = (
-        _small_buckets(profiles, bucket_size, count)
-        .groupBy("bucket")
-        .applyInPandas(closest_in_bucket, "station bigint, similar_station bigint, distance double")
+        cell_visits(profiles, max(visited_cells, count + 1))
+        .groupBy("cell")
+        .applyInPandas(closest_in_cell, "station bigint, similar_station bigint, distance double")
         .where("similar_station != station")
-        .repartition("station")
-        .dropDuplicates(["station", "similar_station"])
     )
     best = top_rows(found, ["station"], ["distance", "similar_station"], count)
     return best.select("station", "rank", "similar_station", "distance")

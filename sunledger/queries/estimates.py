@@ -38,7 +38,7 @@ def approx_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look-alikes that can lend their history to a young station: the five nearest by mean course of the day.
 
-    Distances are true ones. In a large network the search may miss a few of the nearest.
+    Distances are true ones. The search may miss a few of the nearest.
     """
     return similarity.similar_stations(similarity.mean_profiles(complete_days(_feed(spark, data_dir))))
 

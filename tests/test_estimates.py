@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from sunledger.operators.similarity import similar_stations
+from sunledger.operators.similarity import cell_visits, similar_stations
 from sunledger.queries import estimates
 from sunledger.queries.sql_views import SETTLED, positive
 from tests.builders import frame
@@ -77,12 +77,17 @@ def test_similar_stations_of_the_sample_feed(spark, data_dir):
     assert share_of_true_neighbours(found, means["station"], np.array(means["profile"])) == 1
 
 
-def test_search_through_split_buckets_with_a_third_of_the_stations_equal(spark):
+def test_search_with_a_third_of_the_stations_equal(spark):
     draw, hours = np.random.default_rng(1), np.arange(24)
     height, noon, width = (draw.uniform(*span, (2000, 1)) for span in ((200, 600), (11, 13), (2, 4)))
     varied = height * np.exp(-(((hours - noon) / width) ** 2)) * draw.normal(1, 0.02, (2000, 24))
     profiles = np.concatenate([varied, np.repeat(varied[:1], 1000, axis=0), np.full((1, 24), 1e6)])
-    assert search(spark, draw.permutation(profiles), bucket_size=96) >= 0.95
+    profiles = draw.permutation(profiles)
+    assert search(spark, profiles) >= 0.95
+
+    visits = cell_visits(frame(spark, "station bigint, profile array<double>", enumerate(profiles.tolist())), 12)
+    sizes = [count for _, count in rows(visits.where("at_home").groupBy("cell").count())]
+    assert visits.count() == 12 * len(profiles) and max(sizes) < len(profiles) / 20
 
 
 def test_fewer_stations_than_neighbours_wanted(spark):
