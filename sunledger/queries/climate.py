@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.operators import climate
+from sunledger.operators import climate, off_grid
 from sunledger.operators.feed import complete_days
 from sunledger.plans import feed_tables
 from sunledger.queries.sql_views import SETTLED, usable
@@ -198,3 +198,12 @@ WITH {SETTLED}
 SELECT coalesce(state, '?state?') AS state, hour_start + to_hours(1 - timezone) AS hour_end,
        count(*) AS n_stations, avg(glo_mod) AS mean_glo, min(glo_mod) AS min_glo, max(glo_mod) AS max_glo
 FROM present JOIN stations USING (station) WHERE timezone BETWEEN -12 AND 14 GROUP BY 1, 2"""
+
+
+def off_grid_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often solar power alone would have fallen short, with the same panel, battery and load at every station.
+
+    One row per station and year: the hours that fell short, the energy that was missing or spilled, and the charge
+    that the battery carries into the next year.
+    """
+    return off_grid.off_grid_reliability(_feed(spark, data_dir))
