@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.errors import DataError
 from sunledger.functions.dates import HOURS_PER_DAY
 from sunledger.workspace import checkpointed
 
@@ -14,9 +15,9 @@ SHAPES = 6
 
 # Shares are about 0.1, so centres that move less than this no longer change many days' clusters.
 CENTRE_TOLERANCE = 5e-4
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1000
 
-# k-means can end with an empty cluster. It is then started again, this many times in all.
+# A run that does not settle, or leaves a cluster empty, is seeded anew. After this many the job fails.
 MAX_STARTS = 5
 
 
@@ -32,9 +33,9 @@ def _fit(shapes: DataFrame, count: int, seed: int) -> KMeansModel:
     learner = KMeans(k=count, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS, solver="row")
     for start in range(MAX_STARTS):
         model = learner.setSeed(seed + start).setPredictionCol("cluster").fit(shapes)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
-            break
-    return model
+        if model.summary.numIter < MAX_ITERATIONS and all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+            return model
+    raise DataError(f"k-means did not settle on {count} shapes in {MAX_STARTS} starts; ask for fewer")
 
 
 def cluster_days(days: DataFrame, count: int = SHAPES, seed: int = 0) -> DayShapes:

@@ -19,9 +19,6 @@ from sunledger.workspace import checkpointed
 # The fit stops when the mean residual of every date is within this many Wh/m² of zero.
 TOLERANCE = 0.002
 
-# Winter dates of all four-digit years. It bounds the vectors that are collected and sent back.
-MAX_DATES = 91 * 10_000
-
 
 def _mean_effect(effects: np.ndarray) -> Column:
     """The mean of a vector over the ``slots`` of the dates on which a station reported."""
@@ -67,9 +64,7 @@ def fit_winter_levels(days: DataFrame) -> DataFrame:
     """
     winter = checkpointed(days.where(in_months("obs_date")).select("station", "obs_date", "total"))
     by_date = winter.groupBy(F.unix_date("obs_date").alias("day_no")).agg(F.count("*"), F.sum("total"))
-    dates = sorted(by_date.take(MAX_DATES + 1))
-    if len(dates) > MAX_DATES:
-        raise DataError(f"more than {MAX_DATES} winter dates cannot be real dates")
+    dates = sorted(by_date.collect())
     if not dates:
         return winter.selectExpr("*", "total AS station_level", "0D AS date_effect")
     day_numbers, counts, sums = (np.array(column, float) for column in zip(*dates))
