@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.dates import HOURS_PER_DAY, hour_index
+from sunledger.functions.dates import hour_index
 from sunledger.functions.values import usable
-from sunledger.operators.feed import DAY_KEY, latest_readings, latest_rows, usable_hours
+from sunledger.operators.feed import DAY_KEY, latest_rows, settled_days, sum_present, usable_hours
 from sunledger.operators.lookup import summarise_matching
 from sunledger.operators.ordering import top_rows
 from sunledger.operators.stations import state_label
@@ -25,18 +25,15 @@ TYPICAL_TIE = 1e-12
 def daily_insolation(feed: DataFrame) -> DataFrame:
     """Energy, peak hour, sunshine hours and clearness of every station day, from its usable values."""
     measures = ("glo_mod", "dir_mod", "dif_mod", "etr")
-    hours = latest_readings(feed, *measures).withColumns({name: usable(name) for name in measures})
-    by_hour = ", ".join(f"max(glo_mod) FILTER (WHERE obs_hour = {hour + 1})" for hour in range(HOURS_PER_DAY))
-    both = "FILTER (WHERE glo_mod IS NOT NULL AND etr IS NOT NULL)"
-    # Settling scatters a day's 24 hours over as many tasks, so nothing would fold before this shuffle.
-    return hours.repartition(*DAY_KEY).groupBy(*DAY_KEY).agg(
-        F.expr("int(count(glo_mod)) AS n_hours"),
-        F.expr("sum(glo_mod) AS glo_wh"),
-        F.expr("sum(dir_mod) AS dir_wh"),
-        F.expr("sum(dif_mod) AS dif_wh"),
-        F.expr(f"int(array_position(array({by_hour}), max(glo_mod))) AS peak_hour"),
-        F.expr(f"int(count_if(dir_mod >= {SUNSHINE_THRESHOLD})) AS sunshine_hours"),
-        F.expr(f"try_divide(sum(glo_mod) {both}, sum(etr) {both}) AS clearness"),
+    days = settled_days(feed.withColumns({name: usable(name) for name in measures}), *measures)
+    ground, space = (sum_present(f"zip_with(glo_mod, etr, (a, b) -> IF(a + b IS NULL, NULL, {side}))") for side in "ab")
+    return days.selectExpr(
+        *DAY_KEY,
+        "size(array_compact(glo_mod)) AS n_hours",
+        *(f"{sum_present(f'{name}_mod')} AS {name}_wh" for name in ("glo", "dir", "dif")),
+        "int(array_position(glo_mod, array_max(glo_mod))) AS peak_hour",
+        f"size(filter(dir_mod, value -> value >= {SUNSHINE_THRESHOLD})) AS sunshine_hours",
+        f"try_divide({ground}, {space}) AS clearness",
     )
 
 

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.dates import hour_index
 from sunledger.functions.values import MISSING_MARKER, is_positive, is_usable, usable
-from sunledger.operators.feed import HOUR_KEY, has_valid_hour
-from sunledger.operators.ordering import with_max_before
+from sunledger.operators.feed import DAY_KEY, HOUR_KEY, has_valid_hour
 
 MEASURES = ("glo_mod", "dir_mod", "dif_mod", "meas_glo", "meas_dir", "meas_dif", "precip_water", "aod")
 
@@ -22,6 +21,9 @@ UPPER_LIMITS = {
 # How far global radiation may be from the sum of its direct and diffuse parts, in W/m².
 CLOSURE_TOLERANCE = 50
 
+# Readings whose ids differ only in so many low bits are put in order by one task.
+SLICE_BITS = 18
+
 
 def _value_profile(name: str) -> Column:
     counts = F.expr(
@@ -71,15 +73,31 @@ def with_violations(readings: DataFrame) -> DataFrame:
 
 
 def late_arrivals(feed: DataFrame) -> DataFrame:
-    """Per station, how many readings came after a later hour had been sent, or repeated an hour."""
-    readings = feed.where(has_valid_hour()).select("station", "reading_id", hour_index().alias("hour_no"))
-    # Corrections are not folded here, so no calendar bounds a station and a plain window will not do.
-    tracked = with_max_before(readings.distinct(), ["reading_id"], ["station"], newest=F.col("hour_no"))
-    late = tracked.withColumn("late_hours", F.expr("IF(newest > hour_no, newest - hour_no, NULL)"))
-    return late.groupBy("station").agg(
-        F.expr("count(*) AS n_readings"),
+    """Per station, how many readings came after a later hour had been sent, or repeated an hour.
+
+    Corrections are not folded here, so no calendar bounds a station. Its readings are shuffled once, in slices of
+    consecutive ids, and only each slice's latest hour passes on to the slices after it.
+    """
+    valid, group = feed.where(has_valid_hour()), ["station", "slice"]
+    readings = valid.withColumns({"slice": F.shiftright("reading_id", SLICE_BITS), "hour_no": hour_index()})
+    before = (Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy("station").orderBy("slice").rowsBetween(*before)
+    earlier_rows = Window.partitionBy(*group).orderBy("reading_id").rowsBetween(*before)
+
+    slices = readings.groupBy(*group)
+    carried = slices.agg(F.max("hour_no").alias("carried")).withColumn("carried", F.max("carried").over(earlier_slices))
+    lateness = (
+        slices.agg(F.expr("collect_set(struct(reading_id, hour_no)) AS readings"))
+        .join(carried, group)
+        .selectExpr(*group, "carried", "inline(readings)")
+        .withColumn("newest", F.greatest("carried", F.max("hour_no").over(earlier_rows)))
+        .selectExpr("station", "IF(newest > hour_no, newest - hour_no, NULL) AS late_hours", "1 AS reading")
+    )
+    days = valid.groupBy(*DAY_KEY).agg(F.expr("bit_count(bit_or(shiftleft(1, obs_hour))) AS n_hours"))
+    return lateness.unionByName(days.drop("obs_date"), allowMissingColumns=True).groupBy("station").agg(
+        F.expr("count(reading) AS n_readings"),
         F.expr("count(late_hours) AS n_late"),
-        F.expr("count(*) - count(DISTINCT hour_no) AS n_corrections"),
+        F.expr("count(reading) - sum(n_hours) AS n_corrections"),
         F.expr("max(late_hours) AS max_late_hours"),
         F.expr("avg(late_hours) AS mean_late_hours"),
     )

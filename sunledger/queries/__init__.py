@@ -1,4 +1,4 @@
-"""Ready-made queries: functions of ``(spark, data_dir)`` over a folder of the six input tables.
+"""Ready-made queries: functions of ``(spark, data_dir)`` over a folder of the input tables.
 
 A query that runs a writing job gives it a fresh folder under ``spark.checkpoint.dir`` and returns what
 the job wrote. Call the job in ``sunledger.plans`` or ``sunledger.streaming`` to choose the paths.

@@ -17,12 +17,12 @@ from sunledger.queries.sql_views import (
     typed,
 )
 from sunledger.sources.keyed_text import read_keyed_text
-from sunledger.sources.tables import read_table, spread
+from sunledger.sources.tables import read_table
 from sunledger.workspace import checkpointed, scratch_folder
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "station_files"))
+    return read_table(spark, data_dir, "station_files")
 
 
 def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = read_table(spark, data_dir, "station_files")
     eligible = eligible_stations(_edition(spark, data_dir))
-    return totals.quality_counters(files, eligible, totals.tally_lines(spread(files), eligible))
+    return totals.quality_counters(files, eligible, totals.tally_lines(files, eligible))
 
 
 QUALITY_COUNTERS_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sunledger.operators import lines, stations, totals
 from sunledger.queries.sql_views import ELIGIBLE, LINES, PARSED, STATION_COLUMNS
 from sunledger.sources import keyed_text
-from sunledger.sources.tables import read_table, spread
+from sunledger.sources.tables import read_table
 from sunledger.workspace import scratch_folder
 
 _PLACE = "file_id, station, year, line_no"
@@ -32,7 +32,7 @@ SELECT file_id, station, year FROM station_files JOIN stations USING (station) W
 
 def explode_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-empty lines of all stored files."""
-    return lines.explode_lines(spread(read_table(spark, data_dir, "station_files")).drop("stored_at"))
+    return lines.explode_lines(read_table(spark, data_dir, "station_files").drop("stored_at"))
 
 
 EXPLODE_LINES_SQL = f"WITH {LINES} SELECT {_PLACE}, line FROM lines"

@@ -8,21 +8,15 @@ from types import SimpleNamespace
 import pytest
 
 from sunledger import workspace
-from sunledger.operators import archives, lines, lookup, network, totals
+from sunledger.operators import archives, climate, lines, lookup, network, totals
 from sunledger.operators.feed import HOUR_KEY, complete_days, distinct_readings, latest_rows
-from sunledger.queries import rankings, store
-from sunledger.sources.tables import read_table, spread
-
-
-def plan(rows) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as output:
-        rows.explain()
-    return output.getvalue()
-
-
-def operators(rows) -> list[str]:
-    """The operators of the plan from the result down to the scans."""
-    return re.findall(r"(?m)^[ :+-]*(\w+)", plan(rows))
+from sunledger.plans import exports
+from sunledger.queries import archives as archive_queries
+from sunledger.queries import feed_quality, rankings, store
+from sunledger.sources import chunks
+from sunledger.sources.filesystem import Location
+from sunledger.sources.tables import read_table
+from tests.compare import operators, plan, shuffled_columns
 
 
 @pytest.fixture
@@ -34,8 +28,11 @@ def yearly_winners(table):
     return totals.top_station_by_year(totals.winter_totals(table("station_files"), table("stations")))
 
 
-def test_flattening_and_unpacking_do_not_shuffle(table):
-    assert "Exchange" not in plan(lines.tag_lines(lines.data_lines(table("station_files"))))
+def test_flattening_and_unpacking_do_not_shuffle(spark, small_data_dir, table, monkeypatch):
+    plans, write = [], exports.write_keyed_text
+    monkeypatch.setattr(exports, "write_keyed_text", lambda rows, path: plans.append(plan(rows)) or write(rows, path))
+    store.flatten_by_year(spark, small_data_dir)
+    assert "Exchange" not in plans[0]
     assert "Exchange" not in plan(archives.unpack_station_years(archives.select_archives(table("landed_files"))))
 
 
@@ -93,10 +90,34 @@ def test_nothing_is_joined_to_everything(spark, small_data_dir, table):
         assert not re.search("Cartesian|NestedLoop", plan(result))
 
 
-def test_only_scans_too_small_for_the_cluster_are_spread(spark):
-    wide = spark.range(10, numPartitions=4)
-    assert spread(wide) is wide
-    assert spread(spark.range(10, numPartitions=1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+@pytest.mark.parametrize("query", [archive_queries.ingest_archives_chunked, store.write_chunked])
+def test_chunk_writers_move_the_bytes_once(spark, small_data_dir, as_on_a_cluster, monkeypatch, query):
+    shuffles = []
+    monkeypatch.setattr(chunks, "write_chunks", lambda records, *_: shuffles.extend(shuffled_columns(records)) or 0)
+    query(spark, small_data_dir)
+    assert sum("content" in columns for columns in shuffles) == 1
+
+
+@pytest.mark.parametrize("query", [archive_queries.store_upsert, feed_quality.current_readings_merge])
+def test_a_merged_table_is_read_by_a_plain_scan(spark, small_data_dir, as_on_a_cluster, monkeypatch, query):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    assert not re.search("Exchange|Join", plan(query(spark, small_data_dir)))
+
+
+def test_one_year_of_the_store_is_read_alone(spark, small_data_dir):
+    one_year = store.write_station_years(spark, small_data_dir).where("year = 2015")
+    assert re.search(r"PartitionFilters: \[[^]]*year#\d+ = 2015", plan(one_year))
+
+
+def test_the_daily_table_takes_one_shuffle(table):
+    assert operators(climate.daily_insolation(table("hourly_readings"))).count("Exchange") == 1
+
+
+def test_late_arrivals_shuffle_the_readings_once(spark, small_data_dir, as_on_a_cluster):
+    shuffles = shuffled_columns(feed_quality.late_arrivals(spark, small_data_dir))
+    assert [columns for columns in shuffles if columns & {"buf", "readings", "reading_id", "hour_no", "obs_hour"}] == [
+        {"station", "slice", "buf"}
+    ]
 
 
 def test_working_data_goes_to_the_folder_that_the_cluster_names(spark):
@@ -106,7 +127,14 @@ def test_working_data_goes_to_the_folder_that_the_cluster_names(spark):
     assert configured in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_a_cluster_without_a_shared_folder_is_refused(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
-        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc))
+
+
+def test_temporary_tables_go_when_their_block_ends_and_stored_ones_stay(spark):
+    with workspace.temporary_tables(spark) as keep:
+        passing = keep(spark.range(3))
+        lasting = workspace.stored(passing)
+    assert lasting.count() == 3 and not any(Location(spark, path).exists() for path in passing.inputFiles())

@@ -7,7 +7,6 @@ import pytest
 from sunledger.cli.analysis import ready_made_queries
 from sunledger.operators import lookup
 from sunledger.queries import metadata, store
-from sunledger.sources import batch_table
 from tests.compare import assert_same_table, run_sql
 
 QUERIES = ready_made_queries()
@@ -18,7 +17,6 @@ SHARED_STATEMENTS = {
     "tag_lines": store.TAGGED_LINES_SQL,
     "read_station_years": store.RECORD_FINGERPRINTS_SQL,
     "write_station_years": store.RECORD_FINGERPRINTS_SQL,
-    "write_chunked": store.RECORD_FINGERPRINTS_SQL,
 }
 STATEMENTS = SHARED_STATEMENTS | {
     name: statement
@@ -55,5 +53,4 @@ MEASURE_BEFORE_BROADCASTING = [
 @pytest.mark.parametrize("name", MEASURE_BEFORE_BROADCASTING)
 def test_with_lookups_too_large_to_broadcast(spark, odd_dir, as_on_a_cluster, monkeypatch, name):
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
-    monkeypatch.setattr(batch_table, "BROADCAST_KEY_LIMIT", 0)
     assert_same_table(QUERIES[name](spark, odd_dir).toArrow(), run_sql(odd_dir, STATEMENTS[name]))
