@@ -114,8 +114,9 @@ def learn_weights(pages: DataFrame, main_text: str | None = None) -> Weights:
     """
     known = F.col(main_text) if main_text else F.lit(None).cast("string")
     labelled = pages.select(whole_text("html").alias("html"), known.alias("main_text"))
-    partial = labelled.mapInArrow(_count_kinds, "place string, is_word boolean, name string, content boolean, size long")
-    totals = partial.groupBy(*Kind._fields).agg(F.expr("sum(IF(content, size, 0))"), F.sum("size"))
+    schema = "place string, is_word boolean, name string, content boolean, size bigint"
+    kinds = labelled.mapInArrow(_count_kinds, schema).groupBy(*Kind._fields)
+    totals = kinds.agg(F.expr("sum(IF(content, size, 0))"), F.sum("size"))
     return weights_from_counts({Kind(*kind): (content, seen) for *kind, content, seen in totals.collect()})
 
 
@@ -159,6 +160,6 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     The text is empty where the HTML is null or empty or holds only furniture. Of equally good regions the first
     wins. Null ids and URLs stay null.
     """
-    narrow = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), whole_text("html").alias("html"))
+    narrow = pages.select(F.col("page_id").cast("bigint"), "url", whole_text("html").alias("html"))
     texts = narrow.mapInArrow(functools.partial(_extract, weights=weights), "page_id bigint, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sunledger.llm.arrays import binary_array, list_array, offsets_of, slices_of, values_of
+from sunledger.llm.arrays import binary_array, list_array, slices_of, values_of
 from sunledger.llm.piece_cache import CACHED_SLICE_BYTES, PerWorker, PieceCache
 from sunledger.llm.texts import split_words, text_slices, whole_text
 from sunledger.llm.token_shards import Tokenized, TokenShard, write_shard

@@ -41,6 +41,9 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
+    def precedence(self) -> tuple[int, int, bool]:
+        return len(self.host + self.path), len(self.host), self.verdict == "block"
+
 
 class Reputation(NamedTuple):
     """The share of good pages overall, and for each level its prior's strength and its members' posteriors."""
@@ -71,8 +74,8 @@ def _with_levels(rows: DataFrame, long_suffixes: Sequence[str]) -> DataFrame:
         listed = ending.isin(*long_suffixes)
         suffix = F.when(listed, ending).otherwise(suffix)
         domain = F.when(listed, F.substring_index("site", ".", -n_labels - 1)).otherwise(domain)
-    names = {"suffix": F.when(numeric, "").otherwise(suffix), "domain": F.when(numeric, F.col("site")).otherwise(domain)}
-    return rows.withColumn("site", site).withColumns(names)
+    suffix, domain = F.when(numeric, "").otherwise(suffix), F.when(numeric, F.col("site")).otherwise(domain)
+    return rows.withColumn("site", site).withColumns({"suffix": suffix, "domain": domain})
 
 
 def _prior_strength(members: DataFrame) -> float:
@@ -139,7 +142,7 @@ def _with_reputation(rows: DataFrame, reputation: Reputation, confidence: float)
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     """The ``name`` and ``verdict`` of the longest rule that fits, or null."""
     match = F.when(F.lit(False), F.lit(None).cast("struct<name: string, verdict: string>"))
-    for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True):
+    for rule in sorted(rules, key=Rule.precedence, reverse=True):
         host = re.sub("[A-Z]", lambda letter: letter[0].lower(), rule.host)
         fits = F.concat(F.lit("."), "host").endswith(f".{host}") & F.col("path").startswith(rule.path)
         match = match.when(fits, F.struct(F.lit(host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")))

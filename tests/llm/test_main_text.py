@@ -50,7 +50,7 @@ def test_the_scan_finds_the_best_of_all_regions(scores):
     assert total == max([0, *sums]) == sum(scores[region.start : region.stop])
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <tr> <br> </br> <a <!-- <script> <article> =\" & x".split())))
+@given(st.lists(st.sampled_from('< > </ <p> </p> <li> <td> <tr> <br> </br> <a <!-- <script> <article> =" & x'.split())))
 def test_no_markup_is_too_broken(parts):
     assert "\n\n" not in page_text("".join(parts), PRIORS)
 

@@ -37,12 +37,13 @@ def docs(small_data_dir):
 
 
 def test_contaminated_documents_are_those_that_quote_the_benchmark(spark, data_dir):
-    def plain(text):
-        return re.sub(r"[^\w\s]", "", text.lower()).split()
+    def ten_words(text):
+        plain = re.sub(r"[^\w\s]", "", text.lower()).split()
+        return {tuple(plain[at : at + 10]) for at in range(len(plain) - 9)}
 
-    items = [plain(text) for (text,) in read(data_dir, "benchmark", "text")]
-    passages = re.compile("|".join(" ".join(item[at : at + 10]) for item in items for at in range(len(item) - 9)))
-    expected = [(n, bool(passages.search(" ".join(plain(text))))) for n, text in read(data_dir, "documents", "doc_id", "text")]
+    passages = set().union(*(ten_words(text) for (text,) in read(data_dir, "benchmark", "text")))
+    texts = read(data_dir, "documents", "doc_id", "text")
+    expected = [(n, not passages.isdisjoint(ten_words(text))) for n, text in texts]
     assert rows(queries.benchmark_contamination(spark, data_dir), "doc_id", "contaminated") == expected
     assert any(flag for _, flag in expected)
 
