@@ -8,6 +8,7 @@ Nothing that grows with the corpus is broadcast or collected. Blocks of document
 once, with its count, and get one probability back. A frequent word's restaurant is spread over many shards.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm import restaurants
-from sunledger.llm.arrays import groups_of, offsets_of, scrambled
-from sunledger.llm.packing import gaps, pack, unpack
+from sunledger.llm.arrays import offsets_of, scrambled
+from sunledger.llm.parcels import PARCEL_SCHEMA, Routes, address_of, receive_answers, sum_figures
 from sunledger.llm.restaurants import ChainState
 from sunledger.llm.seating import STRENGTHS, draw_index
 from sunledger.llm.texts import whole_text
-from sunledger.llm.word_blocks import BLOCK_BYTES, RANK_BITS, Block, WordBlocks, cut_into_blocks, open_block
+from sunledger.llm.word_blocks import RANK_BITS, Block, WordBlocks, WorkSizes, cut_into_blocks, open_block
 from sunledger.workspace import Store, stored, temporary_tables
 
 # One restaurant fills at most about this share of a shard.
@@ -30,11 +31,7 @@ _RESTAURANT_SHARE = 1 / 16
 
 @dataclass(frozen=True)
 class Sampler:
-    """The model's fixed parameters, the length of the chain and the size of the units of work.
-
-    The contexts' strength is sampled along with the seating. ``shard_tokens`` and ``block_bytes`` bound the memory
-    of a task.
-    """
+    """The model's fixed parameters and the length of the chain. The contexts' strength is sampled with the seating."""
 
     discount: float = 0.8
     parent_discount: float = 0.7
@@ -42,8 +39,6 @@ class Sampler:
     burn_in: int = 3
     samples: int = 3
     seed: int = 0
-    shard_tokens: int = 2_000_000
-    block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self) -> None:
         if not (0 < self.discount < 1 and 0 < self.parent_discount < 1 and self.parent_strength > 0):
@@ -59,49 +54,49 @@ def _word_pairs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return *np.divmod(pairs, size), pair
 
 
-def _shards_of(block: Block, context: np.ndarray, dish: np.ndarray, n_shards: int, sampler: Sampler) -> np.ndarray:
+def _shards_of(block: Block, context: np.ndarray, dish: np.ndarray, n_shards: int, sizes: WorkSizes) -> np.ndarray:
     """A restaurant lies at its word's home; a large one continues in the next shards, salted by dish."""
-    n_pieces = np.ceil(block.counts / (sampler.shard_tokens * _RESTAURANT_SHARE)).astype(np.uint64)
+    n_pieces = np.ceil(block.counts / (sizes.shard_tokens * _RESTAURANT_SHARE)).astype(np.uint64)
     piece = (scrambled(block.word_ids)[dish] % n_pieces[context]).astype(np.int64)
-    return (((block.word_ids >> RANK_BITS)[context] + piece) % n_shards).astype(np.min_scalar_type(n_shards))
+    return ((block.word_ids >> RANK_BITS)[context] + piece) % n_shards
+
+
+def _meet(units: DataFrame, parcels: DataFrame, step: Callable, schema: str = PARCEL_SCHEMA) -> DataFrame:
+    """Apply a step to each block or shard together with the parcels for its address."""
+    return units.groupBy("address").cogroup(parcels.groupBy("address")).applyInArrow(step, schema)
 
 
-def _count_cells(corpus: WordBlocks, sampler: Sampler) -> DataFrame:
+def _count_cells(corpus: WordBlocks, sizes: WorkSizes) -> DataFrame:
     """One row per shard with all word pairs of the corpus. Those outside the training texts have no customers."""
-    n_shards = corpus.n_shards
+    routes, n_shards = corpus.routes, corpus.n_shards
 
     def request(row: pa.Table, dictionary: pa.Table) -> pa.Table:
         block = open_block(row, dictionary)
         context, dish, pair = _word_pairs(block)
         counts = np.bincount(pair[np.repeat(block.trains, block.lengths)], minlength=len(context))
-        bodies = {
-            shard: pack(gaps(block.word_ids[context[at]]), block.word_ids[dish[at]], counts[at])
-            for shard, at in groups_of(_shards_of(block, context, dish, n_shards, sampler))
-        }
-        number = row["block"].to_pylist()
-        return pa.table({"shard": list(bodies), "block": number * len(bodies), "body": list(bodies.values())})
+        shards = _shards_of(block, context, dish, n_shards, sizes)
+        return routes.send(address_of(row), shards, block.word_ids[context], block.word_ids[dish], counts)
 
-    by_block = corpus.blocks.groupBy("block").cogroup(corpus.dictionary.groupBy("block"))
-    requests = by_block.applyInArrow(request, "shard bigint, block bigint, body binary")
-    return requests.groupBy("shard").applyInArrow(restaurants.gather_cells, restaurants.CELL_SCHEMA)
+    requests = routes.deliver(_meet(corpus.blocks, corpus.dictionary, request))
+    return requests.groupBy("address").applyInArrow(restaurants.gather_cells, restaurants.CELL_SCHEMA)
 
 
-def _sweep(cells: DataFrame, totals: DataFrame, state: ChainState, store: Store) -> tuple[DataFrame, ChainState]:
+def _sweep(
+    cells: DataFrame, totals: DataFrame, state: ChainState, routes: Routes, store: Store
+) -> tuple[DataFrame, ChainState]:
     """Reseat all context restaurants, then the parent, and draw the contexts' strength anew."""
-    by_shard = cells.drop("askers").groupBy("shard").cogroup(totals.groupBy("shard"))
-    reports = by_shard.applyInArrow(lambda own, last: restaurants.reseat(own, last, state), restaurants.REPORT_SCHEMA)
-    by_home = reports.groupBy("home")
-    totals = store(by_home.applyInArrow(lambda rows: restaurants.add_up(rows, state), restaurants.TOTALS_SCHEMA))
-    sums = (f"coalesce(sum(summary[{at}]), 0)" for at in range(2 + len(STRENGTHS)))
-    customers, tables, *evidence = totals.selectExpr(*sums).first()
+    reports = _meet(cells.drop("askers"), totals, lambda shard, last: restaurants.reseat(shard, last, state, routes))
+    by_home = routes.deliver(reports).groupBy("address")
+    totals = store(by_home.applyInArrow(lambda rows: restaurants.add_up(rows, state, routes), PARCEL_SCHEMA))
+    customers, tables, *evidence = sum_figures(totals, 2 + len(STRENGTHS))
     strength = float(STRENGTHS[draw_index(np.array(evidence), state.random(2))])
     after = replace(state, sweep=state.sweep + 1, strength=strength, parent_customers=customers, parent_tables=tables)
-    return totals.select("shard", "home", "body", F.lit(after.sweep).alias("sweep")), after
+    return routes.deliver(totals).withColumn("sweep", F.lit(after.sweep)), after
 
 
-def _predictions(corpus: WordBlocks, sampler: Sampler, store: Store) -> DataFrame:
+def _predictions(corpus: WordBlocks, sampler: Sampler, sizes: WorkSizes, store: Store) -> DataFrame:
     """Run the chain, and answer each block with the mean predictive probability of its word pairs."""
-    spark = corpus.blocks.sparkSession
+    spark, routes = corpus.blocks.sparkSession, corpus.routes
     state = ChainState(
         seed=sampler.seed,
         sweep=0,
@@ -114,37 +109,30 @@ def _predictions(corpus: WordBlocks, sampler: Sampler, store: Store) -> DataFram
         n_words=corpus.train_words,
     )
     with temporary_tables(spark) as keep:
-        cells, totals = keep(_count_cells(corpus, sampler)), corpus.dictionary.toDF("shard", "home", "body").limit(0)
+        cells, totals = keep(_count_cells(corpus, sizes)), corpus.dictionary.limit(0)
         with temporary_tables(spark) as discard:
             for left in reversed(range(sampler.burn_in)):
-                totals, state = _sweep(cells, totals, state, discard if left else keep)
+                totals, state = _sweep(cells, totals, state, routes, discard if left else keep)
         history, states = totals, [state]
         for _ in range(sampler.samples):
-            totals, state = _sweep(cells, totals, state, keep)
+            totals, state = _sweep(cells, totals, state, routes, keep)
             history, states = history.union(totals), [*states, state]
-
-        def predict(shard: pa.Table, answers: pa.Table) -> pa.Table:
-            return restaurants.predict(shard, answers, states)
-
-        by_shard = cells.groupBy("shard").cogroup(history.groupBy("shard"))
-        return store(by_shard.applyInArrow(predict, restaurants.PREDICTION_SCHEMA))
+        predictions = _meet(cells, history, lambda shard, answers: restaurants.predict(shard, answers, states, routes))
+        return routes.deliver(store(predictions))
 
 
-def _sum_by_document(corpus: WordBlocks, predictions: DataFrame, sampler: Sampler) -> DataFrame:
+def _sum_by_document(corpus: WordBlocks, predictions: DataFrame, sizes: WorkSizes) -> DataFrame:
     n_shards, smoothed_total = corpus.n_shards, corpus.train_tokens + corpus.train_words + 1
 
     def add(row: pa.Table, answers: pa.Table) -> pa.Table:
         predicts = answers["predicts"].to_numpy()
         block = open_block(row, answers.filter(~predicts))
         context, dish, pair = _word_pairs(block)
-        bodies = answers.filter(predicts).sort_by("shard")["body"].to_pylist()
-        as_asked = np.argsort(_shards_of(block, context, dish, n_shards, sampler), kind="stable")
-        scores = np.empty(len(context))
-        scores[as_asked] = np.concatenate([unpack(body)[0] for body in bodies])
+        (scores,) = receive_answers(answers.filter(predicts), _shards_of(block, context, dish, n_shards, sizes))
         per_token = {
             "n_known": (block.train_counts > 0).astype(np.int64)[block.tokens],
             "base_score": np.log10((block.train_counts + 1) / smoothed_total)[block.tokens],
-            "score": scores[pair],
+            "score": scores.astype(np.float64)[pair],
         }
         sums = {name: np.add.reduceat(values, offsets_of(block.lengths)[:-1]) for name, values in per_token.items()}
         return pa.table({"doc_id": row["doc_id"][0].values, "trains": block.trains, "n_tokens": block.lengths, **sums})
@@ -152,10 +140,12 @@ def _sum_by_document(corpus: WordBlocks, predictions: DataFrame, sampler: Sample
     answers = corpus.dictionary.withColumn("predicts", F.lit(False))
     answers = answers.unionByName(predictions.withColumn("predicts", F.lit(True)))
     schema = "doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, base_score double, score double"
-    return corpus.blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add, schema)
+    return _meet(corpus.blocks, answers, add, schema)
 
 
-def score_documents(docs: DataFrame, trains: Column, sampler: Sampler = Sampler()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, trains: Column, sampler: Sampler = Sampler(), sizes: WorkSizes = WorkSizes()
+) -> DataFrame:
     """Learn from the rows for which ``trains`` is true, and score every row's whole text.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end token; a null or empty
@@ -170,8 +160,8 @@ def score_documents(docs: DataFrame, trains: Column, sampler: Sampler = Sampler(
         F.col("doc_id").cast("bigint"), whole_text().alias("text"), F.coalesce(trains, F.lit(False)).alias("trains")
     )
     with temporary_tables(docs.sparkSession) as store:
-        corpus = cut_into_blocks(texts, store, sampler.shard_tokens, sampler.block_bytes)
-        scored = stored(_sum_by_document(corpus, _predictions(corpus, sampler, store), sampler))
+        corpus = cut_into_blocks(texts, store, sizes)
+        scored = stored(_sum_by_document(corpus, _predictions(corpus, sampler, sizes, store), sizes))
     return scored.withColumns(
         {"train_tokens": F.lit(corpus.train_tokens).cast("bigint"), "perplexity": F.expr("pow(10, -score / n_tokens)")}
     )

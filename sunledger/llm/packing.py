@@ -1,46 +1,67 @@
-"""Several numpy arrays as one compressed binary value.
-
-A Spark row costs some twenty bytes in a shuffle, and a word id has about two bytes of content. Operators that
-move a number for every token therefore send one row per destination, with the numbers packed.
-"""
+"""Several flat arrays as one compressed binary value."""
 
 import struct
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 
-# An array starts with its numpy type code and its length.
-_HEADER = "<3sq"
+from sunledger.llm.arrays import binary_array, bytes_of, offsets_of
+
+# Numbers, or strings of bytes.
+Values = np.ndarray | pa.Array
+
+# An array starts with its form, its numpy type code and its length.
+_HEADER = "<c3sq"
+_PLAIN, _STEPS, _STRINGS = b"p", b"d", b"s"
+
+# Integers that fall at most this often are stored as their steps, which are far smaller.
+_FALLING_SHARE = 0.01
 
 
-def pack(*arrays: np.ndarray) -> bytes:
-    """Compress flat arrays byte plane by byte plane, since the high bytes of small numbers are alike."""
+def _forms(values: Values) -> Iterator[tuple[bytes, np.ndarray]]:
+    if isinstance(values, pa.Array):
+        data, offsets = bytes_of(values)
+        yield from _forms(np.diff(offsets))
+        yield _STRINGS, data
+    elif values.dtype.kind == "i" and len(values):
+        form, steps = _PLAIN, np.diff(values.astype(np.int64, copy=False), prepend=0)
+        if np.count_nonzero(steps < 0) <= _FALLING_SHARE * len(values):
+            form, values = _STEPS, (steps << 1) ^ (steps >> 63)
+        yield form, values.astype(np.min_scalar_type(values.max())) if values.min() >= 0 else values
+    else:
+        yield _PLAIN, values
+
+
+def pack(*arrays: Values) -> bytes:
+    """Compress arrays byte plane by byte plane, since the high bytes of small numbers are alike."""
     stream = zstandard.ZstdCompressor(level=1).compressobj()
     parts = []
-    for array in arrays:
-        if array.dtype.kind == "i" and array.min(initial=0) >= 0:
-            array = array.astype(np.min_scalar_type(array.max(initial=0)))
-        parts.append(stream.compress(struct.pack(_HEADER, array.dtype.str.encode(), len(array))))
+    for form, array in (part for values in arrays for part in _forms(values)):
+        parts.append(stream.compress(struct.pack(_HEADER, form, array.dtype.str.encode(), len(array))))
         for plane in np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T:
             parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
 
-def unpack(packed: bytes) -> list[np.ndarray]:
-    """The arrays given to ``pack``, with all integers as int64."""
+def unpack(packed: bytes) -> list[Values]:
+    """The arrays given to ``pack``, with all integers as int64 and all strings as binary."""
     data = zstandard.ZstdDecompressor().decompressobj().decompress(packed)
     arrays, position = [], 0
     while position < len(data):
-        kind, length = struct.unpack_from(_HEADER, data, position)
+        form, kind, length = struct.unpack_from(_HEADER, data, position)
         array = np.empty(length, kind.decode())
         position += struct.calcsize(_HEADER)
         for plane in array.view(np.uint8).reshape(-1, array.itemsize).T:
             plane[:] = np.frombuffer(data, np.uint8, length, position)
             position += length
-        arrays.append(array.astype(np.int64) if array.dtype.kind in "iu" else array)
+        if form == _STRINGS:
+            array = binary_array(array, offsets_of(arrays.pop()))
+        elif form == _STEPS:
+            folded = array.astype(np.uint64)
+            array = np.cumsum((folded >> 1).view(np.int64) ^ -(folded & 1).view(np.int64))
+        elif array.dtype.kind in "iu":
+            array = array.astype(np.int64)
+        arrays.append(array)
     return arrays
-
-
-def gaps(ascending: np.ndarray) -> np.ndarray:
-    """The steps between ascending numbers, which pack far smaller; ``cumsum`` restores the numbers."""
-    return np.diff(ascending, prepend=0)

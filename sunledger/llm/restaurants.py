@@ -13,15 +13,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from sunledger.llm.arrays import offsets_of, rows_of
-from sunledger.llm.packing import gaps, pack, unpack
+from sunledger.llm.packing import pack, unpack
+from sunledger.llm.parcels import Routes, address_of, receive, receive_answers
 from sunledger.llm.seating import draw_tables, strength_evidence
 from sunledger.llm.word_blocks import RANK_BITS
 
-CELL_SCHEMA = "shard bigint, cells binary, askers binary"
-REPORT_SCHEMA = "shard bigint, home bigint, body binary"
-TOTALS_SCHEMA = f"{REPORT_SCHEMA}, summary array<double>"
-PREDICTION_SCHEMA = "shard bigint, block bigint, body binary"
+CELL_SCHEMA = "address bigint, cells binary, askers binary"
 
 
 @dataclass(frozen=True)
@@ -57,13 +54,18 @@ class _Cells(NamedTuple):
     dish: np.ndarray
     customers: np.ndarray
 
+    def homes_and_ranks(self) -> tuple[np.ndarray, np.ndarray]:
+        """Of the contexts and then of the dishes."""
+        ids = np.concatenate([self.contexts, self.dishes])
+        return ids >> RANK_BITS, ids & (2**RANK_BITS - 1)
+
 
 class _Totals(NamedTuple):
     """Per context of a shard, its whole restaurant; per dish, its seating in the parent."""
 
     customers: np.ndarray
-    tables: np.ndarray
     parent_customers: np.ndarray
+    tables: np.ndarray
     parent_tables: np.ndarray
 
     def parent_mass(self, state: ChainState) -> np.ndarray:
@@ -71,35 +73,27 @@ class _Totals(NamedTuple):
 
 
 def _open_cells(shard: pa.Table) -> _Cells:
-    contexts, dishes, sizes, dish, customers = unpack(shard["cells"][0].as_py())
-    return _Cells(np.cumsum(contexts), np.cumsum(dishes), rows_of(offsets_of(sizes)), dish, customers)
+    return _Cells(*unpack(shard["cells"][0].as_py()))
 
 
-def _open_totals(answers: pa.Table) -> _Totals | None:
-    bodies = answers.sort_by("home")["body"].to_pylist()
-    return _Totals(*map(np.concatenate, zip(*map(unpack, bodies)))) if bodies else None
+def _open_totals(cells: _Cells, answers: pa.Table) -> _Totals | None:
+    if not len(answers):
+        return None
+    customers, tables = receive_answers(answers, cells.homes_and_ranks()[0])
+    return _Totals(*np.split(customers, [len(cells.contexts)]), *np.split(tables, [len(cells.contexts)]))
 
 
 def _sums(positions: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.bincount(positions, values).astype(np.int64)
 
 
-def _pooled(ids: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The distinct ids of several senders, the position of every id among them, and those by sender."""
-    distinct, positions = np.unique(np.concatenate(ids), return_inverse=True)
-    return distinct, positions, np.split(positions, offsets_of(list(map(len, ids)))[1:-1])
-
-
 def gather_cells(requests: pa.Table) -> pa.Table:
     """Merge the blocks' word pairs into a shard's cells, noting which cells each block will want predicted."""
-    context_gaps, dish_ids, counts = zip(*map(unpack, requests["body"].to_pylist()))
-    contexts, _, context = _pooled(list(map(np.cumsum, context_gaps)))
-    dishes, _, dish = _pooled(dish_ids)
-    pairs, cell, asked = _pooled([first * len(dishes) + second for first, second in zip(context, dish)])
-    sizes = np.bincount(pairs // len(dishes))
-    cells = pack(gaps(contexts), gaps(dishes), sizes, pairs % len(dishes), _sums(cell, np.concatenate(counts)))
-    askers = pack(requests["block"].to_numpy(), *map(gaps, asked))
-    return pa.table({"shard": requests["shard"][:1], "cells": [cells], "askers": [askers]})
+    block, context_ids, dish_ids, counts = receive(requests)
+    (contexts, context), (dishes, dish) = (np.unique(ids, return_inverse=True) for ids in (context_ids, dish_ids))
+    pairs, cell = np.unique(context * len(dishes) + dish, return_inverse=True)
+    cells = pack(contexts, dishes, *np.divmod(pairs, len(dishes)), _sums(cell, counts))
+    return pa.table({"address": [address_of(requests)], "cells": [cells], "askers": [pack(block, cell)]})
 
 
 def _reseated(shard: int, cells: _Cells, totals: _Totals | None, state: ChainState) -> np.ndarray:
@@ -116,57 +110,49 @@ def _reseated(shard: int, cells: _Cells, totals: _Totals | None, state: ChainSta
     return draw_tables(cells.customers, pull[cells.context] * share[cells.dish], state.discount, random)
 
 
-def reseat(shard: pa.Table, answers: pa.Table, state: ChainState) -> pa.Table:
-    """Reseat a shard's cells given the last totals, and report its sums to the homes of its words."""
-    number, cells = shard["shard"][0].as_py(), _open_cells(shard)
-    tables = _reseated(number, cells, _open_totals(answers), state)
-    homes = np.union1d(cells.contexts >> RANK_BITS, cells.dishes >> RANK_BITS)
+def reseat(shard: pa.Table, answers: pa.Table, state: ChainState, routes: Routes) -> pa.Table:
+    """Reseat a shard's cells given the last totals, and report its sums to the homes of its words.
 
-    def by_home(ids: np.ndarray, *sums: np.ndarray) -> list[list[np.ndarray]]:
-        cuts = np.searchsorted(ids, homes[1:] << RANK_BITS)
-        ranks = [gaps(part & (2**RANK_BITS - 1)) for part in np.split(ids, cuts)]
-        return [ranks, *(np.split(values, cuts) for values in sums)]
-
-    as_context = by_home(cells.contexts, _sums(cells.context, cells.customers), _sums(cells.context, tables))
-    as_dish = by_home(cells.dishes, _sums(cells.dish, tables))
-    bodies = [pack(*arrays) for arrays in zip(*as_context, *as_dish)]
-    return pa.table({"shard": np.full(len(homes), number), "home": homes, "body": bodies})
+    A context reports its customers and tables. A dish reports its tables, which are customers of the parent.
+    """
+    cells = _open_cells(shard)
+    tables = _reseated(address_of(shard), cells, _open_totals(cells, answers), state)
+    homes, ranks = cells.homes_and_ranks()
+    is_dish = np.arange(len(homes)) >= len(cells.contexts)
+    customer_sums = np.concatenate([_sums(cells.context, cells.customers), _sums(cells.dish, tables)])
+    table_sums = np.pad(_sums(cells.context, tables), (0, len(cells.dishes)))
+    return routes.send(address_of(shard), homes, 2 * ranks + is_dish, customer_sums, table_sums)
 
 
-def add_up(reports: pa.Table, state: ChainState) -> pa.Table:
+def add_up(reports: pa.Table, state: ChainState, routes: Routes) -> pa.Table:
     """Total the restaurants of one home's words, reseat those words in the parent, and answer every shard.
 
-    The first answer also carries a ``summary``: the parent's customers and tables, and the strength's evidence.
+    Its figures are the parent's customers and tables, and then the evidence for the contexts' strength.
     """
-    context_gaps, customers, tables, dish_gaps, dish_tables = zip(*map(unpack, reports["body"].to_pylist()))
-    _, context, contexts_asked = _pooled(list(map(np.cumsum, context_gaps)))
-    _, dish, dishes_asked = _pooled(list(map(np.cumsum, dish_gaps)))
-    customers, tables = _sums(context, np.concatenate(customers)), _sums(context, np.concatenate(tables))
-    guests = _sums(dish, np.concatenate(dish_tables))
-    random = state.random(1, reports["home"][0].as_py())
-    seats = draw_tables(guests, np.full(len(guests), state.unseen_mass), state.parent_discount, random)
-    bodies = [pack(customers[at], tables[at], guests[on], seats[on]) for at, on in zip(contexts_asked, dishes_asked)]
-    summary = np.concatenate([[guests.sum(), seats.sum()], strength_evidence(customers, tables, state.discount)])
-    summaries = pa.array([summary, *[None] * (len(bodies) - 1)], pa.list_(pa.float64()))
-    return pa.table({"shard": reports["shard"], "home": reports["home"], "body": bodies, "summary": summaries})
-
-
-def predict(shard: pa.Table, answers: pa.Table, states: Sequence[ChainState]) -> pa.Table:
+    shard, slot, *sums = receive(reports)
+    customers, tables = (_sums(slot, values) for values in sums)
+    contexts, dishes = slice(0, None, 2), slice(1, None, 2)
+    guests, random = customers[dishes], state.random(1, address_of(reports))
+    tables[dishes] = draw_tables(guests, np.full(len(guests), state.unseen_mass), state.parent_discount, random)
+    evidence = strength_evidence(customers[contexts], tables[contexts], state.discount)
+    figures = np.concatenate([[guests.sum(), tables[dishes].sum()], evidence])
+    return routes.send(address_of(reports), shard, customers[slot], tables[slot], figures=figures)
+
+
+def predict(shard: pa.Table, answers: pa.Table, states: Sequence[ChainState], routes: Routes) -> pa.Table:
     """Average the cells' predictive probabilities over all states but the first, and answer the blocks in log10.
 
     A state's seating is not kept; it is drawn again from the totals and the seed of the state before.
     """
-    number, cells = shard["shard"][0].as_py(), _open_cells(shard)
-    sweeps = answers["sweep"].to_numpy()
-    earlier, probabilities = _open_totals(answers.filter(sweeps == states[0].sweep)), 0
+    cells, sweeps = _open_cells(shard), answers["sweep"].to_numpy()
+    earlier, probabilities = _open_totals(cells, answers.filter(sweeps == states[0].sweep)), 0
     for before, state in zip(states, states[1:]):
-        totals = _open_totals(answers.filter(sweeps == state.sweep))
-        seated = cells.customers - state.discount * _reseated(number, cells, earlier, before)
+        totals = _open_totals(cells, answers.filter(sweeps == state.sweep))
+        seated = cells.customers - state.discount * _reseated(address_of(shard), cells, earlier, before)
         new_table = state.strength + state.discount * totals.tables
         parent = totals.parent_mass(state) / (state.parent_strength + state.parent_customers)
         weight = seated + new_table[cells.context] * parent[cells.dish]
         earlier, probabilities = totals, probabilities + weight / (state.strength + totals.customers)[cells.context]
     scores = np.log10(probabilities / (len(states) - 1)).astype(np.float32)
-    blocks, *asked = unpack(shard["askers"][0].as_py())
-    bodies = [pack(scores[np.cumsum(steps)]) for steps in asked]
-    return pa.table({"shard": np.full(len(blocks), number), "block": blocks, "body": bodies})
+    block, cell = unpack(shard["askers"][0].as_py())
+    return routes.send(address_of(shard), block, scores[cell])

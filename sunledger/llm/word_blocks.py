@@ -6,6 +6,7 @@ and its counts in the whole corpus.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -14,12 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.arrays import binary_array, bytes_of, groups_of, offsets_of
-from sunledger.llm.packing import gaps, pack, unpack
+from sunledger.llm.packing import pack, unpack
+from sunledger.llm.parcels import FAN_OUT, PARCEL_SCHEMA, Routes, address_of, receive, sum_figures
 from sunledger.llm.texts import hash_words, split_words, text_slices
 from sunledger.workspace import Store
 
-BLOCK_BYTES = 2**23
 MIN_SHARDS = 8
 
 # A word's id is its home shard above these bits, and below them its rank there by falling count.
@@ -28,12 +28,26 @@ RANK_BITS = 32
 # The token that ends every text, and precedes its first word. No real word is empty.
 END = ""
 
+_BLOCK_SCHEMA = (
+    "doc_id array<bigint>, trains array<boolean>, n_tokens bigint, train_tokens bigint, tokens binary, words binary"
+)
+
+
+@dataclass(frozen=True)
+class WorkSizes:
+    """What bounds the memory of a task: the text of a block, the tokens of a shard, and the rows that either writes."""
+
+    block_bytes: int = 2**23
+    shard_tokens: int = 2_000_000
+    fan_out: int = FAN_OUT
+
 
 class WordBlocks(NamedTuple):
     """The ``blocks``, the homes' answers to them, and the size of the training text in tokens and words."""
 
     blocks: DataFrame
     dictionary: DataFrame
+    routes: Routes
     n_shards: int
     train_tokens: int
     train_words: int
@@ -53,27 +67,16 @@ class Block(NamedTuple):
 def open_block(block: pa.Table, dictionary: pa.Table) -> Block:
     """Put a block's row and the answers to it together."""
     lengths, codes = unpack(block["tokens"][0].as_py())
-    answers = [unpack(body) for body in dictionary["body"].to_pylist()]
-    entries = np.concatenate([np.cumsum(answer[0]) for answer in answers])
-    _, ids, train_counts, other_counts = map(np.concatenate, zip(*answers))
+    home, entry, rank, train_counts, other_counts = receive(dictionary)
+    ids = (home << RANK_BITS) + rank
     order = np.argsort(ids)
     position = np.empty(len(order), np.int64)
-    position[entries[order]] = np.arange(len(order))
+    position[entry[order]] = np.arange(len(order))
     trains = block["trains"][0].values.to_numpy(zero_copy_only=False)
     counts = train_counts + other_counts
     return Block(lengths, trains, position[codes], ids[order], train_counts[order], counts[order])
 
 
-def _pack_words(words: pa.Array, *numbers: np.ndarray) -> bytes:
-    data, offsets = bytes_of(words)
-    return pack(data.view("S1"), np.diff(offsets), *numbers)
-
-
-def _unpack_words(body: bytes) -> tuple[pa.Array, ...]:
-    data, lengths, *numbers = unpack(body)
-    return binary_array(data.view(np.uint8), offsets_of(lengths)), *numbers
-
-
 def _cut_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, limit=block_bytes):
         vocabulary, codes, offsets = split_words(pc.ascii_lower(batch["text"]))
@@ -88,52 +91,46 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator
                 "n_tokens": [len(codes)],
                 "train_tokens": [int(trains.sum())],
                 "tokens": [pack(lengths, codes)],
-                "words": [_pack_words(vocabulary, *counts)],
+                "words": [pack(vocabulary, *counts)],
             }
         )
 
 
-def _send_words_home(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+def _send_words_home(batches: Iterator[pa.RecordBatch], routes: Routes, n_shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, body in zip(batch["block"].to_pylist(), batch["words"]):
-            words, train_counts, other_counts = _unpack_words(body.as_py())
-            for home, entries in groups_of(hash_words(words) % n_shards):
-                letter = _pack_words(words.take(entries), gaps(entries), train_counts[entries], other_counts[entries])
-                yield pa.record_batch({"shard": [home], "block": [block], "body": [letter]})
-
-
-def _number_words(letters: pa.Table) -> pa.Table:
-    """Count and number the words of one home, and answer every block that asked."""
-    spellings, entries, *counts = zip(*map(_unpack_words, letters["body"].to_pylist()))
-    coded = pa.concat_arrays(spellings).dictionary_encode()
-    codes = coded.indices.to_numpy()
-    train_counts, other_counts = (np.bincount(codes, np.concatenate(parts)).astype(np.int64) for parts in counts)
+        for block, body in zip(batch["address"].to_pylist(), batch["words"]):
+            words, *counts = unpack(body.as_py())
+            homes = (hash_words(words) % n_shards).astype(np.int64)
+            yield from routes.send(block, homes, np.arange(len(words)), words, *counts).to_batches()
+
+
+def _number_words(parcels: pa.Table, routes: Routes) -> pa.Table:
+    """Count and rank the words of one home, answer every block that asked, and report how many are trained on."""
+    block, entry, words, *counts = receive(parcels)
+    coded = words.dictionary_encode()
+    word = coded.indices.to_numpy()
+    train_counts, other_counts = (np.bincount(word, parts).astype(np.int64) for parts in counts)
     ranking = pa.table({"count": train_counts, "word": coded.dictionary})
-    order = pc.sort_indices(ranking, [("count", "descending"), ("word", "ascending")]).to_numpy()
-    ids = (letters["shard"][0].as_py() << RANK_BITS) + np.argsort(order)
-    asked = np.split(codes, offsets_of([len(words) for words in spellings])[1:-1])
-    answers = [pack(entry, ids[at], train_counts[at], other_counts[at]) for entry, at in zip(entries, asked)]
-    train_words = np.full(len(letters), np.count_nonzero(train_counts))
-    return pa.table({"shard": letters["shard"], "block": letters["block"], "body": answers, "train_words": train_words})
+    ranks = np.argsort(pc.sort_indices(ranking, [("count", "descending"), ("word", "ascending")]).to_numpy())
+    answers = entry, ranks[word], train_counts[word], other_counts[word]
+    return routes.send(address_of(parcels), block, *answers, figures=[np.count_nonzero(train_counts)])
 
 
-def cut_into_blocks(texts: DataFrame, store: Store, shard_tokens: int, block_bytes: int = BLOCK_BYTES) -> WordBlocks:
-    """Encode rows of ``doc_id``, ``text`` and ``trains``, with a shard for about every ``shard_tokens`` tokens.
+def cut_into_blocks(texts: DataFrame, store: Store, sizes: WorkSizes) -> WordBlocks:
+    """Encode rows of ``doc_id``, ``text`` and ``trains``.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and then ``END``.
     """
-    block_schema = (
-        "doc_id array<bigint>, trains array<boolean>, n_tokens bigint, train_tokens bigint, tokens binary, words binary"
-    )
-    blocks = texts.mapInArrow(lambda batches: _cut_blocks(batches, block_bytes), block_schema)
-    blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
-    n_tokens, train_tokens = blocks.selectExpr("coalesce(sum(n_tokens), 0)", "coalesce(sum(train_tokens), 0)").first()
-    n_shards = max(MIN_SHARDS, -(-n_tokens // shard_tokens))
-
-    letter_schema = "shard bigint, block bigint, body binary"
-    letters = blocks.select("block", "words").mapInArrow(lambda rows: _send_words_home(rows, n_shards), letter_schema)
-    dictionary = store(letters.groupBy("shard").applyInArrow(_number_words, f"{letter_schema}, train_words bigint"))
-    per_home = dictionary.select("shard", "train_words").distinct()
-    train_words = per_home.selectExpr("coalesce(sum(train_words), 0)").first()[0]
-    blocks = blocks.select("block", "doc_id", "trains", "tokens")
-    return WordBlocks(blocks, dictionary.drop("train_words"), n_shards, train_tokens, train_words)
+    blocks = texts.mapInArrow(lambda batches: _cut_blocks(batches, sizes.block_bytes), _BLOCK_SCHEMA)
+    blocks = store(blocks.withColumn("address", F.monotonically_increasing_id()))
+    totals = blocks.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)", "coalesce(sum(train_tokens), 0)")
+    n_blocks, n_tokens, train_tokens = totals.first()
+    n_shards = max(MIN_SHARDS, -(-n_tokens // sizes.shard_tokens))
+    routes = Routes(max(n_blocks, n_shards), sizes.fan_out)
+
+    words = blocks.select("address", "words")
+    by_home = routes.deliver(words.mapInArrow(lambda rows: _send_words_home(rows, routes, n_shards), PARCEL_SCHEMA))
+    answers = store(by_home.groupBy("address").applyInArrow(lambda rows: _number_words(rows, routes), PARCEL_SCHEMA))
+    (train_words,) = sum_figures(answers, 1)
+    blocks = blocks.select("address", "doc_id", "trains", "tokens")
+    return WordBlocks(blocks, routes.deliver(answers), routes, n_shards, train_tokens, int(train_words))

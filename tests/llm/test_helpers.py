@@ -5,16 +5,24 @@ from hypothesis import strategies as st
 
 from sunledger.llm import arrays
 from sunledger.llm.packing import pack, unpack
+from sunledger.llm.parcels import Routes
 from sunledger.llm.piece_cache import PieceCache
 from sunledger.llm.texts import split_words
 
 BIGINTS = st.lists(st.integers(-(2**63), 2**63 - 1))
 
 
-@given(BIGINTS, st.lists(st.floats(width=32, allow_nan=False)), st.lists(st.integers(0, 300)))
-def test_packed_arrays_come_back(wide, fractions, small):
-    given_arrays = np.array(wide, np.int64), np.array(fractions, np.float32), np.array(small, np.int32)
-    assert [array.tolist() for array in unpack(pack(*given_arrays))] == [wide, fractions, small]
+@given(BIGINTS, st.lists(st.floats(width=32, allow_nan=False)), st.lists(st.binary()), st.lists(st.integers(0, 300)))
+def test_packed_arrays_come_back(wide, fractions, strings, small):
+    expected = [wide, sorted(wide), fractions, strings, small, sorted(small)]
+    kinds = (np.int64, np.int64, np.float32, lambda values: pa.array(values, pa.binary()), np.int32, np.int32)
+    packed = pack(*(kind(values) for kind, values in zip(kinds, expected)))
+    assert [array.tolist() for array in unpack(packed)] == expected
+
+
+def test_entries_for_many_addresses_travel_in_few_parcels():
+    parcels = Routes(10**6, fan_out=100).send(7, np.arange(10**6), np.zeros(10**6, bool))
+    assert len(parcels) <= 101
 
 
 @given(st.lists(st.text("ab é\t\n\v\f\r\x1c\u00a0"), min_size=1))

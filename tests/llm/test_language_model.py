@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from sunledger.llm import language_model, seating
 from sunledger.llm.language_model import Sampler, score_documents
 from sunledger.llm.packing import unpack
-from sunledger.llm.word_blocks import cut_into_blocks
+from sunledger.llm.word_blocks import WorkSizes, cut_into_blocks
 from sunledger.workspace import stored
 from tests.compare import in_order, rows
 from tests.llm.corpus import documents, odd_rows
 
-SHORT_CHAIN = {"burn_in": 2, "samples": 2}
+SHORT_CHAIN = Sampler(burn_in=2, samples=2)
 
 
 def tokens(text):
@@ -70,8 +70,8 @@ def test_counts_and_base_scores_of_odd_rows_equal_brute_force(spark):
         base = round(sum(math.log10((count + 1) / total) for count in seen), 4)
         return doc_id, doc_id not in (None, 7), len(seen), np.count_nonzero(seen), counts.total(), base
 
-    sampler = Sampler(block_bytes=300, shard_tokens=5000, **SHORT_CHAIN)
-    scored = score_documents(documents(spark, odd), F.col("doc_id") != 7, sampler)
+    sizes = WorkSizes(block_bytes=300, shard_tokens=5000)
+    scored = score_documents(documents(spark, odd), F.col("doc_id") != 7, SHORT_CHAIN, sizes)
     found = scored.selectExpr("doc_id", "trains", "n_tokens", "n_known", "train_tokens", "round(base_score, 4)")
     assert rows(found) == in_order(itertools.starmap(expected, odd))
     assert scored.where("NOT (score < 0 AND perplexity BETWEEN 1 AND 1e9)").isEmpty()
@@ -82,17 +82,17 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     training = [(-1, " ".join(chance.choices("ab", [3, 1], k=chance.randrange(3)))) for _ in range(400)]
     every_text = [" ".join(text) for n in range(8) for text in itertools.product(("a", "b", "unknown"), repeat=n)]
     docs = documents(spark, [*training, *enumerate(every_text)])
-    scored = score_documents(docs, F.col("doc_id") < 0, Sampler(shard_tokens=2000, **SHORT_CHAIN))
+    scored = score_documents(docs, F.col("doc_id") < 0, SHORT_CHAIN, WorkSizes(shard_tokens=2000))
     assert 0.998 < scored.where("NOT trains").selectExpr("sum(pow(10, score))").first()[0] < 1.00001
 
 
-def test_word_order_is_learned_and_partitioning_does_not_matter(spark):
+def test_word_order_is_learned_and_neither_partitions_nor_routes_matter(spark):
     chance = random.Random(0)
     walks = [[f"w{at % 40}" for at in itertools.accumulate(chance.choices([1, 7], k=100))] for _ in range(200)]
     docs = [*enumerate(map(" ".join, walks)), (-1, " ".join(chance.sample(walks[0], 100)))]
     results = [
-        rows(score_documents(documents(spark, docs, n), F.col("doc_id") > 0, Sampler(block_bytes=size, **SHORT_CHAIN)))
-        for n, size in ((1, 2**20), (5, 4000))
+        rows(score_documents(documents(spark, docs, n), F.col("doc_id") > 0, SHORT_CHAIN, sizes))
+        for n, sizes in ((1, WorkSizes()), (5, WorkSizes(block_bytes=4000, fan_out=3)))
     ]
     assert results[0] == results[1]
     (*_, shuffled_perplexity), (*_, base_score, score, _, perplexity) = results[0][:2]
@@ -101,7 +101,8 @@ def test_word_order_is_learned_and_partitioning_does_not_matter(spark):
 
 def test_a_frequent_context_is_spread_over_the_shards(spark):
     texts = spark.range(4000).selectExpr("id AS doc_id", "concat('the w', id) AS text", "true AS trains")
-    cells = language_model._count_cells(cut_into_blocks(texts, stored, 1000), Sampler(shard_tokens=1000))
+    small = WorkSizes(shard_tokens=1000)
+    cells = language_model._count_cells(cut_into_blocks(texts, stored, small), small)
     sizes = [len(unpack(row.cells)[-1]) for row in cells.collect()]
     assert sum(sizes) == 1 + 2 * 4000 and max(sizes) < 900
 
