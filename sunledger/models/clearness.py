@@ -16,10 +16,12 @@ PRIOR_DAYS, PRIOR_CLEARNESS = 30, 0.5
 
 
 def daily_clearness(feed: DataFrame) -> DataFrame:
-    """The share of the radiation above the atmosphere that reached each station on each day."""
+    """The share of the radiation above the atmosphere that reached each station on each day, and of cloudy sky."""
     plausible = F.expr("glo_mod BETWEEN 0 AND etr") & is_positive("etr")
-    days = latest_readings(feed, "etr", "glo_mod").where(plausible).groupBy(*DAY_KEY).agg(
-        F.expr("count(*) AS n_hours"), F.expr("sum(glo_mod) / sum(etr) AS clearness")
+    days = latest_readings(feed, "etr", "glo_mod", "total_cloud_cover").where(plausible).groupBy(*DAY_KEY).agg(
+        F.expr("count(*) AS n_hours"),
+        F.expr("sum(glo_mod) / sum(etr) AS clearness"),
+        F.expr("coalesce(avg(total_cloud_cover) FILTER (WHERE total_cloud_cover BETWEEN 0 AND 10), 5) / 10 AS cloud"),
     )
     return days.where(f"n_hours >= {MIN_DAYLIGHT_HOURS}").drop("n_hours")
 
@@ -43,13 +45,14 @@ class NextDayClearness(Learner):
             F.date_add("obs_date", 1).alias("obs_date"),
             F.max("clearness").over(by_date.rangeBetween(1, 1)).alias("label"),
             F.col("clearness").alias("previous"),
+            F.col("cloud").alias("previous_cloud"),
             F.avg("clearness").over(by_date.rangeBetween(1 - RECENT_DAYS, 0)).alias("recent_mean"),
             (clearness_so_far / (F.count("*").over(by_date) + PRIOR_DAYS)).alias("long_term_mean"),
         )
 
     def features(self) -> Column:
-        season = "2 * pi() * dayofyear(obs_date) / 365.25"
-        return feature_vector(["previous", "recent_mean", "long_term_mean", f"sin({season})", f"cos({season})"])
+        # Chosen by leaving out one training year at a time; the season added nothing to these.
+        return feature_vector(["previous", "recent_mean", "long_term_mean", "previous_cloud"])
 
     def estimator(self) -> LinearRegression:
         return LinearRegression(regParam=1e-3, solver="normal")
