@@ -49,18 +49,22 @@ def _with_salt_counts(rows: DataFrame, lookup: DataFrame, key: str) -> list[Data
     return [side.join(hot, key, "left").fillna(1, "_salts") for side in (rows, lookup)]
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Column | str) -> DataFrame:
+    """Join on the key and a salt taken from ``spread_by``, with a copy of the lookup's rows for every salt."""
+    rows, lookup = _with_salt_counts(rows, lookup, key)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), "_salts")).drop("_salts")
+    copies = lookup.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Column | str) -> DataFrame:
     """Join batch or streaming ``rows``, in which keys may be hot, to a lookup in which they are not.
 
-    A small lookup is broadcast. A larger one is joined on the key and a salt taken from ``spread_by``, with a
-    copy of its rows for every salt of their key.
+    A lookup that measures small enough is broadcast, and a larger one is salted.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    rows, lookup = _with_salt_counts(rows, lookup, key)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), "_salts")).drop("_salts")
-    copies = lookup.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    return salted_join(rows, lookup, key, how, spread_by)
 
 
 def with_group_totals(

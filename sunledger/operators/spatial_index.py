@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.geo import cartesian, great_circle_km, is_located
+from sunledger.operators.lookup import salted_join
 from sunledger.operators.ordering import top_rows
 from sunledger.workspace import checkpointed
 
@@ -145,7 +146,7 @@ class SpatialIndex:
             "cell", "station AS neighbour", "latitude AS their_latitude", "longitude AS their_longitude"
         )
         distance = great_circle_km("latitude", "longitude", "their_latitude", "their_longitude")
-        opened = frontier.join(_sized(members, self._n_points * (last_level - level + 1)), "cell")
+        opened = _look_up(frontier, members, self._n_points * (last_level - level + 1), "cell", "inner", key)
         return opened.select(*carried, "neighbour", distance.alias("distance_km"))
 
     def _enough_within(self) -> Column:
@@ -154,10 +155,11 @@ class SpatialIndex:
 
     def _descend(self, frontier: DataFrame, level: int, key: list[str], carried: list[str]) -> DataFrame:
         """Replace crowded cells by their children, shrink the radius and drop the cells beyond it."""
-        below = self._top_cells if level <= self._top_depth else self.cells(level)
+        below = self._top_cells if level <= self._top_depth else self._cells.where(f"level = {level}")
         children = below.selectExpr("parent", "struct(cell, n_inside, box) AS child")
-        splits = F.expr(f"cell = parent AND (n_inside IS NULL OR n_inside > {self._leaf_size})")
-        cells = frontier.join(children, splits, "left").selectExpr(
+        # A cell that is small enough asks under an id that no cell has, and so stays as it is.
+        crowded = frontier.withColumn("parent", F.expr(f"IF(n_inside <= {self._leaf_size}, ~cell, cell)"))
+        cells = _look_up(crowded, children, self._cell_counts.get(level, 0), "parent", "left", key).selectExpr(
             *carried, "radius", *(f"coalesce(child.{name}, {name}) AS {name}" for name in ("cell", "n_inside", "box"))
         )
         in_reach = distance_to_box() <= F.col("radius") + _MARGIN_KM
@@ -169,6 +171,13 @@ def _sized(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.hint("broadcast" if n_rows <= BROADCAST_ROW_LIMIT else "merge")
 
 
+def _look_up(searches: DataFrame, table: DataFrame, n_rows: int, on: str, how: str, key: list[str]) -> DataFrame:
+    """Join searches, of which many may want one cell, to a table of known size: by broadcast, or else salted."""
+    if n_rows <= BROADCAST_ROW_LIMIT:
+        return searches.join(F.broadcast(table), on, how)
+    return salted_join(checkpointed(searches), table, on, how, spread_by=F.struct(*key))
+
+
 def nearest_stations(
     origins: DataFrame, candidates: DataFrame, count: int, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
