@@ -3,6 +3,7 @@
 The scan is linear and forgiving: elements may stay open, end tags may lack a start, and the page may be cut off.
 """
 
+import heapq
 import html
 import re
 from collections import Counter
@@ -16,6 +17,9 @@ BLOCKS = frozenset(
     td tfoot th thead tr ul""".split()
 )
 
+# The blocks that group others, as opposed to paragraphs, headings and list items.
+_CONTAINERS = frozenset("article body center div form main section td".split())
+
 # Elements without content, and those whose content is no page text and may hold anything up to their end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _OPAQUE = ("iframe", "noscript", "script", "style", "textarea", "title")
@@ -36,6 +40,9 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 
+# In the search for the core, prose beside a title counts this many times.
+_TITLE_BONUS = 4
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
     re.DOTALL,
@@ -43,6 +50,8 @@ _MARKUP = re.compile(
 _OPAQUE_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for name in _OPAQUE}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits already exceed every code point, and Python refuses to read thousands of them.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Class names such as "has-sidebar" or "tag-social" describe an element; they do not say what it is.
@@ -55,17 +64,22 @@ class Element:
 
     name: str
     parent: "Element | None" = None
+    container: "Element | None" = None
     block: str = "body"
     in_link: bool = False
+    style: str = ""
     in_landmark: bool = False
     landmark: str = ""
     furniture: bool = False
-    in_article: bool = False
     n_words: int = 0
     n_titles: int = 0
     n_paragraphs: int = 0
     n_leads: int = 0
 
+    def holder(self) -> "Element":
+        """The element itself if it groups blocks, and else the nearest one around it that does."""
+        return self if self.name in _CONTAINERS or self.container is None else self.container
+
 
 class Token(NamedTuple):
     """A start or end ``tag``, or else a run of ``text`` with its references still encoded."""
@@ -77,15 +91,20 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """The tokens in page order, and whether the markup names one element as the article."""
+    """The tokens in page order, and two parts of the page as sets of elements.
+
+    The ``article`` is what the markup calls so, and may be empty. The ``core`` is where the prose is densest.
+    """
 
     tokens: list[Token]
-    has_article: bool
+    article: set[Element]
+    core: set[Element]
 
 
 def _start(name: str, markup: str, parent: Element) -> Element:
-    element = Element(name, parent, name if name in BLOCKS else parent.block, parent.in_link or name == "a")
     attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(markup)}
+    block, in_link = name if name in BLOCKS else parent.block, parent.in_link or name == "a"
+    element = Element(name, parent, parent.holder(), block, in_link, attributes.get("class", ""))
     names = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
     words = {word.lower() for word in _NAME_WORDS.findall(_DESCRIPTIVE_NAMES.sub("", names))} if names else set()
     if (kind := attributes.get("role", name)) in ("article", "main"):
@@ -157,24 +176,42 @@ def _settle_furniture(elements: list[Element]) -> None:
         element.furniture = element.parent.furniture or (element.furniture and not wraps)
 
 
-def _article(elements: list[Element]) -> Element | None:
+def _article(elements: list[Element]) -> list[Element]:
     """The fullest article that is no mere teaser, preferring one with the page's title; else the main element."""
     landmarks = [element for element in elements if element.landmark and not element.furniture]
     furniture_words = sum(each.n_words for each in elements[1:] if each.furniture and not each.parent.furniture)
     enough = (elements[0].n_words - furniture_words) / 2
     articles = [each for each in landmarks if each.landmark == "article" and (each.n_titles or each.n_words >= enough)]
     candidates = articles or [each for each in landmarks if each.landmark == "main"]
-    return max(candidates, key=lambda each: (each.n_titles > 0, each.n_words), default=None)
+    return heapq.nlargest(1, candidates, key=lambda each: (each.n_titles > 0, each.n_words))
+
+
+def _core(tokens: list[Token], elements: list[Element]) -> list[Element]:
+    """The container with the most prose of its own, favouring one with a title, and its siblings of the same make."""
+    prose = Counter({elements[0]: 0})
+    for token in tokens:
+        if token.n_words and not (token.element.furniture or token.element.in_link):
+            prose[token.element.holder()] += token.n_words
+    titled = {each.container for each in elements if each.name == "h1" and each.container.n_paragraphs}
+    best = max(prose, key=lambda each: prose[each] * (_TITLE_BONUS if each in titled else 1))
+    if not best.style and best.name != "section":
+        return [best]
+    return [each for each in elements if (each.parent, each.name, each.style) == (best.parent, best.name, best.style)]
+
+
+def _with_descendants(tops: list[Element], elements: list[Element]) -> set[Element]:
+    part = set(tops)
+    for element in elements:
+        if element.parent in part:
+            part.add(element)
+    return part
 
 
 def read_page(page: str) -> Page:
-    """Tokenize a page and mark its furniture and its article."""
+    """Tokenize a page and find its furniture, its article and its core."""
     tokens, elements = _scan(page)
     _settle_furniture(elements)
-    article = _article(elements)
-    for element in elements[1:]:
-        element.in_article = element is article or element.parent.in_article
-    return Page(tokens, article is not None)
+    return Page(tokens, *(_with_descendants(tops, elements) for tops in (_article(elements), _core(tokens, elements))))
 
 
 def blocks_of(tokens: list[Token]) -> list[range]:
@@ -185,5 +222,5 @@ def blocks_of(tokens: list[Token]) -> list[range]:
 
 def block_text(tokens: list[Token], block: range) -> str:
     """A block's text without furniture, with references decoded and white space made single spaces."""
-    runs = (html.unescape(token.text) for token in tokens[block.start : block.stop] if not token.element.furniture)
-    return " ".join("".join(runs).split())
+    runs = (token.text for token in tokens[block.start : block.stop] if token.text and not token.element.furniture)
+    return " ".join("".join(html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", run)) for run in runs).split())

@@ -4,8 +4,9 @@ Words score above zero and tags below, each by how often its kind was content on
 finds the contiguous region with the highest sum, and its blocks are the main text. Furniture that the markup
 names as such, like an advert in the middle of an article, scores nothing and is left out.
 
-A token's kind includes its place: inside or outside the element that the page calls its article, or on a page
-that calls nothing so. Every labelled page also teaches the last case, as if its markup were silent.
+A token's kind includes its place: inside or outside the element that the page calls its article. On a page that
+calls nothing so, the place is the core, where the prose is densest, or the rim around it. Every labelled page also
+teaches those two places, as if its markup were silent.
 """
 
 import functools
@@ -18,17 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.html_tokens import BLOCKS, Page, Token, block_text, blocks_of, read_page
+from sunledger.llm.html_tokens import BLOCKS, Element, Page, Token, block_text, blocks_of, read_page
 from sunledger.llm.texts import text_slices, whole_text
 
-# Before any labels: the share of content among a kind, on pages that name no article.
-_WORD_PRIORS = {"a": 0.25}
-_OTHER_WORD_PRIOR = 0.8
-_TAG_PRIORS = {"a": 0.5, **dict.fromkeys(("blockquote", "br", "h1", "h2", "h3", "h4", "inline", "p", "pre"), 0.9)}
-_OTHER_TAG_PRIOR = 0.4
-
-# The same on pages that name one.
-_PLACE_PRIORS = {"inside": 0.996, "outside": 0.004}
+# Before any labels: the share of content among the words and among the tags of each place, by name or else ``None``.
+_TEXT_TAGS = ("blockquote", "br", "h1", "h2", "h3", "h4", "inline", "p", "pre")
+_PRIORS = {
+    "inside": ({None: 0.996}, {None: 0.996}),
+    "outside": ({None: 0.004}, {None: 0.004}),
+    "core": ({None: 0.95, "a": 0.25}, {None: 0.5, **dict.fromkeys(_TEXT_TAGS, 0.95)}),
+    "rim": ({None: 0.1, "a": 0.05, "h1": 0.9}, {None: 0.1, **dict.fromkeys(_TEXT_TAGS, 0.7)}),
+}
 
 # The prior is worth this many tokens, and keeps this share of the say, since labelled pages are never all pages.
 _PRIOR_TOKENS = 20
@@ -55,23 +56,28 @@ def _name(token: Token) -> str:
     return "a" if token.element.in_link else token.element.block
 
 
-def _is_inside(token: Token) -> bool:
-    """Whether a token stands in the marked article, whose own tags are the border and do not."""
-    return token.element.in_article and (token.tag != token.element.name or token.element.parent.in_article)
+def _is_within(token: Token, part: set[Element]) -> bool:
+    """Whether a token stands in a part of the page, whose own tags are the border and do not."""
+    return token.element in part and (token.tag != token.element.name or token.element.parent in part)
+
+
+def _unmarked_place(token: Token, page: Page) -> str:
+    return "core" if _is_within(token, page.core) else "rim"
 
 
 def _place(token: Token, page: Page) -> str:
-    return ("inside" if _is_inside(token) else "outside") if page.has_article else "unmarked"
+    if not page.article:
+        return _unmarked_place(token, page)
+    return "inside" if _is_within(token, page.article) else "outside"
 
 
 def weights_from_counts(counts: Mapping[Kind, tuple[int, int]]) -> Weights:
     """From how many tokens of each kind were content, of how many: that share for a word, its logarithm for a tag."""
     weights = {}
-    for place in ("inside", "outside", "unmarked"):
-        for name in (*BLOCKS, "a", "inline"):
-            priors = {True: _WORD_PRIORS.get(name, _OTHER_WORD_PRIOR), False: _TAG_PRIORS.get(name, _OTHER_TAG_PRIOR)}
-            for is_word, prior in priors.items():
-                kind, prior = Kind(place, is_word, name), _PLACE_PRIORS.get(place, prior)
+    for place, by_class in _PRIORS.items():
+        for is_word, priors in zip((True, False), by_class):
+            for name in (*BLOCKS, "a", "inline"):
+                kind, prior = Kind(place, is_word, name), priors.get(name, priors[None])
                 content, seen = counts.get(kind, (0, 0))
                 observed = (content + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS)
                 share = _PRIOR_SHARE * prior + (1 - _PRIOR_SHARE) * observed
@@ -82,7 +88,7 @@ def weights_from_counts(counts: Mapping[Kind, tuple[int, int]]) -> Weights:
 def _labels(page: Page, main_text: str | None) -> list[bool]:
     """Whether each token is content, by the lines of the known main text or else by the page's own markup."""
     if main_text is None:
-        return list(map(_is_inside, page.tokens)) if page.has_article else []
+        return [_is_within(token, page.article) for token in page.tokens] if page.article else []
     lines = set(main_text.split("\n")) - {""}
     content = [block for block in blocks_of(page.tokens) if block_text(page.tokens, block) in lines]
     words = {at for block in content for at in block}
@@ -98,8 +104,8 @@ def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for token, label in zip(page.tokens, _labels(page, main_text)):
                 is_word, name, furniture = not token.tag, _name(token), token.element.furniture
                 size = token.n_words if is_word else 1
-                counts["unmarked", is_word, name, label and not furniture] += size
-                if page.has_article and not furniture:
+                counts[_unmarked_place(token, page), is_word, name, label and not furniture] += size
+                if page.article and not furniture:
                     counts[_place(token, page), is_word, name, label] += size
     if counts:
         rows = [(*key, size) for key, size in counts.items()]

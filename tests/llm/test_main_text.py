@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from sunledger.llm.main_text import best_region, extract_main_text, learn_weights, page_text, weights_from_counts
+from sunledger.llm.tables import read_corpus_table
 from tests.builders import frame
 from tests.compare import rows
 from tests.llm.corpus import prose, with_clashing_columns
@@ -21,6 +22,9 @@ LAYOUTS = {
     "main only": f"<div>{NOISE}</div><main>{STORY}<form><label>{NOISE}</label></form></main><aside>{NOISE}</aside>",
     "named divs": f'<div id="topNav">{NOISE}</div><div class="x">{STORY}</div><div class=cookie-bar>{NOISE}</div>',
     "no hints": f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div><div>{prose(4, 6)}</div>",
+    "opaque names": f'<div class="k1"><p>{prose(6, 25)}</p></div><div class="k2">{STORY}</div><div class="k3">'
+    + f'<div class="k4"><b>reader</b><p>{prose(7, 35)}</p></div>' * 6,
+    "sections": f'<div>{LINKS}</div><div class="k"><h1>Title</h1><p>{FIRST}</div><div class="k"><p>{SECOND}<p>End.',
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{LINKS}</table>",
     "comments": f'<article>{STORY}<section id="comments"><article><p>{NOISE}</article></section></article>',
     "teasers": f"<main><article>{STORY}</article><article><h2>More</h2><p>{prose(5, 20)}</article></main>",
@@ -31,9 +35,14 @@ LAYOUTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def learned_elsewhere(spark, data_dir):
+    return learn_weights(read_corpus_table(spark, data_dir, "pages"))
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_story_is_found_in_many_layouts(layout):
-    assert page_text(LAYOUTS[layout], PRIORS) == STORY_TEXT
+def test_the_story_is_found_in_many_layouts(layout, learned_elsewhere):
+    assert page_text(LAYOUTS[layout], PRIORS) == page_text(LAYOUTS[layout], learned_elsewhere) == STORY_TEXT
 
 
 def test_blocks_references_and_white_space():
@@ -71,7 +80,7 @@ def test_labels_teach_what_markup_does_not_tell(spark):
 def test_odd_pages(spark):
     long_text = "\n".join(prose(n, 20) for n in range(20_000))
     cases = [
-        (None, None, "<p>é 😀", "é 😀"),
+        (None, None, f"<p>é 😀 &#{'0' * 5000}65; &#{'9' * 5000};", "é 😀 A \ufffd"),
         (1, "a", None, ""),
         (2, "a", "", ""),
         (3, "a", f"<nav>{NOISE}</nav><main></main><div>{NOISE}</div>", ""),
