@@ -160,7 +160,8 @@ def _convert(
 def encode_documents(docs: DataFrame, tokenizer_file: str, decode_again: bool = False) -> DataFrame:
     """For every row: ``doc_id``, the ``token_ids`` of its whole text and ``n_tokens``; none for null or empty.
 
-    With ``decode_again`` the same pass adds the text that is ``decoded`` from those ids.
+    With ``decode_again`` the same pass adds the text that is ``decoded`` from those ids. Texts and words may have
+    any length, ids may be null or repeated, other columns are ignored, and no rows give no rows.
     """
 
     def step(codec: ByteLevelCodec, texts: pa.Array) -> dict[str, pa.Array]:

@@ -201,7 +201,8 @@ def _by_document(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> D
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, ``n_items`` and the fewest ``substitutions`` (null if clean).
 
-    Rows with a null or empty text are clean, and so are all rows if the benchmark is empty.
+    Rows with a null or empty text are clean, and so are all rows if the benchmark is empty. Long texts are searched
+    whole, each row is judged by its own text whatever its id, and other columns are ignored. No rows give no rows.
     """
     return (
         docs.select(row_key())

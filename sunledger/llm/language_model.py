@@ -154,7 +154,8 @@ def score_documents(
     ``score``, its ``perplexity``, and as ``base_score`` the log10 probability under add-one word counts.
 
     Repeated rows train each time. Without training rows every token is the unknown one, and both scores are 0.
-    Results depend on the seed but not on partitioning.
+    Long texts count whole, other columns are ignored, and no rows give no rows. Results depend on the seed but not
+    on partitioning.
     """
     texts = docs.select(
         F.col("doc_id").cast("bigint"), whole_text().alias("text"), F.coalesce(trains, F.lit(False)).alias("trains")

@@ -164,7 +164,8 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """For every page: ``page_id``, ``url``, its main ``text`` and that text's ``n_chars``, without a shuffle.
 
     The text is empty where the HTML is null or empty or holds only furniture. Of equally good regions the first
-    wins. Null ids and URLs stay null.
+    wins. Null ids and URLs stay null, long pages are read whole, repeated rows each get their row, other columns
+    are ignored, and no rows give no rows.
     """
     narrow = pages.select(F.col("page_id").cast("bigint"), "url", whole_text("html").alias("html"))
     texts = narrow.mapInArrow(functools.partial(_extract, weights=weights), "page_id bigint, url string, text string")

@@ -65,5 +65,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = MA
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows that score at least ``min_score``, unchanged and without a shuffle."""
+    """The rows that score at least ``min_score``, with all their columns and without a shuffle.
+
+    Equal texts share their fate, be they null, empty, very long or in repeated rows. No rows give no rows.
+    """
     return docs.where(model.score() >= min_score)

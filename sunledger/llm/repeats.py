@@ -189,7 +189,8 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes: in
 
     A byte of the UTF-8 text is repeated if it lies in a string of ``min_length`` bytes that also starts at
     another place, in any row or the same one. All occurrences count, so repeated rows lose everything. Spans
-    are maximal and ascending, and their ends are exclusive. Null texts are empty; short ones stay whole.
+    are maximal and ascending, and their ends are exclusive. Null texts are empty, short ones stay whole and long
+    ones are searched whole. Ids may be null or repeated, other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(row_key(), _utf8("text").alias("text"))
     spans = """filter(transform(coalesce(bounds, array()), (start, i) -> struct(start, get(bounds, i + 1) AS end)),

@@ -127,8 +127,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``fingerprint`` and ``component_id``, the lowest id that links lead to.
 
-    Texts without words form a group like any other copies. Rows with a null id link as usual; a group that has
-    only such rows has a null ``component_id``.
+    Null texts and texts without words form a group like any other copies, and long texts are hashed whole. Rows
+    with a null id link as usual; a group that has only such rows has a null ``component_id``. Repeated rows each
+    get their row, other columns are ignored, and no rows give no rows.
     """
     rooted = _rooted(docs, shingle_words, max_distance)
     groups = with_group_totals(rooted, ["root"], "key", component_id=F.min("key.doc_id"))

@@ -71,7 +71,8 @@ def write_token_files(
 
     For a tokenizer that splits at white space and drops it, ``word_by_word`` gives the same ids much faster.
     A null or empty text is the end id alone. Null ids come first, rows with one id follow each other in the
-    order of their texts' hashes, and repeated rows are written each time. No rows give an empty manifest.
+    order of their texts' hashes, and repeated rows are written each time. A long text runs on through as many
+    sequences as it needs. Other columns are ignored, and no rows give an empty manifest.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text("utf-8")
     tokenizer = Tokenizer.from_str(definition)

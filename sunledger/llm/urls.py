@@ -161,7 +161,8 @@ def judge_urls(
     The longest fitting rule decides; of equally long ones that with the longer host, and then a blocking one.
     Without a rule, a page is blocked if even the upper bound of its host's share of good pages is below
     ``min_good_share``. Hosts without labelled pages are judged by their domain, suffix or all pages. A null URL
-    or one without ``://`` has an empty host and path, and is blocked since it leads nowhere.
+    or one without ``://`` has an empty host and path, and is blocked since it leads nowhere. URLs may have any
+    length, repeated rows are each judged, other columns are ignored, and no rows give no rows.
     """
     parts = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     judged = _with_reputation(parts, reputation, confidence).withColumn("rule", _longest_rule(rules))
