@@ -5,7 +5,8 @@ data folder with the ``documents``, ``labels`` and ``benchmark`` tables. Every s
 the next reads it, so a lost executor costs no more than part of one stage.
 
 Null and empty texts are judged like any other text, and at most one of them survives as they are all copies.
-Rows with a null or repeated id are judged by their own text. An empty table passes through every stage.
+Long texts are processed whole, rows with a null or repeated id are judged by their own text, and of repeated rows
+one survives. Extra columns of any name pass through all stages but the last, and so does an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
