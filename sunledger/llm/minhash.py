@@ -83,7 +83,7 @@ class MinHash:
         return binary_array(values, np.arange(len(texts) + 1) * self.n_permutations)
 
     def signature(self, text: Column | str = "text") -> Column:
-        """The fingerprint of a whole text: a binary value of four bytes per permutation."""
+        """The fingerprint of a whole text, of any length: four bytes per permutation. Null signs like empty."""
         return map_texts(self._sign, "binary", text)
 
     def similarity(self, left: Column | str, right: Column | str) -> Column:
@@ -140,13 +140,12 @@ def _verified_links(seats: DataFrame, docs: DataFrame, scheme: MinHash, min_simi
     return meetings.applyInArrow(verify, EDGE_SCHEMA)
 
 
-def _followers(signed: DataFrame, scheme: MinHash, store: Store) -> DataFrame:
+def _followers(banded: DataFrame, store: Store) -> DataFrame:
     """Every distinct text that shares a band, once for each ``leader`` of such a band; leaders follow themselves."""
-    nodes = signed.groupBy("node").agg(*(F.min(name).alias(name) for name in ("key", "weight", "signature")))
-    nodes = store(nodes)
-    banded = nodes.select("node", F.explode(scheme.bands("signature")).alias("band"))
-    led = with_group_totals(banded, ["band"], "node", "n > 1", n=F.count("*"), leader=F.min("node"))
-    return store(led.select("leader", "node").distinct().join(nodes.drop("signature"), "node"))
+    bands = banded.select("node", F.hash("key").alias("row"), F.explode("bands").alias("band"))
+    led = with_group_totals(bands, ["band"], "row", "leader < last", leader=F.min("node"), last=F.max("node"))
+    holders = banded.groupBy("node").agg(F.min("key").alias("key"), F.min("weight").alias("weight"))
+    return store(led.select("leader", "node").distinct().join(holders, "node"))
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -169,25 +168,25 @@ def _second_seats(crowds: DataFrame, tile_size: int) -> DataFrame:
     return unsettled.selectExpr("key", f"explode({hosting} || IF(root = home, array(), {visiting})) AS meeting")
 
 
-def fingerprint_documents(
+def near_duplicate_classes(
     docs: DataFrame, scheme: MinHash = MinHash(), min_similarity: float = MIN_SIMILARITY, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """For every row: ``doc_id``, its ``signature`` and ``class_id``, the lowest id that verified links lead to.
+    """For every row: ``doc_id`` and ``class_id``, the lowest id that verified links lead to.
 
-    Texts link if they share a band and their shingle sets are at least ``min_similarity`` alike. Equal texts,
-    null and empty ones too, are always one class. A class that has only null ids has a null ``class_id``.
+    Texts link if their signatures share a band and their shingle sets are at least ``min_similarity`` alike. Equal
+    texts, null and empty ones too, are always one class. A class that has only null ids has a null ``class_id``.
     """
     weight = F.expr(f"greatest(1, octet_length(text) / {_USUAL_BYTES}) AS weight")
-    signed = stored(docs.select(row_key(), weight, scheme.signature().alias("signature")))
-    signed = signed.withColumn("node", F.col("key.text_hash"))
+    signed = docs.select(row_key(), weight, scheme.signature().alias("signature"))
     with temporary_tables(docs.sparkSession) as store:
+        banded = store(signed.select("key", "weight", scheme.bands("signature").alias("bands")))
+        banded = banded.withColumn("node", F.col("key.text_hash"))
         n_tiles = F.expr(f"ceil(sum(weight) / {tile_size})")
-        tiled = store(with_group_totals(_followers(signed, scheme, store), ["leader"], "node", n_tiles=n_tiles))
+        tiled = store(with_group_totals(_followers(banded, store), ["leader"], "node", n_tiles=n_tiles))
         roots = connected_components(store(_verified_links(_first_seats(tiled), docs, scheme, min_similarity)))
         seats = store(_second_seats(_with_roots(tiled.where("n_tiles > 1"), roots), tile_size))
         if not seats.isEmpty():
             roots = connected_components(roots.union(store(_verified_links(seats, docs, scheme, min_similarity))))
-    members = _with_roots(signed.select("key", "node"), roots)
-    classes = stored(members.groupBy("root").agg(F.min("key.doc_id").alias("class_id")))
-    classified = attach(_with_roots(signed, roots), classes, "root", "inner", spread_by="key")
-    return classified.select("key.doc_id", "signature", "class_id")
+        members = _with_roots(banded.select("key", "node"), roots)
+        classes = with_group_totals(members, ["root"], "key", class_id=F.min("key.doc_id"))
+        return stored(classes.select("key.doc_id", "class_id"))

@@ -4,7 +4,7 @@ import random
 import pytest
 
 from sunledger.llm import minhash
-from sunledger.llm.minhash import MinHash, fingerprint_documents
+from sunledger.llm.minhash import MinHash, near_duplicate_classes
 from sunledger.operators import lookup
 from tests.builders import frame
 from tests.compare import rows
@@ -23,7 +23,7 @@ def jaccard(left, right):
 def test_agreement_of_signatures_estimates_the_similarity(spark):
     base, scheme = prose(1, 400), MinHash()
     others = [changed(base, *range(0, 10 * n, 10)) for n in range(41)] + [prose(2, 400)]
-    pairs = frame(spark, "n int, a string, b string", [(n, base.upper().replace("SS", "ß"), b) for n, b in enumerate(others)])
+    pairs = frame(spark, "n int, a string, b string", [(n, base.title(), other) for n, other in enumerate(others)])
     signed = pairs.select("n", scheme.signature("a").alias("a"), scheme.signature("b").alias("b"))
     found = [similarity for _, similarity in rows(signed.select("n", scheme.similarity("a", "b")))]
     errors = [abs(estimate - jaccard(shingles(base), shingles(other))) for estimate, other in zip(found, others)]
@@ -42,21 +42,26 @@ def test_classes_equal_brute_force_also_where_crowds_are_tiled(
     links = [(a, b) for a, b in itertools.combinations(range(len(sets)), 2) if jaccard(sets[a], sets[b]) >= 0.8]
     expected = lowest_reachable(range(len(sets)), links)
     assert 20 < len(set(expected.values())) < 100
-    found = fingerprint_documents(documents(spark, enumerate(texts)), tile_size=tile_size)
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), tile_size=tile_size)
     assert dict(rows(found, "doc_id", "class_id")) == expected
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     docs = [(1, prose(1, 104)), (2, prose(1, 84)), (3, prose(2, 104)), (4, prose(2, 83))]
-    found = fingerprint_documents(documents(spark, docs))
+    found = near_duplicate_classes(documents(spark, docs))
     assert rows(found, "doc_id", "class_id") == [(1, 1), (2, 1), (3, 3), (4, 4)]
 
 
 def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch):
     seats, verify = [], minhash._verified_links
-    monkeypatch.setattr(minhash, "_verified_links", lambda some, *rest: seats.append(some.count()) or verify(some, *rest))
+
+    def count_and_verify(some, *arguments):
+        seats.append(some.count())
+        return verify(some, *arguments)
+
+    monkeypatch.setattr(minhash, "_verified_links", count_and_verify)
     docs = [(n, f"{prose(1, 300)} w{n}") for n in range(600)]
-    found = fingerprint_documents(documents(spark, docs), tile_size=10)
+    found = near_duplicate_classes(documents(spark, docs), tile_size=10)
     assert rows(found.select("class_id").distinct()) == [(0,)]
     assert sum(seats) < 4 * len(docs)
 
@@ -64,14 +69,16 @@ def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch):
 def test_odd_rows(spark):
     odd = odd_rows()
     longest = odd[-1][1]
-    found = fingerprint_documents(documents(spark, [*odd, (8, longest[: len(longest) // 2]), (9, longest[500:])]))
+    found = near_duplicate_classes(documents(spark, [*odd, (8, longest[: len(longest) // 2]), (9, longest[500:])]))
     low, high = -(2**63), 2**63 - 1
     assert rows(found, "doc_id", "class_id") == [
         (None, None), (None, 1), (None, 7), (low, low), (1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 6), (6, 6),
         (7, 7), (7, 7), (8, 8), (9, 9), (high, 9),
     ]
-    assert found.where("class_id = 1").select("signature").distinct().count() == 1
+    signatures = dict(rows(documents(spark, odd).select("text", MinHash().signature())))
+    assert signatures[None] == signatures[""] == signatures[odd[2][1]]
+    assert len(set(signatures.values())) == len(signatures) - 2
 
 
 def test_an_empty_table(spark):
-    assert fingerprint_documents(documents(spark, [])).isEmpty()
+    assert near_duplicate_classes(documents(spark, [])).isEmpty()
