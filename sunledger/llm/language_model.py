@@ -8,7 +8,6 @@ Nothing that grows with the corpus is broadcast or collected. Blocks of document
 once, with its count, and get one probability back. A frequent word's restaurant is spread over many shards.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm import restaurants
 from sunledger.llm.arrays import offsets_of, scrambled
-from sunledger.llm.parcels import PARCEL_SCHEMA, Routes, address_of, receive_answers, sum_figures
+from sunledger.llm.parcels import PARCEL_SCHEMA, Routes, address_of, meet, receive_answers, sum_figures
 from sunledger.llm.restaurants import ChainState
 from sunledger.llm.seating import STRENGTHS, draw_index
 from sunledger.llm.texts import whole_text
@@ -61,11 +60,6 @@ def _shards_of(block: Block, context: np.ndarray, dish: np.ndarray, n_shards: in
     return ((block.word_ids >> RANK_BITS)[context] + piece) % n_shards
 
 
-def _meet(units: DataFrame, parcels: DataFrame, step: Callable, schema: str = PARCEL_SCHEMA) -> DataFrame:
-    """Apply a step to each block or shard together with the parcels for its address."""
-    return units.groupBy("address").cogroup(parcels.groupBy("address")).applyInArrow(step, schema)
-
-
 def _count_cells(corpus: WordBlocks, sizes: WorkSizes) -> DataFrame:
     """One row per shard with all word pairs of the corpus. Those outside the training texts have no customers."""
     routes, n_shards = corpus.routes, corpus.n_shards
@@ -77,7 +71,7 @@ def _count_cells(corpus: WordBlocks, sizes: WorkSizes) -> DataFrame:
         shards = _shards_of(block, context, dish, n_shards, sizes)
         return routes.send(address_of(row), shards, block.word_ids[context], block.word_ids[dish], counts)
 
-    requests = routes.deliver(_meet(corpus.blocks, corpus.dictionary, request))
+    requests = routes.deliver(meet(corpus.blocks, corpus.dictionary, request))
     return requests.groupBy("address").applyInArrow(restaurants.gather_cells, restaurants.CELL_SCHEMA)
 
 
@@ -85,7 +79,7 @@ def _sweep(
     cells: DataFrame, totals: DataFrame, state: ChainState, routes: Routes, store: Store
 ) -> tuple[DataFrame, ChainState]:
     """Reseat all context restaurants, then the parent, and draw the contexts' strength anew."""
-    reports = _meet(cells.drop("askers"), totals, lambda shard, last: restaurants.reseat(shard, last, state, routes))
+    reports = meet(cells.drop("askers"), totals, lambda shard, last: restaurants.reseat(shard, last, state, routes))
     by_home = routes.deliver(reports).groupBy("address")
     totals = store(by_home.applyInArrow(lambda rows: restaurants.add_up(rows, state, routes), PARCEL_SCHEMA))
     customers, tables, *evidence = sum_figures(totals, 2 + len(STRENGTHS))
@@ -117,7 +111,7 @@ def _predictions(corpus: WordBlocks, sampler: Sampler, sizes: WorkSizes, store:
         for _ in range(sampler.samples):
             totals, state = _sweep(cells, totals, state, routes, keep)
             history, states = history.union(totals), [*states, state]
-        predictions = _meet(cells, history, lambda shard, answers: restaurants.predict(shard, answers, states, routes))
+        predictions = meet(cells, history, lambda shard, answers: restaurants.predict(shard, answers, states, routes))
         return routes.deliver(store(predictions))
 
 
@@ -140,7 +134,7 @@ def _sum_by_document(corpus: WordBlocks, predictions: DataFrame, sizes: WorkSize
     answers = corpus.dictionary.withColumn("predicts", F.lit(False))
     answers = answers.unionByName(predictions.withColumn("predicts", F.lit(True)))
     schema = "doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, base_score double, score double"
-    return _meet(corpus.blocks, answers, add, schema)
+    return meet(corpus.blocks, answers, add, schema)
 
 
 def score_documents(

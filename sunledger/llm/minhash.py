@@ -6,7 +6,8 @@ agree in a whole band of the signature are candidates, and only their true simil
 
 Candidates are never listed as pairs. The lowest text of a band leads it, all texts with one leader are compared
 inside a task, and a spanning forest comes back. A crowd is dealt into tiles that each meet the leader, so near
-copies cost linear work. Only the texts that this leaves apart from their leader visit all tiles.
+copies cost linear work. A crowd that this does not unite is regrouped by its texts' rarest shingles, which loses
+no similar pair. In those groups, the texts that are still apart from their leader visit all tiles.
 """
 
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm.arrays import MULTIPLIER, binary_array, offsets_of, ranges, rows_of, scrambled
+from sunledger.llm.prefix_filter import rarest_shared
 from sunledger.llm.rows import row_key
 from sunledger.llm.texts import hash_words, map_texts, split_words, whole_text
 from sunledger.operators.components import EDGE_SCHEMA, connected_components, spanning_stars
@@ -66,6 +68,13 @@ class MinHash:
         n_shingles = np.diff(padded_offsets) - self.shingle_words + 1
         return scrambled(hashes[ranges(padded_offsets[:-1], n_shingles)]), offsets_of(n_shingles)
 
+    def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct shingle hashes, and each text's set as pairs of shingle and text number, by shingle."""
+        hashes, offsets = self.shingles(texts)
+        distinct, shingle = np.unique(hashes, return_inverse=True)
+        pairs = np.sort(shingle * len(texts) + rows_of(offsets))
+        return distinct, *np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(texts))
+
     def _sign(self, texts: pa.Array) -> pa.Array:
         # With an odd factor, a * x + b permutes the 64-bit numbers, and its high half is a universal hash.
         factors, addends = np.random.PCG64(self.seed).random_raw((2, self.n_permutations))
@@ -100,11 +109,8 @@ class MinHash:
         return F.array(*(F.xxhash64(F.lit(start), F.substring(signature, start, width)) for start in starts))
 
 
-def _similar_pairs(hashes: np.ndarray, offsets: np.ndarray, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def _similar_pairs(shingle: np.ndarray, text: np.ndarray, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of texts in a tile whose shingle sets have at least the given Jaccard similarity."""
-    n_texts = len(offsets) - 1
-    cells = np.sort(np.unique(hashes, return_inverse=True)[1] * n_texts + rows_of(offsets))
-    shingle, text = np.divmod(cells[np.diff(cells, prepend=-1) > 0], n_texts)
     sizes = np.bincount(text)
 
     # A text that shares too few shingles with all others together is similar to none of them.
@@ -125,27 +131,31 @@ def _similar_pairs(hashes: np.ndarray, offsets: np.ndarray, min_similarity: floa
     return texts[left], texts[right]
 
 
+def _with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    texts = docs.select(row_key(), whole_text().alias("text"))
+    return texts.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, "key")
+
+
 def _verified_links(seats: DataFrame, docs: DataFrame, scheme: MinHash, min_similarity: float) -> DataFrame:
     """A spanning forest of the links among the texts that have ``seats`` at the same ``meeting``."""
 
     def verify(meeting: pa.Table) -> pa.Table:
-        left, right = _similar_pairs(*scheme.shingles(meeting["text"].combine_chunks()), min_similarity)
+        _, shingle, text = scheme.shingle_sets(meeting["text"].combine_chunks())
+        left, right = _similar_pairs(shingle, text, min_similarity)
         nodes = meeting["node"].to_numpy()
         return pa.table(spanning_stars(nodes[left], nodes[right]))
 
-    wanted = seats.groupBy("key").agg(F.collect_set("meeting").alias("meetings"))
-    texts = docs.select(row_key(), whole_text().alias("text"))
-    seated = texts.join(F.broadcast(wanted) if fits_broadcast(seats) else wanted, "key")
+    seated = _with_texts(seats.groupBy("key").agg(F.collect_set("meeting").alias("meetings")), docs)
     meetings = seated.selectExpr("explode(meetings) AS meeting", "key.text_hash AS node", "text").groupBy("meeting")
     return meetings.applyInArrow(verify, EDGE_SCHEMA)
 
 
-def _followers(banded: DataFrame, store: Store) -> DataFrame:
-    """Every distinct text that shares a band, once for each ``leader`` of such a band; leaders follow themselves."""
-    bands = banded.select("node", F.hash("key").alias("row"), F.explode("bands").alias("band"))
-    led = with_group_totals(bands, ["band"], "row", "leader < last", leader=F.min("node"), last=F.max("node"))
-    holders = banded.groupBy("node").agg(F.min("key").alias("key"), F.min("weight").alias("weight"))
-    return store(led.select("leader", "node").distinct().join(holders, "node"))
+def _followers(bucketed: DataFrame, holders: DataFrame, tile_size: int, store: Store) -> DataFrame:
+    """Every text that shares a bucket, once for each ``leader`` of such a bucket, with that leader's ``n_tiles``."""
+    members = bucketed.select("node", F.explode("buckets").alias("bucket"))
+    led = with_group_totals(members, ["bucket"], "node", "n > 1", n=F.count("*"), leader=F.min("node"))
+    followers = store(led.select("leader", "node").distinct().join(holders.select("node", "key", "weight"), "node"))
+    return store(with_group_totals(followers, ["leader"], "node", n_tiles=F.expr(f"ceil(sum(weight) / {tile_size})")))
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -158,14 +168,19 @@ def _first_seats(tiled: DataFrame) -> DataFrame:
     return tiled.select("key", "leader", tiles).selectExpr("key", "xxhash64(leader, tile) AS meeting")
 
 
-def _second_seats(crowds: DataFrame, tile_size: int) -> DataFrame:
-    """The texts that are still apart from their leader, in parties that each meet every tile."""
-    placed = with_group_totals(crowds, ["leader"], "node", home=F.expr("max(IF(node = leader, root, NULL))"))
+def _divided(followers: DataFrame, roots: DataFrame, tile_size: int) -> DataFrame:
+    """The followers of the leaders that have some whose ``root`` is not the leader's ``home``, in ``n_parties``."""
+    home = F.expr("max(IF(node = leader, root, NULL))")
+    placed = with_group_totals(_with_roots(followers, roots), ["leader"], "node", home=home)
     n_parties = F.expr(f"ceil(sum(IF(root = home, 0, weight)) / {tile_size})")
-    unsettled = with_group_totals(placed, ["leader"], "node", "n_parties > 0", n_parties=n_parties)
+    return with_group_totals(placed, ["leader"], "node", "n_parties > 0", n_parties=n_parties)
+
+
+def _second_seats(divided: DataFrame) -> DataFrame:
+    """Each party of texts that are apart from their leader, with every tile."""
     hosting = "transform(sequence(0, n_parties - 1), party -> xxhash64(leader, party, pmod(node, n_tiles)))"
     visiting = "transform(sequence(0, n_tiles - 1), tile -> xxhash64(leader, pmod(node, n_parties), tile))"
-    return unsettled.selectExpr("key", f"explode({hosting} || IF(root = home, array(), {visiting})) AS meeting")
+    return divided.selectExpr("key", f"explode({hosting} || IF(root = home, array(), {visiting})) AS meeting")
 
 
 def near_duplicate_classes(
@@ -179,14 +194,21 @@ def near_duplicate_classes(
     weight = F.expr(f"greatest(1, octet_length(text) / {_USUAL_BYTES}) AS weight")
     signed = docs.select(row_key(), weight, scheme.signature().alias("signature"))
     with temporary_tables(docs.sparkSession) as store:
-        banded = store(signed.select("key", "weight", scheme.bands("signature").alias("bands")))
+        banded = store(signed.select("key", "weight", scheme.bands("signature").alias("buckets")))
         banded = banded.withColumn("node", F.col("key.text_hash"))
-        n_tiles = F.expr(f"ceil(sum(weight) / {tile_size})")
-        tiled = store(with_group_totals(_followers(banded, store), ["leader"], "node", n_tiles=n_tiles))
-        roots = connected_components(store(_verified_links(_first_seats(tiled), docs, scheme, min_similarity)))
-        seats = store(_second_seats(_with_roots(tiled.where("n_tiles > 1"), roots), tile_size))
-        if not seats.isEmpty():
-            roots = connected_components(roots.union(store(_verified_links(seats, docs, scheme, min_similarity))))
+        holders = store(banded.groupBy("node").agg(*(F.min(name).alias(name) for name in ("key", "weight", "buckets"))))
+
+        def links(seats: DataFrame) -> DataFrame:
+            return store(_verified_links(seats, docs, scheme, min_similarity))
+
+        followers = _followers(holders, holders, tile_size, store)
+        roots = connected_components(links(_first_seats(followers)))
+        crowds = store(_divided(followers.where("n_tiles > 1"), roots, tile_size).select("key", "node").distinct())
+        if not crowds.isEmpty():
+            texts = _with_texts(crowds, docs).hint("rebalance")
+            regrouped = store(rarest_shared(texts, scheme.shingle_sets, min_similarity, store))
+            divided = store(_divided(_followers(regrouped, holders, tile_size, store), roots, tile_size))
+            roots = connected_components(roots.union(links(_second_seats(divided))))
         members = _with_roots(banded.select("key", "node"), roots)
         classes = with_group_totals(members, ["root"], "key", class_id=F.min("key.doc_id"))
         return stored(classes.select("key.doc_id", "class_id"))

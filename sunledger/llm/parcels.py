@@ -7,7 +7,7 @@ a handful, the entries are regrouped in several shuffles, each narrowing the add
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,6 +78,11 @@ class Routes:
         return pa.table({"address": list(bodies), "body": list(bodies.values()), "figures": reported})
 
 
+def meet(units: DataFrame, parcels: DataFrame, step: Callable, schema: str = PARCEL_SCHEMA) -> DataFrame:
+    """Apply a step to each unit of work together with the parcels that were delivered to its ``address``."""
+    return units.groupBy("address").cogroup(parcels.groupBy("address")).applyInArrow(step, schema)
+
+
 def receive(parcels: pa.Table) -> list[Values]:
     """The sender and the columns of the entries delivered to one address, by sender and then as they were sent."""
     _, *entries = _unpack_entries(parcels)

@@ -52,7 +52,8 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert rows(found, "doc_id", "class_id") == [(1, 1), (2, 1), (3, 3), (4, 4)]
 
 
-def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize(("own_words", "n_classes", "seats_each"), [(1, 1, 4), (100, 600, 26)])
+def test_near_copies_and_a_common_passage_cost_linear_work(spark, monkeypatch, own_words, n_classes, seats_each):
     seats, verify = [], minhash._verified_links
 
     def count_and_verify(some, *arguments):
@@ -60,10 +61,10 @@ def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch):
         return verify(some, *arguments)
 
     monkeypatch.setattr(minhash, "_verified_links", count_and_verify)
-    docs = [(n, f"{prose(1, 300)} w{n}") for n in range(600)]
+    docs = [(n, f"{prose(1, 300)} {prose(n, own_words)}") for n in range(2, 602)]
     found = near_duplicate_classes(documents(spark, docs), tile_size=10)
-    assert rows(found.select("class_id").distinct()) == [(0,)]
-    assert sum(seats) < 4 * len(docs)
+    assert found.select("class_id").distinct().count() == n_classes
+    assert seats[0] < seats_each * len(docs) and not any(seats[1:])
 
 
 def test_odd_rows(spark):
