@@ -20,6 +20,10 @@ _BLOCK_COMPRESSION = {
     "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
     "mapreduce.output.fileoutputformat.compress.codec": _CODEC_CLASS,
 }
+_ONE_SPLIT_PER_FILE_IN_ORDER = {
+    "mapreduce.input.fileinputformat.split.minsize": str(2**62),
+    "mapreduce.input.fileinputformat.list-status.num-threads": "1",
+}
 
 
 def write_sequence_files(files: DataFrame, path: str) -> None:
@@ -80,6 +84,6 @@ def read_numbered_sequence_files(spark: SparkSession, paths: Sequence[str]) -> D
         "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat",
         _KEY_CLASS,
         _VALUE_CLASS,
-        conf={"mapreduce.input.fileinputformat.split.minsize": str(2**62)},
+        conf=_ONE_SPLIT_PER_FILE_IN_ORDER,
     )
     return _as_files(spark, pairs).withColumn("file_no", F.spark_partition_id())

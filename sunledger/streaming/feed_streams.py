@@ -20,8 +20,8 @@ _SLOTS = ("ids", "hours")
 
 
 def _month(date: Column) -> Column:
-    """A date's month as a number such as 202012. The tables here are partitioned by it."""
-    return F.year(date) * 100 + F.month(date)
+    """A date's month as a number such as 202012, or 0 for null. The tables here are partitioned by it."""
+    return F.zeroifnull(F.year(date) * 100 + F.month(date))
 
 
 def readings_table(spark: SparkSession, path: str) -> BatchTable:
