@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -20,7 +21,7 @@ from sunledger.workspace import stored
 from tests.builders import arrow_table
 from tests.compare import assert_same_table, rows
 from tests.llm import test_bpe, test_repeats, test_simhash
-from tests.llm.corpus import changed, odd_rows, prose, words
+from tests.llm.corpus import assert_columns_kept, changed, documents, odd_rows, prose, words
 
 
 def read(data_dir, table, *columns):
@@ -76,11 +77,11 @@ def test_simhash_groups(spark, small_data_dir, docs):
 
 
 def test_language_model_scores(spark, data_dir):
-    documents = pq.read_table(table_path(data_dir, "documents"))
-    held_out = [zlib.crc32(str(n).encode()) % 7 == 2 for n in documents["doc_id"].to_pylist()]
+    table = pq.read_table(table_path(data_dir, "documents"))
+    held_out = [zlib.crc32(str(n).encode()) % 7 == 2 for n in table["doc_id"].to_pylist()]
     with duckdb.connect() as connection:
-        connection.register("documents", documents)
-        connection.register("folds", pa.table({"doc_id": documents["doc_id"], "held_out": held_out}))
+        connection.register("documents", table)
+        connection.register("folds", pa.table({"doc_id": table["doc_id"], "held_out": held_out}))
         expected = connection.sql(queries.ADD_ONE_SCORES_SQL).to_arrow_table()
     scored = queries.language_model_scores(spark, data_dir)
     assert_same_table(scored.select(*expected.column_names).toArrow(), expected)
@@ -120,9 +121,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         303: f"{passage}\n{prose(303, 90)}",
         304: f"{prose(304, 130)} {changed(item, 4, 9, 15)}",
     }
-    documents = [(n, text, "xx", "made up", len(text)) for n, text in (clean | junk | planted).items()]
+    records = [(n, text, "xx", "made up", len(text)) for n, text in (clean | junk | planted).items()]
     labels = [(n, int(n in clean), 0) for n in (*range(100, 140), *range(200, 212))]
-    folder = write_corpus(tmp_path, documents=documents, labels=labels, benchmark=[(1, item)])
+    folder = write_corpus(tmp_path, documents=records, labels=labels, benchmark=[(1, item)])
 
     docs, gone = read_corpus_table(spark, folder, "documents"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -136,6 +137,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert rows(encoded, "doc_id", "token_ids") == [(n, test_bpe.library_ids(text)) for n, text in left.items()]
 
 
-@pytest.mark.parametrize(("documents", "n_left"), [([], 0), (odd_rows(long_words=30_000), 9)], ids=["empty", "odd"])
-def test_the_pipeline_takes_empty_tables_and_odd_rows(spark, tmp_path, documents, n_left):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents=documents)).count() == n_left
+def test_every_stage_takes_odd_rows_with_extra_columns(spark, tmp_path):
+    docs = documents(spark, odd_rows(long_words=30_000)).withColumn("n_chars", F.lit(None).cast("bigint"))
+    results = [stage(spark, docs, write_corpus(tmp_path)) for _, stage in corpus_pipeline.STAGES]
+    assert [result.count() for result in results] == [14, 9, 10, 14, 14]
+    for result in results[:-1]:
+        assert_columns_kept(result.drop("n_chars"))
+
+
+def test_the_pipeline_takes_empty_tables(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
