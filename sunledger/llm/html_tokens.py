@@ -5,6 +5,7 @@ The scan is linear and forgiving: elements may stay open, end tags may lack a st
 
 import heapq
 import html
+import operator
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -67,7 +68,7 @@ class Element:
     container: "Element | None" = None
     block: str = "body"
     in_link: bool = False
-    style: str = ""
+    classes: str = ""
     in_landmark: bool = False
     landmark: str = ""
     furniture: bool = False
@@ -194,9 +195,10 @@ def _core(tokens: list[Token], elements: list[Element]) -> list[Element]:
             prose[token.element.holder()] += token.n_words
     titled = {each.container for each in elements if each.name == "h1" and each.container.n_paragraphs}
     best = max(prose, key=lambda each: prose[each] * (_TITLE_BONUS if each in titled else 1))
-    if not best.style and best.name != "section":
+    if not best.classes and best.name != "section":
         return [best]
-    return [each for each in elements if (each.parent, each.name, each.style) == (best.parent, best.name, best.style)]
+    make = operator.attrgetter("parent", "name", "classes")
+    return [each for each in elements if make(each) == make(best)]
 
 
 def _with_descendants(tops: list[Element], elements: list[Element]) -> set[Element]:
