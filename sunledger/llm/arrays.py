@@ -27,11 +27,15 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def stable_order(labels: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of labels that are not negative; in a narrow type numpy does that in linear time."""
+    return np.argsort(labels.astype(np.min_scalar_type(labels.max()), copy=False), kind="stable")
+
+
 def groups_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct label with the ascending positions that hold it."""
-    order = np.argsort(labels, kind="stable")
-    distinct, starts = np.unique(labels[order], return_index=True)
-    return zip(distinct.tolist(), np.split(order, starts[1:]))
+    order = stable_order(labels)
+    return ((int(labels[at[0]]), at) for at in np.split(order, np.flatnonzero(np.diff(labels[order])) + 1))
 
 
 def slices_of(weights: np.ndarray, limit: int) -> Iterator[slice]:

@@ -26,8 +26,9 @@ def _forms(values: Values) -> Iterator[tuple[bytes, np.ndarray]]:
         yield from _forms(np.diff(offsets))
         yield _STRINGS, data
     elif values.dtype.kind == "i" and len(values):
-        form, steps = _PLAIN, np.diff(values.astype(np.int64, copy=False), prepend=0)
-        if np.count_nonzero(steps < 0) <= _FALLING_SHARE * len(values):
+        form = _PLAIN
+        if np.count_nonzero(values[1:] < values[:-1]) <= _FALLING_SHARE * len(values):
+            steps = np.diff(values.astype(np.int64, copy=False), prepend=0)
             form, values = _STEPS, (steps << 1) ^ (steps >> 63)
         yield form, values.astype(np.min_scalar_type(values.max())) if values.min() >= 0 else values
     else:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sunledger.llm.arrays import groups_of, scrambled
+from sunledger.llm.arrays import groups_of, scrambled, stable_order
 from sunledger.llm.packing import Values, pack, unpack
 
 FAN_OUT = 256
@@ -86,14 +86,14 @@ def meet(units: DataFrame, parcels: DataFrame, step: Callable, schema: str = PAR
 def receive(parcels: pa.Table) -> list[Values]:
     """The sender and the columns of the entries delivered to one address, by sender and then as they were sent."""
     _, *entries = _unpack_entries(parcels)
-    order = np.argsort(entries[0], kind="stable")
+    order = stable_order(entries[0])
     return [column.take(order) for column in entries]
 
 
 def receive_answers(parcels: pa.Table, asked: np.ndarray) -> list[np.ndarray]:
     """The columns of one answer to each entry that was sent to the addresses ``asked``, in that order."""
     place = np.empty(len(asked), np.int64)
-    place[np.argsort(asked, kind="stable")] = np.arange(len(asked))
+    place[stable_order(asked)] = np.arange(len(asked))
     return [column[place] for column in receive(parcels)[1:]]
 
 
