@@ -25,7 +25,9 @@ TYPICAL_TIE = 1e-12
 def daily_insolation(feed: DataFrame) -> DataFrame:
     """Energy, peak hour, sunshine hours and clearness of every station day, from its usable values."""
     measures = ("glo_mod", "dir_mod", "dif_mod", "etr")
-    days = settled_days(feed.withColumns({name: usable(name) for name in measures}), *measures)
+    # As one struct the measures settle twice as fast as in 96 aggregates, which are too many for generated code.
+    days = settled_days(feed.withColumn("hours", F.struct(*(usable(name).alias(name) for name in measures))), "hours")
+    days = days.select(*DAY_KEY, *(f"hours.{name}" for name in measures))
     ground, space = (sum_present(f"zip_with(glo_mod, etr, (a, b) -> IF(a + b IS NULL, NULL, {side}))") for side in "ab")
     return days.selectExpr(
         *DAY_KEY,
