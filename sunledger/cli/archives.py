@@ -17,7 +17,7 @@ from sunledger.cli.arguments import (
 from sunledger.functions.dates import WINTER_MONTHS
 from sunledger.operators.lines import DEFAULT_MEASURE, rejected_lines
 from sunledger.operators.stations import CONTIGUOUS_STATES, MAX_CLASS
-from sunledger.plans import chain, exports
+from sunledger.plans import chain, exports, stages
 from sunledger.plans import ingest as ingest_jobs
 from sunledger.sources.filesystem import Location
 from sunledger.sources.landing import read_landed_files
@@ -90,7 +90,7 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
     """Ingest, flatten and rank, and name the three outputs. A restart skips the stages that are finished."""
     metadata = read_metadata_lines(spark, args.metadata)
     chain.archives_to_winners(read_landed_files(spark, args.landing), metadata, args.folder)
-    print_report({name: chain.finished_stage(spark, args.folder, name) for name in chain.STAGES})
+    print_report({name: stages.finished_stage(spark, args.folder, name) for name in chain.STAGES})
 
 
 def load_typed(spark: SparkSession, args: Namespace) -> None:

@@ -1,49 +1,26 @@
 """The whole way from landed archives to the yearly winners, as one restartable job."""
 
-import logging
-import uuid
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.plans.exports import best_station_by_year, flatten_by_year
 from sunledger.plans.ingest import ingest
-from sunledger.sources.filesystem import Location
+from sunledger.plans.stages import run_stage
 from sunledger.sources.keyed_text import read_keyed_text
 from sunledger.sources.store import KeyedStore
 
-log = logging.getLogger(__name__)
-
 STAGES = ("store", "flat", "winners")
 
 _WINNERS_SCHEMA = "year int, station bigint, total double"
 
 
-def finished_stage(spark: SparkSession, folder: str, name: str) -> str | None:
-    """Where a stage's output lies, or None while no attempt at it has been finished."""
-    marker = Location(spark, f"{folder}/{name}/_finished")
-    return f"{folder}/{name}/{marker.read().decode()}" if marker.exists() else None
-
-
-def _run_stage(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
-    """Write a stage into a new attempt folder and name that in a marker, unless a marker exists."""
-    if finished := finished_stage(spark, folder, name):
-        log.info("stage %s is already finished", name)
-        return finished
-    attempt = f"attempt-{uuid.uuid4().hex}"
-    write(f"{folder}/{name}/{attempt}")
-    Location(spark, f"{folder}/{name}/_finished").publish(attempt)
-    return f"{folder}/{name}/{attempt}"
-
-
 def archives_to_winners(landed: DataFrame, metadata_lines: DataFrame, folder: str) -> DataFrame:
     """Write ``store``, ``flat`` and ``winners`` into a folder; a restart redoes only what is unfinished.
 
     Returns, for each year, the number of exported lines and the best winter station with its total.
     """
     spark = landed.sparkSession
-    store = _run_stage(spark, folder, "store", lambda path: ingest(landed, KeyedStore(spark, path)))
+    store = run_stage(spark, folder, "store", lambda path: ingest(landed, KeyedStore(spark, path)))
     records = KeyedStore(spark, store).records().select("station", "year", "content")
 
     def write_winners(path: str) -> None:
@@ -51,8 +28,8 @@ def archives_to_winners(landed: DataFrame, metadata_lines: DataFrame, folder: st
         # The text hides the figures of unpublished stations, so they are kept beside it.
         winners.select("year", "station", "total").write.parquet(f"{path}/_typed/winners")
 
-    flat = _run_stage(spark, folder, "flat", lambda path: flatten_by_year(records, path))
-    ranked = _run_stage(spark, folder, "winners", write_winners)
+    flat = run_stage(spark, folder, "flat", lambda path: flatten_by_year(records, path))
+    ranked = run_stage(spark, folder, "winners", write_winners)
 
     lines = read_keyed_text(spark, flat).groupBy("year").agg(F.count("*").alias("n_lines"))
     return lines.join(spark.read.schema(_WINNERS_SCHEMA).parquet(f"{ranked}/_typed/winners"), "year", "left")

@@ -55,12 +55,12 @@ class Location:
         if not self._fs.createNewFile(self._path):
             raise FileExistsError(f"{self._path} already exists")
 
-    def publish(self, text: str) -> None:
+    def publish(self, content: str | bytes) -> None:
         """Create a small file that nobody can see half written, failing if the path is taken."""
         self.require_absent()
         draft = self._path.suffix(f".draft-{uuid.uuid4().hex}")
         with contextlib.closing(self._fs.create(draft, False)) as output:
-            output.write(text.encode())
+            output.write(content.encode() if isinstance(content, str) else content)
         if not self._fs.rename(draft, self._path):
             raise FileExistsError(f"another writer created {self._path} first")
 

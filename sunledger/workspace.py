@@ -63,7 +63,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _store_at(path: str, rows: DataFrame) -> DataFrame:
+def stored_at(path: str, rows: DataFrame) -> DataFrame:
+    """Write a new compressed table, free the shuffles that led to it, and return a scan of it."""
     with using_settings(rows.sparkSession, _FREE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -71,7 +72,7 @@ def _store_at(path: str, rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as a compressed table of which later steps read only the columns they need."""
-    return _store_at(scratch_folder(rows.sparkSession, "table"), rows)
+    return stored_at(scratch_folder(rows.sparkSession, "table"), rows)
 
 
 @contextlib.contextmanager
@@ -79,7 +80,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a function like ``stored`` whose tables last only to the end of the block."""
     folder = scratch_folder(spark, "temporary")
     try:
-        yield lambda rows: _store_at(f"{folder}/{uuid.uuid4().hex}", rows)
+        yield lambda rows: stored_at(f"{folder}/{uuid.uuid4().hex}", rows)
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sunledger.errors import DataError
-from sunledger.plans import chain, ingest
+from sunledger.plans import chain, ingest, stages
 from sunledger.plans.winter_totals import WinterTotals
 from sunledger.sources import chunks
 from sunledger.sources.batch_table import BatchTable
@@ -179,7 +179,7 @@ def test_the_chain_redoes_only_its_unfinished_stage(spark, tmp_path, monkeypatch
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(chain, "flatten_by_year", flatten_and_stop)
         chain.archives_to_winners(*inputs, str(tmp_path))
-    assert [bool(chain.finished_stage(spark, str(tmp_path), name)) for name in chain.STAGES] == [True, False, False]
+    assert [bool(stages.finished_stage(spark, str(tmp_path), name)) for name in chain.STAGES] == [True, False, False]
     assert list(tmp_path.glob("flat/*/part-*"))
 
     monkeypatch.setattr(chain, "ingest", lambda *_: pytest.fail("the finished ingest ran again"))
