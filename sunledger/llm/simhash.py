@@ -6,6 +6,8 @@ variants finds the segments one bit apart. Their fingerprints, and those that sh
 
 Copies count as one fingerprint, and fingerprints that share a segment travel as bounded tiles. A pair of tiles
 is verified inside a task and returns a spanning forest, so no group is ever expanded into pairs of rows.
+The fingerprints of very crowded segments are cut again, by the bits in which they differ, until each tile meets
+a bounded number of others. That loses no link either.
 """
 
 import functools
@@ -24,7 +26,7 @@ from sunledger.llm.texts import map_texts
 from sunledger.operators.components import EDGE_SCHEMA, connected_components, spanning_stars
 from sunledger.operators.lookup import attach, with_group_totals
 from sunledger.operators.ordering import top_rows
-from sunledger.workspace import stored, temporary_tables
+from sunledger.workspace import Store, stored, temporary_tables
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -33,6 +35,10 @@ HASH_SEED = 42
 # Fingerprints that share a segment are dealt into tiles of about this many.
 TILE_SIZE = 1024
 
+# Up to this many tiles all meet each other. More are a crowd, which is cut up first.
+CROWD_TILES = 64
+
+_SIDES = ("a.members AS left", "b.members AS right")
 _COMPARISONS_AT_ONCE = 2**20
 _SHINGLES_AT_ONCE = 2**16
 
@@ -64,6 +70,12 @@ def fingerprint(text: Column | str = "text", shingle_words: int = SHINGLE_WORDS)
     return map_texts(functools.partial(_fingerprints, shingle_words=shingle_words), "bigint", text)
 
 
+def _dealt(sized: DataFrame, bucket: list[str], tile_size: int) -> DataFrame:
+    """The fingerprints of buckets that hold ``n`` each, as the ``members`` of numbered tiles."""
+    tile = F.expr(f"pmod(xxhash64(fingerprint), ceil(n / {tile_size})) AS tile")
+    return sized.groupBy(*bucket, "n", tile).agg(F.collect_list("fingerprint").alias("members"))
+
+
 def _tiles(prints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
     """The distinct fingerprints as ``members`` of tiles, by the ``value`` of the segment ``low`` to ``high``."""
     n_segments = max_distance // 2 + 1
@@ -74,21 +86,61 @@ def _tiles(prints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
     )
     cut = prints.distinct().selectExpr("fingerprint", f"stack({n_segments}, {segments}) AS (low, high, value)")
     sized = with_group_totals(cut, ["low", "value"], "fingerprint", n=F.count("*"))
-    tile = F.expr(f"pmod(xxhash64(fingerprint), ceil(n / {tile_size})) AS tile")
-    return sized.groupBy("low", "high", "value", "n", tile).agg(F.collect_list("fingerprint").alias("members"))
+    return _dealt(sized, ["low", "high", "value"], tile_size)
+
+
+def _one_apart(zeros: DataFrame, ones: DataFrame) -> DataFrame:
+    """The members of two tiles whose segments differ in one bit, which is set in that from ``ones``."""
+
+    def variants(tiles: DataFrame, hidden: int) -> DataFrame:
+        wildcards = tiles.selectExpr("members", "value", "explode(sequence(low, high)) AS wildcard")
+        hiding = wildcards.where(f"getbit(value, wildcard) = {hidden}")
+        return hiding.selectExpr("wildcard", "value | shiftleft(1L, wildcard) AS variant", "members")
+
+    return variants(zeros, 0).alias("a").join(variants(ones, 1).alias("b"), ["wildcard", "variant"]).selectExpr(*_SIDES)
+
+
+def _within(tiles: DataFrame, bucket: list[str]) -> DataFrame:
+    """The members of any two tiles of one bucket, and those of each tile with themselves."""
+    shared = tiles.where("n > 1")
+    return shared.alias("a").join(shared.alias("b"), bucket).where("a.tile <= b.tile").selectExpr(*_SIDES)
 
 
 def _tile_pairs(tiles: DataFrame) -> DataFrame:
     """The members of the tiles whose segments are equal or one bit apart, each pair of tiles once."""
-    variants = tiles.selectExpr("members", "value", "explode(sequence(low, high)) AS wildcard").selectExpr(
-        "wildcard", "value | shiftleft(1L, wildcard) AS variant", "getbit(value, wildcard) AS hidden", "members"
-    )
-    zeros, ones = variants.where("hidden = 0").alias("a"), variants.where("hidden = 1").alias("b")
-    shared = tiles.where("n > 1")
-    one_apart = zeros.join(ones, ["wildcard", "variant"])
-    equal = shared.alias("a").join(shared.alias("b"), ["low", "value"]).where("a.tile <= b.tile")
-    sides = ("a.members AS left", "b.members AS right")
-    return one_apart.selectExpr(*sides).union(equal.selectExpr(*sides))
+    return _one_apart(tiles, tiles).union(_within(tiles, ["low", "value"]))
+
+
+def _cut_crowd(crowd: DataFrame, max_distance: int, tile_size: int, store: Store) -> DataFrame:
+    """Tiles in buckets of bounded size, such that any two close fingerprints share a ``bucket``.
+
+    The bits that vary in an oversized bucket are dealt to ``max_distance + 1`` masks, and close fingerprints agree
+    under one of them. Each cut leaves fewer bits to vary, so a few cuts suffice for a crowd of any size.
+    """
+    masks = F.expr(f"""
+        aggregate(sequence(0, 63), array_repeat(0L, {max_distance + 1}), (masks, bit) ->
+            IF(getbit(bit_or(fingerprint) ^ bit_and(fingerprint), bit) = 0, masks,
+               slice(masks, 2, {max_distance}) || array(masks[0] | shiftleft(1L, bit))))""")
+    # So many distinct fingerprints vary in enough bits to give every mask one.
+    oversized = F.col("n") > max(CROWD_TILES * tile_size, 2**max_distance)
+    members, tiles = crowd.withColumn("bucket", F.lit(0).cast("bigint")), []
+    while not members.isEmpty():
+        sized = store(with_group_totals(members, ["bucket"], "fingerprint", "n > 1", n=F.count("*"), masks=masks))
+        tiles.append(_dealt(sized.where(~oversized), ["bucket"], tile_size))
+        masked = sized.where(oversized).withColumn("mask", F.explode("masks"))
+        members = masked.selectExpr("fingerprint", "xxhash64(bucket, mask, fingerprint & mask) AS bucket")
+    return functools.reduce(DataFrame.union, tiles)
+
+
+def _candidates(tiles: DataFrame, max_distance: int, tile_size: int, store: Store) -> DataFrame:
+    """Pairs of tiles that hold every pair of close fingerprints, and whose number grows as that of the tiles."""
+    is_crowded = F.col("n") > CROWD_TILES * tile_size
+    usual, crowded = tiles.where(~is_crowded), tiles.where(is_crowded)
+    if crowded.isEmpty():
+        return _tile_pairs(usual)
+    crowd = crowded.selectExpr("explode(members) AS fingerprint").distinct()
+    in_crowd = _within(_cut_crowd(crowd, max_distance, tile_size, store), ["bucket"])
+    return _tile_pairs(usual).union(_one_apart(usual, crowded)).union(_one_apart(crowded, usual)).union(in_crowd)
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
@@ -109,8 +161,9 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_
     That one is its ``root``. Roots themselves, and null fingerprints, have no row.
     """
     with temporary_tables(prints.sparkSession) as store:
-        pairs = _tile_pairs(store(_tiles(prints.select("fingerprint"), max_distance, tile_size)))
-        # The tile pairs of a crowded segment come out of one task; their verification is dealt to all.
+        tiles = store(_tiles(prints.select("fingerprint"), max_distance, tile_size))
+        pairs = _candidates(tiles, max_distance, tile_size, store)
+        # The tile pairs of a segment come out of one task; their verification is dealt to all.
         links = pairs.hint("rebalance").mapInArrow(functools.partial(_verify, max_distance=max_distance), EDGE_SCHEMA)
         return connected_components(store(links)).withColumnRenamed("node", "fingerprint")
 

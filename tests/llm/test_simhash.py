@@ -6,6 +6,7 @@ import xxhash
 
 from sunledger.llm import simhash
 from sunledger.operators import lookup
+from sunledger.workspace import stored
 from tests.builders import frame
 from tests.compare import in_order, rows
 from tests.llm.corpus import assert_columns_kept, changed, documents, lowest_reachable, odd_rows, prose
@@ -49,6 +50,30 @@ def test_a_crowd_in_one_segment_is_not_expanded_into_pairs(spark):
     assert simhash._tile_pairs(simhash._tiles(crowd, 3, 1024)).count() < 300
 
 
+@pytest.mark.parametrize("max_distance", [2, 3])
+def test_cutting_up_crowds_loses_no_close_pair(spark, monkeypatch, max_distance):
+    monkeypatch.setattr(simhash, "CROWD_TILES", 2)
+    chance = random.Random(max_distance)
+    # Two crowded low segments one bit apart, and a thin one a bit above and a bit below them.
+    sizes = {0b0110: 300, 0b0111: 300, 0b1110: 12, 0b0010: 12}
+    prints = {(chance.getrandbits(14) << 50 | low) - 2**63 for low, size in sizes.items() for _ in range(size)}
+
+    def close(pairs):
+        return {frozenset((a, b)) for a, b in pairs if 0 < ((a ^ b) % 2**64).bit_count() <= max_distance}
+
+    tiles = stored(simhash._tiles(frame(spark, "fingerprint bigint", zip(prints)), max_distance, 8))
+    met = simhash._candidates(tiles, max_distance, 8, stored).collect()
+    found = close(pair for left, right in met for pair in itertools.product(left, right))
+    assert found == close(itertools.combinations(prints, 2))
+
+
+def test_each_tile_of_a_crowd_meets_a_bounded_number_of_others(spark):
+    crowd = spark.range(40_000).selectExpr("xxhash64(id) & 4294967295 AS fingerprint")
+    tiles = stored(simhash._tiles(crowd, 3, 16).where("low = 32"))
+    assert tiles.count() > 2000
+    assert simhash._candidates(tiles, 3, 16, stored).count() < 30 * tiles.count()
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_groups_of_odd_rows_and_near_copies(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
