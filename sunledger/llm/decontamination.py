@@ -5,7 +5,8 @@ substituted words. A seed is the hash of the words under a mask that skips some
 so that one of them misses all substitutions wherever they lie, so joining on seeds loses no overlap. The words
 around each hit are then compared one by one.
 
-Words are separated by white space and compared without case and without all but letters and digits.
+Words are separated by any Unicode white space and compared without case and without all but letters and digits.
+Chinese characters, which are written without spaces, are a word each.
 """
 
 import itertools
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.arrays import MULTIPLIER, list_array
+from sunledger.llm.arrays import MULTIPLIER, list_array, offsets_of, ranges
 from sunledger.llm.rows import row_key, wrapped
 from sunledger.llm.texts import hash_words, split_words, text_slices, whole_text
 from sunledger.operators.lookup import attach, fits_broadcast
@@ -29,6 +30,9 @@ MAX_FILTER_BITS = 2**28
 _BITS_PER_SEED = 64
 _PROBES = 4
 
+# What ends a word besides ASCII white space: the other spaces and line ends of Unicode, and Chinese characters.
+_WORD_BREAKS = r"[\pZ\x85\p{Han}]"
+
 _SEEDS_PER_BATCH = 2**16
 _SEED_COLUMNS = "seed bigint, position bigint, n_words bigint, around array<bigint>"
 
@@ -71,10 +75,13 @@ class SeedFamily:
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts)
-    plain = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pN]+", "")
-    words = words.only(pc.binary_length(plain).to_numpy() > 0)
-    return hash_words(plain)[words.codes], words.offsets
+    """The hashes of all words, and the offsets of the texts among them."""
+    runs = split_words(texts)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(runs.vocabulary), _WORD_BREAKS, r" \0 ")
+    words = split_words(pc.replace_substring_regex(spaced, r"[^\pL\pN ]+", ""))
+    n_words = np.diff(words.offsets)[runs.codes]
+    hashes = hash_words(words.vocabulary)[words.codes]
+    return hashes[ranges(words.offsets[runs.codes], n_words)], offsets_of(n_words)[runs.offsets]
 
 
 def _masked_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:

@@ -55,6 +55,15 @@ def test_any_three_substitutions_are_found_and_four_are_not(spark):
     assert flags == [(n, len(places) == 3) for n, places in enumerate(edits)]
 
 
+def test_passages_are_found_between_unusual_spaces_and_in_text_without_any(spark):
+    item, unspaced = words(1, 15), "".join(chr(0x4E00 + 7 * n) for n in range(60))
+    texts = [space.join(["before", *item]) for space in "\u00a0\u2009\u3000\u2028\x85"]
+    texts += [f"前{unspaced[:9]}，别{unspaced[10:20]}后", unspaced[20:]]
+    items = benchmark(spark, enumerate([" ".join(item), unspaced[:20]]))
+    found = find_overlaps(documents(spark, enumerate(texts)), items)
+    assert rows(found) == [*((n, 0, 1, 16, 0) for n in range(5)), (5, 1, 1, 21, 1)]
+
+
 def test_an_overlap_never_spans_two_documents(spark):
     item = words(1, 14)
     docs = documents(spark, [(1, " ".join(item[:7])), (2, " ".join(item[7:]))], partitions=1)
