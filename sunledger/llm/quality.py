@@ -1,17 +1,19 @@
 """A quality classifier: random-indexing word vectors, pooled per document, feed a calibrated network."""
 
-from dataclasses import dataclass
+import io
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm.arrays import binary_array, bytes_of
 from sunledger.llm.network import Network, fit_network
 from sunledger.llm.texts import map_texts
 from sunledger.llm.word_vectors import FEATURE_BLOCKS, learn_word_vectors, pool
+from sunledger.sources.filesystem import Location
 
 MAX_EXAMPLES = 50_000
 MIN_SCORE = 0.7
@@ -64,6 +66,19 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = MA
     return QualityModel(vectors, fit_network(*_examples(docs, labels, vectors, max_examples), FEATURE_BLOCKS))
 
 
+def save_quality_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Write a model as a new NumPy archive of 9 MB, so that later crawls are held to the same standard."""
+    np.savez(archive := io.BytesIO(), vectors=model.vectors.value, **asdict(model.network))
+    Location(spark, path).publish(archive.getvalue())
+
+
+def load_quality_model(spark: SparkSession, path: str) -> QualityModel:
+    """The model that ``save_quality_model`` wrote."""
+    arrays = dict(np.load(io.BytesIO(Location(spark, path).read())))
+    vectors, temperature = arrays.pop("vectors"), float(arrays.pop("temperature"))
+    return QualityModel(spark.sparkContext.broadcast(vectors), Network(**arrays, temperature=temperature))
+
+
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows that score at least ``min_score``, with all their columns and without a shuffle.
 

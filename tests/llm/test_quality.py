@@ -43,6 +43,15 @@ def test_a_score_depends_on_the_whole_text_and_on_nothing_else(spark, model):
     assert dict(scored)[spoiled_late] < quality.MIN_SCORE
 
 
+def test_a_saved_model_scores_as_before_and_is_never_overwritten(spark, model, tmp_path):
+    path, docs = str(tmp_path / "quality.npz"), documents(spark, TEXTS[200:])
+    quality.save_quality_model(spark, model, path)
+    loaded = quality.load_quality_model(spark, path)
+    assert rows(docs.select("doc_id", loaded.score())) == rows(docs.select("doc_id", model.score()))
+    with pytest.raises(FileExistsError):
+        quality.save_quality_model(spark, model, path)
+
+
 @pytest.mark.parametrize(("records", "score"), [([], 1), ([(101, 1)], 1), ([(101, 1), (101, 0)], 0)])
 def test_without_both_kinds_of_label_all_texts_score_alike(spark, records, score):
     docs = documents(spark, TEXTS[:5])
