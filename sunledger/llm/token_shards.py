@@ -1,14 +1,16 @@
-"""One shard of token ids on disk, in Arrow's IPC file format: its stream format followed by an index of batches.
+"""Shards of token ids on disk, in Arrow's IPC file format: its stream format followed by an index of batches.
 
 A shard holds its documents' ids end to end, cut into rows of equal length. ``input_ids`` and ``attention_mask``
 are fixed-size lists and nothing is compressed, so any sequence is a view into the mapped file. Only the last
 sequence is padded. A second file lists each document's ``doc_id`` and ``n_tokens`` in order.
 """
 
+import functools
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 
 from sunledger.llm.arrays import offsets_of
@@ -16,6 +18,9 @@ from sunledger.llm.arrays import offsets_of
 SEQUENCES_PER_BATCH = 256
 PADDING_ID = 0
 
+# A process that reads sequences at random keeps this many shards open.
+OPEN_SHARDS = 256
+
 _SEQUENCES, _DOCUMENTS = "{}.arrow", "{}.documents.arrow"
 _DOCUMENT_SCHEMA = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64()})
 
@@ -57,17 +62,28 @@ def _open(uri: str) -> pa.RecordBatchFileReader:
 
 
 class TokenShard:
-    """Random access to a shard, as a training loader needs it. It uses no Spark."""
+    """Random access to one shard's sequences and documents. The list of documents is read only when asked for."""
 
     def __init__(self, uri: str) -> None:
-        self._file = _open(_SEQUENCES.format(uri))
-        index = _open(_DOCUMENTS.format(uri)).read_all()
+        self._uri, self._file = uri, _open(_SEQUENCES.format(uri))
+        last = self._file.num_record_batches - 1
+        self._n_sequences = last * SEQUENCES_PER_BATCH + len(self._file.get_batch(last))
         self.sequence_length = self._file.schema.field("input_ids").type.list_size
-        self.doc_ids = index["doc_id"].combine_chunks()
-        self.doc_offsets = offsets_of(index["n_tokens"].to_numpy())
+
+    @functools.cached_property
+    def _index(self) -> pa.Table:
+        return _open(_DOCUMENTS.format(self._uri)).read_all()
+
+    @functools.cached_property
+    def doc_ids(self) -> pa.Array:
+        return self._index["doc_id"].combine_chunks()
+
+    @functools.cached_property
+    def doc_offsets(self) -> np.ndarray:
+        return offsets_of(self._index["n_tokens"].to_numpy())
 
     def __len__(self) -> int:
-        return -(-int(self.doc_offsets[-1]) // self.sequence_length)
+        return self._n_sequences
 
     def __getitem__(self, number: int) -> tuple[pa.Array, pa.BooleanArray]:
         """The ids and the mask of one sequence; on a local disk neither is copied."""
@@ -82,3 +98,27 @@ class TokenShard:
         batches = [self._file.get_batch(number)["input_ids"].values for number in numbers]
         id_type = self._file.schema.field("input_ids").type.value_type
         return pa.chunked_array(batches, id_type).slice(start % size, stop - start).to_numpy()
+
+
+_open_shard = functools.lru_cache(OPEN_SHARDS)(TokenShard)
+
+
+class TokenSequences:
+    """All sequences of a token folder by number, as a training loader needs them.
+
+    It uses no Spark and holds only the manifest, so it can be pickled for a loader's worker processes.
+    """
+
+    def __init__(self, uri: str) -> None:
+        manifest = pq.read_table(f"{uri}/manifest").sort_by("shard")
+        self._shards = [f"{uri}/{name}" for name in manifest["name"].to_pylist()]
+        self._offsets = offsets_of(manifest["n_sequences"].to_numpy())
+
+    def __len__(self) -> int:
+        return int(self._offsets[-1])
+
+    def __getitem__(self, number: int) -> tuple[pa.Array, pa.BooleanArray]:
+        """The ids and the mask of one sequence; on a local disk neither is copied."""
+        number = range(len(self))[number]
+        shard = np.searchsorted(self._offsets, number, "right") - 1
+        return _open_shard(self._shards[shard])[number - self._offsets[shard]]

@@ -1,3 +1,4 @@
+import pickle
 import shutil
 
 import numpy as np
@@ -7,7 +8,7 @@ from tokenizers import Tokenizer
 
 from sunledger.llm.tables import BYTE_VOCABULARY, WORD_VOCABULARY, tokenizer_file
 from sunledger.llm.token_files import read_manifest, read_token_files, write_token_files
-from sunledger.llm.token_shards import TokenShard
+from sunledger.llm.token_shards import TokenSequences, TokenShard
 from tests.compare import in_order, rows
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -52,6 +53,17 @@ def test_sequences_are_equally_long_masked_and_read_without_a_copy(spark, tmp_pa
     assert stream.read_all().num_rows == len(shard)
 
 
+def test_a_loader_numbers_the_sequences_through_all_shards(spark, as_on_a_cluster, tmp_path):
+    path, texts, tokenizer = tmp_path / "my tokens", [prose(n, 90) for n in range(40)], Tokenizer.from_file(WORDS)
+    write_token_files(documents(spark, enumerate(texts)), str(path), WORDS, 2, sequence_length=7)
+    assert read_manifest(spark, str(path)).where("n_sequences > 256").count() > 1
+    expected = [token for text in texts for token in (*tokenizer.encode(text, add_special_tokens=False).ids, 2)]
+    for address in (str(path), path.as_uri()):
+        sequences = pickle.loads(pickle.dumps(TokenSequences(address)))
+        assert [token for ids, mask in sequences for token in ids.filter(mask).to_pylist()] == expected
+        assert sequences[-1] == sequences[len(sequences) - 1]
+
+
 def test_files_of_a_lost_attempt_do_not_count(spark, tmp_path):
     path = tmp_path / "tokens"
     write_token_files(documents(spark, [(1, "a")]), str(path), WORDS, 2)
@@ -63,7 +75,7 @@ def test_files_of_a_lost_attempt_do_not_count(spark, tmp_path):
 def test_an_empty_table_a_taken_folder_and_an_unfit_tokenizer(spark, tmp_path):
     path, nothing = str(tmp_path / "tokens"), documents(spark, [])
     write_token_files(nothing, path, WORDS, 2)
-    assert read_token_files(spark, path).isEmpty()
+    assert read_token_files(spark, path).isEmpty() and not TokenSequences(path)
     with pytest.raises(FileExistsError):
         write_token_files(nothing, path, WORDS, 2)
     with pytest.raises(ValueError, match="white space"):
