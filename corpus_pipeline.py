@@ -2,19 +2,29 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before kept and ``sf_dir`` is the
 data folder with the ``documents``, ``labels`` and ``benchmark`` tables. Every stage is written as Parquet before
-the next reads it, so a lost executor costs no more than part of one stage.
+the next reads it, so a lost executor costs no more than part of one stage. ``run`` keeps only the last table.
+``publish``, which is also this file's command line, keeps them all and can go on after the whole job was stopped.
 
 Null and empty texts are judged like any other text, and at most one of them survives as they are all copies.
 Long texts are processed whole, rows with a null or repeated id are judged by their own text, and of repeated rows
 one survives. Extra columns of any name pass through all stages but the last, and so does an empty table.
 """
 
+import argparse
+import functools
+import json
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm import bpe, decontamination, quality, queries, repeats, simhash
 from sunledger.llm.tables import BYTE_VOCABULARY, read_corpus_table, tokenizer_file
-from sunledger.workspace import stored
+from sunledger.plans.stages import run_stage
+from sunledger.session import build_session
+from sunledger.workspace import Store, stored, stored_at, temporary_tables
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +62,44 @@ STAGES = [
 ]
 
 
+def _output(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]], store: Store) -> DataFrame:
+    """The table of the last of some stages. Each earlier one is removed once its successor's is written."""
+    if not stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    *earlier, (_, last) = stages
+    with temporary_tables(spark) as store_briefly:
+        return store(last(spark, _output(spark, sf_dir, earlier, store_briefly), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return _output(spark, sf_dir, STAGES, stored)
+
+
+def publish(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Like ``run``, but write every stage's table into a folder and return them by name.
+
+    Stages that are finished in that folder are not run again, so other input needs another folder.
+    """
+
+    def write(stage: Stage, docs: DataFrame, path: str) -> None:
+        stored_at(path, stage(spark, docs, sf_dir))
+
+    docs, tables = read_corpus_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        tables[name] = docs = spark.read.parquet(run_stage(spark, folder, name, functools.partial(write, stage, docs)))
+    return tables
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish a corpus, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and encode a corpus.")
+    parser.add_argument("data", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder for the stages' tables; name it again to go on after a stop")
+    options = parser.parse_args(arguments)
+    tables = publish(build_session(), options.data, options.output)
+    print(json.dumps({name: table.count() for name, table in tables.items()}))
+
+
+if __name__ == "__main__":
+    main()

@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import json
 import re
 import zlib
 
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from sunledger.llm import queries
 from sunledger.llm.tables import SCHEMAS, WORD_VOCABULARY, read_corpus_table, tokenizer_file
+from sunledger.sources.filesystem import Location
 from sunledger.sources.tables import table_path
 from sunledger.workspace import stored
 from tests.builders import arrow_table
@@ -147,3 +149,31 @@ def test_every_stage_takes_odd_rows_with_extra_columns(spark, tmp_path):
 
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
+
+
+def test_a_stages_table_is_removed_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    inputs, present = [], []
+
+    def stage(spark, docs, _):
+        inputs.append(Location(spark, docs.inputFiles()[0]))
+        present.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in "abc"])
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=[(1, "a", "xx", "made up", 1)]))
+    assert present == [[True], [True, True], [True, False, True]]
+    assert [file.exists() for file in inputs] == [True, False, False] and rows(result, "text") == [("a",)]
+
+
+def test_a_stopped_pipeline_goes_on_with_its_unfinished_stage(spark, tmp_path, monkeypatch, capsys):
+    conditions = ["doc_id > 0", "raise_error('stopped') IS NULL", "doc_id > 1"]
+
+    def stage(spark, docs, _):
+        return docs.where(conditions.pop(0))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    folder = write_corpus(tmp_path, documents=[(n, "a", "xx", "made up", 1) for n in range(5)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main([folder, str(tmp_path / "out")])
+    corpus_pipeline.main([folder, str(tmp_path / "out")])
+    assert json.loads(capsys.readouterr().out) == {"first": 4, "second": 3}
