@@ -25,7 +25,8 @@ from sunledger.llm.texts import hash_words, split_words, text_slices, whole_text
 from sunledger.operators.lookup import attach, fits_broadcast
 from sunledger.workspace import stored, temporary_tables
 
-# The Bloom filter of the benchmark's seeds never exceeds 32 MB. A fuller one only lets more seeds into the join.
+# The Bloom filter of the benchmark's seeds takes at most 32 MB, which suits up to three million words. A fuller one
+# loses nothing but lets more seeds into the join, so a larger benchmark is better served by a higher power of two.
 MAX_FILTER_BITS = 2**28
 _BITS_PER_SEED = 64
 _PROBES = 4
@@ -199,13 +200,14 @@ def find_overlaps(
     return overlaps.select("key.doc_id", "item_id", "first_word", "end_word", "substitutions")
 
 
-def _by_document(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> DataFrame:
-    overlaps = _overlaps(docs, benchmark, family, MAX_FILTER_BITS)
+def _by_document(overlaps: DataFrame) -> DataFrame:
     found = overlaps.groupBy("key").agg(F.expr("count(*) AS n_items"), F.expr("min(substitutions) AS substitutions"))
     return F.broadcast(found) if fits_broadcast(overlaps) else found
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily(), max_filter_bits: int = MAX_FILTER_BITS
+) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, ``n_items`` and the fewest ``substitutions`` (null if clean).
 
     Rows with a null or empty text are clean, and so are all rows if the benchmark is empty. Long texts are searched
@@ -213,13 +215,16 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily
     """
     return (
         docs.select(row_key())
-        .join(_by_document(docs, benchmark, family), "key", "left")
+        .join(_by_document(_overlaps(docs, benchmark, family, max_filter_bits)), "key", "left")
         .selectExpr(
             "key.doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "substitutions"
         )
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily(), max_filter_bits: int = MAX_FILTER_BITS
+) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, unchanged and with all their columns."""
-    return wrapped(docs).join(_by_document(docs, benchmark, family), "key", "left_anti").select("row.*")
+    found = _by_document(_overlaps(docs, benchmark, family, max_filter_bits))
+    return wrapped(docs).join(found, "key", "left_anti").select("row.*")
