@@ -97,12 +97,14 @@ def _one_apart(zeros: DataFrame, ones: DataFrame) -> DataFrame:
         hiding = wildcards.where(f"getbit(value, wildcard) = {hidden}")
         return hiding.selectExpr("wildcard", "value | shiftleft(1L, wildcard) AS variant", "members")
 
-    return variants(zeros, 0).alias("a").join(variants(ones, 1).alias("b"), ["wildcard", "variant"]).selectExpr(*_SIDES)
+    # Spark judges the variants by the size of their tiles, and would take millions of them for a table to broadcast.
+    lower, upper = variants(zeros, 0).alias("a"), variants(ones, 1).hint("merge").alias("b")
+    return lower.join(upper, ["wildcard", "variant"]).selectExpr(*_SIDES)
 
 
 def _within(tiles: DataFrame, bucket: list[str]) -> DataFrame:
     """The members of any two tiles of one bucket, and those of each tile with themselves."""
-    shared = tiles.where("n > 1")
+    shared = tiles.where("n > 1").hint("merge")
     return shared.alias("a").join(shared.alias("b"), bucket).where("a.tile <= b.tile").selectExpr(*_SIDES)
 
 

@@ -8,7 +8,7 @@ from sunledger.llm import simhash
 from sunledger.operators import lookup
 from sunledger.workspace import stored
 from tests.builders import frame
-from tests.compare import in_order, rows
+from tests.compare import in_order, plan, rows
 from tests.llm.corpus import assert_columns_kept, changed, documents, lowest_reachable, odd_rows, prose
 
 
@@ -50,6 +50,11 @@ def test_a_crowd_in_one_segment_is_not_expanded_into_pairs(spark):
     assert simhash._tile_pairs(simhash._tiles(crowd, 3, 1024)).count() < 300
 
 
+def test_tiles_and_their_variants_are_not_broadcast_however_small_their_files(spark):
+    tiles = stored(simhash._tiles(spark.range(2000).selectExpr("xxhash64(id) AS fingerprint"), 3, 1024))
+    assert "Broadcast" not in plan(simhash._candidates(tiles, 3, 1024, stored))
+
+
 @pytest.mark.parametrize("max_distance", [2, 3])
 def test_cutting_up_crowds_loses_no_close_pair(spark, monkeypatch, max_distance):
     monkeypatch.setattr(simhash, "CROWD_TILES", 2)
