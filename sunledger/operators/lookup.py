@@ -78,7 +78,9 @@ def with_group_totals(
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(GROUP_SALTS)))
     named = (total.alias(name) for name, total in totals.items())
     groups = salted.groupBy(*group).agg(F.collect_set("_salt").alias("_salt"), *named).where(having)
-    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*group, "_salt"]).drop("_salt")
+    # Both sides grow with the rows, whose compressed size would let them pass for small enough to broadcast.
+    copies = groups.withColumn("_salt", F.explode("_salt")).hint("merge")
+    return salted.join(copies, [*group, "_salt"]).drop("_salt")
 
 
 def summarise_matching(rows: DataFrame, keys: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from sunledger.operators.components import EDGE_SCHEMA, connected_components
 from sunledger.operators.lookup import with_group_totals
+from sunledger.workspace import stored
 from tests.builders import frame
-from tests.compare import rows
+from tests.compare import plan, rows
 
 
 def test_a_chain_and_a_giant_star_that_no_task_sees_whole(spark, as_on_a_cluster):
@@ -22,3 +23,8 @@ def test_the_rows_of_a_hot_group_get_their_totals_in_many_tasks(spark, as_on_a_c
     totalled = with_group_totals(members, ["root"], "id", "n > 1", n=F.count("*"))
     loads = rows(totalled.groupBy("n", F.spark_partition_id()).count(), "n", "count")
     assert {n for n, _ in loads} == {3990} and max(load for _, load in loads) < 1300
+
+
+def test_neither_rows_nor_their_totals_are_broadcast_however_small_their_files(spark):
+    members = stored(spark.range(4000).selectExpr("id", "id div 2 AS root"))
+    assert "Broadcast" not in plan(with_group_totals(members, ["root"], "id", lowest=F.min("id")))
