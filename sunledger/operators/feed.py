@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.dates import HOURS_PER_DAY
 from sunledger.functions.values import usable
+from sunledger.operators.dealing import dealt_by
 
 DAY_KEY = ("station", "obs_date")
 HOUR_KEY = (*DAY_KEY, "obs_hour")
@@ -21,12 +22,12 @@ def has_valid_hour() -> Column:
 
 
 def latest_readings(feed: DataFrame, *columns: str) -> DataFrame:
-    """The named columns of each station hour's holding reading.
+    """The named columns of each station hour's holding reading. The hours of a station day lie in one task.
 
     Rows with one id are exact copies, so choosing column by column never mixes two readings.
     """
     newest = (F.expr(f"max_by({name}, reading_id) AS {name}") for name in columns)
-    return feed.where(has_valid_hour()).groupBy(*HOUR_KEY).agg(*newest)
+    return dealt_by(feed.where(has_valid_hour()), *DAY_KEY).groupBy(*HOUR_KEY).agg(*newest)
 
 
 def _newest_rows(feed: DataFrame, *key: str) -> DataFrame:

@@ -4,15 +4,18 @@
 2. Binary segmentation of those gains finds every jump that stands out from the instrument's own noise. Earlier
    segments are scaled to the last one.
 3. Hours without a sound measurement take the station's own model, else its neighbours, else its normal.
+
+Hours travel as arrays of a day. They become rows only in the task that holds their instrument.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.dates import HOURS_PER_DAY
 from sunledger.functions.geo import distance_weighted_mean
 from sunledger.functions.values import flag_passed, usable
-from sunledger.operators.feed import latest_readings
+from sunledger.operators.dealing import task_count
+from sunledger.operators.feed import DAY_KEY, latest_readings, sum_present
 from sunledger.operators.lookup import attach
 from sunledger.operators.sensors import COMPONENTS, best_cuts
 from sunledger.operators.spatial_index import nearest_stations
@@ -36,15 +39,32 @@ _DAY = [*_INSTRUMENT, "obs_date"]
 _HOUR = [*_DAY, "obs_hour"]
 
 
-def _component_hours(feed: DataFrame) -> DataFrame:
-    """Each settled hour once per component, with its usable ``modelled`` and its passed ``measured`` value."""
+def _by_hour(value: Column | str) -> Column:
+    """An aggregate: a day's values as a map from their ``obs_hour``."""
+    return F.map_from_entries(F.collect_list(F.struct("obs_hour", value)))
+
+
+def _shared_sum(hours: str, others: str) -> str:
+    """SQL for the sum of a day's values over the hours that another array has too; null if there is none."""
+    return sum_present(f"zip_with({hours}, {others}, (own, other) -> IF(other IS NULL, NULL, own))")
+
+
+def _component_days(feed: DataFrame) -> DataFrame:
+    """Each settled day once per component: its usable ``modelled`` and passed ``measured`` hours, and its ``gain``."""
     values = {}
     for name in COMPONENTS:
         values[f"{name}_mod"] = usable(f"{name}_mod")
         values[f"meas_{name}"] = F.when(flag_passed(f"meas_{name}_flag"), usable(f"meas_{name}"))
-    columns = ", ".join(f"'{name}', {name}_mod, meas_{name}" for name in COMPONENTS)
-    return latest_readings(feed.withColumns(values), *values).selectExpr(
-        "station", "obs_date", "obs_hour", f"stack({len(COMPONENTS)}, {columns}) AS (component, modelled, measured)"
+    columns = ", ".join(f"'{name}', hours.{name}_mod, hours.meas_{name}" for name in COMPONENTS)
+    return (
+        latest_readings(feed.withColumns(values), *values)
+        .groupBy(*DAY_KEY)
+        .agg(_by_hour(F.struct(*values)).alias("held"))
+        .withColumn("hours", F.array(*(F.col("held")[slot + 1] for slot in range(HOURS_PER_DAY))))
+        .selectExpr(*DAY_KEY, f"stack({len(COMPONENTS)}, {columns}) AS (component, modelled, measured)")
+        .withColumn(
+            "gain", F.expr(f"try_divide({_shared_sum('measured', 'modelled')}, {_shared_sum('modelled', 'measured')})")
+        )
     )
 
 
@@ -81,27 +101,42 @@ def gain_segments(gains: DataFrame) -> DataFrame:
         )
 
 
-def _with_hours(rows: DataFrame, hours: DataFrame) -> DataFrame:
-    # Hours compress so well that Spark would take millions of them for a table small enough to broadcast.
-    return rows.join(hours.hint("merge"), _HOUR, "left")
+def _with_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    # Days compress so well that Spark would take millions of hours for a table small enough to broadcast.
+    return rows.join(days.hint("merge"), _DAY, "left")
 
 
-def _neighbour_model(hours: DataFrame, instruments: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each instrumented station's modelled hours as its neighbours tell them, each scaled over shared hours."""
-    known = hours.where("modelled IS NOT NULL").drop("measured")
+def _neighbour_model(days: DataFrame, own_days: DataFrame, stations: DataFrame, n_tasks: int) -> DataFrame:
+    """The hours that the model of ``own_days`` lacks, as the neighbours tell them, each scaled over shared hours."""
+    known = days.where("array_max(modelled) IS NOT NULL").select(*_DAY, "modelled")
     pairs = nearest_stations(
-        stations.join(instruments, "station", "left_semi"),
-        stations.join(known.select("station").distinct(), "station", "left_semi"),
+        stations.join(checkpointed(own_days.select("station").distinct()), "station", "left_semi"),
+        stations.join(checkpointed(known.select("station").distinct()), "station", "left_semi"),
         NEIGHBOURS,
     )
     theirs = known.withColumnsRenamed({"station": "neighbour", "modelled": "theirs"})
     told = attach(theirs, checkpointed(pairs), "neighbour", "inner", spread_by="obs_date")
-    told = _with_hours(told, known)
+    told = _with_days(told, own_days.select(*_DAY, "modelled")).selectExpr(
+        *_DAY,
+        "neighbour",
+        "distance_km",
+        f"{_shared_sum('modelled', 'theirs')} AS own_sum",
+        f"{_shared_sum('theirs', 'modelled')} AS their_sum",
+        "IF(forall(modelled, own -> own IS NOT NULL), NULL, theirs) AS wanted",
+    )
     pair = Window.partitionBy(*_INSTRUMENT, "neighbour")
-    shared = F.expr("IF(modelled IS NULL, NULL, theirs)")
-    scale = F.coalesce(F.try_divide(F.sum("modelled").over(pair), F.sum(shared).over(pair)), F.lit(1.0))
-    scaled = told.withColumn("scaled", F.col("theirs") * scale)
-    return scaled.groupBy(*_HOUR).agg(distance_weighted_mean("scaled").alias("from_neighbours"))
+    scale = F.coalesce(F.try_divide(F.sum("own_sum").over(pair), F.sum("their_sum").over(pair)), F.lit(1.0))
+    return (
+        told.repartition(n_tasks, *_INSTRUMENT)
+        .withColumn("scale", scale)
+        .selectExpr(*_DAY, "distance_km", "scale", "posexplode(wanted) AS (slot, theirs)")
+        .where("theirs IS NOT NULL")
+        .selectExpr(*_DAY, "slot + 1 AS obs_hour", "distance_km", "theirs * scale AS scaled")
+        .groupBy(*_HOUR)
+        .agg(distance_weighted_mean("scaled").alias("mean"))
+        .groupBy(*_DAY)
+        .agg(_by_hour("mean").alias("from_neighbours"))
+    )
 
 
 def _with_seasonal_normal(estimates: DataFrame) -> DataFrame:
@@ -121,22 +156,25 @@ def homogenize(feed: DataFrame, stations: DataFrame) -> DataFrame:
     ``value`` is in W/m² and ``source`` tells where it comes from: measured, model, neighbours or normal.
     Measured hours also keep their ``raw_value`` and the ``factor`` applied to it.
     """
-    hours = stored(_component_hours(feed))
-    gains = hours.dropna().groupBy(*_DAY).agg(F.expr("try_divide(sum(measured), sum(modelled)) AS gain"))
-    segments = gain_segments(gains.where("gain > 0"))
+    days, n_tasks = stored(_component_days(feed)), task_count(feed)
+    gains = days.where("station IS NOT NULL AND gain > 0").select(*_DAY, "gain")
+    own_days = attach(days, checkpointed(gains.select("station").distinct()), "station", "left_semi", "obs_date")
+    segments = gain_segments(gains)
     instruments = segments.groupBy(*_INSTRUMENT).agg(
         F.expr("sequence(min(obs_date), max(obs_date)) AS dates"),
         F.expr("max_by(level, obs_date) AS present_level"),
     )
     last_level = F.last("level", ignorenulls=True).over(Window.partitionBy(*_INSTRUMENT).orderBy("obs_date"))
-    calendar = (
-        instruments.selectExpr(*_INSTRUMENT, "explode(dates) AS obs_date", "present_level")
-        .join(gains, _DAY, "left")
-        .join(segments.drop("gain"), _DAY, "left")
+    dates = instruments.selectExpr(*_INSTRUMENT, "explode(dates) AS obs_date", "present_level")
+    calendar = _with_days(_with_days(dates, segments.drop("gain")), own_days)
+    hours = (
+        _with_days(calendar, _neighbour_model(days, own_days, stations, n_tasks))
+        .repartition(n_tasks, *_INSTRUMENT)
         .withColumn("level", last_level)
         .withColumn("obs_hour", F.expr(f"explode(sequence(1, {HOURS_PER_DAY}))"))
+        .withColumns({name: F.try_element_at(name, "obs_hour") for name in ("modelled", "measured", "from_neighbours")})
     )
-    estimates = _with_hours(_with_hours(calendar, hours), _neighbour_model(hours, instruments, stations)).selectExpr(
+    estimates = hours.selectExpr(
         *_HOUR,
         f"IF(abs(gain / level - 1) > {MAX_GAIN_DEVIATION}, NULL, measured) AS raw_value",
         "IF(raw_value IS NULL, NULL, present_level / level) AS factor",
