@@ -15,7 +15,7 @@ from sunledger.sources.tarballs import Entry, read_archive
 ENTRY_NAME_PATTERN = r"\A([+-]?\d+)_([+-]?\d+)\.csv\z"
 
 # Unpacked entries are handed back to Spark in batches of about this size.
-OUTPUT_BATCH_BYTES = 16 * 2**20
+OUTPUT_BATCH_BYTES = 2 * 2**20
 
 _UNPACKED = pa.schema(
     {

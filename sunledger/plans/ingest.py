@@ -156,7 +156,7 @@ def ingest_chunked(
     def records(packed: DataFrame) -> DataFrame:
         return unpack_station_years(packed).where("entry_no IS NOT NULL").withColumn("unit", F.col("archive"))
 
-    sizes = checkpointed(chunks.written_sizes(records(archives), store_format).withColumnRenamed("unit", "archive"))
+    sizes = chunks.written_sizes(records(archives), store_format).withColumnRenamed("unit", "archive")
     barren = attach(archives, sizes, "archive", "left_anti", spread_by="archive")
     unsound = unpack_station_years(barren, with_content=False).where("status != 'intact'")
     unsound = checkpointed(unsound.select("archive", "status"))

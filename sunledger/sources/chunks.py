@@ -22,14 +22,19 @@ from pyspark.sql.types import StructType
 
 from sunledger.errors import DataError
 from sunledger.schemas import RECORD_FIELDS, ddl
+from sunledger.session import using_settings
 from sunledger.sources.filesystem import Location
 from sunledger.sources.sequence_files import read_numbered_sequence_files, write_sequence_blocks
 from sunledger.sources.tables import FILES_PER_ROW_GROUP, empty_table
+from sunledger.workspace import checkpointed
 
 MAX_CHUNK_MB = 1024
 
 _MARKER = "_chunks.json"
 
+# A row is a whole file or archive, and each Python worker holds a few batches of them at a time.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20)}
+
 
 def _write_row_groups(groups: Iterable[pa.Table], sink: pa.NativeFile) -> None:
     groups = iter(groups)
@@ -73,7 +78,7 @@ def _stored_columns(records: DataFrame) -> list[str]:
 
 
 def written_sizes(records: DataFrame, store_format: str) -> DataFrame:
-    """The ``n_bytes`` that each ``unit`` adds to a chunk. A unit's records must follow each other."""
+    """Measure the ``n_bytes`` that each ``unit`` adds to a chunk. A unit's records must follow each other."""
     _, write = WRITERS[store_format]
 
     def size(groups: Iterable[pa.Table]) -> int:
@@ -88,7 +93,9 @@ def written_sizes(records: DataFrame, store_format: str) -> DataFrame:
             sizes = {unit: size(_groups(rows)) - frame for unit, rows in units}
             yield pa.record_batch({"unit": list(sizes), "n_bytes": list(sizes.values())})
 
-    return records.select("unit", *_stored_columns(records)).mapInArrow(measure, "unit string, n_bytes bigint")
+    measured = records.select("unit", *_stored_columns(records)).mapInArrow(measure, "unit string, n_bytes bigint")
+    with using_settings(records.sparkSession, _SMALL_BATCHES):
+        return checkpointed(measured)
 
 
 def write_chunks(records: DataFrame, path: str, store_format: str) -> int:
@@ -105,7 +112,8 @@ def write_chunks(records: DataFrame, path: str, store_format: str) -> int:
             storage.move(partial, target)
             yield pa.record_batch({"chunk": [chunk]})
 
-    return records.select("chunk", "unit", *_stored_columns(records)).mapInArrow(write_all, "chunk bigint").count()
+    with using_settings(records.sparkSession, _SMALL_BATCHES):
+        return records.select("chunk", "unit", *_stored_columns(records)).mapInArrow(write_all, "chunk bigint").count()
 
 
 def finish_chunks(spark: SparkSession, path: str, store_format: str, n_chunks: int) -> None:
