@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.operators import climate, sketches
-from sunledger.operators.feed import HOUR_KEY, complete_days, distinct_readings, has_valid_hour
+from sunledger.operators.dealing import dealt_by
+from sunledger.operators.feed import DAY_KEY, HOUR_KEY, complete_days, distinct_readings, has_valid_hour
 from sunledger.operators.feed_quality import with_violations
 from sunledger.operators.hourly import MAX_GAP_HOURS, repaired_series
+from sunledger.operators.ordering import top_rows
 from sunledger.schemas import HOURLY_READINGS
 from sunledger.sources.batch_table import BatchTable
 from sunledger.sources.tables import write_table
@@ -34,18 +36,18 @@ class CurrentReadings:
     def merge(self, delivered: DataFrame) -> None:
         """Upsert the readings that are newer than the stored ones, so deliveries may come in any order.
 
-        The winning ids are found on the key columns of the years concerned. Whole rows are then shuffled once,
-        by id and without a sort.
+        The delivery is shuffled once, together with the stored keys of the years concerned. A station day stays
+        together and in order, which keeps both that shuffle and the written files small.
         """
         valid = delivered.where(has_valid_hour()).withColumn("obs_year", F.year("obs_date"))
-        versions = valid.selectExpr(*HOUR_KEY, "reading_id AS offered", "bigint(NULL) AS held")
+        versions = valid.withColumn("is_new", F.lit(True))
         if self.table.version():
             years = set(valid.agg(F.collect_set("obs_year")).first()[0])
             stored = self.table.read(self.table.folders(lambda year: int(year) in years))
-            versions = versions.union(stored.selectExpr(*HOUR_KEY, "NULL", "reading_id"))
-        newest = versions.groupBy(*HOUR_KEY).agg(F.expr("max(offered) AS reading_id"), F.expr("max(held) AS held"))
-        winners = newest.where("held IS NULL OR reading_id > held").select("reading_id").hint("shuffle_hash")
-        newer = valid.dropDuplicates(["reading_id"]).join(winners, "reading_id", "left_semi")
+            held = stored.selectExpr(*HOUR_KEY, "reading_id", "false AS is_new")
+            versions = versions.unionByName(held, allowMissingColumns=True)
+        newest = top_rows(dealt_by(versions, *DAY_KEY), HOUR_KEY, [F.desc("reading_id"), "is_new"])
+        newer = newest.where("is_new").select(*valid.columns)
         self.table.upsert(newer, journal=delivered.where(~has_valid_hour()))
 
 

@@ -141,7 +141,10 @@ class BatchTable:
         if not (nearby := [folder for folder in stored if _partition(folder) in partitions]):
             return [], []
         key = F.struct(*self.key).alias("_key")
-        keys = self._scan(added).dropna(subset=list(self.key)).select(key)
+        # Rows that open a new partition replace nothing, and may be far more than those that do.
+        shared = set(map(_partition, nearby))
+        rivals = self._scan([folder for folder in added if _partition(folder) in shared])
+        keys = rivals.dropna(subset=list(self.key)).select(key)
         folder = F.regexp_extract("_metadata.file_path", r".*/(batch=\d+.*)/", 1).alias("folder")
         held = self._scan(nearby).select(key, folder)
         held, probe = (held, F.broadcast(keys)) if fits_broadcast(keys) else (held.distinct(), keys.hint("merge"))

@@ -7,6 +7,8 @@ import pytest
 
 from sunledger.operators import dealing
 from sunledger.operators.homogenize import homogenize
+from sunledger.plans import feed_tables
+from sunledger.sources import batch_table
 from sunledger.workspace import stored
 from tests.builders import day, feed, reading, station, stations
 from tests.compare import rows, shuffled_columns
@@ -34,3 +36,21 @@ def test_homogenizing_shuffles_days_and_still_fills_single_hours(spark, sent):
     hours = rows(series.selectExpr("source", "station", "obs_date", "obs_hour", "round(value, 6)"))
     assert len(hours) == 2400
     assert [hour for hour in hours if hour[0] != "measured"] == [("neighbours", 1, day("2019-01-09"), 12, 140.0)]
+
+
+def test_a_merge_shuffles_the_delivery_once_and_no_stored_row(spark, sent, tmp_path, monkeypatch, as_on_a_cluster):
+    current = feed_tables.CurrentReadings(spark, str(tmp_path))
+    current.merge(sent)
+    shuffles, write = [], batch_table.write_parquet
+
+    def watched(written, *place):
+        shuffles.extend(shuffled_columns(written))
+        write(written, *place)
+
+    monkeypatch.setattr(batch_table, "write_parquet", watched)
+    # The key of the one correction fits a broadcast, and those of the new year do not.
+    monkeypatch.setattr("sunledger.operators.lookup.BROADCAST_LIMIT_BYTES", 500)
+    new_year = [reading(9000 + hour, 1, "2020-01-01", hour) for hour in range(1, 25)]
+    current.merge(feed(spark, [reading(9000, 1, "2019-01-01", 1), *new_year]))
+    assert len(shuffles) == 1
+    assert rows(current.read(), "reading_id") == list(zip([*range(2401, 4800), *range(9000, 9025)]))
