@@ -1,8 +1,9 @@
 """Settling the live feed, which delivers station hours late, twice and corrected.
 
-For each station, date and hour the highest ``reading_id`` holds. Settling is an aggregation, so copies and
-corrections fold before the shuffle. Afterwards the calendar bounds a station at 366 days a year, however
-much it has sent, which is what makes the windows per station in the other operators safe.
+For each station, date and hour the highest ``reading_id`` holds. Most hours come once, so folding them where they
+are read would hold a whole split in memory and save little: they are first dealt to tasks of bounded size.
+Afterwards the calendar bounds a station at 366 days a year, however much it has sent, which is what makes the
+windows per station in the other operators safe.
 """
 
 from pyspark.sql import Column, DataFrame

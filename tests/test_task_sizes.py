@@ -2,16 +2,19 @@
 
 import datetime
 import itertools
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from sunledger.models.irradiance import IrradianceFromWeather
 from sunledger.operators import dealing
 from sunledger.operators.homogenize import homogenize
 from sunledger.plans import feed_tables
 from sunledger.sources import batch_table
 from sunledger.workspace import stored
 from tests.builders import day, feed, reading, station, stations
-from tests.compare import rows, shuffled_columns
+from tests.compare import operators, plan, rows, shuffled_columns
 
 
 @pytest.fixture(autouse=True)
@@ -54,3 +57,18 @@ def test_a_merge_shuffles_the_delivery_once_and_no_stored_row(spark, sent, tmp_p
     current.merge(feed(spark, [reading(9000, 1, "2019-01-01", 1), *new_year]))
     assert len(shuffles) == 1
     assert rows(current.read(), "reading_id") == list(zip([*range(2401, 4800), *range(9000, 9025)]))
+
+
+def assert_dealt_before_it_is_held(result):
+    """Nothing gathers rows between the first scan and its shuffle, which has a task for every hundred readings."""
+    steps = operators(result)
+    on_the_way = itertools.takewhile("Exchange".__ne__, reversed(steps[: steps.index("FileScan")]))
+    assert set(on_the_way) <= {"Project", "Filter"}
+    assert re.search(r"hashpartitioning\(.*, 48\)", plan(result))
+
+
+def test_weather_cases_are_settled_in_bounded_tasks(sent):
+    cases = IrradianceFromWeather().cases(sent)
+    assert_dealt_before_it_is_held(cases)
+    loads = [load for _, load in rows(cases.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 2400 and max(loads) < 200
