@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sunledger.models.irradiance import IrradianceFromWeather
-from sunledger.operators import dealing
+from sunledger.operators import dealing, sensors
 from sunledger.operators.homogenize import homogenize
 from sunledger.plans import feed_tables
 from sunledger.sources import batch_table
@@ -72,3 +72,9 @@ def test_weather_cases_are_settled_in_bounded_tasks(sent):
     assert_dealt_before_it_is_held(cases)
     loads = [load for _, load in rows(cases.groupBy(F.spark_partition_id()).count())]
     assert sum(loads) == 2400 and max(loads) < 200
+
+
+def test_model_and_instruments_are_compared_in_bounded_tasks(sent):
+    agreement = sensors.model_agreement(sent)
+    assert_dealt_before_it_is_held(agreement)
+    assert rows(agreement, "station", "n_pairs", "bias") == [(1, 1200, 10.0), (2, 1200, 10.0)]
