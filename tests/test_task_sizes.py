@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sunledger.models.irradiance import IrradianceFromWeather
-from sunledger.operators import dealing, sensors
+from sunledger.operators import dealing, sensors, sun
 from sunledger.operators.homogenize import homogenize
 from sunledger.plans import feed_tables
 from sunledger.sources import batch_table
@@ -78,3 +78,9 @@ def test_model_and_instruments_are_compared_in_bounded_tasks(sent):
     agreement = sensors.model_agreement(sent)
     assert_dealt_before_it_is_held(agreement)
     assert rows(agreement, "station", "n_pairs", "bias") == [(1, 1200, 10.0), (2, 1200, 10.0)]
+
+
+def test_tilts_are_tried_in_bounded_tasks(sent):
+    tilts = sun.best_tilts(sent)
+    assert_dealt_before_it_is_held(tilts)
+    assert rows(tilts, "station", "n_hours") == [(1, 1200), (2, 1200)]
