@@ -16,6 +16,8 @@ from sunledger.operators.dealing import dealt_by
 DAY_KEY = ("station", "obs_date")
 HOUR_KEY = (*DAY_KEY, "obs_hour")
 
+IDS_PER_RUN = 1024
+
 
 def has_valid_hour() -> Column:
     """Whether a reading has a date and an hour from 1 to 24; never null."""
@@ -43,9 +45,15 @@ def latest_rows(feed: DataFrame) -> DataFrame:
     return _newest_rows(feed.where(has_valid_hour()), *HOUR_KEY)
 
 
-def distinct_readings(feed: DataFrame) -> DataFrame:
-    """Each ``reading_id`` once, with all its columns. Corrections have their own ids and stay."""
-    return _newest_rows(feed, "reading_id")
+def distinct_readings(feed: DataFrame, in_runs: bool = False) -> DataFrame:
+    """Each ``reading_id`` once, with all its columns. Corrections have their own ids and stay.
+
+    The rows lie ready for a join on the id or, for smaller shuffles and files, ``in_runs`` of successive ids.
+    """
+    if not in_runs:
+        return _newest_rows(dealt_by(feed, "reading_id"), "reading_id")
+    runs = feed.withColumn("_run", F.expr(f"reading_id div {IDS_PER_RUN}"))
+    return _newest_rows(dealt_by(runs, "_run"), "_run", "reading_id").drop("_run")
 
 
 def settled_days(feed: DataFrame, *columns: str) -> DataFrame:

@@ -76,7 +76,7 @@ def screen_physical_limits(feed: DataFrame, path: str) -> DataFrame:
     Returns one row per quarantined reading and rule that it breaks.
     """
     outcome = F.expr("IF(size(violations) = 0, 'clean', 'quarantined')")
-    screened = with_violations(distinct_readings(feed)).withColumn("outcome", outcome)
+    screened = with_violations(distinct_readings(feed, in_runs=True)).withColumn("outcome", outcome)
     quarantined = write_table(screened, path, "outcome").where("outcome = 'quarantined'")
     findings = quarantined.selectExpr("reading_id", "station", "inline(violations)")
     return findings.select("reading_id", "rule", "station", "observed", "expected")

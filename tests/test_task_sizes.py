@@ -84,3 +84,12 @@ def test_tilts_are_tried_in_bounded_tasks(sent):
     tilts = sun.best_tilts(sent)
     assert_dealt_before_it_is_held(tilts)
     assert rows(tilts, "station", "n_hours") == [(1, 1200), (2, 1200)]
+
+
+def test_readings_are_screened_in_bounded_tasks(spark, sent, tmp_path, monkeypatch):
+    screened, write = [], feed_tables.write_table
+    monkeypatch.setattr(feed_tables, "write_table", lambda table, *to: screened.append(table) or write(table, *to))
+    feed_tables.screen_physical_limits(sent, str(tmp_path / "out"))
+    assert_dealt_before_it_is_held(screened[0])
+    clean = spark.read.parquet(str(tmp_path / "out/outcome=clean"))
+    assert rows(clean.drop("violations")) == rows(sent)
