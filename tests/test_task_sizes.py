@@ -93,3 +93,9 @@ def test_readings_are_screened_in_bounded_tasks(spark, sent, tmp_path, monkeypat
     assert_dealt_before_it_is_held(screened[0])
     clean = spark.read.parquet(str(tmp_path / "out/outcome=clean"))
     assert rows(clean.drop("violations")) == rows(sent)
+
+
+def test_clocks_are_audited_in_bounded_tasks(spark, sent):
+    audit = sun.clock_audit(sent, stations(spark, station(1), station(2)))
+    assert_dealt_before_it_is_held(audit)
+    assert rows(audit, "station", "n_hours") == [(1, 1200), (2, 1200)]
