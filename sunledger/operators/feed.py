@@ -6,6 +6,8 @@ Afterwards the calendar bounds a station at 366 days a year, however much it has
 windows per station in the other operators safe.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,9 +42,12 @@ def _newest_rows(feed: DataFrame, *key: str) -> DataFrame:
     return newest.selectExpr(*(name if name in key else f"others.{name}" for name in feed.columns))
 
 
-def latest_rows(feed: DataFrame) -> DataFrame:
-    """The holding reading of each station hour, with all its columns."""
-    return _newest_rows(feed.where(has_valid_hour()), *HOUR_KEY)
+def latest_rows(feed: DataFrame, together: Sequence[str] = HOUR_KEY) -> DataFrame:
+    """The holding reading of each station hour, with all its columns.
+
+    Rows that agree in ``together``, which is all or part of the hour's key, lie in one task.
+    """
+    return _newest_rows(dealt_by(feed.where(has_valid_hour()), *together), *HOUR_KEY)
 
 
 def distinct_readings(feed: DataFrame, in_runs: bool = False) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.records import origin_columns, record_id
-from sunledger.operators.feed import has_valid_hour, latest_rows
+from sunledger.operators.dealing import task_count
+from sunledger.operators.feed import DAY_KEY, has_valid_hour, latest_rows
 from sunledger.operators.lines import HEADER_PREFIX, data_lines, parse_dates, parse_hours
 from sunledger.operators.lookup import attach
 from sunledger.schemas import MEASURE_FIELDS
@@ -19,9 +20,14 @@ def _observation_line() -> Column:
     return F.expr(f"concat_ws(',', string(obs_date), obs_hour || ':00', {measures})")
 
 
+def _lines_by(*order: str) -> Column:
+    """An aggregate: the group's ``line`` values as an array in order."""
+    return F.expr(f"sort_array(collect_list(struct({', '.join(order)}, line))).line")
+
+
 def _file_of(*order: str, header: bool) -> Column:
     """An aggregate: the group's ``line`` values in order, each ended by a line feed, as ``content``."""
-    lines = F.expr(f"sort_array(collect_list(struct({', '.join(order)}, line))).line")
+    lines = _lines_by(*order)
     return F.concat_ws("\n", F.lit(HEADER if header else None), lines, F.lit("")).cast("binary").alias("content")
 
 
@@ -32,12 +38,17 @@ def pack_station_years(feed: DataFrame) -> DataFrame:
     ``reading_id`` inside and ``landed_at`` the last arrival, which makes a file with later corrections the newer
     one. Settling comes first, so no file has more than the 8784 lines of a leap year.
     """
-    lines = latest_rows(feed).withColumns({"year": F.year("obs_date"), "line": _observation_line()})
-    # Lists do not shrink by being gathered early, so the lines are shuffled as they are.
-    return lines.repartition(*_KEY).groupBy(*_KEY).agg(
+    lines = latest_rows(feed, together=DAY_KEY).withColumn("line", _observation_line())
+    # The lines of a day travel as one text, which compresses far better than a row for each.
+    days = lines.groupBy(*DAY_KEY).agg(
+        F.expr("max(reading_id) AS reading_id"),
+        F.expr("max(received_at) AS received_at"),
+        F.concat_ws("\n", _lines_by("obs_hour")).alias("line"),
+    )
+    return days.withColumn("year", F.year("obs_date")).repartition(task_count(feed), *_KEY).groupBy(*_KEY).agg(
         F.expr("max(reading_id) AS file_id"),
         F.expr("max(received_at) AS landed_at"),
-        _file_of("obs_date", "obs_hour", header=True),
+        _file_of("obs_date", header=True),
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sunledger.models.irradiance import IrradianceFromWeather
-from sunledger.operators import dealing, sensors, sun
+from sunledger.operators import dealing, packing, sensors, sun
 from sunledger.operators.homogenize import homogenize
 from sunledger.plans import feed_tables
 from sunledger.sources import batch_table
@@ -99,3 +99,13 @@ def test_clocks_are_audited_in_bounded_tasks(spark, sent):
     audit = sun.clock_audit(sent, stations(spark, station(1), station(2)))
     assert_dealt_before_it_is_held(audit)
     assert rows(audit, "station", "n_hours") == [(1, 1200), (2, 1200)]
+
+
+def test_packing_settles_in_bounded_tasks_and_then_moves_whole_days(sent):
+    packed = packing.pack_station_years(sent)
+    assert_dealt_before_it_is_held(packed)
+    assert ["obs_hour" in columns for columns in shuffled_columns(packed)] == [True, False]
+    assert [(file_id, body.count(b"\n")) for file_id, body in rows(packed, "file_id", "content")] == [
+        (3599, 1201),
+        (4799, 1201),
+    ]
