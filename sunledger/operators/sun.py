@@ -28,6 +28,25 @@ GROUND_ALBEDO = 0.2
 TILTS = range(0, 91, 5)
 
 
+def _wave_sums(feed: DataFrame) -> DataFrame:
+    """One row per station with all that the fit of its clock needs from its hours, wherever the station stands.
+
+    ``p`` and ``q`` are the cosine and sine waves of the hour angle on the meridian of the station's own time zone.
+    """
+    hours = latest_readings(feed, "zenith").where(f"zenith BETWEEN 0 AND {MAX_AUDITED_ZENITH}")
+    waves = hours.selectExpr(
+        "station",
+        f"radians({_DECLINATION}) AS declination",
+        f"radians(15 * (obs_hour - 12.5D) + {_EQUATION_OF_TIME}) AS hour_angle",
+        "cos(radians(zenith)) AS z",
+        "sin(declination) AS d",
+        "cos(declination) * cos(hour_angle) AS p",
+        "-cos(declination) * sin(hour_angle) AS q",
+    )
+    products = (F.expr(f"sum({a} * {b}) AS {a}{b}") for a, b in ("pp", "pq", "qq", "pz", "qz", "pd", "qd"))
+    return waves.groupBy("station").agg(F.expr("count(*) AS n_hours"), *products)
+
+
 def clock_audit(feed: DataFrame, stations: DataFrame) -> DataFrame:
     """By how many minutes each station's reported sun runs ahead of the sun at its registered place and zone.
 
@@ -36,20 +55,27 @@ def clock_audit(feed: DataFrame, stations: DataFrame) -> DataFrame:
     ``offset_minutes`` is null where the hours are too few or too alike to fix a phase.
     """
     places = stations.where(is_located()).where("timezone IS NOT NULL")
-    hours = latest_readings(feed, "zenith").where(f"zenith BETWEEN 0 AND {MAX_AUDITED_ZENITH}")
-    waves = hours.join(places, "station").selectExpr(
-        "station",
-        f"radians({_DECLINATION}) AS declination",
-        f"radians(15 * (obs_hour - 12.5D - timezone) + longitude + {_EQUATION_OF_TIME}) AS hour_angle",
-        "cos(radians(zenith)) - sin(radians(latitude)) * sin(declination) AS y",
-        "cos(declination) * cos(hour_angle) AS c",
-        "-cos(declination) * sin(hour_angle) AS s",
+    # A place turns all hour angles alike, so the sums can be turned instead, and no hour need meet the registry.
+    placed = _wave_sums(feed).join(places, "station").withColumns(
+        {
+            "u": F.expr("cos(radians(longitude - 15D * timezone))"),
+            "v": F.expr("sin(radians(longitude - 15D * timezone))"),
+            "py": F.expr("pz - sin(radians(latitude)) * pd"),
+            "qy": F.expr("qz - sin(radians(latitude)) * qd"),
+        }
+    )
+    # The fit is of y = z - sin(latitude) * d on the turned waves c = u * p + v * q and s = u * q - v * p.
+    products = (
+        "sum(u * u * pp + 2 * u * v * pq + v * v * qq) AS cc",
+        "sum(u * v * (qq - pp) + (u * u - v * v) * pq) AS cs",
+        "sum(v * v * pp - 2 * u * v * pq + u * u * qq) AS ss",
+        "sum(u * py + v * qy) AS cy",
+        "sum(u * qy - v * py) AS sy",
     )
-    products = (F.expr(f"sum({a} * {b}) AS {a}{b}") for a, b in ("cc", "cs", "ss", "cy", "sy"))
     phase = "IF(cc * ss - cs * cs > 1e-3 * pow(cc + ss, 2), atan2(cc * sy - cs * cy, ss * cy - cs * sy), NULL)"
     return (
-        waves.groupBy("station")
-        .agg(F.expr("count(*) AS n_hours"), *products)
+        placed.groupBy("station")
+        .agg(F.expr("coalesce(sum(n_hours), 0) AS n_hours"), *map(F.expr, products))
         .selectExpr("station", "n_hours", f"4 * degrees({phase}) AS offset_minutes")
         .withColumn("suspect", F.abs("offset_minutes") > MAX_CLOCK_OFFSET)
     )

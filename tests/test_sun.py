@@ -39,6 +39,16 @@ def test_wrong_clocks_zones_and_longitudes_show_as_offsets(spark):
     ]
 
 
+def test_offsets_wrap_at_half_a_day_and_repeated_entries_share_one_fit(spark):
+    hours = itertools.product((1, 2), ALMANAC, range(1, 25))
+    records = [reading(n, number, date, h, zenith=zenith(date, h + 5.5)) for n, (number, date, h) in enumerate(hours)]
+    registry = stations(spark, station(1, timezone=8), station(2), station(2, timezone=-8))
+    assert rows(sun.clock_audit(feed(spark, records), registry), "station", "n_hours", "offset_minutes") == [
+        (1, 29, pytest.approx(-600, abs=1)),
+        (2, 58, pytest.approx(-60, abs=1)),
+    ]
+
+
 def test_the_clocks_of_the_sample_feed_are_right(spark, data_dir):
     assert rows(station_clock_audit(spark, data_dir).select("suspect").distinct()) == [(False,)]
 

@@ -101,6 +101,12 @@ def test_clocks_are_audited_in_bounded_tasks(spark, sent):
     assert rows(audit, "station", "n_hours") == [(1, 1200), (2, 1200)]
 
 
+def test_hours_are_not_shuffled_again_to_meet_a_large_registry(spark, sent, as_on_a_cluster):
+    audit = sun.clock_audit(sent, stations(spark, station(1), station(3)))
+    assert sum("zenith" in columns for columns in shuffled_columns(audit)) == 1
+    assert rows(audit, "station", "n_hours") == [(1, 1200)]
+
+
 def test_packing_settles_in_bounded_tasks_and_then_moves_whole_days(sent):
     packed = packing.pack_station_years(sent)
     assert_dealt_before_it_is_held(packed)
