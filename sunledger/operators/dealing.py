@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 ROWS_PER_TASK = 500_000
 
 
-def task_count(rows: DataFrame) -> int:
-    """Count the rows to tell how many tasks they fill, which is at least one for each core."""
-    return max(math.ceil(rows.count() / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+def task_count(rows: DataFrame, n_rows: int | None = None) -> int:
+    """How many tasks the rows fill, at least one for each core. They are counted unless ``n_rows`` is given."""
+    if n_rows is None:
+        n_rows = rows.count()
+    return max(math.ceil(n_rows / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def dealt_by(rows: DataFrame, *key: str) -> DataFrame:
+def dealt_by(rows: DataFrame, *key: str, n_rows: int | None = None) -> DataFrame:
     """The rows in tasks of bounded size. Grouping them by the key, or by more than it, needs no further shuffle."""
-    return rows.repartition(task_count(rows), *key)
+    return rows.repartition(task_count(rows, n_rows), *key)

@@ -50,15 +50,16 @@ def latest_rows(feed: DataFrame, together: Sequence[str] = HOUR_KEY) -> DataFram
     return _newest_rows(dealt_by(feed.where(has_valid_hour()), *together), *HOUR_KEY)
 
 
-def distinct_readings(feed: DataFrame, in_runs: bool = False) -> DataFrame:
+def distinct_readings(feed: DataFrame, in_runs: bool = False, n_rows: int | None = None) -> DataFrame:
     """Each ``reading_id`` once, with all its columns. Corrections have their own ids and stay.
 
     The rows lie ready for a join on the id or, for smaller shuffles and files, ``in_runs`` of successive ids.
+    A caller that has counted the feed saves a scan of it by giving ``n_rows``.
     """
     if not in_runs:
-        return _newest_rows(dealt_by(feed, "reading_id"), "reading_id")
+        return _newest_rows(dealt_by(feed, "reading_id", n_rows=n_rows), "reading_id")
     runs = feed.withColumn("_run", F.expr(f"reading_id div {IDS_PER_RUN}"))
-    return _newest_rows(dealt_by(runs, "_run"), "_run", "reading_id").drop("_run")
+    return _newest_rows(dealt_by(runs, "_run", n_rows=n_rows), "_run", "reading_id").drop("_run")
 
 
 def settled_days(feed: DataFrame, *columns: str) -> DataFrame:

@@ -34,18 +34,20 @@ def append_new_readings(batch: DataFrame, path: str) -> None:
     """Append the readings that the table lacks.
 
     A copy has the arrival time of its original, so only the batch's own months are opened, and Parquet's
-    statistics narrow each to the ids that the batch spans in it.
+    statistics narrow each to the ids that the batch spans in it. The pass that finds these spans also counts
+    the batch, so it is read only once more, to be written.
     """
     table = readings_table(batch.sparkSession, path)
     dated = batch.withColumn("month", _month(utc_date("received_at")))
-    spans = dated.groupBy("month").agg(F.min("reading_id"), F.max("reading_id")).collect()
+    spans = dated.groupBy("month").agg(F.min("reading_id"), F.max("reading_id"), F.count("*")).collect()
     if not spans:
         return
-    months = {month for month, _, _ in spans}
-    near = " OR ".join(f"month = {month} AND reading_id BETWEEN {low} AND {high}" for month, low, high in spans)
+    months = {month for month, *_ in spans}
+    near = " OR ".join(f"month = {month} AND reading_id BETWEEN {low} AND {high}" for month, low, high, _ in spans)
     landed = table.read(table.folders(lambda month: int(month) in months)).where(near).select("reading_id")
+    offered = distinct_readings(dated, n_rows=sum(count for *_, count in spans))
     # Ids compress so well that Spark would take millions of them for a table small enough to broadcast.
-    table.append(distinct_readings(dated).join(landed.hint("merge"), "reading_id", "left_anti"))
+    table.append(offered.join(landed.hint("merge"), "reading_id", "left_anti"))
 
 
 def land_readings(feed: DataFrame, path: str) -> DataStreamWriter:

@@ -15,7 +15,7 @@ from sunledger.sources.batch_table import BatchTable
 from sunledger.sources.store import KeyedStore
 from sunledger.sources.tables import read_table, table_path
 from sunledger.streaming import feed_streams, silences, store_streams
-from sunledger.streaming.runner import catch_up, each_batch, replay, watch_folder
+from sunledger.streaming.runner import catch_up, each_batch, replay, start, watch_folder
 from tests.builders import arrow_table, feed, frame, reading, tar_gz, utc
 from tests.compare import assert_same_table, rows, run_sql
 from tests.test_archives import DAMAGED
@@ -113,6 +113,23 @@ def test_a_batch_with_one_very_late_row_costs_the_same_after_any_history(spark,
     assert rows_touched(2) == rows_touched(6) > (0, 0)
 
 
+def test_landing_reads_a_batch_only_twice_and_keeps_odd_readings(spark, tmp_path):
+    inbox, path = tmp_path / "inbox", str(tmp_path / "table")
+    inbox.mkdir()
+    sent = [reading(1, 7, None, None), reading(2, 7, "2020-01-01", 25, glo_mod=-9900.0, received_at=None)]
+    sent += [reading(None, None, "2020-01-01", 1), reading(3, 7, "2020-01-01", 2, received_at=utc("2020-01-02"))]
+    for number, records in enumerate([sent[:2] * 2, [], sent * 2]):
+        pq.write_table(arrow_table(HOURLY_READINGS, records), inbox / f"{number}.parquet")
+
+    job = start(spark, feed_streams.land_readings(watch_folder(spark, str(inbox), HOURLY_READINGS, 1), path))
+    job.awaitTermination()
+    # A reading without an id is landed as an empty row.
+    expected = feed(spark, [record if record["reading_id"] else {} for record in sent])
+    assert rows(feed_streams.readings_table(spark, path).read().drop("month")) == rows(expected)
+    # A stream counts a row again for every scan of its batch.
+    assert sorted(progress.numInputRows for progress in job.recentProgress) == [0, 2 * 4, 2 * 8]
+
+
 def test_a_winner_whose_total_cannot_grow_still_counts_its_readings(spark):
     versions = [(2005, 1, math.inf, n_readings) for n_readings in (1, 3, 2)]
     assert rows(store_streams.leaders(frame(spark, TOTALS_SCHEMA, versions))) == [(2005, 1, math.inf, 3)]

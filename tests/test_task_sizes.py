@@ -12,6 +12,7 @@ from sunledger.operators import dealing, packing, sensors, sun
 from sunledger.operators.homogenize import homogenize
 from sunledger.plans import feed_tables
 from sunledger.sources import batch_table
+from sunledger.streaming import feed_streams
 from sunledger.workspace import stored
 from tests.builders import day, feed, reading, station, stations
 from tests.compare import operators, plan, rows, shuffled_columns
@@ -95,6 +96,13 @@ def test_readings_are_screened_in_bounded_tasks(spark, sent, tmp_path, monkeypat
     assert rows(clean.drop("violations")) == rows(sent)
 
 
+def test_a_batch_of_several_months_is_landed_in_bounded_tasks(sent, tmp_path, monkeypatch):
+    appended = []
+    monkeypatch.setattr(batch_table.BatchTable, "append", lambda _, batch: appended.append(batch))
+    feed_streams.append_new_readings(sent.withColumn("received_at", F.expr("timestamp(obs_date)")), str(tmp_path))
+    assert_dealt_before_it_is_held(appended[0])
+
+
 def test_clocks_are_audited_in_bounded_tasks(spark, sent):
     audit = sun.clock_audit(sent, stations(spark, station(1), station(2)))
     assert_dealt_before_it_is_held(audit)
