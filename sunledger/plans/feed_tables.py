@@ -9,7 +9,7 @@ from sunledger.operators.feed import DAY_KEY, HOUR_KEY, complete_days, distinct_
 from sunledger.operators.feed_quality import with_violations
 from sunledger.operators.hourly import MAX_GAP_HOURS, repaired_series
 from sunledger.operators.ordering import top_rows
-from sunledger.schemas import HOURLY_READINGS
+from sunledger.schemas import HOURLY_READINGS, MEASURE_FIELDS
 from sunledger.sources.batch_table import BatchTable
 from sunledger.sources.tables import write_table
 
@@ -18,6 +18,20 @@ DAILY_SCHEMA = (
     "peak_hour int, sunshine_hours int, clearness double"
 )
 
+# From one hour of a delivery to the next, the first two of these count up and the others seldom change.
+_STEADY_COLUMNS = (
+    "obs_hour",
+    "reading_id",
+    "station",
+    "year",
+    "obs_date",
+    "received_at",
+    "aod",
+    "precip_water",
+    *(name for name in MEASURE_FIELDS if name.endswith(("_unc", "_source", "_flag"))),
+    "total_cloud_cover",
+)
+
 
 class CurrentReadings:
     """The newest version of every station hour. Readings without a valid date and hour are set aside."""
@@ -70,13 +84,20 @@ def publish_typical_year(feed: DataFrame, folder: str) -> DataFrame:
     return months
 
 
+def _steady_columns_first(feed: DataFrame) -> DataFrame:
+    """A shuffle compresses whole rows, and does so better if the columns that repeat stand side by side."""
+    steady = [name for name in _STEADY_COLUMNS if name in feed.columns]
+    return feed.select(*steady, *feed.drop(*steady).columns)
+
+
 def screen_physical_limits(feed: DataFrame, path: str) -> DataFrame:
     """Split the readings, in one pass, into ``outcome=clean`` and ``outcome=quarantined``.
 
     Returns one row per quarantined reading and rule that it breaks.
     """
     outcome = F.expr("IF(size(violations) = 0, 'clean', 'quarantined')")
-    screened = with_violations(distinct_readings(feed, in_runs=True)).withColumn("outcome", outcome)
+    readings = distinct_readings(_steady_columns_first(feed), in_runs=True).select(*feed.columns)
+    screened = with_violations(readings).withColumn("outcome", outcome)
     quarantined = write_table(screened, path, "outcome").where("outcome = 'quarantined'")
     findings = quarantined.selectExpr("reading_id", "station", "inline(violations)")
     return findings.select("reading_id", "rule", "station", "observed", "expected")

@@ -1,12 +1,14 @@
 import itertools
 import math
+import re
 
 import pytest
 
 from sunledger.operators import lookup
 from sunledger.plans import feed_tables
+from sunledger.workspace import stored
 from tests.builders import day, feed, reading
-from tests.compare import rows
+from tests.compare import plan, rows
 
 
 def test_the_newest_reading_wins_in_any_order_of_deliveries(spark, tmp_path):
@@ -36,6 +38,21 @@ def test_screening_puts_each_reading_into_exactly_one_table(spark, tmp_path):
         assert rows(spark.read.parquet(str(tmp_path / f"out/outcome={outcome}")), "reading_id") == [(reading_id,)]
 
 
+def test_screening_shuffles_steady_columns_together_and_writes_rows_as_they_came(spark, tmp_path, monkeypatch):
+    whole = reading(1, 7, "2020-01-01", 12, glo_mod=5.0, etr=9.0, glo_mod_unc=8.0, aod=0.1, aod_flag=2)
+    odd = [reading(2, None, None, None, received_at=None), reading(-3, 7, "2020-01-01", 25, glo_mod=9.0, etr=5.0)]
+    screened, write = [], feed_tables.write_table
+    monkeypatch.setattr(feed_tables, "write_table", lambda table, *to: screened.append(table) or write(table, *to))
+    feed_tables.screen_physical_limits(stored(feed(spark, [whole, *odd] * 2)), str(tmp_path / "out"))
+
+    written, once = spark.read.parquet(str(tmp_path / "out")), feed(spark, [whole, *odd])
+    assert written.columns == [*once.columns, "violations", "outcome"]
+    assert rows(written, *once.columns) == rows(once)
+    [shuffle] = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan(screened[0], "formatted"))
+    place = re.findall(r"(\w+)#", shuffle).index
+    assert max(map(place, ["station", "received_at", "aod_flag"])) < min(map(place, ["zenith", "glo_mod", "meas_dif"]))
+
+
 def test_the_repaired_series_marks_filled_hours_and_leaves_long_gaps(spark, tmp_path):
     present = [("2019-12-31", 23, 0.0), ("2020-01-01", 3, 8.0), ("2020-01-01", 8, 1.0)]
     records = [reading(n, 7, date, hour, glo_mod=value) for n, (date, hour, value) in enumerate(present)]
