Compare store and feed in the tasks that settle the feed

Symptom: store_feed_reconciliation shuffled 173 MB for 0.09 GB of input.
Evidence: The feed was shuffled by day to settle it (65 MB) and again by hour for a full join (62 MB); the store was shuffled as single hours (43 MB).
Fix: Settle the store by whole days and send its hours through the feed's own shuffle, so one aggregate replaces the join. Tasks are sized for both sides, which takes one more scan of the store for its size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 932 -> 944 s, shuffle 2.07 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.83 GB, longest task 23 -> 33 s, peak JVM execution memory of a task 373 -> 470 MB; at 6 GB of input CPU 3972 -> 3595 s, shuffle 13.43 -> 7.24 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 5.00 GB, longest task 48 -> 73 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 963 -> 907 s, shuffle 1.99 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.83 GB, longest task 27 -> 36 s, peak JVM execution memory of a task 373 -> 470 MB.

@@ -26,13 +26,16 @@ def has_valid_hour() -> Column:
     return F.expr("obs_date IS NOT NULL AND obs_hour IS NOT NULL AND obs_hour BETWEEN 1 AND 24")
 
 
-def latest_readings(feed: DataFrame, *columns: str) -> DataFrame:
+def latest_readings(
+    feed: DataFrame, *columns: str, also: Sequence[Column] = (), n_rows: int | None = None
+) -> DataFrame:
     """The named columns of each station hour's holding reading. The hours of a station day lie in one task.
 
-    Rows with one id are exact copies, so choosing column by column never mixes two readings.
+    Rows with one id are exact copies, so choosing column by column never mixes two readings. ``also`` adds
+    aggregates over all rows of the hour. Tasks are sized for ``n_rows``, or else by counting the feed.
     """
     newest = (F.expr(f"max_by({name}, reading_id) AS {name}") for name in columns)
-    return dealt_by(feed.where(has_valid_hour()), *DAY_KEY).groupBy(*HOUR_KEY).agg(*newest)
+    return dealt_by(feed.where(has_valid_hour()), *DAY_KEY, n_rows=n_rows).groupBy(*HOUR_KEY).agg(*newest, *also)
 
 
 def _newest_rows(feed: DataFrame, *key: str) -> DataFrame:

@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.dates import in_months, winter_length
 from sunledger.functions.records import origin_columns, record_id
-from sunledger.functions.values import usable
+from sunledger.functions.values import MISSING_MARKER, usable
 from sunledger.operators import lines
-from sunledger.operators.feed import HOUR_KEY, has_valid_hour, latest_readings
+from sunledger.operators.feed import DAY_KEY, HOUR_KEY, has_valid_hour, latest_readings, settled_days
 from sunledger.operators.lookup import summarise_matching
 from sunledger.operators.totals import file_totals
+from sunledger.schemas import OBSERVATION_FIELDS
 
 _KEY = ["station", "year"]
 
+# A whole line has a character and a separator for each field, so tasks can be sized without splitting the files.
+_MIN_LINE_BYTES = 2 * len(OBSERVATION_FIELDS)
+
 
 def fingerprint() -> list[Column]:
     """``n_bytes`` and ``sha256`` of a record's content, by which copies of a store can be compared."""
@@ -76,26 +80,45 @@ def coverage(files: DataFrame, stations: DataFrame) -> DataFrame:
     return counts.select(*_KEY, "known", "n_files", "n_days", "n_winter_days", share, "n_misfiled")
 
 
-def reconcile(files: DataFrame, feed: DataFrame) -> DataFrame:
-    """Count per station and year the hours on which store and feed agree, differ or stand alone."""
+def _comparable(name: str) -> Column:
+    """The value with one marker for all that are unusable, which leaves null for an hour that is absent."""
+    return F.coalesce(usable(name), F.lit(MISSING_MARKER))
+
+
+def _stored_hours(files: DataFrame) -> DataFrame:
+    """The ``stored`` value of each station hour, from its last line in the newest file that has one."""
     timed = lines.parse_hours(lines.parse_dates(lines.data_lines(files))).where(has_valid_hour())
-    stored = (
-        lines.extract_measure(timed)
-        .select(*HOUR_KEY, record_id(files).alias("record"), "line_no", "value")
-        .groupBy(*HOUR_KEY)
-        .agg(F.expr("max_by(value, struct(record, line_no)) AS value"))
-        .select(*HOUR_KEY, usable("value").alias("stored"), F.lit(True).alias("in_store"))
-    )
-    sent = latest_readings(feed, "glo_mod").select(
-        *HOUR_KEY, usable("glo_mod").alias("sent"), F.lit(True).alias("in_feed")
+    # A line's place in the store ranks it as an id ranks a reading.
+    place = record_id(files).withField("line_no", F.col("line_no")).alias("reading_id")
+    readings = lines.extract_measure(timed).select(*HOUR_KEY, place, _comparable("value").alias("stored"))
+    slots = settled_days(readings, "stored").selectExpr(*DAY_KEY, "posexplode(stored) AS (slot, stored)")
+    return slots.where("stored IS NOT NULL").selectExpr(*DAY_KEY, "slot + 1 AS obs_hour", "stored")
+
+
+def reconcile(files: DataFrame, feed: DataFrame) -> DataFrame:
+    """Count per station and year the hours on which store and feed agree, differ or stand alone.
+
+    The stored hours meet the feed in the tasks that settle it, so that it is not shuffled again for a join.
+    An hour without a station matches nothing.
+    """
+    sent = feed.select(*HOUR_KEY, "reading_id", "glo_mod")
+    n_bytes = files.agg(*record_sizes()).first().n_bytes or 0
+    n_rows = sent.count() + n_bytes // _MIN_LINE_BYTES
+    hours = latest_readings(
+        sent.unionByName(_stored_hours(files), allowMissingColumns=True),
+        "glo_mod",
+        also=[F.expr("max(stored) AS stored"), F.expr("bool_or(stored IS NULL) AS in_feed")],
+        # An hour holds both sides here, so a task takes fewer of them.
+        n_rows=n_rows * 4 // 3,
     )
+    in_both = F.expr("in_feed AND stored IS NOT NULL AND station IS NOT NULL")
     return (
-        stored.join(sent, list(HOUR_KEY), "full")
+        hours.withColumns({"sent": _comparable("glo_mod"), "in_both": in_both})
         .groupBy("station", F.year("obs_date").alias("year"))
         .agg(
-            F.expr("count_if(in_store AND in_feed AND stored <=> sent) AS n_equal"),
-            F.expr("count_if(in_store AND in_feed AND NOT stored <=> sent) AS n_different"),
-            F.expr("count_if(in_feed IS NULL) AS n_store_only"),
-            F.expr("count_if(in_store IS NULL) AS n_feed_only"),
+            F.expr("count_if(in_both AND stored = sent) AS n_equal"),
+            F.expr("count_if(in_both AND stored != sent) AS n_different"),
+            F.expr("count_if(NOT in_both AND stored IS NOT NULL) AS n_store_only"),
+            F.expr("count_if(NOT in_both AND in_feed) AS n_feed_only"),
         )
     )
